@@ -12,7 +12,8 @@ _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 def strict_date_sql(text: str) -> str:
     """``strict_date`` as SQL text, for the SQL expression ``text``."""
-    return f"if({text} RLIKE {text_literal(_ISO_DAY)}, try_cast({text} AS DATE), NULL)"
+    well_formed = f"octet_length({text}) = 10 AND {text} RLIKE {text_literal(_ISO_DAY)}"
+    return f"if({well_formed}, try_cast({text} AS DATE), NULL)"
 
 
 def strict_date(name: str) -> Column:

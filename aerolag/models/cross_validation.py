@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.functions.sql_text import double_array
-from aerolag.models.learners import VECTOR, Learner, LinearLearner, TreeLearner, weighted_sum, with_vector
+from aerolag.models.learners import VECTOR, Learner, LinearLearner, TreeLearner, dot_product, with_vector
 from aerolag.models.least_squares import collect_grams, mean_squared_error, solve_ridge
 from aerolag.models.regressors import Linear, Regressor
 from aerolag.models.training_set import TrainingSet
@@ -58,7 +58,7 @@ def cross_validate(data: TrainingSet, regressor: Regressor, refit: bool = False)
         learner = _fit_trees(data, regressor, fit)
         if fit == data.n_folds:
             return learner
-        mse = learner.predict(data.left_out(fit), PREDICTION).agg(metric("mse")).first().mse
+        mse = learner.predict(data.pinned().left_out(fit), PREDICTION).agg(metric("mse")).first().mse
         return FoldResult(learner, data.fold_sizes[fit], mse or 0.0, time.monotonic() - started)
 
     results = map_concurrently(data.rows.sparkSession, run, range(data.n_folds + refit))
@@ -81,7 +81,7 @@ def predict_out_of_fold(data: TrainingSet, trials: Mapping[str, Trial]) -> DataF
     trees = {name: trial for name, trial in trials.items() if not isinstance(trial.regressor, Linear)}
 
     def predict_fold(fold: int) -> DataFrame:
-        rows = data.left_out(fold)
+        rows = data.pinned().left_out(fold)
         for name, trial in trees.items():
             rows = trial.folds[fold].learner.predict(rows, name)
         return rows
@@ -106,7 +106,7 @@ def _cross_validate_linear(data: TrainingSet, regressor: Linear) -> Trial:
 
 
 def _fit_trees(data: TrainingSet, regressor: Regressor, fit: int) -> Learner:
-    inputs, examples = regressor.inputs(data.names), data.examples(fit)
+    inputs, examples = regressor.inputs(data.names), data.pinned().examples(fit)
     n_examples = sum(size for fold, size in enumerate(data.fold_sizes) if fold != fit)
     if not inputs or not n_examples:
         return LinearLearner((), (examples.agg(F.avg(LABEL)).first()[0] or 0.0,))
@@ -114,6 +114,6 @@ def _fit_trees(data: TrainingSet, regressor: Regressor, fit: int) -> Learner:
 
 
 def _linear_by_fold(trial: Trial) -> str:
-    """One expression for all folds, which picks each coefficient by the row's fold."""
-    by_fold = zip(*(fold.learner.coefficients for fold in trial.folds))
-    return weighted_sum([f"{double_array(values)}[{FOLD}]" for values in by_fold], trial.refitted.inputs)
+    """One expression for all folds, which picks the coefficients by the row's fold."""
+    by_fold = ", ".join(double_array(fold.learner.coefficients) for fold in trial.folds)
+    return dot_product(f"array({by_fold})[{FOLD}]", trial.refitted.inputs)

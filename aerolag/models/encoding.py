@@ -1,33 +1,32 @@
 """Turning a table's columns into a short list of finite numbers.
 
-A number is standardised, and a missing one becomes the mean. A category, the weekday and month of
-a date, and a list of tags each become one *effect*: how far the label lies from its overall mean
-for that level, shrunk towards 0 where the level is rare and 0 where it is unseen. So the number
-of features does not grow with the data, and the effects stay in a table that is joined.
+A missing number becomes its column's mean. A category, the weekday and month of a date, and a
+list of tags each become one *effect*: how far the label lies from its overall mean for that
+level, shrunk towards 0 where the level is rare and 0 where it is unseen. So the number of
+features does not grow with the data, and the effects stay in a table that is joined.
 
 With ``k`` folds there are ``k + 1`` *fits*: fit ``i`` leaves out fold ``i``, and fit ``k`` uses
 all folds. Each has its own means and effects, and a training row's effects also leave out its own
-fold, so that no row is encoded with its own label. All of them follow from sums per fold, which
-one pass over the table provides.
+fold, so that no row is encoded with its own label. All of them follow from sums per fold, so the
+number of passes over the table does not depend on the number of folds.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.functions.dates import strict_date_sql
 from aerolag.functions.sql_text import as_number, double_array, double_literal, quoted
-from aerolag.models.roles import Roles
+from aerolag.models.roles import Roles, infer_roles, number_columns
 from aerolag.operators.columns import require_columns, with_expressions
 from aerolag.operators.lookup import ROW_OVERHEAD_BYTES, broadcast_limit, lookup_join
 from aerolag.operators.metrics import LABEL
 from aerolag.operators.splitting import FOLD
-from aerolag.runtime import materialize
+from aerolag.runtime import concurrently, materialize
 
 FIT = "_fit"
 EFFECTS_SCHEMA = "feature int, level bigint, effect double"
@@ -35,6 +34,11 @@ EFFECTS_SCHEMA = "feature int, level bigint, effect double"
 # A level needs this many rows before half of its observed effect is believed.
 SMOOTHING_ROWS = 20
 
+# Anything larger counts as missing, so that no sum of products can overflow.
+LARGEST_NUMBER = 1e30
+
+_NO_LEVEL = "0L"
+
 
 @dataclass(frozen=True)
 class FeatureNames:
@@ -77,7 +81,7 @@ class FeaturePlan:
         for feature, (name, longest) in enumerate(self.roles.tags.items(), start=len(values)):
             for index in range(longest + spare_tags):
                 tag = f"get({quoted(name)}, {index})"
-                levels.append((feature, f"if({tag} IS NULL, NULL, xxhash64({feature}, {scope}{tag}))"))
+                levels.append((feature, f"if({tag} IS NULL, {_NO_LEVEL}, xxhash64({feature}, {scope}{tag}))"))
         return levels
 
 
@@ -86,8 +90,7 @@ class Encoder:
     """The encoding that a finished model applies to new rows, in batch or in a stream."""
 
     plan: FeaturePlan
-    centres: Sequence[float]
-    scales: Sequence[float]
+    fills: Sequence[float]
     level_counts: Sequence[int]
     effects: DataFrame
 
@@ -95,29 +98,26 @@ class Encoder:
         """Append the features. A list of tags is read up to one entry beyond the longest in training."""
         roles, names = self.plan.roles, self.plan.names
         require_columns(df, roles.columns, "The table to be scored")
+        numbers = (f"coalesce({_number(name)}, {double_literal(fill)})" for name, fill in zip(roles.numbers, self.fills))
+        filled = with_expressions(df, dict(zip(names.numbers, numbers)))
         sizes = [n * (ROW_OVERHEAD_BYTES + 16) for n in self.level_counts]
-        joined, found = _join_effects(df, self.plan.levels(df, spare_tags=1), self.effects, sizes)
-        features = [
-            f"coalesce(({as_number(name)} - {double_literal(centre)}) / {double_literal(scale)}, 0)"
-            for name, centre, scale in zip(roles.numbers, self.centres, self.scales)
-        ]
-        features += [" + ".join(f"coalesce({column}, 0)" for column in columns) for columns in found]
-        return joined.selectExpr(*map(quoted, df.columns), *(f"{sql} AS {n}" for sql, n in zip(features, names.all)))
+        joined, found = _join_effects(filled, self.plan.levels(df, spare_tags=1), self.effects, sizes)
+        effects = (" + ".join(f"coalesce({column}, 0)" for column in columns) for columns in found)
+        return joined.selectExpr(*map(quoted, filled.columns), *map("{} AS {}".format, effects, names.effects))
 
     def settings(self) -> dict:
         """Everything but the effects table, as plain data."""
-        fitted = {"centres": self.centres, "scales": self.scales, "level_counts": self.level_counts}
-        return asdict(self.plan) | fitted
+        return asdict(self.plan) | {"fills": self.fills, "level_counts": self.level_counts}
 
     @classmethod
     def from_settings(cls, settings: dict, effects: DataFrame) -> Encoder:
         plan = FeaturePlan(Roles(**settings["roles"]), settings["scope"])
-        return cls(plan, settings["centres"], settings["scales"], settings["level_counts"], effects)
+        return cls(plan, settings["fills"], settings["level_counts"], effects)
 
 
 @dataclass(frozen=True)
 class FoldEncoding:
-    """Training rows joined to their effects, and SQL for each feature as the fit in ``FIT`` sees it."""
+    """Training rows joined to their effects, and SQL for the features that depend on the fit in ``FIT``."""
 
     rows: DataFrame
     features: dict[str, str]
@@ -125,79 +125,108 @@ class FoldEncoding:
     encoder: Encoder
 
 
-def encode_folds(rows: DataFrame, plan: FeaturePlan, n_folds: int) -> FoldEncoding:
+@dataclass(frozen=True)
+class _FoldSums:
+    """The number and the sum of one column's values in each fold."""
+
+    counts: Sequence[int]
+    totals: Sequence[float]
+
+    @property
+    def means(self) -> list[float]:
+        """The mean by fit; 0 for a fit without values."""
+        folds = range(len(self.counts))
+        used = ([fold for fold in folds if fold != fit] for fit in range(len(folds) + 1))
+        return [sum(self.totals[i] for i in some) / max(1, sum(self.counts[i] for i in some)) for some in used]
+
+
+def encode_folds(rows: DataFrame, n_folds: int, ignore: Collection[str], scope: str | None = None) -> FoldEncoding:
     """Fit the encodings of all fits at once, on rows with a ``label`` and a ``fold``."""
-    fold_sizes, ((priors, _), *numbers) = _moments(rows, [LABEL, *plan.roles.numbers], n_folds)
-    levels = plan.levels(rows)
-    effects = materialize(_effects_by_fit(rows, levels, priors), "effects")
-    counted = effects.groupBy("feature").agg(F.count("*"), F.count_if(F.col(FOLD) == n_folds)).collect()
-    counts = {feature: (n_rows, n_levels) for feature, n_rows, n_levels in counted}
-    counts = [counts.get(feature, (0, 0)) for feature in range(len(plan.names.effects))]
-
-    row_bytes = ROW_OVERHEAD_BYTES + 40 + 8 * len(priors)
-    joined, found = _join_effects(rows, levels, effects, [n_rows * row_bytes for n_rows, _ in counts], also_on=[FOLD])
-    features = [
-        f"coalesce(({as_number(name)} - {double_array(centres)}[{FIT}]) / {double_array(scales)}[{FIT}], 0)"
-        for name, (centres, scales) in zip(plan.roles.numbers, numbers)
-    ]
-    features += [" + ".join(f"coalesce({column}[{FIT}], 0)" for column in columns) for columns in found]
-    encoder = Encoder(
-        plan,
-        centres=[centres[-1] for centres, _ in numbers],
-        scales=[scales[-1] for _, scales in numbers],
-        level_counts=[n_levels for _, n_levels in counts],
-        effects=effects.where(f"{FOLD} = {n_folds}").selectExpr("feature", "level", f"effect[{n_folds}] AS effect"),
+    ignore = {*ignore, LABEL, FOLD, scope}
+    roles, (labels, *numbers) = concurrently(
+        rows.sparkSession,
+        lambda: infer_roles(rows, ignore),
+        lambda: _fold_sums(rows, [LABEL, *number_columns(rows, ignore)], n_folds),
     )
-    return FoldEncoding(joined, dict(zip(plan.names.all, features)), fold_sizes, encoder)
+    plan = FeaturePlan(roles, scope)
 
+    stored, features = {}, {}
+    for column, name, sums in zip(roles.numbers, plan.names.numbers, numbers):
+        if sums.counts == labels.counts:
+            stored[name] = f"coalesce(CAST({quoted(column)} AS DOUBLE), 0)"
+        else:
+            stored[name], features[name] = _number(column), f"coalesce({name}, {double_array(sums.means)}[{FIT}], 0)"
 
-def _moments(rows: DataFrame, columns: Sequence[str], n_folds: int) -> tuple[list[int], list[tuple]]:
-    """The values per fold of the first column, and each column's means and deviations by fit."""
+    levels = plan.levels(rows)
+    effects = materialize(_effects_by_fit(rows, levels, labels.means), "effects")
+    row_counts, level_counts = _count_effects(effects, len(plan.names.effects), n_folds)
+    sizes = [n * (ROW_OVERHEAD_BYTES + 48 + 8 * n_folds) for n in row_counts]
+    joined, found = _join_effects(with_expressions(rows, stored), levels, effects, sizes, also_on=[FOLD])
+    for name, columns in zip(plan.names.effects, found):
+        features[name] = " + ".join(f"coalesce(get({column}, {FIT}), 0)" for column in columns)
+
+    for_new_rows = effects.where(f"{FOLD} = {n_folds}").selectExpr("feature", "level", f"effect[{n_folds}] AS effect")
+    encoder = Encoder(plan, [sums.means[-1] for sums in numbers], level_counts, for_new_rows)
+    return FoldEncoding(joined, features, labels.counts, encoder)
+
+
+def _number(name: str) -> str:
+    value = f"CAST({quoted(name)} AS DOUBLE)"
+    return f"if(abs({value}) <= {double_literal(LARGEST_NUMBER)}, {value}, NULL)"
+
+
+def _fold_sums(rows: DataFrame, columns: Sequence[str], n_folds: int) -> list[_FoldSums]:
     values = rows.selectExpr(FOLD, f"posexplode(array({', '.join(map(as_number, columns))})) AS (slot, value)")
-    aggregates = map(F.expr, ["count(*) AS n", "avg(value) AS mean", "var_pop(value) AS variance"])
-    parts = sorted(values.where("value IS NOT NULL").groupBy("slot", FOLD).agg(*aggregates).collect())
-    sizes = {part[FOLD]: part.n for part in parts if part.slot == 0}
-    by_column = [[part for part in parts if part.slot == slot] for slot in range(len(columns))]
-    moments = [
-        tuple(zip(*(_pooled([part for part in column if part[FOLD] != fit]) for fit in range(n_folds + 1))))
-        for column in by_column
-    ]
-    return [sizes.get(fold, 0) for fold in range(n_folds)], moments
-
-
-def _pooled(parts: Sequence[Row]) -> tuple[float, float]:
-    """The mean and the deviation of several folds together. A constant column gets the deviation 1."""
-    n = sum(part.n for part in parts)
-    if not n:
-        return 0.0, 1.0
-    mean = sum(part.n * part.mean for part in parts) / n
-    deviation = math.sqrt(sum(part.n * (part.variance + (part.mean - mean) ** 2) for part in parts) / n)
-    return mean, deviation if deviation > 1e-9 * abs(mean) else 1.0
+    parts = values.where(f"{_number('value')} IS NOT NULL").groupBy("slot", FOLD).agg(F.count("*"), F.sum("value"))
+    found = {(slot, fold): (n, total) for slot, fold, n, total in parts.collect()}
+    by_column = ([found.get((slot, fold), (0, 0.0)) for fold in range(n_folds)] for slot in range(len(columns)))
+    return [_FoldSums(*zip(*folds)) for folds in by_column]
 
 
 def _effects_by_fit(rows: DataFrame, levels: Sequence[tuple[int, str]], priors: Sequence[float]) -> DataFrame:
-    """Per level and fold, the list of its effects by fit. The last fold stands for new rows."""
+    """Per level and fold, the list of its effects by fit. One fold more than there are stands for new rows."""
     folds = range(len(priors) - 1)
-    keys = ", ".join(f"struct({feature} AS feature, {key} AS level)" for feature, key in levels)
-    no_level = "struct(0 AS feature, CAST(NULL AS BIGINT) AS level)"
-    observed = rows.selectExpr(FOLD, LABEL, f"inline(array({keys or no_level}))").where("level IS NOT NULL")
-    sums = observed.groupBy("feature", "level").agg(
-        F.expr(f"array({', '.join(f'count_if({FOLD} = {fold})' for fold in folds)}, 0L) AS n"),
-        F.expr(f"array({', '.join(f'sum(if({FOLD} = {fold}, {LABEL}, 0))' for fold in folds)}, 0D) AS total"),
-        F.count("*").alias("all_n"),
-        F.sum(LABEL).alias("all_total"),
+    keys = ", ".join(f"struct({feature} AS feature, {key} AS level)" for feature, key in levels or [(0, _NO_LEVEL)])
+    per_fold = (
+        rows.selectExpr(FOLD, LABEL, f"inline(array({keys}))")
+        .where(f"level != {_NO_LEVEL}")
+        .groupBy("feature", "level", FOLD)
+        .agg(F.count("*").cast("double").alias("n"), F.sum(LABEL).alias("total"))
     )
-    n, total = (f"(all_{name} - {name}[fit] - if(fit = {FOLD}, 0, {name}[{FOLD}]))" for name in ("n", "total"))
-    effect = f"({total} - {n} * {double_array(priors)}[fit]) / ({n} + {SMOOTHING_ROWS})"
+    sums = ("n", "total")
+    side_by_side = [F.expr(f"sum(if({FOLD} = {fold}, {name}, 0)) AS {name}_{fold}") for name in sums for fold in folds]
+    is_used = f"array({', '.join(f'n_{fold} > 0' for fold in folds)}, true)"
+    elsewhere = [f"if({FOLD} = {fold}, 0, coalesce({name}_{fold}, 0)) AS {name}_{fold}" for name in sums for fold in folds]
+
+    def effect(fit: int) -> str:
+        n, total = (" + ".join(f"{name}_{fold}" for fold in folds if fold != fit) for name in sums)
+        return f"({total} - ({n}) * {double_literal(priors[fit])}) / ({n} + {SMOOTHING_ROWS})"
+
     return (
-        sums.selectExpr("*", f"explode(sequence(0, {len(folds)})) AS {FOLD}")
-        .where(f"{FOLD} = {len(folds)} OR n[{FOLD}] > 0")
-        .selectExpr("feature", "level", FOLD, f"transform(sequence(0, {len(folds)}), fit -> {effect}) AS effect")
+        per_fold.groupBy("feature", "level")
+        .agg(*side_by_side)
+        .selectExpr("*", f"posexplode({is_used}) AS ({FOLD}, is_used)")
+        .where("is_used")
+        .selectExpr("feature", "level", FOLD, *elsewhere)
+        .selectExpr("feature", "level", FOLD, f"array({', '.join(map(effect, range(len(priors))))}) AS effect")
     )
 
 
+def _count_effects(effects: DataFrame, n_features: int, n_folds: int) -> tuple[list[int], list[int]]:
+    """Per feature, its rows in the effects table and its levels."""
+    row_counts, level_counts = [0] * n_features, [0] * n_features
+    counted = effects.groupBy("feature").agg(F.count("*"), F.expr(f"count_if({FOLD} = {n_folds})"))
+    for feature, n_rows, n_levels in counted.collect():
+        row_counts[feature], level_counts[feature] = n_rows, n_levels
+    return row_counts, level_counts
+
+
 def _join_effects(
-    df: DataFrame, levels: Sequence[tuple[int, str]], effects: DataFrame, sizes: Sequence[int], also_on: Sequence[str] = ()
+    df: DataFrame,
+    levels: Sequence[tuple[int, str]],
+    effects: DataFrame,
+    sizes: Sequence[int],
+    also_on: Sequence[str] = (),
 ) -> tuple[DataFrame, list[list[str]]]:
     """Look up every level. Returns the joined rows and, per feature, the columns that were found.
 

@@ -18,19 +18,21 @@ TREE_OUTPUT = "_tree_output"
 _TREE_MODELS = {model.__name__: model for model in (GBTRegressionModel, RandomForestRegressionModel)}
 
 
-def weighted_sum(coefficients: Sequence[str], inputs: Sequence[str]) -> str:
-    """SQL for an intercept plus weighted inputs, nested by halves so that wide models parse."""
+def dot_product(coefficients: str, inputs: Sequence[str]) -> str:
+    """SQL for a linear prediction whose ``coefficients``, an array led by the intercept, vary by row."""
+    terms = f"zip_with({coefficients}, array({', '.join(['1D', *inputs])}), (weight, input) -> weight * input)"
+    return f"aggregate({terms}, 0D, (total, term) -> total + term)"
 
-    def total(terms: Sequence[str]) -> str:
-        half = len(terms) // 2
-        return f"({total(terms[:half])} + {total(terms[half:])})" if half else terms[0]
 
-    intercept, *weights = coefficients
-    return total([intercept, *(f"{weight} * ({value})" for weight, value in zip(weights, inputs, strict=True))])
+def _balanced_sum(terms: Sequence[str]) -> str:
+    """Nested by halves, because a chain of a thousand additions would overflow the parser's stack."""
+    half = len(terms) // 2
+    return f"({_balanced_sum(terms[:half])}) + ({_balanced_sum(terms[half:])})" if half > 32 else " + ".join(terms)
 
 
 def with_vector(df: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    return df.withColumn(VECTOR, array_to_vector(F.expr(f"array({', '.join(inputs)})")))
+    """Append the inputs as a Spark ML vector. The conversion reads its argument twice, hence two steps."""
+    return df.selectExpr("*", f"array({', '.join(inputs)}) AS {VECTOR}").withColumn(VECTOR, array_to_vector(VECTOR))
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,9 @@ class LinearLearner:
     coefficients: Sequence[float]
 
     def predict(self, df: DataFrame, output: str) -> DataFrame:
-        return df.withColumn(output, F.expr(weighted_sum(list(map(double_literal, self.coefficients)), self.inputs)))
+        intercept, *weights = map(double_literal, self.coefficients)
+        terms = [intercept, *(f"{weight} * ({value})" for weight, value in zip(weights, self.inputs, strict=True))]
+        return df.withColumn(output, F.expr(_balanced_sum(terms)))
 
     def save(self, path: str) -> dict:
         return {"inputs": self.inputs, "coefficients": self.coefficients}

@@ -14,26 +14,22 @@ from aerolag.models.learners import TREE_OUTPUT, VECTOR
 from aerolag.operators.metrics import LABEL
 
 
-def _squashed(names: FeatureNames) -> list[str]:
-    """Each standardised number bent into -1..1, which tames long tails such as a delay of hours."""
-    return [f"{name} / (1 + abs({name}))" for name in names.numbers]
+def _roots(names: FeatureNames) -> list[str]:
+    """Roots tame long tails, such as a delay of many hours, and need nothing to be fitted."""
+    return [f"coalesce(sqrt(if({name} > 0, {name}, 0)), 0)" for name in names.numbers]
 
 
-def _clipped(names: FeatureNames) -> list[str]:
-    return [*(f"least(greatest({name}, -3D), 3D)" for name in names.numbers), *names.effects]
-
-
-def _crossed(names: FeatureNames) -> list[str]:
+def _products(names: FeatureNames) -> list[str]:
     """Lets each effect grow with the sum of all effects, as causes of delay that multiply do."""
     overall = " + ".join(names.effects)
-    return [*names.all, *_squashed(names), *(f"{name} * ({overall})" for name in names.effects)]
+    return [f"{name} * ({overall})" for name in names.effects]
 
 
 STEPS: dict[str, Callable[[FeatureNames], list[str]]] = {
     "plain": lambda names: names.all,
-    "clipped": _clipped,
-    "curved": lambda names: [*names.all, *_squashed(names)],
-    "crossed": _crossed,
+    "rooted": lambda names: [*_roots(names), *names.effects],
+    "curved": lambda names: [*names.all, *_roots(names)],
+    "crossed": lambda names: [*names.all, *_roots(names), *_products(names)],
     "numbers": lambda names: list(names.numbers),
     "effects": lambda names: list(names.effects),
 }

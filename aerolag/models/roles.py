@@ -26,6 +26,11 @@ class Roles:
         return [*self.numbers, *self.dates, *self.categories, *self.tags]
 
 
+def number_columns(df: DataFrame, ignore: Collection[str]) -> list[str]:
+    """The columns whose type alone makes them numbers."""
+    return [f.name for f in df.schema if isinstance(f.dataType, (NumericType, BooleanType)) and f.name not in ignore]
+
+
 def infer_roles(df: DataFrame, ignore: Collection[str]) -> Roles:
     """Take each column's role from its type and, for text, from one pass over its values.
 
@@ -43,7 +48,7 @@ def infer_roles(df: DataFrame, ignore: Collection[str]) -> Roles:
     evidence |= {name: f"coalesce(max(array_size({quoted(name)})), 0)" for name in lists}
     found = dict(zip(evidence, df.selectExpr(*evidence.values()).first())) if evidence else {}
     return Roles(
-        numbers=of_type(NumericType, BooleanType),
+        numbers=number_columns(df, ignore),
         dates=dates + [name for name in texts if found[name] == "date"],
         categories=[name for name in texts if found[name] == "category"],
         tags={name: found[name] for name in lists if found[name]},

@@ -1,30 +1,32 @@
-"""Labelled rows, encoded once and cached for all the fits of a cross-validation."""
+"""Labelled rows, encoded once for all the fits of a cross-validation."""
 
 from __future__ import annotations
 
 import math
 import threading
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.functions.sql_text import quoted
-from aerolag.models.encoding import FIT, Encoder, FeatureNames, FeaturePlan, encode_folds
+from aerolag.models.encoding import FIT, Encoder, FeatureNames, encode_folds
 from aerolag.models.least_squares import collect_grams
-from aerolag.models.roles import infer_roles
 from aerolag.operators.columns import ROW_ID, with_expressions
 from aerolag.operators.metrics import LABEL
 from aerolag.operators.splitting import FOLD
-from aerolag.runtime import cached
+from aerolag.runtime import cached, checkpoint
 
 MIN_TASK_ROWS = 25_000
 MAX_TASK_ROWS = 1_000_000
 
+_CONTENT = "_content"
+
 
 @dataclass
 class TrainingSet:
@@ -35,8 +37,9 @@ class TrainingSet:
     features: Mapping[str, str]
     fold_sizes: Sequence[int]
     encoder: Encoder
-    _grams: dict = field(default_factory=dict, init=False)
-    _gram_locks: dict = field(default_factory=dict, init=False)
+    caches: ExitStack
+    _results: dict = field(default_factory=dict, init=False)
+    _locks: dict = field(default_factory=dict, init=False)
 
     @property
     def n_folds(self) -> int:
@@ -56,45 +59,66 @@ class TrainingSet:
         rows = self._seen_by(FOLD)
         return rows if fit is None else rows.where(f"{FOLD} = {fit}")
 
+    def pinned(self) -> TrainingSet:
+        """The same set, checkpointed and cached, for learners that make many passes.
+
+        Rows are sorted by their content, so seeded fits are repeatable, and a partition that is
+        lost comes back exactly as it was.
+        """
+
+        def pin() -> TrainingSet:
+            order = [_CONTENT] if _CONTENT in self.rows.columns else self.rows.columns
+            rows = checkpoint(self.rows.sortWithinPartitions(FOLD, *order))
+            self.caches.enter_context(cached(rows)).count()
+            return replace(self, rows=rows)
+
+        return self._once("pinned", pin)
+
     def grams(self, inputs: tuple[str, ...]) -> Mapping[tuple[int, bool], np.ndarray]:
         """Gram matrices by fit and by whether it left the rows out. One pass serves all later calls."""
-        with self._gram_locks.setdefault(inputs, threading.Lock()):
-            if inputs not in self._grams:
-                rows = self._seen_by(f"explode(sequence(0, {self.n_folds}))")
-                rows = rows.selectExpr("*", f"2 * {FIT} + CAST({FIT} = {FOLD} AS INT) AS _part")
-                found = {(part // 2, bool(part % 2)): gram for part, gram in collect_grams(rows, "_part", inputs).items()}
-                self._grams[inputs] = defaultdict(lambda: np.zeros((len(inputs) + 2,) * 2), found)
-        return self._grams[inputs]
+
+        def measure() -> Mapping[tuple[int, bool], np.ndarray]:
+            rows = self._seen_by(f"explode(sequence(0, {self.n_folds}))")
+            parts = collect_grams(rows.selectExpr("*", f"2 * {FIT} + int({FIT} = {FOLD}) AS _part"), "_part", inputs)
+            found = {(part // 2, bool(part % 2)): gram for part, gram in parts.items()}
+            return defaultdict(lambda: np.zeros((len(inputs) + 2,) * 2), found)
+
+        return self._once(inputs, measure)
+
+    def _once(self, key: Hashable, compute: Callable[[], Any]) -> Any:
+        """Trials run side by side; the first to need a result computes it while the others wait."""
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._results:
+                self._results[key] = compute()
+            return self._results[key]
 
     def _seen_by(self, fit: str) -> DataFrame:
         return with_expressions(self.rows.selectExpr("*", f"{fit} AS {FIT}"), self.features)
 
     def _constant(self, fit: int) -> str:
         """``fit`` as an array entry. A plain literal would make Spark compile new code for every fit."""
-        return f"array_repeat({fit}, {self.n_folds})[{FOLD}]"
+        return f"array_repeat({fit}, {self.n_folds + 1})[{FOLD}]"
 
 
 @contextmanager
-def training_set(rows: DataFrame, n_folds: int, scope: str | None = None) -> Iterator[TrainingSet]:
+def training_set(
+    rows: DataFrame, n_folds: int, n_rows: int | None = None, keep: Sequence[str] = (), scope: str | None = None
+) -> Iterator[TrainingSet]:
     """Encode rows that have a ``row_id``, a ``fold`` and a ``label``. All else is a candidate feature.
 
-    Rows are partitioned and sorted by a hash of their content, so that seeded fits are repeatable
-    and a partition that is lost comes back exactly as it was.
+    ``keep`` names features that should also stay under their own name. Passing a known ``n_rows``
+    saves a count. See ``FeaturePlan`` for ``scope``.
     """
     content = F.xxhash64(*(quoted(name) for name in rows.columns if name != LABEL))
-    dealt = rows.withColumn("_content", content).repartition(_task_count(rows), "_content")
-    with ExitStack() as stack:
-        with cached(dealt):
-            plan = FeaturePlan(infer_roles(dealt, ignore={ROW_ID, FOLD, LABEL, "_content", scope}), scope)
-            encoding = encode_folds(dealt, plan, n_folds)
-            spent = [name for name, kind in dealt.dtypes if "string" in kind and name not in (ROW_ID, scope)]
-            encoded = encoding.rows.drop(*spent).sortWithinPartitions(FOLD, "_content").drop("_content")
-            stack.enter_context(cached(encoded)).count()
-        yield TrainingSet(encoded, plan.names, encoding.features, encoding.fold_sizes, encoding.encoder)
-
-
-def _task_count(rows: DataFrame) -> int:
+    n_tasks = _task_count(rows.count() if n_rows is None else n_rows, rows.sparkSession.sparkContext.defaultParallelism)
+    with ExitStack() as caches:
+        dealt = caches.enter_context(cached(rows.withColumn(_CONTENT, content).repartition(n_tasks, _CONTENT)))
+        encoding = encode_folds(dealt, n_folds, ignore={ROW_ID, _CONTENT}, scope=scope)
+        encoded = encoding.rows.drop(*(set(rows.columns) - {ROW_ID, FOLD, LABEL, scope, *keep}))
+        encoder = encoding.encoder
+        yield TrainingSet(encoded, encoder.plan.names, encoding.features, encoding.fold_sizes, encoder, caches)
+
+
+def _task_count(n_rows: int, cores: int) -> int:
     """Trees take dozens of passes, so a task should hold enough rows to outweigh its launch."""
-    n_rows = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     return max(1, min(cores, math.ceil(n_rows / MIN_TASK_ROWS)), math.ceil(n_rows / MAX_TASK_ROWS))

@@ -6,11 +6,14 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from aerolag.functions.sql_text import as_number, double_array, quoted, text_literal
 from aerolag.operators.columns import nan_to_null
+from aerolag.operators.lookup import broadcast_limit
 from aerolag.operators.ordering import OrderedGroups
 from aerolag.runtime import cached, local_table
 
@@ -22,6 +25,9 @@ PROFILE_SCHEMA = (
     "min_value double, q25 double, q50 double, q75 double, max_value double"
 )
 
+# With the default broadcast limit, histograms of up to 65,536 bars are read directly.
+_BYTES_PER_COLLECTED_BAR = 1024
+
 
 @dataclass(frozen=True)
 class Summary:
@@ -39,23 +45,41 @@ class Summary:
 def summarize(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, Summary]:
     """Exact summaries, with linearly interpolated quantiles at ``shares``.
 
-    Spark's ``percentile`` gathers all distinct values of a column in one task. Here the table is
-    reduced to a count per column and value, which also disarms frequent values, and the ranks are
-    looked up in a distributed running total of those counts.
+    Spark's ``percentile`` gathers all distinct values of a column in one task, however many there
+    are. Here the table is reduced to a histogram, which also disarms frequent values. Minutes and
+    temperatures give a short one that is simply read; in a long one the ranks are looked up in a
+    distributed running total.
     """
     if not columns:
         return {}
     values = df.selectExpr(f"posexplode(array({', '.join(map(as_number, columns))})) AS (slot, value)")
-    with cached(values.groupBy("slot", "value").agg(F.count("*").alias("n"))) as counts:
-        totals = _totals(counts)
-        spread = _spread(counts, totals, shares) if totals else {}
-    if not totals:
-        return {name: Summary(0, 0, (None,) * len(shares)) for name in columns}
-    return {name: _summary(totals[slot], spread.get(slot), shares) for slot, name in enumerate(columns)}
+    short = broadcast_limit(df.sparkSession) // _BYTES_PER_COLLECTED_BAR
+    with cached(values.groupBy("slot", "value").agg(F.count("*").alias("n"))) as histogram:
+        bars = histogram.limit(short + 1).toArrow()
+        if len(bars) <= short:
+            summaries = [_of_bars(bars.filter(pc.field("slot") == slot), shares) for slot in range(len(columns))]
+        else:
+            totals = _totals(histogram)
+            spread = _spread(histogram, totals, shares)
+            summaries = [_of_aggregates(total, spread.get(total.slot), shares) for total in totals]
+    return dict(zip(columns, summaries, strict=True))
+
+
+def _of_bars(bars: pa.Table, shares: Sequence[float]) -> Summary:
+    present = bars.drop_null().sort_by("value")
+    values, counts = present["value"].to_numpy(), present["n"].to_numpy()
+    n, n_rows = int(counts.sum()), int(bars["n"].to_numpy().sum())
+    if not n:
+        return Summary(0, n_rows, (None,) * len(shares))
+    ranks = [(math.floor(share * (n - 1)), math.ceil(share * (n - 1))) for share in shares]
+    brackets = values[counts.cumsum().searchsorted(ranks, side="right")].tolist()
+    mean = float(values @ counts) / n
+    std = _deviation(float((values - mean) ** 2 @ counts), n)
+    return Summary(n, n_rows - n, _interpolated(brackets, shares, n), mean, std, float(values[0]), float(values[-1]))
 
 
 def _totals(counts: DataFrame) -> list[Row]:
-    """One row per column, in order; none if the table is empty."""
+    """One row per column, in order."""
     aggregates = [
         "coalesce(sum(n) FILTER (WHERE value IS NOT NULL), 0) AS n",
         "sum(n) AS n_rows",
@@ -83,17 +107,24 @@ def _spread(counts: DataFrame, totals: Sequence[Row], shares: Sequence[float]) -
     return {row.slot: row for row in ranked.groupBy("slot").agg(*map(F.expr, aggregates)).collect()}
 
 
-def _summary(total: Row, spread: Row | None, shares: Sequence[float]) -> Summary:
+def _of_aggregates(total: Row, spread: Row | None, shares: Sequence[float]) -> Summary:
     if spread is None:
         return Summary(0, total.n_rows, (None,) * len(shares))
-    quantiles = tuple(
-        below if below == above else below + (above - below) * (share * (total.n - 1) % 1)
-        for share, (below, above) in zip(shares, spread.brackets)
-    )
-    std = math.sqrt(spread.squares / (total.n - 1)) if total.n > 1 else None
+    quantiles, std = _interpolated(spread.brackets, shares, total.n), _deviation(spread.squares, total.n)
     return Summary(total.n, total.n_rows - total.n, quantiles, total.mean, std, total.low, total.high)
 
 
+def _interpolated(brackets: Sequence[Sequence[float]], shares: Sequence[float], n: int) -> tuple[float, ...]:
+    return tuple(
+        below if below == above else below + (above - below) * (share * (n - 1) % 1)
+        for share, (below, above) in zip(shares, brackets)
+    )
+
+
+def _deviation(squares: float, n: int) -> float | None:
+    return math.sqrt(squares / (n - 1)) if n > 1 else None
+
+
 def exact_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: count, mean, sample deviation, extremes and exact quartiles."""
     summaries = summarize(df, columns, QUARTILES)

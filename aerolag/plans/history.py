@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.operators.columns import with_expressions
-from aerolag.operators.lookup import lookup_join
+from aerolag.operators.lookup import fits_broadcast, lookup_join
 from aerolag.operators.ordering import SLICE, OrderedGroups, with_position
 from aerolag.plans.flights import HUB_AIRPORTS, TARGET, TIME_ORDER, bounded_delay, load_flights
 from aerolag.plans.weather import MEASURES_AT_BOTH_ENDS, DailyWeather
@@ -68,9 +68,15 @@ def count_departures(flights: DataFrame) -> DataFrame:
     )
 
 
-def departure_lookup(flights: DataFrame) -> DataFrame:
-    """``daily_departure_count`` by ``AIRPORT_DAY``. Joining it back spares the hub's rows a shuffle."""
-    return materialize(count_departures(flights).drop("n_flights"), "departures")
+class DailyDepartures:
+    """``daily_departure_count`` as a lookup table. Unlike a window, that spares the hub's rows a shuffle."""
+
+    def __init__(self, flights: DataFrame):
+        self._counts = materialize(count_departures(flights).drop("n_flights"), "departures")
+        self._small = fits_broadcast(self._counts)
+
+    def attach(self, flights: DataFrame) -> DataFrame:
+        return lookup_join(flights, self._counts, AIRPORT_DAY, small=self._small)
 
 
 def previous_aircraft_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +95,7 @@ def aircraft_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_departure_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every flight, how many flights with a known aircraft left its airport that day."""
     flights = load_flights(spark, data_dir)
-    return lookup_join(flights.select("row_id", *AIRPORT_DAY), departure_lookup(flights), AIRPORT_DAY)
+    return DailyDepartures(flights).attach(flights.select("row_id", *AIRPORT_DAY))
 
 
 def hub_departure_context(spark: SparkSession, data_dir: str, airports: Sequence[str] = HUB_AIRPORTS) -> DataFrame:

@@ -23,7 +23,6 @@ from aerolag.functions.categories import indicated_value, indicator_names
 from aerolag.operators.columns import numeric_columns
 from aerolag.operators.correlation import correlation_matrix
 from aerolag.operators.imputation import FillValues
-from aerolag.operators.lookup import lookup_join
 from aerolag.operators.one_hot import Vocabulary
 from aerolag.operators.ordering import ascending
 from aerolag.operators.profiling import missing_counts
@@ -41,7 +40,7 @@ from aerolag.plans.flights import (
     tidy,
     with_part_of_day,
 )
-from aerolag.plans.history import AIRPORT_DAY, AircraftHistory, departure_lookup
+from aerolag.plans.history import AircraftHistory, DailyDepartures
 from aerolag.plans.ingestion import FLIGHT_FEED, WEATHER_FEED
 from aerolag.plans.quality import invalid_dates, require_valid_dates, write_profile
 from aerolag.plans.weather import DailyWeather, temperature_range
@@ -102,13 +101,13 @@ def build_features(flights: DataFrame, weather: DataFrame, scope: Scope) -> Data
         spark,
         lambda: AircraftHistory(sampled, n_rows=n_sampled),
         lambda: FillValues.exact_medians(everywhere, fillable),
-        lambda: departure_lookup(scope.departures(everywhere)),
+        lambda: DailyDepartures(scope.departures(everywhere)),
     )
 
     kept = medians.apply(enriched(scope.departures(history.with_previous_delay(sampled))))
     # Rows that repeated weather reports made of one flight are ordered by that weather.
     weather_columns = everywhere.columns[len(sampled.columns) :]
-    counted = lookup_join(history.with_day_features(kept, ties=weather_columns), daily_counts, AIRPORT_DAY)
+    counted = daily_counts.attach(history.with_day_features(kept, ties=weather_columns))
     derived = {"tempdiff": temperature_range(), INDICATORS: indicator_names(ONE_HOT_COLUMNS)}
     return counted.withColumns(calendar_columns() | derived).drop(*ONE_HOT_COLUMNS)
 
@@ -191,18 +190,24 @@ def _prepare_and_publish(flights: DataFrame, weather: DataFrame, output: str, sc
     )
     concurrently(
         spark,
-        lambda: write_csv(_widened(in_file_order(prepared, PREPARED_ORDER), output), f"{output}/prepared_csv"),
+        lambda: _write_wide_csv(prepared, output),
         lambda: _write_correlations(prepared, f"{output}/correlations"),
         lambda: log.info("First prepared rows:\n%s", first_prepared_rows(prepared).toPandas().to_string()),
     )
     return prepared
 
 
-def _widened(prepared: DataFrame, output: str) -> DataFrame:
-    """The prepared table with a boolean column per indicator; the vocabulary is stored beside it."""
+def _fit_vocabulary(prepared: DataFrame, output: str) -> tuple[DataFrame, Vocabulary]:
+    """The prepared table with text columns in place of ``indicators``, and their stored vocabulary."""
     values = {name: indicated_value(INDICATORS, name, len(ONE_HOT_COLUMNS)) for name in ONE_HOT_COLUMNS}
     categories = prepared.withColumns(values).drop(INDICATORS)
-    return Vocabulary.fit(categories, ONE_HOT_COLUMNS, f"{output}/vocabulary").widen(categories)
+    return categories, Vocabulary.fit(categories, ONE_HOT_COLUMNS, f"{output}/vocabulary")
+
+
+def _write_wide_csv(prepared: DataFrame, output: str) -> None:
+    """The rows are sorted while they are still narrow, and widened on their way to the files."""
+    categories, vocabulary = _fit_vocabulary(prepared, output)
+    write_csv(vocabulary.widen(in_file_order(categories, PREPARED_ORDER)), f"{output}/prepared_csv")
 
 
 def _report_invalid_dates(flights: DataFrame, weather: DataFrame, path: str) -> None:
@@ -239,7 +244,8 @@ def prepare_features_all_airports(spark: SparkSession, data_dir: str, output: st
     """
     output = output or scratch_path(spark, "preparation")
     prepared = store(prepared_table(spark, data_dir, WHOLE_NETWORK), features_path(output))
-    store(_widened(prepared, output), f"{output}/prepared_wide")
+    categories, vocabulary = _fit_vocabulary(prepared, output)
+    store(vocabulary.widen(categories), f"{output}/prepared_wide")
     return prepared
 
 

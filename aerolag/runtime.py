@@ -40,12 +40,16 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path that does not exist yet, in the folder that all executors share."""
-    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ConfigurationError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        root = _local_scratch_root()
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{_scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ConfigurationError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
+    return _local_scratch_root()
 
 
 @functools.cache
@@ -66,6 +70,14 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return store(df, scratch_path(df.sparkSession, name))
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """``materialize`` for rows that must keep their partitions and their order."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_scratch_root(df.sparkSession))
+    return df.checkpoint()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in the executors' memory for the duration of a ``with`` block."""

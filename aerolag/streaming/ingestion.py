@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.plans.ingestion import FLIGHT_FEED
-from aerolag.runtime import cached, map_concurrently, scratch_path, store
+from aerolag.runtime import cached, map_concurrently, scratch_path, spread, store
 from aerolag.sources.csv_lines import ACCEPTED, REASONS, SKIPPED, accepted_records, parse_lines, rejected_lines
 from aerolag.sources.tables import FLIGHT_LINES
 from aerolag.streaming.runner import Pace, read_appended
@@ -35,7 +35,7 @@ def stream_ingest_flights(spark: SparkSession, data_dir: str, output: str | None
     lines = pace.follow(spark, FLIGHT_LINES, data_dir)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_lines(batch, FLIGHT_FEED.layout)) as parsed:
+        with cached(parse_lines(spread(batch), FLIGHT_FEED.layout)) as parsed:
             tables = {
                 "flights": accepted_records(parsed, FLIGHT_FEED.id_column),
                 "flights_quarantine": rejected_lines(parsed),
