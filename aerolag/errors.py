@@ -13,5 +13,9 @@ class InputError(JobError):
     """An input is absent, lacks a required column or fails a strict check."""
 
 
+class OutputError(JobError):
+    """An output path holds something that the job did not write and must not replace."""
+
+
 class MissingPredictionError(JobError):
     """A label or a prediction is missing, so errors and answers would mislead."""

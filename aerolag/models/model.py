@@ -14,8 +14,9 @@ from aerolag.functions.sql_text import quoted
 from aerolag.models.encoding import EFFECTS_SCHEMA, Encoder
 from aerolag.models.learners import Learner, load_learner
 from aerolag.operators.metrics import PREDICTION
-from aerolag.runtime import concurrently, map_concurrently, store
+from aerolag.runtime import concurrently, map_concurrently
 from aerolag.sources import filesystem
+from aerolag.sources.output import claim, store, store_text
 
 
 def base_columns(n_bases: int) -> list[str]:
@@ -25,7 +26,7 @@ def base_columns(n_bases: int) -> list[str]:
 
 def save_encoder(encoder: Encoder, path: str) -> None:
     store(encoder.effects, f"{path}/effects")
-    filesystem.write_text(encoder.effects.sparkSession, f"{path}/encoder.json", json.dumps(encoder.settings()))
+    store_text(encoder.effects.sparkSession, f"{path}/encoder.json", json.dumps(encoder.settings()))
 
 
 def load_encoder(spark: SparkSession, path: str) -> Encoder:
@@ -50,18 +51,25 @@ class Model:
         return self.final.predict(scored, PREDICTION).select(*map(quoted, df.columns), *bases, PREDICTION)
 
     def save(self, path: str) -> None:
-        """Store the model. ``model.json`` is written last, so it marks a complete one."""
+        """Store the model. ``model.json`` is empty until everything else has been written."""
         spark, learners = self.encoder.effects.sparkSession, [self.final, *self.bases]
+
+        def save_learner(index: int) -> dict:
+            claim(spark, f"{path}/learner_{index}")
+            return learners[index].save(f"{path}/learner_{index}")
+
+        store_text(spark, f"{path}/model.json", "")
         settings, _ = concurrently(
             spark,
-            lambda: map_concurrently(spark, lambda i: learners[i].save(f"{path}/learner_{i}"), range(len(learners))),
+            lambda: map_concurrently(spark, save_learner, range(len(learners))),
             lambda: save_encoder(self.encoder, path),
         )
-        filesystem.write_text(spark, f"{path}/model.json", json.dumps(settings))
+        store_text(spark, f"{path}/model.json", json.dumps(settings))
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
-        return filesystem.exists(spark, f"{path}/model.json")
+        manifest = f"{path}/model.json"
+        return filesystem.exists(spark, manifest) and bool(filesystem.read_text(spark, manifest))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Model:

@@ -25,6 +25,11 @@ class Roles:
     def columns(self) -> list[str]:
         return [*self.numbers, *self.dates, *self.categories, *self.tags]
 
+    def of(self, column: str) -> str:
+        """The name of a column's role, or ``unused``."""
+        named = {"number": self.numbers, "date": self.dates, "category": self.categories, "tags": self.tags}
+        return next((role for role, columns in named.items() if column in columns), "unused")
+
 
 def number_columns(df: DataFrame, ignore: Collection[str]) -> list[str]:
     """The columns whose type alone makes them numbers."""

@@ -25,7 +25,8 @@ from aerolag.runtime import cached, checkpoint
 MIN_TASK_ROWS = 25_000
 MAX_TASK_ROWS = 1_000_000
 
-_CONTENT = "_content"
+# A hash of everything in a row but its label.
+CONTENT = "_content"
 
 
 @dataclass
@@ -67,8 +68,7 @@ class TrainingSet:
         """
 
         def pin() -> TrainingSet:
-            order = [_CONTENT] if _CONTENT in self.rows.columns else self.rows.columns
-            rows = checkpoint(self.rows.sortWithinPartitions(FOLD, *order))
+            rows = checkpoint(self.rows.sortWithinPartitions(FOLD, CONTENT).drop(CONTENT))
             self.caches.enter_context(cached(rows)).count()
             return replace(self, rows=rows)
 
@@ -112,8 +112,8 @@ def training_set(
     content = F.xxhash64(*(quoted(name) for name in rows.columns if name != LABEL))
     n_tasks = _task_count(rows.count() if n_rows is None else n_rows, rows.sparkSession.sparkContext.defaultParallelism)
     with ExitStack() as caches:
-        dealt = caches.enter_context(cached(rows.withColumn(_CONTENT, content).repartition(n_tasks, _CONTENT)))
-        encoding = encode_folds(dealt, n_folds, ignore={ROW_ID, _CONTENT}, scope=scope)
+        dealt = caches.enter_context(cached(rows.withColumn(CONTENT, content).repartition(n_tasks, CONTENT)))
+        encoding = encode_folds(dealt, n_folds, ignore={ROW_ID, CONTENT}, scope=scope)
         encoded = encoding.rows.drop(*(set(rows.columns) - {ROW_ID, FOLD, LABEL, scope, *keep}))
         encoder = encoding.encoder
         yield TrainingSet(encoded, encoder.plan.names, encoding.features, encoding.fold_sizes, encoder, caches)

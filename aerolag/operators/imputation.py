@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from aerolag.functions.sql_text import as_number, double_literal
 from aerolag.operators.columns import with_expressions
 from aerolag.operators.profiling import RANK_ACCURACY, summarize
-from aerolag.runtime import local_table, store
+from aerolag.runtime import local_table
+from aerolag.sources.output import store
 
 _STORED_SCHEMA = "column_name string, fill_value double"
 

@@ -13,7 +13,8 @@ from aerolag.functions.categories import indicator_names, present_values
 from aerolag.functions.sql_text import quoted, text_literal
 from aerolag.operators.lookup import fits_broadcast, lookup_join
 from aerolag.operators.ordering import with_position
-from aerolag.runtime import cached, store
+from aerolag.runtime import cached
+from aerolag.sources.output import store
 
 log = logging.getLogger(__name__)
 

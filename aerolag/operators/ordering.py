@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -103,6 +103,8 @@ class OrderedGroups:
             return within_slices
 
         groups = [*self.keys, *within]
+        if not groups and not sums:
+            return within_slices.withColumn(position, F.col(quoted(position)) + self._rows_before_slice(sliced))
         carry = {output: f"_carried_{place}" for place, output in enumerate(local)}
         totals = [F.count("*").alias(carry[position])]
         totals += [F.sum(quoted(column)).alias(carry[output]) for output, column in sums.items()]
@@ -118,6 +120,12 @@ class OrderedGroups:
         order = [F.asc_nulls_last(quoted(name)) for name in (*self.order, *ties) if name not in within]
         return Window.partitionBy(*map(quoted, (*self.keys, SLICE, *within))).orderBy(*order)
 
+    def _rows_before_slice(self, sliced: DataFrame) -> Column:
+        """When the whole table is one group, a list with one number per slice does the work of a join."""
+        sizes = dict(sliced.groupBy(SLICE).count().collect())
+        before = accumulate((sizes.get(index, 0) for index in range(len(self.cuts))), initial=0)
+        return F.expr(f"array({', '.join(f'{n}L' for n in before)})[{SLICE}]")
+
     def _is_cut(self) -> Column:
         hashes = ", ".join(f"{group}L" for group in sorted({cut.group_hash for cut in self.cuts}))
         return F.expr(f"{_group_hash(self.keys)} IN ({hashes})")

@@ -111,13 +111,19 @@ def split_in_order(df: DataFrame, order: Sequence[str], train_share: float, ties
 def random_split_by_group(
     df: DataFrame, group: str, holdout_share: float, seed: int, tie: str | None = None
 ) -> DataFrame:
-    """Hold out ``ceil(holdout_share * m)`` of each group's rows. Adds ``split_name`` and ``n_train``."""
-    kept = 1 - _share(holdout_share)
-    n_train = F.expr(f"CAST(count(*) AS DECIMAL(20)) * {kept.numerator} DIV {kept.denominator}")
-    sizes = materialize(df.groupBy(quoted(group)).agg(n_train.alias("n_train")), "group-sizes")
-    numbered = with_position(df.withColumn("_key", _random_key("split", seed, tie)), [group], ["_key"], "_position")
-    name = F.when(F.col("_position") <= F.col("n_train"), TRAIN).otherwise(HOLDOUT)
-    return lookup_join(numbered, sizes, [group], match_nulls=True).withColumn(SPLIT, name).drop("_key", "_position")
+    """Hold out ``ceil(holdout_share * m)`` of each group's ``m`` rows. Adds ``n_train`` and ``split_name``.
+
+    Only the random keys are ranked. The rows look up the key at which their group's training set ends.
+    """
+    kept, key = 1 - _share(holdout_share), _random_key("split", seed, tie)
+    n_train = F.expr(f"CAST(count(*) AS DECIMAL(20)) * {kept.numerator} DIV {kept.denominator} AS n_train")
+    keys = df.select(quoted(group), key.alias("_key"))
+    sizes = keys.groupBy(quoted(group)).agg(n_train)
+    ranked = lookup_join(with_position(keys, [group], ["_key"], "_position"), sizes, [group], match_nulls=True)
+    ends = ranked.where("_position = greatest(n_train, 1)")
+    ends = ends.selectExpr(quoted(group), "n_train", "if(n_train = 0, '', _key) AS _last_key")
+    joined = lookup_join(df, materialize(ends, "group-splits"), [group], match_nulls=True)
+    return joined.withColumn(SPLIT, F.when(key <= F.col("_last_key"), TRAIN).otherwise(HOLDOUT)).drop("_last_key")
 
 
 def _share(value: float) -> Fraction:

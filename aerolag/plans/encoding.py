@@ -12,7 +12,8 @@ from aerolag.operators.splitting import FOLD, with_folds
 from aerolag.operators.target_encoding import encode_out_of_fold
 from aerolag.plans.flights import N_FOLDS, ONE_HOT_COLUMNS, SEED, bounded_delay
 from aerolag.plans.ingestion import FLIGHT_FEED
-from aerolag.runtime import scratch_path, spread, store
+from aerolag.runtime import scratch_path, spread
+from aerolag.sources.output import store
 from aerolag.sources.tables import FLIGHTS
 
 # An aircraft needs about this many flights before its own mean outweighs that of the fleet.

@@ -16,8 +16,9 @@ from aerolag.operators.splitting import HOLDOUT, SPLIT
 from aerolag.plans.charts import aircraft_series, scatter_counts
 from aerolag.plans.flights import TARGET, bounded_delay, load_flights, reported_delay
 from aerolag.plans.history import with_flight_order
-from aerolag.runtime import local_table, materialize, scratch_path, store
+from aerolag.runtime import local_table, materialize, scratch_path
 from aerolag.sources.csv_files import write_csv
+from aerolag.sources.output import store
 from aerolag.sources.tables import MODEL_SCORES
 
 log = logging.getLogger(__name__)

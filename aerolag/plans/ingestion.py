@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from aerolag.operators.columns import require_columns
 from aerolag.plans.flights import TIME_ORDER, load_flights
-from aerolag.runtime import cached, concurrently, scratch_path, spread, store
+from aerolag.runtime import cached, concurrently, scratch_path, spread
 from aerolag.sources import schemas
 from aerolag.sources.csv_files import in_file_order, read_csv, read_lines, with_file_position, write_csv
 from aerolag.sources.csv_inference import infer_columns, layout_from_header
 from aerolag.sources.csv_lines import CsvLayout, accepted_records, parse_lines, rejected_lines
+from aerolag.sources.output import store
 from aerolag.sources.tables import FLIGHT_LINES, FLIGHTS, WEATHER, WEATHER_LINES, Table
 
 

@@ -23,9 +23,9 @@ _SCHEMA = (
 )
 
 
-def history_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The features with the inputs needed to correct them, partitioned by month."""
-    return KeyedTable(spark, path, _SCHEMA, KEY, by_month("flightdate"))
+def history_table(spark: SparkSession, output: str) -> KeyedTable:
+    """``<output>/aircraft_history``: the features and the inputs needed to correct them, by month."""
+    return KeyedTable(spark, f"{output}/aircraft_history", _SCHEMA, KEY, by_month("flightdate"))
 
 
 def store_history(table: KeyedTable, flights: DataFrame) -> None:
@@ -40,11 +40,10 @@ def merge_delivery(table: KeyedTable, delivered: DataFrame, source: str) -> None
     ``source`` and ``row_id`` identify a flight, so merging it a second time changes nothing.
     Only an aircraft's flights from the day of its earliest new one onwards are computed again.
     """
-    stored = table.read()
-    new = materialize(_inputs(delivered, source), "new-flights")
-    with cached(_affected(stored, new)) as affected:
-        unseen = new.join(stored.where(F.col("source") == source), list(KEY), "left_anti")
-        recomputed = _with_features(affected.unionByName(unseen, allowMissingColumns=True))
+    stored, new = table.read(), _inputs(delivered, source)
+    unseen = new.join(stored.where(F.col("source") == source), list(KEY), "left_anti")
+    with cached(_affected(stored, new).unionByName(unseen, allowMissingColumns=True)) as involved:
+        recomputed = _with_features(involved)
         changed = recomputed.where(f"is_context IS NOT TRUE AND NOT (struct({', '.join(FEATURES)}) <=> before)")
         table.upsert(changed.select(*_INPUTS, *FEATURES))
 
@@ -86,9 +85,11 @@ def _with_features(flights: DataFrame) -> DataFrame:
 
 def merge_new_delivery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the delivered flights into the history features in ``<output>/aircraft_history``."""
-    table = history_table(spark, f"{output or scratch_path(spark, 'merge')}/aircraft_history")
+    table = history_table(spark, output or scratch_path(spark, "merge"))
     _, delivered = concurrently(
-        spark, lambda: store_history(table, FLIGHTS.load(spark, data_dir)), lambda: FLIGHT_FEED.accepted(spark, data_dir)
+        spark,
+        lambda: store_history(table, FLIGHTS.load(spark, data_dir)),
+        lambda: materialize(FLIGHT_FEED.accepted(spark, data_dir), "delivery"),
     )
     merge_delivery(table, delivered, FLIGHT_LINES.name)
     return table.read().select(*KEY, "tail_number", "flightdate", *FEATURES)

@@ -44,8 +44,9 @@ from aerolag.plans.history import AircraftHistory, DailyDepartures
 from aerolag.plans.ingestion import FLIGHT_FEED, WEATHER_FEED
 from aerolag.plans.quality import invalid_dates, require_valid_dates, write_profile
 from aerolag.plans.weather import DailyWeather, temperature_range
-from aerolag.runtime import cached, concurrently, scratch_path, store
+from aerolag.runtime import cached, concurrently, scratch_path
 from aerolag.sources.csv_files import in_file_order, write_csv, write_summary_csv
+from aerolag.sources.output import store
 from aerolag.sources.tables import FLIGHT_LINES, FLIGHTS, WEATHER, WEATHER_LINES, require_input
 
 log = logging.getLogger(__name__)
@@ -249,6 +250,11 @@ def prepare_features_all_airports(spark: SparkSession, data_dir: str, output: st
     return prepared
 
 
+def preview_prepared_rows(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
+    """The first rows that the prepared file would have, for a look before anything is written."""
+    return first_prepared_rows(prepared_table(spark, data_dir), n)
+
+
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data of the correlation heatmap: every pair of the prepared table's leading numbers."""
     return leading_correlations(prepared_table(spark, data_dir))

@@ -53,6 +53,8 @@ PREPARED_DELIVERY = _prepared(
     "dep_airport = 'ATL'",
 )
 
+FIRST_PREPARED_ROWS = f"SELECT * FROM ({PREPARED_HUB_SAMPLE}) ORDER BY {TIME_ORDER}, flight_order NULLS LAST LIMIT 5"
+
 _LEADING_NUMBERS = (
     "arr_delay",
     "flight_duration",

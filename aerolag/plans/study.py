@@ -19,6 +19,7 @@ from aerolag.plans.weather import DailyWeather
 from aerolag.runtime import concurrently, local_table, map_concurrently, materialize, scratch_path
 from aerolag.sources import filesystem
 from aerolag.sources.csv_files import write_csv
+from aerolag.sources.output import store_text
 from aerolag.sources.tables import FLIGHT_LINES, FLIGHTS, WEATHER, WEATHER_LINES
 
 log = logging.getLogger(__name__)
@@ -47,9 +48,9 @@ def run_study(
     if resume and filesystem.exists(spark, receipt) and filesystem.read_text(spark, receipt) == recipe:
         log.info("Going on from the prepared table in %s", output)
     else:
-        filesystem.write_text(spark, receipt, "")
+        store_text(spark, receipt, "")
         run_csv_preparation(spark, flights_path, weather_path, output, scope, follow_header)
-        filesystem.write_text(spark, receipt, recipe)
+        store_text(spark, receipt, recipe)
     answers = run_blend_experiment(spark, features_path(output), output, settings).answers
     concurrently(
         spark,

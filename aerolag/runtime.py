@@ -59,15 +59,11 @@ def _local_scratch_root() -> str:
     return root
 
 
-def store(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a Parquet table, replacing earlier output, and return the stored table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Compute ``df`` once and cut its lineage, in a way that survives the loss of executors."""
-    return store(df, scratch_path(df.sparkSession, name))
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from aerolag.operators.lookup import lookup_join
 from aerolag.operators.ordering import ascending
 from aerolag.runtime import local_table, materialize
 from aerolag.sources import filesystem
+from aerolag.sources.output import replacing
 from aerolag.sources.tables import Table, require_input
 
 # Part files are numbered with five digits, so more of them would not sort by name.
@@ -39,7 +40,7 @@ def in_file_order(df: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write RFC 4180 files with headers, replacing earlier output. Null and empty text are empty fields."""
-    df.write.mode("overwrite").csv(path, emptyValue="", **_DIALECT)
+    replacing(df, path).csv(path, emptyValue="", **_DIALECT)
 
 
 def write_summary_csv(summary: DataFrame, path: str) -> None:

@@ -66,22 +66,28 @@ def with_fields(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     covers_line = "octet_length(concat_ws(',', _raw)) = octet_length(line_text)"
     values = f"transform(_raw, field -> if(field IN ({tokens}), NULL, {unquoted('field')}))"
     fields = f"if(size(_raw) = {len(layout.record)} AND {covers_line}, {values}, NULL)"
-    # Exploding one element fences the split off: filters pushed through a projection would
-    # otherwise repeat it for every field that they look at.
-    split = lines.selectExpr("*", f"{raw_fields('line_text')} AS _raw")
-    return split.selectExpr(*map(quoted, lines.columns), f"explode(array({fields})) AS fields")
+    return _fenced(lines.selectExpr("*", f"{raw_fields('line_text')} AS _raw"), fields, "fields").drop("_raw")
+
+
+def _fenced(df: DataFrame, expression: str, name: str) -> DataFrame:
+    """Append a costly column so that it is computed once per row.
+
+    A filter that is pushed through a projection repeats the expression for each of its uses. It
+    cannot be pushed through an explode, even one of a single element.
+    """
+    return df.selectExpr("*", f"{expression} AS {name}").withColumn(name, F.expr(f"explode(array({name}))"))
 
 
 def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Add the typed ``record`` and a ``verdict``: accepted, skipped, or the first of ``REASONS``."""
     typed = ", ".join(
-        f"{_typed(f'fields[{index}]', field, layout)} AS {quoted(field.name)}"
+        f"{_typed(f'get(fields, {index})', field, layout)} AS {quoted(field.name)}"
         for index, field in enumerate(layout.record)
     )
 
     def any_unreadable(kind: type) -> str:
         checks = [
-            f"(fields[{index}] IS NOT NULL AND record.{quoted(field.name)} IS NULL)"
+            f"(get(fields, {index}) IS NOT NULL AND record.{quoted(field.name)} IS NULL)"
             for index, field in enumerate(layout.record)
             if isinstance(field.dataType, kind)
         ]
@@ -93,7 +99,7 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
              WHEN {any_unreadable(NumericType)} THEN '{BAD_NUMBER}'
              WHEN {any_unreadable(DateType)} THEN '{BAD_DATE}'
              ELSE '{ACCEPTED}' END"""
-    records = with_fields(lines, layout).selectExpr("*", f"explode(array(struct({typed}))) AS record")
+    records = _fenced(with_fields(lines, layout), f"struct({typed})", "record")
     return records.selectExpr(*map(quoted, lines.columns), f"{verdict} AS verdict", "record")
 
 
@@ -114,8 +120,9 @@ def _typed(text: str, field: StructField, layout: CsvLayout) -> str:
 
 
 def accepted_records(parsed: DataFrame, id_column: str = "line_id") -> DataFrame:
-    """The typed rows, led by their line's id under the name ``id_column``."""
-    return parsed.where(F.col("verdict") == ACCEPTED).selectExpr(f"line_id AS {quoted(id_column)}", "record.*")
+    """The typed rows, led by their line's id as ``id_column`` unless they bring such a column themselves."""
+    line_id = [] if id_column in parsed.schema["record"].dataType.names else [f"line_id AS {quoted(id_column)}"]
+    return parsed.where(F.col("verdict") == ACCEPTED).selectExpr(*line_id, "record.*")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

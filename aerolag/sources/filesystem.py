@@ -37,7 +37,6 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small file, such as a model's settings."""
     file_system, location = hadoop_path(spark, path)
     stream = file_system.create(location)
     try:

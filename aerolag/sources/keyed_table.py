@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aerolag.runtime import cached, local_table
 from aerolag.sources import filesystem
+from aerolag.sources.output import replacing
 
 PART = "part"
 _PUBLISHED_MARKER = "_PUBLISHED"
@@ -93,7 +94,6 @@ class KeyedTable:
     def _with_part(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(PART, F.expr(self.partitioning))
 
-    @staticmethod
-    def _writer(rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Unlike a repartition, a rebalance lets Spark split a large partition over many tasks.
-        return rows.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART)
+        return replacing(rows.hint("rebalance", PART), self.path).partitionBy(PART)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.plans.ingestion import FLIGHT_FEED
-from aerolag.runtime import cached, map_concurrently, scratch_path, spread, store
+from aerolag.runtime import cached, map_concurrently, scratch_path, spread
 from aerolag.sources.csv_lines import ACCEPTED, REASONS, SKIPPED, accepted_records, parse_lines, rejected_lines
+from aerolag.sources.output import store
 from aerolag.sources.tables import FLIGHT_LINES
 from aerolag.streaming.runner import Pace, read_appended
 

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -23,6 +24,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql).arrow())
 
 
+def read_csv_folder(folder: Path) -> pd.DataFrame:
+    """The files of a CSV output in name order, read without Spark."""
+    return pd.concat(map(pd.read_csv, sorted(folder.glob("*.csv"))), ignore_index=True)
+
+
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     return list(zip(*(column.to_pylist() for column in table.columns)))
@@ -48,5 +54,5 @@ def _sort_key(row: tuple) -> list[str]:
 
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, (float, int)):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted
