@@ -98,12 +98,18 @@ class Encoder:
         """Append the features. A list of tags is read up to one entry beyond the longest in training."""
         roles, names = self.plan.roles, self.plan.names
         require_columns(df, roles.columns, "The table to be scored")
-        numbers = (f"coalesce({_number(name)}, {double_literal(fill)})" for name, fill in zip(roles.numbers, self.fills))
-        filled = with_expressions(df, dict(zip(names.numbers, numbers)))
+        numbers = {
+            name: f"coalesce({_number(column)}, {double_literal(fill)})"
+            for name, column, fill in zip(names.numbers, roles.numbers, self.fills)
+        }
+        filled = with_expressions(df, numbers)
         sizes = [n * (ROW_OVERHEAD_BYTES + 16) for n in self.level_counts]
         joined, found = _join_effects(filled, self.plan.levels(df, spare_tags=1), self.effects, sizes)
-        effects = (" + ".join(f"coalesce({column}, 0)" for column in columns) for columns in found)
-        return joined.selectExpr(*map(quoted, filled.columns), *map("{} AS {}".format, effects, names.effects))
+        effects = [
+            " + ".join(f"coalesce({column}, 0)" for column in columns) + f" AS {name}"
+            for name, columns in zip(names.effects, found)
+        ]
+        return joined.selectExpr(*map(quoted, filled.columns), *effects)
 
     def settings(self) -> dict:
         """Everything but the effects table, as plain data."""
@@ -135,9 +141,11 @@ class _FoldSums:
     @property
     def means(self) -> list[float]:
         """The mean by fit; 0 for a fit without values."""
-        folds = range(len(self.counts))
-        used = ([fold for fold in folds if fold != fit] for fit in range(len(folds) + 1))
-        return [sum(self.totals[i] for i in some) / max(1, sum(self.counts[i] for i in some)) for some in used]
+
+        def without(fit: int, by_fold: Sequence[float]) -> float:
+            return sum(value for fold, value in enumerate(by_fold) if fold != fit)
+
+        return [without(fit, self.totals) / max(1, without(fit, self.counts)) for fit in range(len(self.counts) + 1)]
 
 
 def encode_folds(rows: DataFrame, n_folds: int, ignore: Collection[str], scope: str | None = None) -> FoldEncoding:
@@ -193,10 +201,13 @@ def _effects_by_fit(rows: DataFrame, levels: Sequence[tuple[int, str]], priors:
         .groupBy("feature", "level", FOLD)
         .agg(F.count("*").cast("double").alias("n"), F.sum(LABEL).alias("total"))
     )
+    # A level's folds are put side by side. Each fold that has the level then gets a copy of that
+    # row in which its own sums are zero.
     sums = ("n", "total")
-    side_by_side = [F.expr(f"sum(if({FOLD} = {fold}, {name}, 0)) AS {name}_{fold}") for name in sums for fold in folds]
+    cells = [(name, fold) for name in sums for fold in folds]
+    side_by_side = [F.expr(f"sum(if({FOLD} = {fold}, {name}, 0)) AS {name}_{fold}") for name, fold in cells]
     is_used = f"array({', '.join(f'n_{fold} > 0' for fold in folds)}, true)"
-    elsewhere = [f"if({FOLD} = {fold}, 0, coalesce({name}_{fold}, 0)) AS {name}_{fold}" for name in sums for fold in folds]
+    elsewhere = [f"if({FOLD} = {fold}, 0, coalesce({name}_{fold}, 0)) AS {name}_{fold}" for name, fold in cells]
 
     def effect(fit: int) -> str:
         n, total = (" + ".join(f"{name}_{fold}" for fold in folds if fold != fit) for name in sums)

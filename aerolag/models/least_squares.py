@@ -35,7 +35,8 @@ def gram_matrices(df: DataFrame, group: str, inputs: Sequence[str]) -> DataFrame
     examples = df.selectExpr(f"{quoted(group)} AS key", f"array({', '.join(['1D', *inputs, LABEL])}) AS example")
     partial = examples.mapInArrow(_partial_grams, f"key {examples.dtypes[0][1]}, gram array<double>")
     # Two levels of merging keep one task from receiving a matrix from every task of a large scan.
-    merged = partial.select("key", array_to_vector("gram").alias("gram"), F.expr(f"pmod(hash(gram), {_MERGE_TASKS}) AS lane"))
+    lane = F.pmod(F.hash("gram"), _MERGE_TASKS).alias("lane")
+    merged = partial.select("key", lane, array_to_vector("gram").alias("gram"))
     for keys in (["key", "lane"], ["key"]):
         merged = merged.groupBy(*keys).agg(Summarizer.sum(F.col("gram")).alias("gram"))
     return merged.select(F.col("key").alias(group), vector_to_array("gram").alias("gram"))

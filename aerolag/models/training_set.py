@@ -110,15 +110,17 @@ def training_set(
     saves a count. See ``FeaturePlan`` for ``scope``.
     """
     content = F.xxhash64(*(quoted(name) for name in rows.columns if name != LABEL))
-    n_tasks = _task_count(rows.count() if n_rows is None else n_rows, rows.sparkSession.sparkContext.defaultParallelism)
+    dealt = _dealt(rows.withColumn(CONTENT, content), rows.count() if n_rows is None else n_rows)
     with ExitStack() as caches:
-        dealt = caches.enter_context(cached(rows.withColumn(CONTENT, content).repartition(n_tasks, CONTENT)))
-        encoding = encode_folds(dealt, n_folds, ignore={ROW_ID, CONTENT}, scope=scope)
+        encoding = encode_folds(caches.enter_context(cached(dealt)), n_folds, ignore={ROW_ID, CONTENT}, scope=scope)
         encoded = encoding.rows.drop(*(set(rows.columns) - {ROW_ID, FOLD, LABEL, scope, *keep}))
         encoder = encoding.encoder
         yield TrainingSet(encoded, encoder.plan.names, encoding.features, encoding.fold_sizes, encoder, caches)
 
 
-def _task_count(n_rows: int, cores: int) -> int:
-    """Trees take dozens of passes, so a task should hold enough rows to outweigh its launch."""
-    return max(1, min(cores, math.ceil(n_rows / MIN_TASK_ROWS)), math.ceil(n_rows / MAX_TASK_ROWS))
+def _dealt(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Give a small table as many tasks as it can keep busy through dozens of passes. A large one is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if n_rows > cores * MAX_TASK_ROWS:
+        return rows
+    return rows.repartition(max(1, min(cores, math.ceil(n_rows / MIN_TASK_ROWS))), CONTENT)

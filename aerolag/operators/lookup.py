@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructField, StructType
 
@@ -41,6 +41,15 @@ def _field_bytes(field: StructField) -> str:
     return "8"
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data.
+
+    Left to itself, Spark guesses sizes from compressed files and broadcasts tables of many
+    millions of rows.
+    """
+    return table.hint("merge")
+
+
 def lookup_join(
     facts: DataFrame,
     table: DataFrame,
@@ -63,8 +72,8 @@ def lookup_join(
         salts = _hot_key_salts(facts, keys)
         if salts:
             facts, table = _salted(facts, table, keys, salts)
-            return _join(facts, table, [*keys, "_salt"], how, match_nulls).drop("_salt")
-    return _join(facts, F.broadcast(table) if small else table.hint("merge"), keys, how, match_nulls)
+            return _join(facts, never_broadcast(table), [*keys, "_salt"], how, match_nulls).drop("_salt")
+    return _join(facts, F.broadcast(table) if small else never_broadcast(table), keys, how, match_nulls)
 
 
 def _join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
@@ -91,11 +100,11 @@ def _salted(
     # The salt comes from the row's content, so a task that is run again deals its rows alike.
     identity = [ROW_ID] if ROW_ID in facts.columns else map(quoted, facts.columns)
 
-    def with_salt(df: DataFrame, salt) -> DataFrame:
+    def with_salt(df: DataFrame, salt: Column) -> DataFrame:
         marked = df.join(hot, key_hash == F.col("_hot_key"), "left")
         return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
 
     return (
         with_salt(facts, F.pmod(F.hash(*identity), n_salts)),
-        with_salt(table, F.explode(F.sequence(F.lit(0), n_salts - 1))).hint("merge"),
+        with_salt(table, F.explode(F.sequence(F.lit(0), n_salts - 1))),
     )

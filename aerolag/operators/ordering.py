@@ -16,14 +16,12 @@ from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from aerolag.functions.sql_text import quoted
 from aerolag.operators.lookup import lookup_join
 from aerolag.operators.skew import SAMPLES_PER_SLICE, sample_slices
 
 SLICE = "_slice"
-_UNCUT = -1
 
 
 @dataclass(frozen=True)
@@ -48,19 +46,19 @@ class OrderedGroups:
         return cls(tuple(keys), tuple(order), tuple(cuts))
 
     def sliced(self, df: DataFrame) -> DataFrame:
-        """Add ``SLICE``, which never falls along a group's order."""
+        """Add ``SLICE``, which never falls along a group's order and is 0 throughout an uncut group."""
         if not self.cuts:
-            return df.withColumn(SLICE, F.lit(_UNCUT))
-        placed = df.withColumn("_place", F.when(self._is_cut(), _place(self.keys, self.order)))
+            return df.withColumn(SLICE, F.lit(0))
+        place = F.when(self._is_cut(), _place(self.keys, self.order))
+        place_type = df.select(place).dtypes[0][1]
         cuts_json = json.dumps([cut.asDict() for cut in self.cuts], default=str)
-        cuts = F.from_json(F.lit(cuts_json), ArrayType(placed.schema["_place"].dataType))
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= F.col("_place"), passed + step).otherwise(passed)
-
-        halving_steps = F.lit([2**bit for bit in reversed(range(len(self.cuts).bit_length()))])
-        cuts_passed = F.aggregate(halving_steps, F.lit(0), advance)
-        return placed.withColumn(SLICE, F.when(F.isnull("_place"), _UNCUT).otherwise(cuts_passed)).drop("_place")
+        cuts = F.from_json(F.lit(cuts_json), f"array<{place_type}>")
+        # A binary search for the number of cuts at or before the row, unrolled so that it is compiled.
+        searched = df.withColumns({"_place": place.cast(place_type), "_cuts": cuts, SLICE: F.lit(0)})
+        for step in (2**bit for bit in reversed(range(len(self.cuts).bit_length()))):
+            advanced = f"if(get(_cuts, {SLICE} + {step - 1}) <= _place, {SLICE} + {step}, {SLICE})"
+            searched = searched.withColumn(SLICE, F.expr(advanced))
+        return searched.drop("_place", "_cuts")
 
     def previous(self, sliced: DataFrame, column: str, output: str) -> DataFrame:
         """Set ``output`` to ``column`` of the group's preceding row; null on its first row."""
@@ -117,7 +115,7 @@ class OrderedGroups:
         return _join_carried(within_slices, carried, groups).withColumns(shifted).drop(*carry.values())
 
     def _window(self, within: Sequence[str] = (), ties: Sequence[str] = ()) -> WindowSpec:
-        order = [F.asc_nulls_last(quoted(name)) for name in (*self.order, *ties) if name not in within]
+        order = ascending([name for name in (*self.order, *ties) if name not in within])
         return Window.partitionBy(*map(quoted, (*self.keys, SLICE, *within))).orderBy(*order)
 
     def _rows_before_slice(self, sliced: DataFrame) -> Column:

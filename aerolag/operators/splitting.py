@@ -26,6 +26,7 @@ SPLIT = "split_name"
 FOLD = "fold"
 TRAIN = "train"
 HOLDOUT = "holdout"
+OUT_OF_FOLD = "oof"
 
 _DIGITS_PER_PASS = 3
 _WHOLE_KEY = 64

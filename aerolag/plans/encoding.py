@@ -26,7 +26,10 @@ def _fit_vocabulary(flights: DataFrame, output: str | None) -> Vocabulary:
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every airline, part of day and arrival airport with its place and column name, kept in ``<output>/vocabulary``."""
+    """Every airline, part of day and arrival airport with its place and its column name.
+
+    The vocabulary is kept in ``<output>/vocabulary`` for ``Vocabulary.load``.
+    """
     return _fit_vocabulary(FLIGHTS.load(spark, data_dir), output).table.withColumnRenamed("n_rows", "n_flights")
 
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.functions.numbers import finite_or_null, floor_at_zero, inverse_log1p, is_missing, make_finite
 from aerolag.models.blending import ErrorProducts
-from aerolag.operators.lookup import lookup_join
+from aerolag.operators.lookup import lookup_join, never_broadcast
 from aerolag.operators.metrics import LABEL, PREDICTION, measure_errors
-from aerolag.operators.splitting import HOLDOUT, SPLIT
+from aerolag.operators.splitting import HOLDOUT, OUT_OF_FOLD, SPLIT
 from aerolag.plans.charts import aircraft_series, scatter_counts
 from aerolag.plans.flights import TARGET, bounded_delay, load_flights, reported_delay
 from aerolag.plans.history import with_flight_order
@@ -23,7 +23,6 @@ from aerolag.sources.tables import MODEL_SCORES
 
 log = logging.getLogger(__name__)
 
-OUT_OF_FOLD = "oof"
 MODEL_SPLIT = ("model_name", SPLIT)
 SEGMENTS = ("tail_number", "airline", "dep_airport", "flightdate")
 BLENDED_MODELS = ("linear", "forest", "boosted")
@@ -35,7 +34,7 @@ def with_flights(scores: DataFrame, flights: DataFrame) -> DataFrame:
 
     Both sides grow, and a flight is scored once per model at most, so this is an even shuffle join.
     """
-    return scores.join(flights.withColumn(LABEL, bounded_delay()), "row_id", "left")
+    return scores.join(never_broadcast(flights.withColumn(LABEL, bounded_delay())), "row_id", "left")
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +56,13 @@ def _report(scores: DataFrame, flights: DataFrame) -> DataFrame:
     return _answers(pairs, "row_id", "flightdate", "dep_airport", "tail_number", "flight_order")
 
 
-def _status():
+def _status() -> Column:
     prediction = F.col(PREDICTION)
     is_infinite = F.isnull(finite_or_null(prediction))
     return F.when(is_missing(prediction), "missing").when(is_infinite, "infinite").otherwise("ok")
 
 
-def _safe_prediction():
+def _safe_prediction() -> Column:
     return make_finite(floor_at_zero(F.col(PREDICTION)))
 
 
@@ -108,7 +107,7 @@ def log_error_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     suits a model that was trained on the logged delay.
     """
 
-    def log_error(minutes):
+    def log_error(minutes: Column) -> Column:
         return F.sqrt(F.avg(F.pow(F.log1p(LABEL) - F.log1p(minutes), 2)))
 
     safe = F.col("safe_prediction")
@@ -122,7 +121,8 @@ def errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's holdout error by aircraft, airline, departure airport and day."""
     usable = _usable_holdout(_pairs(spark, data_dir)).withColumn("flightdate", F.col("flightdate").cast("string"))
     segments = usable.unpivot(["model_name", LABEL, PREDICTION], list(SEGMENTS), "segment", "segment_value")
-    errors = measure_errors(segments, ["n_used", "mean_label", "mae", "rmse"], ["model_name", "segment", "segment_value"])
+    by_segment = ["model_name", "segment", "segment_value"]
+    errors = measure_errors(segments, ["n_used", "mean_label", "mae", "rmse"], by_segment)
     return errors.withColumnRenamed("n_used", "n_flights")
 
 
@@ -184,7 +184,8 @@ def _side_by_side(scores: DataFrame, flights: DataFrame, split: str, models: Seq
     wanted = scores.where((F.col(SPLIT) == split) & F.col("model_name").isin(*models))
     finite = wanted.withColumn(PREDICTION, finite_or_null(F.col(PREDICTION)))
     columns = [F.max(F.when(F.col("model_name") == name, F.col(PREDICTION))).alias(name) for name in models]
-    return finite.groupBy("row_id").agg(*columns).dropna().join(flights.select("row_id", bounded_delay().alias(LABEL)), "row_id")
+    labels = flights.select("row_id", bounded_delay().alias(LABEL))
+    return finite.groupBy("row_id").agg(*columns).dropna().join(never_broadcast(labels), "row_id")
 
 
 def blend_weights(spark: SparkSession, data_dir: str, models: Sequence[str] = BLENDED_MODELS) -> DataFrame:
@@ -197,7 +198,8 @@ def blend_weights(spark: SparkSession, data_dir: str, models: Sequence[str] = BL
         for name, model_mse, weight in zip(models, errors.model_mse, weights)
         if errors.n_rows
     ]
-    return local_table(spark, rows, "model_name string, n_flights long, model_mse double, weight double, blend_mse double")
+    schema = "model_name string, n_flights long, model_mse double, weight double, blend_mse double"
+    return local_table(spark, rows, schema)
 
 
 def blend_stored_predictions(spark: SparkSession, data_dir: str, models: Sequence[str] = BLENDED_MODELS) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.operators.lookup import lookup_join
+from aerolag.operators.lookup import lookup_join, never_broadcast
 from aerolag.plans.flights import tidy, with_part_of_day
 from aerolag.plans.history import with_history_features
 from aerolag.plans.ingestion import FLIGHT_FEED
@@ -41,7 +41,7 @@ def merge_delivery(table: KeyedTable, delivered: DataFrame, source: str) -> None
     Only an aircraft's flights from the day of its earliest new one onwards are computed again.
     """
     stored, new = table.read(), _inputs(delivered, source)
-    unseen = new.join(stored.where(F.col("source") == source), list(KEY), "left_anti")
+    unseen = new.join(never_broadcast(stored.where(F.col("source") == source)), list(KEY), "left_anti")
     with cached(_affected(stored, new).unionByName(unseen, allowMissingColumns=True)) as involved:
         recomputed = _with_features(involved)
         changed = recomputed.where(f"is_context IS NOT TRUE AND NOT (struct({', '.join(FEATURES)}) <=> before)")
@@ -73,7 +73,7 @@ def _inputs(flights: DataFrame, source: str) -> DataFrame:
     return with_part_of_day(tidy(flights)).withColumn("source", F.lit(source)).select(*_INPUTS)
 
 
-def _is_delivered():
+def _is_delivered() -> Column:
     """Within a part of the day, the flights of the first load come before delivered ones."""
     return F.col("source") != FLIGHTS.name
 

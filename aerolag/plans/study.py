@@ -14,7 +14,14 @@ from aerolag.plans.blend_experiment import BlendSettings, complete_split, run_bl
 from aerolag.plans.charts import aircraft_series, scatter_counts
 from aerolag.plans.composite_experiment import CompositeSettings, train_composite
 from aerolag.plans.flights import tidy
-from aerolag.plans.preparation import HUB_SAMPLE, Scope, build_features, features_path, prepared_table, run_csv_preparation
+from aerolag.plans.preparation import (
+    HUB_SAMPLE,
+    Scope,
+    build_features,
+    features_path,
+    prepared_table,
+    run_csv_preparation,
+)
 from aerolag.plans.weather import DailyWeather
 from aerolag.runtime import concurrently, local_table, map_concurrently, materialize, scratch_path
 from aerolag.sources import filesystem
@@ -69,7 +76,8 @@ def delay_study_end_to_end(spark: SparkSession, data_dir: str, output: str | Non
 def preparation_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and distinct flights at each stage from the raw flights to the training and holdout sets."""
     flights, weather = FLIGHTS.load(spark, data_dir), WEATHER.load(spark, data_dir)
-    (sampled, _), daily_weather = concurrently(spark, lambda: HUB_SAMPLE.draw(flights), lambda: DailyWeather.of(weather))
+    sampled, _ = HUB_SAMPLE.draw(flights)
+    daily_weather = DailyWeather.of(weather)
     at_arrival = daily_weather.at_arrival(tidy(sampled))
     at_both_ends = daily_weather.at_departure(at_arrival)
 
@@ -87,8 +95,8 @@ def preparation_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _count_stages(**stages: DataFrame) -> list[tuple[str, int, int]]:
-    ids = reduce(DataFrame.union, (rows.selectExpr(f"{i} AS stage", "row_id") for i, rows in enumerate(stages.values())))
-    counted = ids.groupBy("stage").agg(F.count("*"), F.count_distinct("row_id")).collect()
+    ids = (rows.selectExpr(f"{index} AS stage", "row_id") for index, rows in enumerate(stages.values()))
+    counted = reduce(DataFrame.union, ids).groupBy("stage").agg(F.count("*"), F.count_distinct("row_id")).collect()
     counts = {stage: (n_rows, n_flights) for stage, n_rows, n_flights in counted}
     return [(name, *counts.get(index, (0, 0))) for index, name in enumerate(stages)]
 
@@ -106,8 +114,10 @@ def compare_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     def mean() -> DataFrame:
         return split.holdout.withColumn(PREDICTION, split.train.agg(F.avg(LABEL)).scalar())
 
-    def judge(experiment) -> tuple:
-        return experiment.__name__, split.n_train, split.n_holdout, *measure_errors(experiment(), _COMPARED).first()
+    experiments = {"blend": blend, "composite": composite, "mean": mean}
+
+    def measure(name: str) -> tuple:
+        return name, split.n_train, split.n_holdout, *measure_errors(experiments[name](), _COMPARED).first()
 
     schema = f"experiment string, n_train long, n_holdout long, {', '.join(f'{name} double' for name in _COMPARED)}"
-    return local_table(spark, map_concurrently(spark, judge, [blend, composite, mean]), schema)
+    return local_table(spark, map_concurrently(spark, measure, experiments), schema)

@@ -26,8 +26,9 @@ _STAGES = {
     "train": "complete WHERE NOT is_holdout",
     "holdout": "complete WHERE is_holdout",
 }
+_COUNTS = "count(*) AS n_rows, count(DISTINCT row_id) AS n_flights"
 _STAGE_ROWS = " UNION ALL ".join(
-    f"SELECT {number} AS stage_no, '{name}' AS stage, count(*) AS n_rows, count(DISTINCT row_id) AS n_flights FROM {rows}"
+    f"SELECT {number} AS stage_no, '{name}' AS stage, {_COUNTS} FROM {rows}"
     for number, (name, rows) in enumerate(_STAGES.items(), start=1)
 )
 

@@ -26,7 +26,9 @@ def _file_accounts(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy("file_name").agg(*counts, F.min(day).alias("first_date"), F.max(day).alias("last_date"))
 
 
-def stream_ingest_flights(spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_ingest_flights(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Append accepted lines to ``<output>/flights`` and rejected ones to ``<output>/flights_quarantine``.
 
     Returns the account of each file. A batch is parsed once and has a folder of its own in each

@@ -22,7 +22,9 @@ _MODEL_DAY = ("model_name", "flightdate")
 _ERRORS_SCHEMA = "model_name string, flightdate date, n_used bigint, n_skipped bigint, mse double, mae double"
 
 
-def stream_score_flights(spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_score_flights(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Append a predicted delay for each delivered flight to ``<output>/answers``.
 
     The first run trains ``<output>/model`` on the stored flights; every later run uses that model.
@@ -36,7 +38,9 @@ def stream_score_flights(spark: SparkSession, data_dir: str, output: str | None
     return pace.append(scored.select("row_id", "flightdate", "dep_airport", "tail_number", answer), f"{output}/answers")
 
 
-def stream_error_metrics(spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_error_metrics(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each model's holdout error by flight day in ``<output>/daily_errors``."""
     output = output or scratch_path(spark, "stream")
     scores = pace.follow(spark, MODEL_SCORES, data_dir).where(F.col(SPLIT) == HOLDOUT)

@@ -62,12 +62,9 @@ ODD_DATES = (
     "٢٠٢٣-٠١-٠٥",
 )
 
-FLIGHT_FIELDS = dict(
-    zip(
-        schemas.FLIGHT_RECORD.names,
-        '2024-01-02|Alpha|N1|ATL|"Town, QA"|Morning|1|1|minor|JFK|City|7|minor|90|short|0|0|0|0|0|Maker|M-1|4'.split("|"),
-    )
-)
+_RAW_FIELDS = '2024-01-02|Alpha|N1|ATL|"Town, QA"|Morning|1|1|minor|JFK|City|7|minor|90|short|0|0|0|0|0|Maker|M-1|4'
+FLIGHT_FIELDS = dict(zip(schemas.FLIGHT_RECORD.names, _RAW_FIELDS.split("|")))
+_TEXT_COLUMNS = ("airline", "tail_number", "dep_airport", "arr_airport", "deptime_label", "manufacturer")
 
 
 def flight_line(**changed: str) -> str:
@@ -111,7 +108,7 @@ def hostile_tables(data_dir: str) -> dict[str, list[dict]]:
         elif fate < 0.55:
             flight["flightdate"] = chance.choice(ODD_DATES)
         elif fate < 0.65:
-            column = chance.choice(["airline", "tail_number", "dep_airport", "arr_airport", "deptime_label", "manufacturer"])
+            column = chance.choice(_TEXT_COLUMNS)
             flight[column] = chance.choice([*ODD_TEXTS, None, None])
         elif fate < 0.75:
             flight["arr_delay"] = chance.choice([math.nan, None, -0.0, chance.uniform(-20, 90)])

@@ -92,9 +92,11 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, configure, tmp
 
 
 def test_a_delivery_is_split_into_a_typed_table_and_a_quarantine(spark, tmp_path):
-    (tmp_path / "week.csv").write_text("\n".join(["FlightDate,Airline", flight_line(), flight_line(arr_delay="12 min")]))
+    lines = ["FlightDate,Airline", flight_line(), flight_line(arr_delay="12 min")]
+    (tmp_path / "week.csv").write_text("\n".join(lines))
     typed = FLIGHT_FEED.ingest(spark, f"{tmp_path}/week.csv", f"{tmp_path}/out")
-    assert typed.select("row_id", "flightdate", "dep_cityname").collect() == [(2, datetime.date(2024, 1, 2), "Town, QA")]
+    (flight,) = typed.collect()
+    assert (flight.row_id, flight.flightdate, flight.dep_cityname) == (2, datetime.date(2024, 1, 2), "Town, QA")
     quarantine = spark.read.parquet(f"{tmp_path}/out/flights_quarantine")
     assert quarantine.drop("line_text").collect() == [(3, "week.csv", "number")]
 

@@ -3,7 +3,6 @@
 import datetime
 import json
 import math
-from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -30,9 +29,7 @@ from aerolag.runtime import local_table
 from tests.comparison import assert_same_rows
 
 N_FOLDS = 3
-SCHEMA = (
-    "row_id long, fold int, signal double, noise double, flat int, kind string, tags array<string>, label double"
-)
+SCHEMA = "row_id long, fold int, signal double, noise double, flat int, kind string, tags array<string>, label double"
 SMALL_FOREST, SMALL_BOOSTED = Forest(trees=4, depth=3), Boosted(trees=3, depth=2)
 
 
@@ -88,7 +85,8 @@ def brute_force_features(row, fit: int, own_fold: int | None) -> list[float]:
 def test_roles_follow_types_and_values(spark):
     days = [datetime.date(2023, 1, day) for day in (1, 2, 3)]
     rows = zip(days, [1, 2, 3], map(str, days), ["2020-05-05", "soon", "2021-01-01"], "xyz", "ccc", [["t"], None, []])
-    table = local_table(spark, rows, "day date, n int, echo string, other_day string, id string, same string, tags array<string>")
+    schema = "day date, n int, echo string, other_day string, id string, same string, tags array<string>"
+    table = local_table(spark, rows, schema)
     assert infer_roles(table, ignore=()) == Roles(["n"], ["day", "other_day"], ["id"], {"tags": 1})
 
 
@@ -110,7 +108,8 @@ def test_one_pass_linear_folds_equal_separate_least_squares_fits(data):
     trial = cross_validate(data, Linear(step="plain", penalty=0))
     predicted = by_row(predict_out_of_fold(data, {"prediction": trial}), "prediction")[:, 0]
     for fit in range(N_FOLDS):
-        seen, unseen = (by_row(rows, F.lit(1), *data.names.all, "label") for rows in (data.examples(fit), data.left_out(fit)))
+        seen = by_row(data.examples(fit), F.lit(1), *data.names.all, "label")
+        unseen = by_row(data.left_out(fit), F.lit(1), *data.names.all, "label")
         expected = unseen[:, :-1] @ np.linalg.lstsq(seen[:, :-1], seen[:, -1])[0]
         np.testing.assert_allclose(predicted[TRAIN.fold == fit], expected, atol=1e-7)
         assert trial.folds[fit].mse == pytest.approx(np.mean((expected - unseen[:, -1]) ** 2))
@@ -170,7 +169,8 @@ def test_a_spent_budget_still_finishes_the_first_wave(data):
 def test_a_search_finds_that_two_partial_models_belong_together(data, fresh):
     numbers, effects = Linear(step="numbers"), Linear(step="effects")
     search = LayoutSearch(data)
-    search.compare([Layout(numbers), Layout(effects), stack(numbers, effects), Layout(SMALL_FOREST, (numbers, effects))])
+    stacks = [stack(numbers, effects), Layout(SMALL_FOREST, (numbers, effects))]
+    search.compare([Layout(numbers), Layout(effects), *stacks])
     assert search.best.layout.name == "linear(effects) + linear(numbers) -> linear"
     search.tune()
     assert len({trial.layout for trial in search.trials}) == len(search.trials) > 4
@@ -188,11 +188,11 @@ def test_evolution_improves_a_poor_start_and_then_stops(data):
 
 @pytest.mark.parametrize("patience", [2, 3])
 def test_boosting_stops_when_it_overfits_and_keeps_the_best_round(data, fresh, patience):
-    curve = boost(data, fresh, Boosted(trees=60, depth=6, min_leaf_rows=1, rate=1.0), patience)
+    curve, model = boost(data, fresh, Boosted(trees=60, depth=6, min_leaf_rows=1, rate=1.0), patience)
     train, validation = np.array(curve.errors).T
     assert train[0] == pytest.approx(TRAIN.label.var(ddof=0)) and (np.diff(train) <= 0).all()
     assert len(validation) == curve.best_round + patience + 1 < 60
-    assert mse_of(curve.model, fresh) == pytest.approx(validation.min()) == validation[curve.best_round]
+    assert mse_of(model, fresh) == pytest.approx(validation.min()) == validation[curve.best_round]
 
 
 def test_importance_equals_shuffling_one_column_at_a_time(spark, data, fresh):
@@ -216,7 +216,7 @@ def test_importance_equals_shuffling_one_column_at_a_time(spark, data, fresh):
 def test_a_groups_model_depends_on_that_group_alone(spark, fresh):
     def predictions(train: pd.DataFrame) -> np.ndarray:
         rows = as_table(spark, train[train.signal.notna() & (train.kind != "")]).drop("fold")
-        return by_row(GroupModels.fit(rows, "kind", replace(Linear(), penalty=1), seed=1).predict(fresh), "prediction")[:, 0]
+        return by_row(GroupModels.fit(rows, "kind", Linear(penalty=1), seed=1).predict(fresh), "prediction")[:, 0]
 
     before = predictions(TRAIN)
     after = predictions(TRAIN.assign(label=np.where(TRAIN.kind == "a", -TRAIN.label, TRAIN.label)))

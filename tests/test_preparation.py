@@ -3,7 +3,13 @@ import logging
 import pytest
 
 from aerolag.errors import InputError
-from aerolag.plans.preparation import WHOLE_NETWORK, Scope, prepare_features_all_airports, prepared_table, run_preparation
+from aerolag.plans.preparation import (
+    WHOLE_NETWORK,
+    Scope,
+    prepare_features_all_airports,
+    prepared_table,
+    run_preparation,
+)
 from tests.comparison import read_csv_folder
 from tests.datasets import write_tables
 
@@ -40,7 +46,8 @@ def inputs(tmp_path) -> tuple[str, str]:
 def test_a_case_worked_by_hand(spark, inputs, tmp_path):
     prepared = run_preparation(spark, *inputs, f"{tmp_path}/out", Scope(fraction=1))
     history = ["arr_delay", "delay_lastaircraft", "flight_order", "previousflights_delay"]
-    assert sorted(prepared.select("row_id", *history, "daily_departure_count", "day_of_week", "tempdiff").collect()) == [
+    daily = ["daily_departure_count", "day_of_week", "tempdiff"]
+    assert sorted(prepared.select("row_id", *history, *daily).collect()) == [
         (2, 0, 90, 1, 0, 5, 0, 6),
         (3, 60, -10, 2, 90, 5, 0, 6),
         (4, 30, 75, 3, 80, 5, 0, 6),

@@ -46,6 +46,7 @@ def test_concurrent_actions_keep_their_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("test.owner", "nightly")
     try:
-        assert concurrently(spark, spark.range(4).count, lambda: context.getLocalProperty("test.owner")) == [4, "nightly"]
+        results = concurrently(spark, spark.range(4).count, lambda: context.getLocalProperty("test.owner"))
+        assert results == [4, "nightly"]
     finally:
         context.setLocalProperty("test.owner", None)

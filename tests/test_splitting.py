@@ -60,8 +60,8 @@ def test_sample_and_split_are_independent(spark):
 
 
 def test_every_group_is_split_on_its_own(spark, as_if_huge):
-    table = ids(spark, 3_000).selectExpr("*", "CASE WHEN row_id > 999 THEN 0 WHEN row_id > 10 THEN row_id % 7 + 1 END g")
-    table = table.union(spark.range(1).selectExpr("-1L", "99L"))
+    group = "CASE WHEN row_id > 999 THEN 0 WHEN row_id > 10 THEN row_id % 7 + 1 END AS g"
+    table = ids(spark, 3_000).selectExpr("*", group).union(spark.range(1).selectExpr("-1L", "99L"))
     rows = random_split_by_group(table, "g", 0.3, 42).collect()
     sizes, trained = Counter(row.g for row in rows), Counter(row.g for row in rows if row.split_name == "train")
     assert len(rows) == 3_001

@@ -49,10 +49,11 @@ def stopping_after(action):
 @pytest.mark.parametrize(
     ("job", "streamed", "sql"),
     [
-        pytest.param(features.stream_daily_departures, "flights", final_tables_sql.DAILY_DEPARTURES, id="departures"),
-        pytest.param(features.stream_aircraft_history, "flights", final_tables_sql.LATEST_AIRCRAFT_FLIGHTS, id="history"),
-        pytest.param(scoring.stream_error_metrics, "model_scores", final_tables_sql.DAILY_ERRORS, id="errors"),
+        (features.stream_daily_departures, "flights", final_tables_sql.DAILY_DEPARTURES),
+        (features.stream_aircraft_history, "flights", final_tables_sql.LATEST_AIRCRAFT_FLIGHTS),
+        (scoring.stream_error_metrics, "model_scores", final_tables_sql.DAILY_ERRORS),
     ],
+    ids=["departures", "history", "errors"],
 )
 def test_upserting_jobs_survive_restarts_and_a_replayed_batch(
     spark, hostile_dir, tmp_path, monkeypatch, job, streamed, sql

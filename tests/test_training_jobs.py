@@ -18,6 +18,7 @@ from aerolag.plans.preparation_sql import PREPARED_DELIVERY, PREPARED_HUB_SAMPLE
 from aerolag.plans.study_sql import complete_split
 from tests.comparison import assert_same_rows, read_csv_folder, run_sql
 
+TWO_FOLDS = BlendSettings(n_folds=2)
 LABELLED = f"""
 SELECT row_id, {BOUNDED_DELAY} AS label FROM ({TIDY_FLIGHTS}) WHERE arr_delay IS NOT NULL
 ORDER BY flightdate NULLS LAST, row_id
@@ -65,7 +66,8 @@ def test_out_of_fold_predictions(spark, medium_dir):
 
 
 def test_model_selection_keeps_the_winner(spark, small_dir, tmp_path):
-    result, labels = frame(training.select_model(spark, small_dir, str(tmp_path))), expected_frame(LABELLED, small_dir).label
+    result = frame(training.select_model(spark, small_dir, str(tmp_path)))
+    labels = expected_frame(LABELLED, small_dir).label
     assert result.model_name.tolist() == ["boosted", "forest", "linear"]
     assert result.is_best.tolist() == (result.oof_mse == result.oof_mse.min()).tolist()
     assert (result.n_rows[0], result.baseline_mse[0]) == (len(labels), pytest.approx(labels.var(ddof=0)))
@@ -87,7 +89,8 @@ def test_a_stack_scores_the_latest_fifth(spark, medium_dir):
     n_train = len(labelled) * 4 // 5
     assert_same_columns(result, labelled[n_train:], "row_id", "label")
     assert mse(result.label, result.prediction) < 0.9 * mse(result.label, labelled.label[:n_train].mean())
-    assert mse(result.label, result.prediction) < 1.05 * min(mse(result.label, p) for p in np.stack(result.base_predictions).T)
+    best_base = min(mse(result.label, base) for base in np.stack(result.base_predictions).T)
+    assert mse(result.label, result.prediction) < 1.05 * best_base
 
 
 def test_the_learning_curve(spark, small_dir):
@@ -103,7 +106,8 @@ def test_a_new_delivery_is_scored_better_than_by_the_mean(spark, medium_dir):
     known = result.dropna(subset="label")
     assert_same_columns(result, expected_frame(ACCEPTED_FLIGHTS, medium_dir), "row_id")
     assert np.isfinite(result.prediction).all()
-    assert mse(known.label, known.prediction) < 0.9 * mse(known.label, expected_frame(LABELLED, medium_dir).label.mean())
+    training_mean = expected_frame(LABELLED, medium_dir).label.mean()
+    assert mse(known.label, known.prediction) < 0.9 * mse(known.label, training_mean)
 
 
 @pytest.mark.parametrize(
@@ -123,18 +127,20 @@ def test_the_blend_experiment(request, spark, tmp_path, job, data, prepared, min
     assert (result.fold.isna() == result.is_holdout).all()
     for _, rows in result.groupby("split_name"):
         y, p = rows.arr_delay, rows.prediction
-        errors = [mse(y, p), abs(y - p).mean(), 1 - mse(y, p) / y.var(ddof=0), mse(np.log1p(y), np.log1p(p.clip(0))) ** 0.5]
+        rmsle = mse(np.log1p(y), np.log1p(p.clip(0))) ** 0.5
+        errors = [mse(y, p), abs(y - p).mean(), 1 - mse(y, p) / y.var(ddof=0), rmsle]
         assert rows[["mse", "mae", "r2", "rmsle"]].drop_duplicates().values.tolist() == [pytest.approx(errors)]
         assert errors[2] > min_r2
     published = result[result.is_holdout].assign(predicted_arr_delay=lambda rows: rows.prediction.clip(0).round(1))
-    assert_same_columns(read_csv_folder(tmp_path / "answers"), published, "row_id", "flight_order", "predicted_arr_delay")
+    answers = read_csv_folder(tmp_path / "answers")
+    assert_same_columns(answers, published, "row_id", "flight_order", "predicted_arr_delay")
 
 
 def test_holdout_labels_affect_no_prediction(spark, small_dir, tmp_path):
     def predictions(prepared, name: str) -> pd.DataFrame:
         prepared.write.parquet(f"{tmp_path}/{name}")
         outcome = blend_experiment.run_blend_experiment(
-            spark, f"{tmp_path}/{name}", f"{tmp_path}/out", BlendSettings(n_folds=2), rank_features=False
+            spark, f"{tmp_path}/{name}", f"{tmp_path}/out", TWO_FOLDS, rank_features=False
         )
         return frame(outcome.predictions)
 
@@ -149,7 +155,7 @@ def test_a_missing_prediction_stops_the_experiment_before_any_answer(spark, smal
     monkeypatch.setattr(Model, "predict", lambda _, rows: rows.selectExpr("*", "double('nan') AS prediction"))
     prepared_table(spark, small_dir).write.parquet(f"{tmp_path}/prepared")
     with pytest.raises(MissingPredictionError, match="holdout rows"):
-        blend_experiment.run_blend_experiment(spark, f"{tmp_path}/prepared", f"{tmp_path}/out", BlendSettings(n_folds=2))
+        blend_experiment.run_blend_experiment(spark, f"{tmp_path}/prepared", f"{tmp_path}/out", TWO_FOLDS)
     assert not (tmp_path / "out").exists()
 
 
@@ -166,12 +172,15 @@ def test_every_indicator_is_ranked_and_weather_matters(spark, medium_dir, tmp_pa
 
 def test_echoes_of_join_keys_are_not_used_as_features(spark, small_dir):
     roles = dict(blend_experiment.feature_roles(spark, small_dir).select("column_name", "role").collect())
-    assert [roles[name] for name in ("flightdate", "tail_number", "tmin", "indicators")] == ["date", "category", "number", "tags"]
-    assert {name for name, role in roles.items() if role == "unused"} == {"dep_airport", "airport_id_dep", "obs_date", "obs_date_dep"}
+    used = {"flightdate": "date", "tail_number": "category", "tmin": "number", "indicators": "tags"}
+    unused = {name for name, role in roles.items() if role == "unused"}
+    assert used.items() < roles.items()
+    assert unused == {"dep_airport", "airport_id_dep", "obs_date", "obs_date_dep"}
 
 
 def test_a_longer_budget_buys_more_trials(spark, small_dir):
-    short, longer = (frame(blend_experiment.time_budget_model_search(spark, small_dir, minutes)) for minutes in (0, 0.25))
+    short = frame(blend_experiment.time_budget_model_search(spark, small_dir, minutes=0))
+    longer = frame(blend_experiment.time_budget_model_search(spark, small_dir, minutes=0.25))
     assert short.weight.tolist() == [1]
     assert longer.model_name.nunique() > 1 and longer.weight.sum() == pytest.approx(1)
     assert longer.blend_oof_mse[0] <= longer.oof_mse.min() + 1e-6
@@ -202,7 +211,8 @@ def test_the_composite_search_ends_with_a_round_that_gains_little(spark, small_d
     trials = frame(composite_experiment.composite_model_search(spark, small_dir, max_rounds=10))
     best_so_far = trials.groupby("round_no").oof_mse.min().cummin().values
     assert len(best_so_far) >= 2 and best_so_far[-1] >= 0.998 * best_so_far[-2]
-    assert trials.holdout_mse.notna().tolist() == trials.is_best.tolist() == (trials.trial == trials.oof_mse.idxmin()).tolist()
+    assert trials.holdout_mse.notna().tolist() == trials.is_best.tolist()
+    assert trials.is_best.tolist() == (trials.trial == trials.oof_mse.idxmin()).tolist()
 
 
 def test_the_linear_baseline_equals_numpy(spark, hostile_dir):
