@@ -1,9 +1,10 @@
 """Turning a table's columns into a short list of finite numbers.
 
-A missing number becomes its column's mean. A category, the weekday and month of a date, and a
-list of tags each become one *effect*: how far the label lies from its overall mean for that
-level, shrunk towards 0 where the level is rare and 0 where it is unseen. So the number of
-features does not grow with the data, and the effects stay in a table that is joined.
+A missing number becomes its column's mean, and one far outside the training range is drawn in.
+A category, the weekday and month of a date, and a list of tags each become one *effect*: how far
+the label lies from its overall mean for that level, shrunk towards 0 where the level is rare and
+0 where it is unseen. So the number of features does not grow with the data, and the effects stay
+in a table that is joined.
 
 With ``k`` folds there are ``k + 1`` *fits*: fit ``i`` leaves out fold ``i``, and fit ``k`` uses
 all folds. Each has its own means and effects, and a training row's effects also leave out its own
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.functions.dates import strict_date_sql
-from aerolag.functions.sql_text import as_number, double_array, double_literal, quoted
+from aerolag.functions.sql_text import double_array, double_literal, quoted
+from aerolag.models.fold_statistics import Limits, limited, measure_folds
 from aerolag.models.roles import Roles, infer_roles, number_columns
 from aerolag.operators.columns import require_columns, with_expressions
 from aerolag.operators.lookup import ROW_OVERHEAD_BYTES, broadcast_limit, lookup_join
@@ -34,9 +36,6 @@ EFFECTS_SCHEMA = "feature int, level bigint, effect double"
 # A level needs this many rows before half of its observed effect is believed.
 SMOOTHING_ROWS = 20
 
-# Anything larger counts as missing, so that no sum of products can overflow.
-LARGEST_NUMBER = 1e30
-
 _NO_LEVEL = "0L"
 
 
@@ -90,7 +89,7 @@ class Encoder:
     """The encoding that a finished model applies to new rows, in batch or in a stream."""
 
     plan: FeaturePlan
-    fills: Sequence[float]
+    limits: Sequence[Limits]
     level_counts: Sequence[int]
     effects: DataFrame
 
@@ -99,8 +98,8 @@ class Encoder:
         roles, names = self.plan.roles, self.plan.names
         require_columns(df, roles.columns, "The table to be scored")
         numbers = {
-            name: f"coalesce({_number(column)}, {double_literal(fill)})"
-            for name, column, fill in zip(names.numbers, roles.numbers, self.fills)
+            name: limited(column, *map(double_literal, limits))
+            for name, column, limits in zip(names.numbers, roles.numbers, self.limits)
         }
         filled = with_expressions(df, numbers)
         sizes = [n * (ROW_OVERHEAD_BYTES + 16) for n in self.level_counts]
@@ -113,12 +112,12 @@ class Encoder:
 
     def settings(self) -> dict:
         """Everything but the effects table, as plain data."""
-        return asdict(self.plan) | {"fills": self.fills, "level_counts": self.level_counts}
+        return asdict(self.plan) | {"limits": self.limits, "level_counts": self.level_counts}
 
     @classmethod
     def from_settings(cls, settings: dict, effects: DataFrame) -> Encoder:
         plan = FeaturePlan(Roles(**settings["roles"]), settings["scope"])
-        return cls(plan, settings["fills"], settings["level_counts"], effects)
+        return cls(plan, [Limits(*values) for values in settings["limits"]], settings["level_counts"], effects)
 
 
 @dataclass(frozen=True)
@@ -131,42 +130,28 @@ class FoldEncoding:
     encoder: Encoder
 
 
-@dataclass(frozen=True)
-class _FoldSums:
-    """The number and the sum of one column's values in each fold."""
-
-    counts: Sequence[int]
-    totals: Sequence[float]
-
-    @property
-    def means(self) -> list[float]:
-        """The mean by fit; 0 for a fit without values."""
-
-        def without(fit: int, by_fold: Sequence[float]) -> float:
-            return sum(value for fold, value in enumerate(by_fold) if fold != fit)
-
-        return [without(fit, self.totals) / max(1, without(fit, self.counts)) for fit in range(len(self.counts) + 1)]
-
-
 def encode_folds(rows: DataFrame, n_folds: int, ignore: Collection[str], scope: str | None = None) -> FoldEncoding:
     """Fit the encodings of all fits at once, on rows with a ``label`` and a ``fold``."""
     ignore = {*ignore, LABEL, FOLD, scope}
     roles, (labels, *numbers) = concurrently(
         rows.sparkSession,
         lambda: infer_roles(rows, ignore),
-        lambda: _fold_sums(rows, [LABEL, *number_columns(rows, ignore)], n_folds),
+        lambda: measure_folds(rows, [LABEL, *number_columns(rows, ignore)], n_folds),
     )
     plan = FeaturePlan(roles, scope)
 
+    # A column without gaps or outliers looks the same to every fit, so it is stored as it is.
     stored, features = {}, {}
-    for column, name, sums in zip(roles.numbers, plan.names.numbers, numbers):
-        if sums.counts == labels.counts:
-            stored[name] = f"coalesce(CAST({quoted(column)} AS DOUBLE), 0)"
+    for column, name, statistics in zip(roles.numbers, plan.names.numbers, numbers):
+        stored[name] = f"CAST({quoted(column)} AS DOUBLE)"
+        if statistics.counts == labels.counts and statistics.is_within_all_limits:
+            stored[name] = f"coalesce({stored[name]}, 0)"
         else:
-            stored[name], features[name] = _number(column), f"coalesce({name}, {double_array(sums.means)}[{FIT}], 0)"
+            by_fit = (f"{double_array(values)}[{FIT}]" for values in zip(*statistics.limits_by_fit))
+            features[name] = limited(name, *by_fit)
 
     levels = plan.levels(rows)
-    effects = materialize(_effects_by_fit(rows, levels, labels.means), "effects")
+    effects = materialize(_effects_by_fit(rows, levels, [limits.mean for limits in labels.limits_by_fit]), "effects")
     row_counts, level_counts = _count_effects(effects, len(plan.names.effects), n_folds)
     sizes = [n * (ROW_OVERHEAD_BYTES + 48 + 8 * n_folds) for n in row_counts]
     joined, found = _join_effects(with_expressions(rows, stored), levels, effects, sizes, also_on=[FOLD])
@@ -174,23 +159,10 @@ def encode_folds(rows: DataFrame, n_folds: int, ignore: Collection[str], scope:
         features[name] = " + ".join(f"coalesce(get({column}, {FIT}), 0)" for column in columns)
 
     for_new_rows = effects.where(f"{FOLD} = {n_folds}").selectExpr("feature", "level", f"effect[{n_folds}] AS effect")
-    encoder = Encoder(plan, [sums.means[-1] for sums in numbers], level_counts, for_new_rows)
+    encoder = Encoder(plan, [statistics.limits_by_fit[-1] for statistics in numbers], level_counts, for_new_rows)
     return FoldEncoding(joined, features, labels.counts, encoder)
 
 
-def _number(name: str) -> str:
-    value = f"CAST({quoted(name)} AS DOUBLE)"
-    return f"if(abs({value}) <= {double_literal(LARGEST_NUMBER)}, {value}, NULL)"
-
-
-def _fold_sums(rows: DataFrame, columns: Sequence[str], n_folds: int) -> list[_FoldSums]:
-    values = rows.selectExpr(FOLD, f"posexplode(array({', '.join(map(as_number, columns))})) AS (slot, value)")
-    parts = values.where(f"{_number('value')} IS NOT NULL").groupBy("slot", FOLD).agg(F.count("*"), F.sum("value"))
-    found = {(slot, fold): (n, total) for slot, fold, n, total in parts.collect()}
-    by_column = ([found.get((slot, fold), (0, 0.0)) for fold in range(n_folds)] for slot in range(len(columns)))
-    return [_FoldSums(*zip(*folds)) for folds in by_column]
-
-
 def _effects_by_fit(rows: DataFrame, levels: Sequence[tuple[int, str]], priors: Sequence[float]) -> DataFrame:
     """Per level and fold, the list of its effects by fit. One fold more than there are stands for new rows."""
     folds = range(len(priors) - 1)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.functions.categories import indicated_value, indicator_names
+from aerolag.functions.sql_text import quoted
 from aerolag.operators.columns import numeric_columns
 from aerolag.operators.correlation import correlation_matrix
 from aerolag.operators.imputation import FillValues
@@ -198,17 +199,17 @@ def _prepare_and_publish(flights: DataFrame, weather: DataFrame, output: str, sc
     return prepared
 
 
-def _fit_vocabulary(prepared: DataFrame, output: str) -> tuple[DataFrame, Vocabulary]:
-    """The prepared table with text columns in place of ``indicators``, and their stored vocabulary."""
-    values = {name: indicated_value(INDICATORS, name, len(ONE_HOT_COLUMNS)) for name in ONE_HOT_COLUMNS}
-    categories = prepared.withColumns(values).drop(INDICATORS)
-    return categories, Vocabulary.fit(categories, ONE_HOT_COLUMNS, f"{output}/vocabulary")
+def _with_categories(prepared: DataFrame) -> DataFrame:
+    """Bring back the text columns that ``indicators`` stands for."""
+    slots = len(ONE_HOT_COLUMNS)
+    return prepared.withColumns({name: indicated_value(INDICATORS, name, slots) for name in ONE_HOT_COLUMNS})
 
 
 def _write_wide_csv(prepared: DataFrame, output: str) -> None:
     """The rows are sorted while they are still narrow, and widened on their way to the files."""
-    categories, vocabulary = _fit_vocabulary(prepared, output)
-    write_csv(vocabulary.widen(in_file_order(categories, PREPARED_ORDER)), f"{output}/prepared_csv")
+    narrow = _with_categories(prepared).drop(INDICATORS)
+    vocabulary = Vocabulary.fit(narrow, ONE_HOT_COLUMNS, f"{output}/vocabulary")
+    write_csv(vocabulary.widen(in_file_order(narrow, PREPARED_ORDER)), f"{output}/prepared_csv")
 
 
 def _report_invalid_dates(flights: DataFrame, weather: DataFrame, path: str) -> None:
@@ -240,14 +241,17 @@ def prepare_features_from_csv(spark: SparkSession, data_dir: str, output: str |
 def prepare_features_all_airports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The model-ready table of the whole network, with true aircraft histories.
 
-    ``<output>/prepared_wide`` has one boolean column per indicator. It is Parquet, in which such
-    a column takes a bit per row at most.
+    ``<output>/prepared_wide`` has the returned columns and then one boolean per indicator. It is
+    Parquet, in which such a column takes a bit per row and costs nothing unless it is read.
     """
     output = output or scratch_path(spark, "preparation")
-    prepared = store(prepared_table(spark, data_dir, WHOLE_NETWORK), features_path(output))
-    categories, vocabulary = _fit_vocabulary(prepared, output)
-    store(vocabulary.widen(categories), f"{output}/prepared_wide")
-    return prepared
+    prepared, vocabulary = concurrently(
+        spark,
+        lambda: prepared_table(spark, data_dir, WHOLE_NETWORK),
+        lambda: Vocabulary.fit(FLIGHTS.load(spark, data_dir), ONE_HOT_COLUMNS, f"{output}/vocabulary"),
+    )
+    wide = store(vocabulary.widen(_with_categories(prepared)), f"{output}/prepared_wide")
+    return wide.select(*map(quoted, prepared.columns))
 
 
 def preview_prepared_rows(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:

@@ -67,7 +67,7 @@ def temperature_range() -> Column:
 
 
 def enrich_routes(flights: DataFrame, weather: DailyWeather) -> DataFrame:
-    """Each raw flight's route with the weather at both ends. ``flights`` may be a stream."""
+    """Each raw flight's route with the weather at both ends."""
     routes = tidy(flights.select("row_id", "flightdate", "dep_airport", "arr_airport"))
     return weather.at_both_ends(routes).withColumn("tempdiff", temperature_range())
 

@@ -42,12 +42,10 @@ class Table:
         require_input(spark, path, self.name)
         return self._conformed(spark.read.parquet(path), path)
 
-    def stream(self, spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession, path: str, max_files_per_batch: int) -> DataFrame:
         """Follow the table as files are added to it, with its declared columns and types."""
         require_input(spark, path, self.name)
-        reader = spark.readStream.schema(self.schema)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", max_files_per_batch)
         # A file stream takes a folder or a pattern; as a pattern, a single file works too.
         parent, separator, name = path.rstrip("/").rpartition("/")
         return reader.parquet(f"{parent}{separator}{{{name}}}")

@@ -29,8 +29,8 @@ def stream_weather_enrichment(
 ) -> DataFrame:
     """Append each reported flight, with the weather at both ends, to ``<output>/enriched_flights``."""
     output = output or scratch_path(spark, "stream")
-    enriched = enrich_routes(pace.follow(spark, FLIGHTS, data_dir), DailyWeather.load(spark, data_dir))
-    return pace.append(enriched, f"{output}/enriched_flights")
+    flights, weather = pace.follow(spark, FLIGHTS, data_dir), DailyWeather.load(spark, data_dir)
+    return pace.append(flights, lambda batch: enrich_routes(batch, weather), f"{output}/enriched_flights")
 
 
 def stream_daily_departures(

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from aerolag.plans.ingestion import FLIGHT_FEED
 from aerolag.runtime import cached, map_concurrently, scratch_path, spread
 from aerolag.sources.csv_lines import ACCEPTED, REASONS, SKIPPED, accepted_records, parse_lines, rejected_lines
-from aerolag.sources.output import store
 from aerolag.sources.tables import FLIGHT_LINES
-from aerolag.streaming.runner import Pace, read_appended
+from aerolag.streaming.runner import Pace, append_batch, read_appended
 
 _COUNTS = {
     "n_lines": "count(*)",
@@ -20,6 +19,10 @@ _COUNTS = {
 }
 
 
+def parse_flight_batch(lines: DataFrame) -> DataFrame:
+    return parse_lines(spread(lines), FLIGHT_FEED.layout)
+
+
 def _file_accounts(parsed: DataFrame) -> DataFrame:
     day = F.expr(f"if(verdict = '{ACCEPTED}', record.flightdate, NULL)")
     counts = (F.expr(f"{sql} AS {name}") for name, sql in _COUNTS.items())
@@ -31,23 +34,22 @@ def stream_ingest_flights(
 ) -> DataFrame:
     """Append accepted lines to ``<output>/flights`` and rejected ones to ``<output>/flights_quarantine``.
 
-    Returns the account of each file. A batch is parsed once and has a folder of its own in each
-    table, so a replay replaces it instead of repeating it.
+    Returns the account of each file. A batch is parsed once for all three tables.
     """
     output = output or scratch_path(spark, "stream")
     lines = pace.follow(spark, FLIGHT_LINES, data_dir)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_lines(spread(batch), FLIGHT_FEED.layout)) as parsed:
+        with cached(parse_flight_batch(batch)) as parsed:
             tables = {
                 "flights": accepted_records(parsed, FLIGHT_FEED.id_column),
                 "flights_quarantine": rejected_lines(parsed),
                 "file_accounts": _file_accounts(parsed),
             }
-            map_concurrently(spark, lambda name: store(tables[name], f"{output}/{name}/batch_id={batch_id}"), tables)
+            map_concurrently(spark, lambda name: append_batch(tables[name], f"{output}/{name}", batch_id), tables)
 
     pace.for_each_batch(lines, load, f"{output}/flights")
-    accounts = read_appended(_file_accounts(parse_lines(lines, FLIGHT_FEED.layout)), f"{output}/file_accounts")
+    accounts = read_appended(lines, lambda batch: _file_accounts(parse_flight_batch(batch)), f"{output}/file_accounts")
     return accounts.groupBy("file_name").agg(
         *(F.sum(name).alias(name) for name in _COUNTS),
         F.min("first_date").alias("first_date"),

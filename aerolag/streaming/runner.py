@@ -1,4 +1,8 @@
-"""How the streaming jobs are started, and how they write."""
+"""How the streaming jobs are started, and how they write.
+
+After a stop, Spark replays the last batch under the same id. Every write here can be repeated,
+so no row is lost or doubled.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +15,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from aerolag.runtime import local_table
 from aerolag.sources import filesystem
 from aerolag.sources.keyed_table import KeyedTable
+from aerolag.sources.output import store
 from aerolag.sources.tables import Table
 
+BATCH_ID = "batch_id"
+
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -23,15 +32,18 @@ class Pace:
     """
 
     interval: str | None = None
-    max_files_per_batch: int | None = None
+    max_files_per_batch: int = 1_000
 
     def follow(self, spark: SparkSession, table: Table, data_dir: str) -> DataFrame:
         return table.stream(spark, table.path_in(data_dir), self.max_files_per_batch)
 
-    def append(self, rows: DataFrame, path: str) -> DataFrame:
-        """Append to a Parquet table exactly once, and return the table."""
-        self._run(rows.writeStream.format("parquet").option("path", path), path)
-        return read_appended(rows, path)
+    def append(self, stream: DataFrame, transform: Transform, path: str) -> DataFrame:
+        """Append each transformed batch to a Parquet table, and return the table.
+
+        ``transform`` sees a batch rather than the stream, so its joins can find and salt hot keys.
+        """
+        self.for_each_batch(stream, lambda batch, batch_id: append_batch(transform(batch), path, batch_id), path)
+        return read_appended(stream, transform, path)
 
     def upsert(self, aggregated: DataFrame, table: KeyedTable) -> DataFrame:
         """Upsert the groups of a streaming aggregate as they change, and return the table.
@@ -42,9 +54,9 @@ class Pace:
         self._run(writer, table.path)
         return table.read()
 
-    def for_each_batch(self, rows: DataFrame, action: Callable[[DataFrame, int], None], path: str) -> None:
-        """After a stop the last batch is replayed, so ``action`` must be repeatable by batch id."""
-        self._run(rows.writeStream.foreachBatch(action), path)
+    def for_each_batch(self, stream: DataFrame, action: Callable[[DataFrame, int], None], path: str) -> None:
+        """Run ``action`` on every batch and its id. Progress is kept beside ``path``."""
+        self._run(stream.writeStream.foreachBatch(action), path)
 
     def _run(self, writer: DataStreamWriter, path: str) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -55,9 +67,14 @@ class Pace:
             query.stop()
 
 
-def read_appended(like: DataFrame, path: str) -> DataFrame:
-    """A table with the columns of ``like``, which is empty until its first batch has been written."""
-    spark = like.sparkSession
-    if not filesystem.exists(spark, path):
-        return local_table(spark, [], like.schema)
-    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Each batch has a folder of its own, which a replay replaces."""
+    store(rows, f"{path}/{BATCH_ID}={batch_id}")
+
+
+def read_appended(stream: DataFrame, transform: Transform, path: str) -> DataFrame:
+    """The batches at ``path``. Before the first, an empty table with the columns that ``transform`` gives."""
+    spark = stream.sparkSession
+    if not filesystem.is_complete(spark, f"{path}/{BATCH_ID}=0"):
+        return transform(local_table(spark, [], stream.schema))
+    return spark.read.parquet(path).drop(BATCH_ID)

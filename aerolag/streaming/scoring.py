@@ -13,9 +13,10 @@ from aerolag.plans.flights import TARGET, load_flights, reported_delay
 from aerolag.plans.ingestion import FLIGHT_FEED
 from aerolag.plans.training import labelled_flights, timetable, train_timetable_model
 from aerolag.runtime import scratch_path
-from aerolag.sources.csv_lines import accepted_records, parse_lines
+from aerolag.sources.csv_lines import accepted_records
 from aerolag.sources.keyed_table import KeyedTable, by_month
 from aerolag.sources.tables import FLIGHT_LINES, MODEL_SCORES
+from aerolag.streaming.ingestion import parse_flight_batch
 from aerolag.streaming.runner import Pace
 
 _MODEL_DAY = ("model_name", "flightdate")
@@ -32,10 +33,14 @@ def stream_score_flights(
     output = output or scratch_path(spark, "stream")
     if not Model.is_saved(spark, f"{output}/model"):
         train_timetable_model(labelled_flights(spark, data_dir)).save(f"{output}/model")
-    parsed = parse_lines(pace.follow(spark, FLIGHT_LINES, data_dir), FLIGHT_FEED.layout)
-    scored = Model.load(spark, f"{output}/model").predict(timetable(accepted_records(parsed, FLIGHT_FEED.id_column)))
-    answer = reported_delay().alias(f"predicted_{TARGET}")
-    return pace.append(scored.select("row_id", "flightdate", "dep_airport", "tail_number", answer), f"{output}/answers")
+    model = Model.load(spark, f"{output}/model")
+
+    def answer(lines: DataFrame) -> DataFrame:
+        flights = accepted_records(parse_flight_batch(lines), FLIGHT_FEED.id_column)
+        published = reported_delay().alias(f"predicted_{TARGET}")
+        return model.predict(timetable(flights)).select("row_id", "flightdate", "dep_airport", "tail_number", published)
+
+    return pace.append(pace.follow(spark, FLIGHT_LINES, data_dir), answer, f"{output}/answers")
 
 
 def stream_error_metrics(

@@ -160,6 +160,12 @@ def test_missing_unseen_and_absurd_values_get_finite_predictions(spark, data):
         assert np.isfinite(by_row(model.predict(local_table(spark, rows, SCHEMA)), "prediction")).sum() == 2
 
 
+def test_one_wild_number_does_not_spoil_the_out_of_fold_error(spark, data):
+    wild = TRAIN.assign(noise=TRAIN.noise.where(TRAIN.row_id != 7, 1e9))
+    with training_set(as_table(spark, wild), N_FOLDS) as spoilt:
+        assert cross_validate(spoilt, Linear()).mse < 1.1 * cross_validate(data, Linear()).mse
+
+
 def test_a_spent_budget_still_finishes_the_first_wave(data):
     waves = [[Linear()], [Linear(penalty=1)], [Linear(penalty=2)]]
     assert len(run_trials(data, waves, Budget(0))) == 1

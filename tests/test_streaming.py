@@ -72,7 +72,7 @@ def test_ingestion_survives_restarts_and_a_replayed_batch(spark, hostile_dir, tm
     arrivals = Arrivals(hostile_dir, tmp_path, "flight_lines")
     arrivals.deliver(1, 2)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(ingestion, "store", stopping_after(ingestion.store))
+        patch.setattr(ingestion, "append_batch", stopping_after(ingestion.append_batch))
         arrivals.run(spark, ingestion.stream_ingest_flights)
     arrivals.deliver(0)
     accounts = arrivals.run(spark, ingestion.stream_ingest_flights)
@@ -92,6 +92,14 @@ def test_enrichment_goes_on_where_it_stopped(spark, hostile_dir, tmp_path):
     assert_matches_sql(enriched, WEATHER_AT_BOTH_ENDS, hostile_dir)
 
 
+def test_a_stream_without_files_yet_gives_an_empty_table(spark, small_dir, tmp_path):
+    arrivals = Arrivals(small_dir, tmp_path, "flights")
+    Path(arrivals.data_dir, "flights.parquet").mkdir()
+    enriched = arrivals.run(spark, features.stream_weather_enrichment)
+    assert enriched.isEmpty() and enriched.columns[-1] == "tempdiff"
+    assert arrivals.run(spark, features.stream_daily_departures).isEmpty()
+
+
 def test_streamed_answers_equal_those_of_the_same_model_in_batch(spark, hostile_dir, tmp_path, monkeypatch):
     arrivals = Arrivals(hostile_dir, tmp_path, "flight_lines")
     arrivals.deliver(0)
