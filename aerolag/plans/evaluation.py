@@ -29,8 +29,8 @@ BLENDED_MODELS = ("linear", "forest", "boosted")
 WEIGHT_GRID_STEPS = 20
 
 
-def with_flights(scores: DataFrame, flights: DataFrame) -> DataFrame:
-    """Each prediction with its flight, if that exists, and the ``label``. ``scores`` may be a stream.
+def _with_flights(scores: DataFrame, flights: DataFrame) -> DataFrame:
+    """Each prediction with its flight, if that exists, and the ``label``.
 
     Both sides grow, and a flight is scored once per model at most, so this is an even shuffle join.
     """
@@ -38,7 +38,7 @@ def with_flights(scores: DataFrame, flights: DataFrame) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_flights(MODEL_SCORES.load(spark, data_dir), load_flights(spark, data_dir))
+    return _with_flights(MODEL_SCORES.load(spark, data_dir), load_flights(spark, data_dir))
 
 
 def _usable_holdout(pairs: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def _answers(pairs: DataFrame, *details: str) -> DataFrame:
 
 
 def _report(scores: DataFrame, flights: DataFrame) -> DataFrame:
-    pairs = with_flights(scores, with_flight_order(flights))
+    pairs = _with_flights(scores, with_flight_order(flights))
     return _answers(pairs, "row_id", "flightdate", "dep_airport", "tail_number", "flight_order")
 
 
@@ -152,7 +152,7 @@ def evaluate_stored_predictions(spark: SparkSession, data_dir: str, output: str
     """
     output = output or scratch_path(spark, "evaluation")
     scores, flights = MODEL_SCORES.load(spark, data_dir), load_flights(spark, data_dir)
-    verdicts = store(_verdicts(with_flights(scores, flights)), f"{output}/metrics")
+    verdicts = store(_verdicts(_with_flights(scores, flights)), f"{output}/metrics")
     for model in verdicts.where("NOT passed").toLocalIterator():
         log.warning(
             "No answers for model %r: %d of its %d holdout rows are bad", model.model_name, model.n_bad, model.n_holdout

@@ -9,7 +9,7 @@ from aerolag.operators.lookup import lookup_join, never_broadcast
 from aerolag.plans.flights import tidy, with_part_of_day
 from aerolag.plans.history import with_history_features
 from aerolag.plans.ingestion import FLIGHT_FEED
-from aerolag.runtime import cached, concurrently, materialize, scratch_path
+from aerolag.runtime import concurrently, materialize, scratch_path
 from aerolag.sources.keyed_table import KeyedTable, by_month
 from aerolag.sources.tables import FLIGHT_LINES, FLIGHTS
 
@@ -42,10 +42,9 @@ def merge_delivery(table: KeyedTable, delivered: DataFrame, source: str) -> None
     """
     stored, new = table.read(), _inputs(delivered, source)
     unseen = new.join(never_broadcast(stored.where(F.col("source") == source)), list(KEY), "left_anti")
-    with cached(_affected(stored, new).unionByName(unseen, allowMissingColumns=True)) as involved:
-        recomputed = _with_features(involved)
-        changed = recomputed.where(f"is_context IS NOT TRUE AND NOT (struct({', '.join(FEATURES)}) <=> before)")
-        table.upsert(changed.select(*_INPUTS, *FEATURES))
+    involved = materialize(_affected(stored, new).unionByName(unseen, allowMissingColumns=True), "involved-flights")
+    is_changed = f"is_context IS NOT TRUE AND NOT (struct({', '.join(FEATURES)}) <=> before)"
+    table.upsert(_with_features(involved).where(is_changed).select(*_INPUTS, *FEATURES))
 
 
 def _affected(stored: DataFrame, new: DataFrame) -> DataFrame:

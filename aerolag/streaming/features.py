@@ -47,20 +47,15 @@ def stream_aircraft_history(
 ) -> DataFrame:
     """Keep each aircraft's latest flight, and the delay that its next one inherits, in ``<output>/aircraft``.
 
-    The table itself is the state, with one row per aircraft rather than one per aircraft and day.
+    A streaming aggregate would need state for every aircraft and day; this needs a row per aircraft.
     """
-    table = aircraft_table(spark, f"{output or scratch_path(spark, 'stream')}/aircraft")
+    path = f"{output or scratch_path(spark, 'stream')}/aircraft"
+    table = KeyedTable(spark, path, _AIRCRAFT_SCHEMA, ["tail_number"], by_hash("tail_number", AIRCRAFT_PARTITIONS))
     flights = pace.follow(spark, FLIGHTS, data_dir)
-    pace.for_each_batch(flights, lambda batch, batch_id: add_flights(table, batch, batch_id), table.path)
-    return table.read().drop("last_part", "batch_id")
+    return pace.accumulate(flights, _summarize_aircraft, _combine_aircraft, table).drop("last_part")
 
 
-def aircraft_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, _AIRCRAFT_SCHEMA, ["tail_number"], by_hash("tail_number", AIRCRAFT_PARTITIONS))
-
-
-def add_flights(table: KeyedTable, flights: DataFrame, batch_id: int) -> None:
-    """Fold raw flights into their aircraft's rows. An aircraft that has had this batch is left alone."""
+def _summarize_aircraft(flights: DataFrame) -> DataFrame:
     reported = with_part_of_day(tidy(flights)).dropna(subset=["tail_number", "flightdate"])
     singles = reported.selectExpr(
         "tail_number",
@@ -72,24 +67,17 @@ def add_flights(table: KeyedTable, flights: DataFrame, batch_id: int) -> None:
         "coalesce(arr_delay, 0) AS next_delay_lastaircraft",
         f"coalesce(deptime_order, {len(PARTS_OF_DAY)}) AS last_part",
     )
-    merged = _merge_summaries(table.read().unionByName(singles, allowMissingColumns=True))
-    changed = merged.where(f"has_news AND (batch_id IS NULL OR batch_id < {batch_id})")
-    table.upsert(changed.drop("has_news").withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    return _combine_aircraft(singles)
 
 
-def _merge_summaries(summaries: DataFrame) -> DataFrame:
-    """Combine summaries per day and then per aircraft. Both steps pre-aggregate, so no aircraft is too busy."""
+def _combine_aircraft(summaries: DataFrame) -> DataFrame:
+    """Merge summaries per day and then per aircraft. Both steps pre-aggregate, so no aircraft is too busy."""
     days = summaries.groupBy("tail_number", "last_date").agg(
         F.sum("n_flights").alias("n_flights"),
         F.max(F.struct(*_LATEST_FIELDS)).alias("flight"),
         F.sum("last_flight_order").cast("int").alias("last_flight_order"),
-        F.max("batch_id").alias("batch_id"),
-        F.bool_or(F.isnull("batch_id")).alias("has_news"),
     )
     aircraft = days.groupBy("tail_number").agg(
-        F.sum("n_flights").alias("n_flights"),
-        F.max(F.struct("flight", "last_flight_order")).alias("day"),
-        F.max("batch_id").alias("batch_id"),
-        F.bool_or("has_news").alias("has_news"),
+        F.sum("n_flights").alias("n_flights"), F.max(F.struct("flight", "last_flight_order")).alias("day")
     )
-    return aircraft.select("tail_number", "n_flights", "day.flight.*", "day.last_flight_order", "batch_id", "has_news")
+    return aircraft.select("tail_number", "n_flights", "day.flight.*", "day.last_flight_order")

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.models.model import Model
-from aerolag.operators.metrics import measure_errors
+from aerolag.operators.lookup import fits_broadcast, never_broadcast
+from aerolag.operators.metrics import LABEL, measure_errors
 from aerolag.operators.splitting import HOLDOUT, SPLIT
-from aerolag.plans.evaluation import with_flights
-from aerolag.plans.flights import TARGET, load_flights, reported_delay
+from aerolag.plans.flights import TARGET, bounded_delay, load_flights, reported_delay
 from aerolag.plans.ingestion import FLIGHT_FEED
 from aerolag.plans.training import labelled_flights, timetable, train_timetable_model
-from aerolag.runtime import scratch_path
+from aerolag.runtime import concurrently, scratch_path
 from aerolag.sources.csv_lines import accepted_records
 from aerolag.sources.keyed_table import KeyedTable, by_month
 from aerolag.sources.tables import FLIGHT_LINES, MODEL_SCORES
@@ -20,7 +20,9 @@ from aerolag.streaming.ingestion import parse_flight_batch
 from aerolag.streaming.runner import Pace
 
 _MODEL_DAY = ("model_name", "flightdate")
-_ERRORS_SCHEMA = "model_name string, flightdate date, n_used bigint, n_skipped bigint, mse double, mae double"
+_ERRORS_SCHEMA = (
+    "model_name string, flightdate date, n_used bigint, n_skipped bigint, mse double, mae double, batch_id bigint"
+)
 
 
 def stream_score_flights(
@@ -49,6 +51,22 @@ def stream_error_metrics(
     """Keep each model's holdout error by flight day in ``<output>/daily_errors``."""
     output = output or scratch_path(spark, "stream")
     scores = pace.follow(spark, MODEL_SCORES, data_dir).where(F.col(SPLIT) == HOLDOUT)
-    pairs = with_flights(scores, load_flights(spark, data_dir)).where("flightdate IS NOT NULL")
+    flights = load_flights(spark, data_dir).select("row_id", "flightdate", bounded_delay().alias(LABEL))
     table = KeyedTable(spark, f"{output}/daily_errors", _ERRORS_SCHEMA, _MODEL_DAY, by_month("flightdate"))
-    return pace.upsert(measure_errors(pairs, ["n_used", "n_skipped", "mse", "mae"], _MODEL_DAY), table)
+    return pace.accumulate(scores, lambda batch: _summarize_errors(batch, flights), _combine_errors, table)
+
+
+def _summarize_errors(scores: DataFrame, flights: DataFrame) -> DataFrame:
+    """Only the batch's range of ids is read from the flights, and a small batch spares them a shuffle."""
+    (first, last), small = concurrently(
+        flights.sparkSession, scores.agg(F.min("row_id"), F.max("row_id")).first, lambda: fits_broadcast(scores)
+    )
+    dated = flights.where(F.col("row_id").between(first, last) & F.isnotnull("flightdate"))
+    pairs = dated.join(F.broadcast(scores) if small else never_broadcast(scores), "row_id")
+    return measure_errors(pairs, ["n_used", "n_skipped", "mse", "mae"], _MODEL_DAY)
+
+
+def _combine_errors(summaries: DataFrame) -> DataFrame:
+    counts = (f"sum({name}) AS {name}" for name in ("n_used", "n_skipped"))
+    means = (f"try_divide(sum({name} * n_used), sum(n_used)) AS {name}" for name in ("mse", "mae"))
+    return summaries.groupBy(*_MODEL_DAY).agg(*map(F.expr, (*counts, *means)))

@@ -116,6 +116,7 @@ def test_a_labelled_csv_file_gets_types_from_all_its_lines(spark, tmp_path):
         ("y\nlate\n", "not numeric"),
         ("y,b\n1,2\n3\n", "bad shape"),
         ("y,Y\n1,2\n", "twice"),
+        ("y,fold\n1,2\n", "fold for itself"),
         ("", "no header"),
     ],
 )
