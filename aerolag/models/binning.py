@@ -1,0 +1,101 @@
+"""Choosing where to cut inputs, so that a limited number of cells says the most about the label."""
+
+from __future__ import annotations
+
+import math
+import sys
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from aerolag.operators.metrics import LABEL
+
+# The task-side helpers travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MAX_BINS = 32
+_CANDIDATE_SHARES = np.arange(1, 128) / 128
+
+
+def edges_by_group(sample: DataFrame, group: str, inputs: Sequence[str], max_cells: int) -> dict[int, list]:
+    """``choose_edges`` for each numbered ``group`` of a bounded sample, in the executors."""
+
+    def choose(rows: pa.Table) -> pa.Table:
+        examples = rows["example"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        edges = choose_edges(examples[:, 1:], examples[:, 0], max_cells)
+        return pa.table({group: rows[group][:1], "edges": pa.array([edges], pa.list_(pa.list_(pa.float64())))})
+
+    examples = sample.selectExpr(group, f"array({', '.join([LABEL, *inputs])}) AS example")
+    return dict(examples.groupBy(group).applyInArrow(choose, f"{group} int, edges array<array<double>>").collect())
+
+
+def choose_edges(values: np.ndarray, labels: np.ndarray, max_cells: int) -> list[list[float]]:
+    """Ascending edges for each column of ``values``, whose bins combine into ``max_cells`` at most.
+
+    Edges are added one at a time, each where it explains most for the cells that it adds. What
+    earlier edges explain is taken out first, so an input that repeats another gets none. Nor does
+    one whose gain could be chance.
+    """
+    axes = [_Axis(column) for column in values.T]
+    residuals = labels - labels.mean()
+    rounding = 1e-12 * float(labels @ labels)
+    while True:
+        n_cells = math.prod(axis.n_bins for axis in axes)
+        chance = max(math.log(len(labels)) * residuals.var(), rounding)
+        best_worth, best = 0.0, None
+        for axis in axes:
+            if axis.n_bins < MAX_BINS and n_cells // axis.n_bins * (axis.n_bins + 1) <= max_cells:
+                gain, cut = axis.best_cut(residuals)
+                worth = gain / math.log1p(1 / axis.n_bins)
+                if gain > chance and worth > best_worth + rounding:
+                    best_worth, best = worth, (axis, cut)
+        if best is None:
+            return [axis.edges for axis in axes]
+        axis, cut = best
+        axis.cuts = sorted([*axis.cuts, cut])
+        residuals = residuals - axis.bin_means(residuals)
+
+
+class _Axis:
+    """One input, divided at its quantiles into ``strips``. ``cuts`` are the strips that open a new bin."""
+
+    def __init__(self, values: np.ndarray):
+        ordered = np.sort(values)
+        quantiles = ordered[(_CANDIDATE_SHARES * len(ordered)).astype(int)]
+        below = np.unique(quantiles[quantiles < ordered[-1]])
+        self._candidates = (below + ordered[ordered.searchsorted(below, side="right")]) / 2
+        self._strips = self._candidates.searchsorted(values)
+        self._rows_before = self._running_total(np.ones(len(values)))
+        self.cuts: list[int] = []
+
+    @property
+    def n_bins(self) -> int:
+        return len(self.cuts) + 1
+
+    @property
+    def edges(self) -> list[float]:
+        return [float(self._candidates[cut - 1]) for cut in self.cuts]
+
+    def best_cut(self, residuals: np.ndarray) -> tuple[float, int]:
+        """The most squared error that splitting one of the bins removes, and where."""
+        rows, totals = self._rows_before, self._running_total(residuals)
+        bounds, cuts = np.array([0, *self.cuts, len(rows) - 1]), np.arange(len(rows) - 1)
+        following = bounds.searchsorted(cuts, side="right")
+        starts, ends = bounds[following - 1], bounds[following]
+
+        def explained(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+            return (totals[last] - totals[first]) ** 2 / np.maximum(rows[last] - rows[first], 1)
+
+        gains = explained(starts, cuts) + explained(cuts, ends) - explained(starts, ends)
+        return float(gains.max()), int(gains.argmax())
+
+    def bin_means(self, residuals: np.ndarray) -> np.ndarray:
+        """For each row, the mean residual of its bin."""
+        bins = np.searchsorted(self.cuts, self._strips, side="right")
+        return (np.bincount(bins, residuals) / np.bincount(bins))[bins]
+
+    def _running_total(self, values: np.ndarray) -> np.ndarray:
+        return np.concatenate([[0.0], np.bincount(self._strips, values, len(self._candidates) + 1).cumsum()])

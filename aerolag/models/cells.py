@@ -1,0 +1,113 @@
+"""Training rows condensed into weighted cells, from which trees are grown.
+
+A tree cannot tell apart rows whose inputs fall into the same bins. Under squared error such rows
+act exactly like one row that has their mean label and their number as its weight. So one
+aggregation serves every fold, tree, level and setting, and what Spark ML then reads does not grow
+with the table. Every row counts in the cells; a sample decides only where the bins lie.
+"""
+
+from __future__ import annotations
+
+import math
+import operator
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate, zip_longest
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aerolag.functions.sql_text import double_array, double_literal
+from aerolag.models.binning import edges_by_group
+from aerolag.models.encoding import FIT
+from aerolag.operators.metrics import LABEL
+from aerolag.operators.splitting import FOLD
+from aerolag.runtime import materialize
+
+CELL = "_cell"
+WEIGHT = "_weight"
+VARIANCE = "_variance"
+
+_IS_LEFT_OUT = "_is_left_out"
+
+
+@dataclass(frozen=True)
+class Grid:
+    """The edges of those inputs, given as SQL, that one fit cuts. A cell's number has a digit for each."""
+
+    edges: Mapping[str, Sequence[float]]
+
+    @property
+    def strides(self) -> dict[str, int]:
+        """What one bin of each input adds to a cell's number."""
+        sizes = (len(edges) + 1 for edges in self.edges.values())
+        return dict(zip(self.edges, accumulate(sizes, operator.mul, initial=1)))
+
+    @property
+    def bins_of_row(self) -> list[str]:
+        """SQL for the inputs of a tree, from a row's features. Spark ML needs one input at least."""
+        return [
+            " + ".join(f"double(({value}) > {double_literal(edge)})" for edge in edges)
+            for value, edges in self.edges.items()
+        ] or ["0D"]
+
+    @property
+    def bins_of_cell(self) -> list[str]:
+        """SQL for the same inputs, from a cell's number."""
+        digits = zip(self.strides.values(), self.edges.values())
+        return [f"double({CELL} DIV {stride} % {len(edges) + 1})" for stride, edges in digits] or ["0D"]
+
+
+def choose_grids(sample: DataFrame, n_fits: int, inputs: Sequence[str], max_cells: int) -> list[Grid]:
+    """A grid for each ``FIT``, from a bounded sample of the rows that it learns from."""
+    chosen = edges_by_group(sample.repartitionById(n_fits, FIT), FIT, inputs, max_cells)
+    by_fit = (zip(inputs, chosen.get(fit, ())) for fit in range(n_fits))
+    return [Grid({value: edges for value, edges in axes if edges}) for axes in by_fit]
+
+
+def cell_number(grids: Sequence[Grid]) -> str:
+    """SQL for a row's cell in the grid of its ``FIT``."""
+    terms = ["0"]
+    for value in dict.fromkeys(value for grid in grids for value in grid.edges):
+        nth_edges = zip_longest(*(grid.edges.get(value, ()) for grid in grids), fillvalue=math.inf)
+        digit = " + ".join(f"int(({value}) > {double_array(by_fit)}[{FIT}])" for by_fit in nth_edges)
+        strides = ", ".join(str(grid.strides.get(value, 0)) for grid in grids)
+        terms.append(f"({digit}) * array({strides})[{FIT}]")
+    return " + ".join(terms)
+
+
+@dataclass(frozen=True)
+class Cells:
+    """Per fit and ``CELL``: the number of rows as ``WEIGHT``, their mean ``label`` and its ``VARIANCE``."""
+
+    grids: Sequence[Grid]
+    table: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, grids: Sequence[Grid]) -> Cells:
+        """Condense rows that have a ``fold``, a ``FIT`` and the features of that fit.
+
+        Each fit's cells are stored as one sorted file, so that seeded trees are repeatable.
+        """
+        # Generated code that passes 8,000 bytes is interpreted. A generator of one row gives the
+        # long cell number a method of its own, apart from the joins that made the features.
+        fields = f"{FIT}, {FOLD} = {FIT} AS {_IS_LEFT_OUT}, {cell_number(grids)} AS {CELL}, {LABEL}"
+        numbered = rows.selectExpr(f"inline(array(struct({fields})))")
+        cells = numbered.groupBy(FIT, _IS_LEFT_OUT, CELL).agg(
+            F.count("*").alias(WEIGHT), F.avg(LABEL).alias(LABEL), F.var_pop(LABEL).alias(VARIANCE)
+        )
+        ordered = cells.repartitionById(len(grids), FIT).sortWithinPartitions(FIT, _IS_LEFT_OUT, CELL)
+        return cls(grids, materialize(ordered, "cells", partition_by=[FIT]))
+
+    def examples(self, fit: int) -> DataFrame:
+        """The cells of the rows that a fit learns from."""
+        return self.table.where(f"{FIT} = {fit} AND NOT {_IS_LEFT_OUT}")
+
+    def left_out(self, fit: int) -> DataFrame:
+        """The cells of the fold that a fit leaves out."""
+        return self.table.where(f"{FIT} = {fit} AND {_IS_LEFT_OUT}")
+
+
+def mean_squared_error_of_rows(residual: str) -> str:
+    """An aggregate over cells, each off by ``residual``, that gives the error on the rows behind them."""
+    return f"sum({WEIGHT} * ({VARIANCE} + pow({residual}, 2))) / sum({WEIGHT})"

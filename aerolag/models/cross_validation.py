@@ -1,28 +1,35 @@
-"""Fitting a regressor on every fold, and predicting each row with the fit that left it out."""
+"""Fitting a regressor on every fold, and predicting each row with the fit that left it out.
+
+No fit reads the training rows. Linear models are solved from Gram matrices and trees are grown
+from weighted cells, and one pass gives either for all folds.
+"""
 
 from __future__ import annotations
 
 import time
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.functions.sql_text import double_array
-from aerolag.models.learners import VECTOR, Learner, LinearLearner, TreeLearner, dot_product, with_vector
+from aerolag.models.cells import CELL, WEIGHT, Cells, cell_number, mean_squared_error_of_rows
+from aerolag.models.encoding import FIT
+from aerolag.models.learners import Learner, LinearLearner, TreeLearner, dot_product, with_vector
 from aerolag.models.least_squares import collect_grams, mean_squared_error, solve_ridge
-from aerolag.models.regressors import Linear, Regressor
+from aerolag.models.regressors import Linear, Regressor, Trees
 from aerolag.models.training_set import TrainingSet
-from aerolag.operators.metrics import LABEL, PREDICTION, metric
+from aerolag.operators.lookup import ROW_OVERHEAD_BYTES, broadcast_limit, lookup_join
+from aerolag.operators.metrics import LABEL, PREDICTION
 from aerolag.operators.splitting import FOLD
-from aerolag.runtime import map_concurrently
+from aerolag.runtime import map_concurrently, materialize
 
 
 @dataclass(frozen=True)
 class FoldResult:
-    """A fit, its error on the ``n_rows`` that it left out, and how long both took."""
+    """A fit, its error on the ``n_rows`` that it left out, and how long it took."""
 
     learner: Learner
     n_rows: int
@@ -30,12 +37,39 @@ class FoldResult:
     seconds: float
 
 
+@dataclass(frozen=True)
+class _CoefficientsByFold:
+    """The linear fits of all folds as one expression, which picks the coefficients by the row's fold."""
+
+    learners: Sequence[LinearLearner]
+
+    def predict(self, left_out: DataFrame, output: str) -> DataFrame:
+        by_fold = ", ".join(double_array(learner.coefficients) for learner in self.learners)
+        return left_out.withColumn(output, F.expr(dot_product(f"array({by_fold})[{FOLD}]", self.learners[0].inputs)))
+
+
+@dataclass(frozen=True)
+class _PredictionsByCell:
+    """The tree fits of all folds as one lookup table of ``n_cells`` rows. ``cell`` is SQL for its key."""
+
+    cell: str
+    table: DataFrame
+    n_cells: int
+
+    def predict(self, left_out: DataFrame, output: str) -> DataFrame:
+        small = self.n_cells * (ROW_OVERHEAD_BYTES + 24) <= broadcast_limit(left_out.sparkSession)
+        predictions = self.table.select(FIT, CELL, F.col(PREDICTION).alias(output))
+        numbered = left_out.withColumn(CELL, F.expr(self.cell))
+        return lookup_join(numbered, predictions, [FIT, CELL], small=small).drop(CELL)
+
+
 @dataclass(frozen=True)
 class Trial:
     """A cross-validated regressor. ``refitted`` is its fit on all folds, if that was made too."""
 
     regressor: Regressor
     folds: Sequence[FoldResult]
+    out_of_fold: _CoefficientsByFold | _PredictionsByCell
     refitted: Learner | None = None
 
     @property
@@ -49,27 +83,17 @@ class Trial:
 
 
 def cross_validate(data: TrainingSet, regressor: Regressor, refit: bool = False) -> Trial:
-    """Linear fits share one pass over the rows. Tree fits are separate Spark ML jobs, run side by side."""
-    if isinstance(regressor, Linear):
-        return _cross_validate_linear(data, regressor)
-
-    def run(fit: int) -> FoldResult | Learner:
-        started = time.monotonic()
-        learner = _fit_trees(data, regressor, fit)
-        if fit == data.n_folds:
-            return learner
-        mse = learner.predict(data.pinned().left_out(fit), PREDICTION).agg(metric("mse")).first().mse
-        return FoldResult(learner, data.fold_sizes[fit], mse or 0.0, time.monotonic() - started)
-
-    results = map_concurrently(data.rows.sparkSession, run, range(data.n_folds + refit))
-    return Trial(regressor, results[: data.n_folds], results[-1] if refit else None)
+    """Fit and judge the regressor on every fold. With ``refit``, trees are also fitted on all folds."""
+    if isinstance(regressor, Trees):
+        return _cross_validate_trees(data, regressor, refit)
+    return _cross_validate_linear(data, regressor)
 
 
 def fit_all_folds(data: TrainingSet, regressor: Regressor) -> Learner:
     """The fit that scores new rows."""
-    if not isinstance(regressor, Linear):
-        return _fit_trees(data, regressor, data.n_folds)
     inputs = regressor.inputs(data.names)
+    if isinstance(regressor, Trees):
+        return _fit_trees(data.cells(inputs, regressor.cells), regressor, data.n_folds, data.n_rows)
     grams = collect_grams(data.examples(data.n_folds), FOLD, inputs)
     if not grams:
         return LinearLearner((), (0.0,))
@@ -78,17 +102,10 @@ def fit_all_folds(data: TrainingSet, regressor: Regressor) -> Learner:
 
 def predict_out_of_fold(data: TrainingSet, trials: Mapping[str, Trial]) -> DataFrame:
     """The training rows with one column of out-of-fold predictions for each named trial."""
-    trees = {name: trial for name, trial in trials.items() if not isinstance(trial.regressor, Linear)}
-
-    def predict_fold(fold: int) -> DataFrame:
-        rows = data.pinned().left_out(fold)
-        for name, trial in trees.items():
-            rows = trial.folds[fold].learner.predict(rows, name)
-        return rows
-
-    folds = map_concurrently(data.rows.sparkSession, predict_fold, range(data.n_folds)) if trees else [data.left_out()]
-    linear = {name: F.expr(_linear_by_fold(trial)) for name, trial in trials.items() if name not in trees}
-    return reduce(DataFrame.union, folds).withColumns(linear)
+    rows = data.left_out()
+    for name, trial in trials.items():
+        rows = trial.out_of_fold.predict(rows, name)
+    return rows
 
 
 def _cross_validate_linear(data: TrainingSet, regressor: Linear) -> Trial:
@@ -96,24 +113,40 @@ def _cross_validate_linear(data: TrainingSet, regressor: Linear) -> Trial:
     inputs = regressor.inputs(data.names)
     grams = data.grams(inputs)
     solutions = [solve_ridge(grams[fit, False], regressor.penalty) for fit in range(data.n_folds + 1)]
-    learners = [LinearLearner(inputs, solution.tolist()) for solution in solutions]
+    *learners, refitted = (LinearLearner(inputs, solution.tolist()) for solution in solutions)
     seconds = (time.monotonic() - started) / data.n_folds
     folds = [
         FoldResult(learners[fit], n_rows, mean_squared_error(grams[fit, True], solutions[fit]), seconds)
         for fit, n_rows in enumerate(data.fold_sizes)
     ]
-    return Trial(regressor, folds, learners[-1])
+    return Trial(regressor, folds, _CoefficientsByFold(learners), refitted)
+
+
+def _cross_validate_trees(data: TrainingSet, regressor: Trees, refit: bool) -> Trial:
+    spark, cells = data.rows.sparkSession, data.cells(regressor.inputs(data.names), regressor.cells)
+
+    def fit_timed(fit: int) -> tuple[Learner, float]:
+        started = time.monotonic()
+        return _fit_trees(cells, regressor, fit, data.n_examples(fit)), time.monotonic() - started
+
+    learners, seconds = zip(*map_concurrently(spark, fit_timed, range(data.n_folds + refit)))
 
+    def predict_cells(fit: int) -> DataFrame:
+        return replace(learners[fit], inputs=cells.grids[fit].bins_of_cell).predict(cells.left_out(fit), PREDICTION)
 
-def _fit_trees(data: TrainingSet, regressor: Regressor, fit: int) -> Learner:
-    inputs, examples = regressor.inputs(data.names), data.pinned().examples(fit)
-    n_examples = sum(size for fold, size in enumerate(data.fold_sizes) if fold != fit)
-    if not inputs or not n_examples:
-        return LinearLearner((), (examples.agg(F.avg(LABEL)).first()[0] or 0.0,))
-    return TreeLearner(inputs, regressor.estimator().fit(with_vector(examples, inputs).select(VECTOR, LABEL)))
+    by_fold = map_concurrently(spark, predict_cells, range(data.n_folds))
+    predicted = materialize(reduce(DataFrame.union, by_fold), "cell-predictions")
+    error = F.expr(mean_squared_error_of_rows(f"{LABEL} - {PREDICTION}"))
+    judged = predicted.groupBy(FIT).agg(error.alias("mse"), F.count("*").alias("n_cells")).collect()
+    mse = {row[FIT]: row.mse for row in judged}
+    folds = [FoldResult(learners[fit], n, mse.get(fit, 0.0), seconds[fit]) for fit, n in enumerate(data.fold_sizes)]
+    out_of_fold = _PredictionsByCell(cell_number(cells.grids), predicted, sum(row.n_cells for row in judged))
+    return Trial(regressor, folds, out_of_fold, learners[-1] if refit else None)
 
 
-def _linear_by_fold(trial: Trial) -> str:
-    """One expression for all folds, which picks the coefficients by the row's fold."""
-    by_fold = ", ".join(double_array(fold.learner.coefficients) for fold in trial.folds)
-    return dot_product(f"array({by_fold})[{FOLD}]", trial.refitted.inputs)
+def _fit_trees(cells: Cells, regressor: Trees, fit: int, n_examples: int) -> Learner:
+    grid = cells.grids[fit]
+    if not n_examples:
+        return LinearLearner(grid.bins_of_row, (0.0, 0.0))
+    examples = with_vector(cells.examples(fit), grid.bins_of_cell)
+    return TreeLearner(grid.bins_of_row, regressor.estimator(n_examples).fit(examples))

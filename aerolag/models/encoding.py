@@ -122,12 +122,16 @@ class Encoder:
 
 @dataclass(frozen=True)
 class FoldEncoding:
-    """Training rows joined to their effects, and SQL for the features that depend on the fit in ``FIT``."""
+    """Training rows joined to their effects, and SQL for the features that depend on the fit in ``FIT``.
+
+    ``needs_shuffle`` says that some effects are too many to broadcast, so ``rows`` are costly to compute twice.
+    """
 
     rows: DataFrame
     features: dict[str, str]
     fold_sizes: Sequence[int]
     encoder: Encoder
+    needs_shuffle: bool
 
 
 def encode_folds(rows: DataFrame, n_folds: int, ignore: Collection[str], scope: str | None = None) -> FoldEncoding:
@@ -160,7 +164,7 @@ def encode_folds(rows: DataFrame, n_folds: int, ignore: Collection[str], scope:
 
     for_new_rows = effects.where(f"{FOLD} = {n_folds}").selectExpr("feature", "level", f"effect[{n_folds}] AS effect")
     encoder = Encoder(plan, [statistics.limits_by_fit[-1] for statistics in numbers], level_counts, for_new_rows)
-    return FoldEncoding(joined, features, labels.counts, encoder)
+    return FoldEncoding(joined, features, labels.counts, encoder, sum(sizes) > broadcast_limit(rows.sparkSession))
 
 
 def _effects_by_fit(rows: DataFrame, levels: Sequence[tuple[int, str]], priors: Sequence[float]) -> DataFrame:
@@ -213,7 +217,8 @@ def _join_effects(
 ) -> tuple[DataFrame, list[list[str]]]:
     """Look up every level. Returns the joined rows and, per feature, the columns that were found.
 
-    The smallest features share one broadcast for as long as their ``sizes`` in bytes allow.
+    The smallest features share one broadcast for as long as their ``sizes`` in bytes allow. The
+    others are joined first, so that the rows are still narrow when they are shuffled.
     """
     broadcast, room = [], broadcast_limit(df.sparkSession)
     for size, feature in sorted(zip(sizes, range(len(sizes)))):
@@ -224,7 +229,7 @@ def _join_effects(
 
     keys = {f"_level_{index}": key for index, (_, key) in enumerate(levels)}
     joined, found = with_expressions(df, keys), [[] for _ in sizes]
-    for index, (feature, _) in enumerate(levels):
+    for index, (feature, _) in sorted(enumerate(levels), key=lambda level: level[1][0] in broadcast):
         table = shared if feature in broadcast else effects.where(f"feature = {feature}")
         table = table.selectExpr(f"level AS _level_{index}", *also_on, f"effect AS _found_{index}")
         joined = lookup_join(joined, table, [f"_level_{index}", *also_on], small=feature in broadcast)

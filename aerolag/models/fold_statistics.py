@@ -26,11 +26,8 @@ class Limits(NamedTuple):
 
 def limited(column: str, low: str, mean: str, high: str) -> str:
     """SQL that fills a missing number and keeps a wild one from giving a wild prediction."""
-    value = f"CAST({quoted(column)} AS DOUBLE)"
-    return f"""
-        coalesce(CASE WHEN {value} < {low} THEN {low}
-                      WHEN {value} <= {high} THEN {value}
-                      WHEN {value} <= double('inf') THEN {high} END, {mean}, 0)"""
+    filled = f"nanvl(coalesce(CAST({quoted(column)} AS DOUBLE), double('nan')), {mean})"
+    return f"least(greatest({filled}, {low}), {high})"
 
 
 @dataclass(frozen=True)

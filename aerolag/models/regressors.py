@@ -9,6 +9,8 @@ from typing import ClassVar
 
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
+from aerolag.models.binning import MAX_BINS
+from aerolag.models.cells import WEIGHT
 from aerolag.models.encoding import FeatureNames
 from aerolag.models.learners import TREE_OUTPUT, VECTOR
 from aerolag.operators.metrics import LABEL
@@ -34,7 +36,10 @@ STEPS: dict[str, Callable[[FeatureNames], list[str]]] = {
     "effects": lambda names: list(names.effects),
 }
 
-_TREE_COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "predictionCol": TREE_OUTPUT}
+DEFAULT_CELLS = 2**15
+
+# Spark ML accepts no least leaf size of half the rows or more.
+_LARGEST_LEAF_SHARE = 0.49
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -73,24 +78,45 @@ class Linear(Regressor):
 
 
 @dataclass(frozen=True, kw_only=True)
-class Forest(Regressor):
-    """A random forest. Each tree sees a resampled ``row_share`` of the rows."""
+class Trees(Regressor):
+    """An ensemble that Spark ML grows from at most ``cells`` weighted cells. More cells mean finer bins."""
+
+    trees: int
+    depth: int
+    min_leaf_rows: int
+    cells: int = DEFAULT_CELLS
+    seed: int = 0
+
+    def estimator(self, n_rows: int) -> GBTRegressor | RandomForestRegressor:
+        """The estimator for cells that stand for ``n_rows`` rows."""
+        raise NotImplementedError
+
+    def _shared_params(self, n_rows: int) -> dict:
+        return {
+            "featuresCol": VECTOR,
+            "labelCol": LABEL,
+            "weightCol": WEIGHT,
+            "predictionCol": TREE_OUTPUT,
+            "maxBins": MAX_BINS,
+            "maxDepth": self.depth,
+            "minWeightFractionPerNode": min(self.min_leaf_rows / n_rows, _LARGEST_LEAF_SHARE),
+            "seed": self.seed,
+        }
+
+
+@dataclass(frozen=True, kw_only=True)
+class Forest(Trees):
+    """A random forest. Each tree sees a random ``cell_share`` of the cells, none of them twice."""
 
     kind = "forest"
     trees: int = 10
     depth: int = 6
     min_leaf_rows: int = 5
-    row_share: float = 0.5
-    seed: int = 0
+    cell_share: float = 0.7
 
-    def estimator(self) -> RandomForestRegressor:
+    def estimator(self, n_rows: int) -> RandomForestRegressor:
         return RandomForestRegressor(
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            subsamplingRate=self.row_share,
-            seed=self.seed,
-            **_TREE_COLUMNS,
+            numTrees=self.trees, subsamplingRate=self.cell_share, bootstrap=False, **self._shared_params(n_rows)
         )
 
     def neighbours(self) -> list[Regressor]:
@@ -98,7 +124,7 @@ class Forest(Regressor):
 
 
 @dataclass(frozen=True, kw_only=True)
-class Boosted(Regressor):
+class Boosted(Trees):
     """Gradient-boosted trees. Each tree after the first corrects ``rate`` of the error that it finds."""
 
     kind = "boosted"
@@ -106,18 +132,10 @@ class Boosted(Regressor):
     depth: int = 3
     min_leaf_rows: int = 20
     rate: float = 0.6
-    seed: int = 0
 
-    def estimator(self) -> GBTRegressor:
+    def estimator(self, n_rows: int) -> GBTRegressor:
         # Spark fits trees to the gradient of the squared error, which is twice the residual.
-        return GBTRegressor(
-            maxIter=self.trees,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            stepSize=self.rate / 2,
-            seed=self.seed,
-            **_TREE_COLUMNS,
-        )
+        return GBTRegressor(maxIter=self.trees, stepSize=self.rate / 2, **self._shared_params(n_rows))
 
     def neighbours(self) -> list[Regressor]:
         return [replace(self, depth=self.depth + 1), replace(self, trees=self.trees * 2, rate=self.rate * 0.75)]

@@ -6,8 +6,8 @@ import math
 import threading
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, field, replace
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from typing import Any
 
 import numpy as np
@@ -15,15 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.functions.sql_text import quoted
+from aerolag.models.cells import Cells, choose_grids
 from aerolag.models.encoding import FIT, Encoder, FeatureNames, encode_folds
 from aerolag.models.least_squares import collect_grams
 from aerolag.operators.columns import ROW_ID, with_expressions
 from aerolag.operators.metrics import LABEL
 from aerolag.operators.splitting import FOLD
-from aerolag.runtime import cached, checkpoint
+from aerolag.runtime import cached, materialize
 
 MIN_TASK_ROWS = 25_000
 MAX_TASK_ROWS = 1_000_000
+BINNING_ROWS = 30_000
 
 # A hash of everything in a row but its label.
 CONTENT = "_content"
@@ -38,7 +40,6 @@ class TrainingSet:
     features: Mapping[str, str]
     fold_sizes: Sequence[int]
     encoder: Encoder
-    caches: ExitStack
     _results: dict = field(default_factory=dict, init=False)
     _locks: dict = field(default_factory=dict, init=False)
 
@@ -51,34 +52,33 @@ class TrainingSet:
     def n_rows(self) -> int:
         return sum(self.fold_sizes)
 
+    def n_examples(self, fit: int) -> int:
+        return sum(size for fold, size in enumerate(self.fold_sizes) if fold != fit)
+
     def examples(self, fit: int) -> DataFrame:
         """The rows that a fit learns from, with its features."""
-        return self._seen_by(self._constant(fit)).where(f"{FOLD} != {FIT}")
+        return self._seen_by(str(fit)).where(f"{FOLD} != {FIT}")
 
     def left_out(self, fit: int | None = None) -> DataFrame:
         """The rows of one fold, or of all, with the features of the fit that left them out."""
         rows = self._seen_by(FOLD)
         return rows if fit is None else rows.where(f"{FOLD} = {fit}")
 
-    def pinned(self) -> TrainingSet:
-        """The same set, checkpointed and cached, for learners that make many passes.
-
-        Rows are sorted by their content, so seeded fits are repeatable, and a partition that is
-        lost comes back exactly as it was.
-        """
+    def cells(self, inputs: tuple[str, ...], max_cells: int, first_fit: int = 0) -> Cells:
+        """The weighted cells of the fits from ``first_fit`` on. One aggregation serves all later calls."""
 
-        def pin() -> TrainingSet:
-            rows = checkpoint(self.rows.sortWithinPartitions(FOLD, CONTENT).drop(CONTENT))
-            self.caches.enter_context(cached(rows)).count()
-            return replace(self, rows=rows)
+        def condense() -> Cells:
+            rows = self._seen_by_each_fit(first_fit)
+            is_sampled = f"pmod({CONTENT}, {max(self.n_rows, 1)}L) < {BINNING_ROWS} AND {FOLD} != {FIT}"
+            return Cells.of(rows, choose_grids(rows.where(is_sampled), self.n_folds + 1, inputs, max_cells))
 
-        return self._once("pinned", pin)
+        return self._once((inputs, max_cells, first_fit), condense)
 
     def grams(self, inputs: tuple[str, ...]) -> Mapping[tuple[int, bool], np.ndarray]:
         """Gram matrices by fit and by whether it left the rows out. One pass serves all later calls."""
 
         def measure() -> Mapping[tuple[int, bool], np.ndarray]:
-            rows = self._seen_by(f"explode(sequence(0, {self.n_folds}))")
+            rows = self._seen_by_each_fit()
             parts = collect_grams(rows.selectExpr("*", f"2 * {FIT} + int({FIT} = {FOLD}) AS _part"), "_part", inputs)
             found = {(part // 2, bool(part % 2)): gram for part, gram in parts.items()}
             return defaultdict(lambda: np.zeros((len(inputs) + 2,) * 2), found)
@@ -95,9 +95,8 @@ class TrainingSet:
     def _seen_by(self, fit: str) -> DataFrame:
         return with_expressions(self.rows.selectExpr("*", f"{fit} AS {FIT}"), self.features)
 
-    def _constant(self, fit: int) -> str:
-        """``fit`` as an array entry. A plain literal would make Spark compile new code for every fit."""
-        return f"array_repeat({fit}, {self.n_folds + 1})[{FOLD}]"
+    def _seen_by_each_fit(self, first_fit: int = 0) -> DataFrame:
+        return self._seen_by(f"explode(sequence({first_fit}, {self.n_folds}))")
 
 
 @contextmanager
@@ -111,11 +110,13 @@ def training_set(
     """
     content = F.xxhash64(*(quoted(name) for name in rows.columns if name != LABEL))
     dealt = _dealt(rows.withColumn(CONTENT, content), rows.count() if n_rows is None else n_rows)
-    with ExitStack() as caches:
-        encoding = encode_folds(caches.enter_context(cached(dealt)), n_folds, ignore={ROW_ID, CONTENT}, scope=scope)
+    with cached(dealt):
+        encoding = encode_folds(dealt, n_folds, ignore={ROW_ID, CONTENT}, scope=scope)
         encoded = encoding.rows.drop(*(set(rows.columns) - {ROW_ID, FOLD, LABEL, scope, *keep}))
+        if encoding.needs_shuffle:
+            encoded = materialize(encoded, "encoded-rows")
         encoder = encoding.encoder
-        yield TrainingSet(encoded, encoder.plan.names, encoding.features, encoding.fold_sizes, encoder, caches)
+        yield TrainingSet(encoded, encoder.plan.names, encoding.features, encoding.fold_sizes, encoder)
 
 
 def _dealt(rows: DataFrame, n_rows: int) -> DataFrame:

@@ -1,0 +1,50 @@
+import math
+
+import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from hypothesis.extra.numpy import arrays
+
+from aerolag.models.binning import MAX_BINS, choose_edges
+
+CHANCE = np.random.default_rng(0)
+STEPPED, SLOPED, NOISE, ERROR = CHANCE.integers(0, 10, 5_000).astype(float), *CHANCE.normal(0, 1, (3, 5_000))
+
+
+def n_cells(edges: list[list[float]]) -> int:
+    return math.prod(len(axis) + 1 for axis in edges)
+
+
+def test_a_step_is_cut_half_way_and_copies_noise_and_constants_not_at_all():
+    values = np.column_stack([STEPPED, STEPPED, NOISE, np.ones(len(NOISE))])
+    assert choose_edges(values, 5 * (STEPPED > 6) + ERROR, 1_000) == [[6.5], [], [], []]
+
+
+def test_the_first_cut_is_the_one_that_a_search_of_all_cuts_finds():
+    labels = STEPPED**2 + ERROR
+
+    def error_after(edge: float) -> float:
+        return sum(side.var() * len(side) for side in (labels[STEPPED < edge], labels[STEPPED > edge]))
+
+    assert choose_edges(STEPPED[:, None], labels, 2) == [[min(np.arange(0.5, 9), key=error_after)]]
+
+
+@pytest.mark.parametrize("max_cells", [30, 60, 100_000])
+def test_a_stronger_input_gets_more_of_the_cells(max_cells):
+    strong, weak = edges = choose_edges(np.column_stack([SLOPED, NOISE]), 9 * SLOPED + 2 * NOISE + ERROR, max_cells)
+    assert MAX_BINS > len(strong) > len(weak) > 0 and n_cells(edges) <= max_cells
+
+
+def test_a_few_cells_are_not_wasted_on_a_weak_input():
+    strong, weak = choose_edges(np.column_stack([SLOPED, NOISE]), 9 * SLOPED + 2 * NOISE + ERROR, 12)
+    assert (len(strong), weak) == (11, [])
+
+
+@given(arrays(float, st.tuples(st.integers(1, 60), st.integers(1, 4)), elements=st.floats(-1e30, 1e30)))
+@settings(deadline=None, database=None, derandomize=True)
+def test_any_numbers_give_ascending_edges_within_their_range(table):
+    edges = choose_edges(table[:, 1:], table[:, 0], 20)
+    assert n_cells(edges) <= 20
+    for axis, values in zip(edges, table[:, 1:].T, strict=True):
+        assert axis == sorted(set(axis)) and all(values.min() <= edge <= values.max() for edge in axis)

@@ -7,16 +7,19 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.errors import InputError
 from aerolag.models import least_squares
+from aerolag.models.cells import VARIANCE, WEIGHT
 from aerolag.models.composition import Layout, LayoutSearch, stack
 from aerolag.models.cross_validation import cross_validate, fit_all_folds, predict_out_of_fold
 from aerolag.models.early_stopping import boost
 from aerolag.models.encoding import SMOOTHING_ROWS
 from aerolag.models.importance import measure_importance
+from aerolag.models.learners import TREE_OUTPUT, VECTOR, TreeLearner, with_vector
 from aerolag.models.least_squares import collect_grams, gram_matrices, solve_per_group, solve_ridge
 from aerolag.models.model import Model
 from aerolag.models.per_group import GroupModels
@@ -116,6 +119,48 @@ def test_one_pass_linear_folds_equal_separate_least_squares_fits(data):
     assert trial.refitted.coefficients == pytest.approx(fit_all_folds(data, trial.regressor).coefficients)
 
 
+@pytest.mark.parametrize("fit", [0, N_FOLDS])
+def test_cells_equal_grouping_the_binned_rows(spark, monkeypatch, fit):
+    monkeypatch.setattr("aerolag.models.training_set.BINNING_ROWS", 200)
+    with training_set(as_table(spark, TRAIN), N_FOLDS) as data:
+        cells = data.cells(tuple(data.names.all), max_cells=12)
+        grid = cells.grids[fit]
+        rows = pd.DataFrame(data.examples(fit).selectExpr("label", *grid.bins_of_row).collect())
+    groups = rows.groupby(list(rows.columns[1:]))[0]
+    expected = [(*bins, len(labels), labels.mean(), labels.var(ddof=0)) for bins, labels in groups]
+    assert len(rows) == (TRAIN.fold != fit).sum() and 4 <= len(expected) <= 12
+    assert_same_rows(cells.examples(fit).selectExpr(*grid.bins_of_cell, WEIGHT, "label", VARIANCE).collect(), expected)
+
+
+def test_trees_from_cells_equal_trees_from_the_rows_behind_them(data):
+    from_cells = fit_all_folds(data, Boosted(trees=3, depth=2, min_leaf_rows=1, rate=0.6))
+    examples, bins = data.examples(N_FOLDS), from_cells.inputs
+    booster = GBTRegressor(featuresCol=VECTOR, predictionCol=TREE_OUTPUT, maxIter=3, maxDepth=2, stepSize=0.3)
+    from_rows = TreeLearner(bins, booster.fit(with_vector(examples, bins)))
+    both = by_row(from_rows.predict(from_cells.predict(examples, "a"), "b"), "a", "b")
+    np.testing.assert_allclose(both[:, 0], both[:, 1], atol=1e-9)
+
+
+@pytest.mark.parametrize("is_broadcast", [True, False])
+def test_predictions_looked_up_by_cell_equal_those_of_each_folds_trees(request, data, is_broadcast):
+    if not is_broadcast:
+        request.getfixturevalue("as_if_huge")
+    trial = cross_validate(data, SMALL_FOREST)
+    looked_up = by_row(predict_out_of_fold(data, {"prediction": trial}), "prediction")[:, 0]
+    for fit, fold in enumerate(trial.folds):
+        expected = by_row(fold.learner.predict(data.left_out(fit), "prediction"), "prediction")[:, 0]
+        np.testing.assert_allclose(looked_up[TRAIN.fold == fit], expected, atol=1e-9)
+        assert fold.mse == pytest.approx(np.mean((expected - TRAIN.label[TRAIN.fold == fit]) ** 2))
+
+
+@pytest.mark.parametrize("n_rows", [1, 30])
+def test_trees_cope_with_empty_folds_and_constant_labels(spark, fresh, n_rows):
+    with training_set(as_table(spark, TRAIN[:n_rows].assign(label=4.2)), N_FOLDS) as data:
+        for trial in run_trials(data, [[SMALL_FOREST, SMALL_BOOSTED]], refit=True):
+            assert trial.mse == pytest.approx(4.2**2 if n_rows == 1 else 0)
+            np.testing.assert_allclose(by_row(Model(data.encoder, trial.refitted).predict(fresh), "prediction"), 4.2)
+
+
 def test_the_labels_of_a_fold_do_not_reach_its_own_predictions(spark, data):
     def predictions(encoded) -> np.ndarray:
         trials = dict(zip("abc", run_trials(encoded, [[Linear(), SMALL_FOREST, SMALL_BOOSTED]])))
