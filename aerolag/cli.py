@@ -16,11 +16,11 @@ from aerolag.errors import JobError
 from aerolag.plans.blend_experiment import BlendSettings, run_blend_experiment
 from aerolag.plans.composite_experiment import CompositeSettings, run_composite_experiment
 from aerolag.plans.flights import HUB_AIRPORTS, N_FOLDS, SAMPLE_FRACTION, SEED, TARGET
-from aerolag.plans.ingestion import FLIGHT_FEED
+from aerolag.plans.ingestion import FLIGHT_FEED, Dialect
 from aerolag.plans.merging import history_table, merge_delivery
 from aerolag.plans.preparation import Scope, run_csv_preparation, run_preparation
 from aerolag.plans.study import run_study
-from aerolag.plans.training import score_flights
+from aerolag.plans.training import score_flights, score_table
 from aerolag.runtime import build_session
 from aerolag.sources.output import store
 from aerolag.streaming.runner import Pace
@@ -48,6 +48,10 @@ def _scope(args: Arguments) -> Scope:
     return Scope(args.fraction, None if args.all_airports else tuple(args.airports), args.seed)
 
 
+def _dialect(args: Arguments) -> Dialect:
+    return Dialect(args.follow_header, args.date_pattern)
+
+
 def _prepare(spark: SparkSession, args: Arguments) -> None:
     """Turn Parquet tables of flights and weather into the model-ready table."""
     run_preparation(spark, args.flights, args.weather, args.output, _scope(args), args.strict_dates)
@@ -55,7 +59,7 @@ def _prepare(spark: SparkSession, args: Arguments) -> None:
 
 def _prepare_csv(spark: SparkSession, args: Arguments) -> None:
     """Turn CSV deliveries of flights and weather into the model-ready table."""
-    run_csv_preparation(spark, args.flights, args.weather, args.output, _scope(args), args.follow_header)
+    run_csv_preparation(spark, args.flights, args.weather, args.output, _scope(args), _dialect(args))
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
@@ -73,17 +77,22 @@ def _compose(spark: SparkSession, args: Arguments) -> None:
 def _study(spark: SparkSession, args: Arguments) -> None:
     """Go from CSV deliveries through preparation and training to answers and chart data."""
     settings = BlendSettings(TARGET, args.seed, args.folds, args.minutes)
-    run_study(spark, args.flights, args.weather, args.output, settings, _scope(args), args.follow_header, args.resume)
+    run_study(spark, args.flights, args.weather, args.output, settings, _scope(args), _dialect(args), args.resume)
+
+
+def _predict(spark: SparkSession, args: Arguments) -> None:
+    """Score a prepared table with a model that train, compose or study has stored."""
+    score_table(spark, args.model, args.prepared, args.output)
 
 
 def _score(spark: SparkSession, args: Arguments) -> None:
     """Score a CSV delivery of flights with a stored timetable model."""
-    score_flights(FLIGHT_FEED.ingest(spark, args.flights, args.output, args.follow_header), args.model, args.output)
+    score_flights(FLIGHT_FEED.ingest(spark, args.flights, args.output, _dialect(args)), args.model, args.output)
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge a CSV delivery of flights, under a name of its own, into the stored aircraft history."""
-    delivered = FLIGHT_FEED.ingest(spark, args.flights, f"{args.output}/{args.name}", args.follow_header)
+    delivered = FLIGHT_FEED.ingest(spark, args.flights, f"{args.output}/{args.name}", _dialect(args))
     merge_delivery(history_table(spark, args.output), delivered, args.name)
 
 
@@ -111,6 +120,7 @@ def build_parser() -> argparse.ArgumentParser:
     train = command("train", _train, "prepared", "output")
     compose = command("compose", _compose, "prepared", "output")
     study = command("study", _study, "flights", "weather", "output")
+    command("predict", _predict, "model", "prepared", "output")
     score = command("score", _score, "model", "flights", "output")
     merge = command("merge", _merge, "name", "flights", "output")
 
@@ -122,6 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--all-airports", action="store_true", help="keep the departures of every airport")
     for sub in (prepare_csv, study, score, merge):
         sub.add_argument("--follow-header", action="store_true", help=_OTHER_COLUMNS)
+        sub.add_argument("--date-pattern", help="how the files write dates if not as yyyy-MM-dd, such as M/d/yyyy")
     for sub in (train, compose, study):
         sub.add_argument("--minutes", type=float, default=10.0, help="time budget of the model search")
         sub.add_argument("--folds", type=int, default=CompositeSettings.n_folds if sub is compose else N_FOLDS)

@@ -10,15 +10,18 @@ from aerolag.functions.sql_text import quoted, text_literal
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def strict_date_sql(text: str) -> str:
+def strict_date_sql(text: str, pattern: str | None = None) -> str:
     """``strict_date`` as SQL text, for the SQL expression ``text``."""
+    if pattern:
+        return f"try_to_date({text}, {text_literal(pattern)})"
     well_formed = f"octet_length({text}) = 10 AND {text} RLIKE {text_literal(_ISO_DAY)}"
     return f"if({well_formed}, try_cast({text} AS DATE), NULL)"
 
 
-def strict_date(name: str) -> Column:
+def strict_date(name: str, pattern: str | None = None) -> Column:
     """The day that a text column names if it is exactly a valid ``yyyy-MM-dd``, else null.
 
-    A plain cast would also accept ``2023-03``, outer spaces and an appended time.
+    A plain cast would also accept ``2023-03``, outer spaces and an appended time. Dates that are
+    written otherwise need a Spark datetime ``pattern``, such as ``M/d/yyyy``.
     """
-    return F.expr(strict_date_sql(quoted(name)))
+    return F.expr(strict_date_sql(quoted(name), pattern))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolag.functions.sql_text import quoted
 from aerolag.operators.columns import with_expressions
 from aerolag.operators.lookup import fits_broadcast, lookup_join
 from aerolag.operators.ordering import SLICE, OrderedGroups, with_position
@@ -36,6 +37,20 @@ class AircraftHistory:
         known = "coalesce(if(tail_number IS NULL, NULL, delay_lastaircraft), 0)"
         return with_expressions(lagged, {"delay_lastaircraft": known})
 
+    def departures_with_previous_delay(self, flights: DataFrame, airports: Sequence[str] | None) -> DataFrame:
+        """``with_previous_delay`` for the flights that leave from ``airports`` (``None`` for all).
+
+        The previous flight may have left from anywhere, so all flights are shuffled. But those from
+        elsewhere only lend their delay, and leave their other columns behind.
+        """
+        if airports is None:
+            return self.with_previous_delay(flights)
+        lent = [*self._groups.keys, *self._groups.order, TARGET]
+        others = [quoted(name) for name in flights.columns if name not in (*lent, "delay_lastaircraft")]
+        details = F.when(F.col("dep_airport").isin(*airports), F.struct(*others)).alias("_details")
+        departures = self.with_previous_delay(flights.select(*lent, details)).where(F.isnotnull("_details"))
+        return departures.select("*", "_details.*").select(*map(quoted, flights.columns), SLICE)
+
     def with_day_features(self, flights: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
         """Add the leg's ``flight_order`` in its day and the delay that the day's earlier legs inherited."""
         sums = {"previousflights_delay": "delay_lastaircraft"}
@@ -102,8 +117,8 @@ def hub_departure_context(spark: SparkSession, data_dir: str, airports: Sequence
     """Each hub departure with its aircraft's previous delay and the weather at both ends."""
     flights = load_flights(spark, data_dir)
     history, weather = concurrently(spark, lambda: AircraftHistory(flights), lambda: DailyWeather.load(spark, data_dir))
-    # The previous flight may have left from anywhere, so the airport filter comes after the lag.
-    departures = history.with_previous_delay(flights).where(F.col("dep_airport").isin(*airports))
+    routes = flights.select(*TIME_ORDER, "tail_number", "dep_airport", "arr_airport", TARGET, "delay_lastaircraft")
+    departures = history.departures_with_previous_delay(routes, airports)
     return weather.at_both_ends(departures.withColumn(TARGET, bounded_delay())).select(
         "row_id", "flightdate", "tail_number", "arr_airport", TARGET, "delay_lastaircraft", *MEASURES_AT_BOTH_ENDS
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,18 @@ from aerolag.sources.output import store
 from aerolag.sources.tables import FLIGHT_LINES, FLIGHTS, WEATHER, WEATHER_LINES, Table
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """How a supplier's files depart from the declared layout.
+
+    With ``follow_header`` they may have other columns, in any order. ``date_pattern`` is a Spark
+    datetime pattern for dates that are not written as ``yyyy-MM-dd``.
+    """
+
+    follow_header: bool = False
+    date_pattern: str | None = None
+
+
 @dataclass(frozen=True)
 class Feed:
     """A kind of CSV delivery: its table of lines, its layout, and the table that it feeds."""
@@ -30,22 +42,20 @@ class Feed:
     id_column: str
     header_aliases: Mapping[str, str] = field(default_factory=dict)
 
-    def parse(self, spark: SparkSession, path: str, follow_header: bool = False) -> DataFrame:
-        """Every line with its verdict. ``path`` holds CSV files or a table of their lines.
-
-        With ``follow_header`` the files may have other columns than the declared, in any order.
-        """
-        lines = spread(read_lines(spark, path, self.lines))
-        layout = layout_from_header(lines, self.layout.record, self.header_aliases) if follow_header else self.layout
-        return parse_lines(lines, layout)
+    def parse(self, spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> DataFrame:
+        """Every line with its verdict. ``path`` holds CSV files or a table of their lines."""
+        lines, layout = spread(read_lines(spark, path, self.lines)), self.layout
+        if dialect.follow_header:
+            layout = layout_from_header(lines, layout.record, self.header_aliases)
+        return parse_lines(lines, replace(layout, date_pattern=dialect.date_pattern))
 
     def accepted(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The typed rows of a data folder's delivery, without storing anything."""
         return accepted_records(self.parse(spark, self.lines.path_in(data_dir)), self.id_column)
 
-    def ingest(self, spark: SparkSession, path: str, output: str, follow_header: bool = False) -> DataFrame:
+    def ingest(self, spark: SparkSession, path: str, output: str, dialect: Dialect = Dialect()) -> DataFrame:
         """Store the typed rows in ``<output>/<table>`` and the bad lines in ``<output>/<table>_quarantine``."""
-        with cached(self.parse(spark, path, follow_header)) as parsed:
+        with cached(self.parse(spark, path, dialect)) as parsed:
             records = accepted_records(parsed, self.id_column)
             require_columns(records, self.table.required, f"The {self.table.name} delivery {path}")
             typed, _ = concurrently(

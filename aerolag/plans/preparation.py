@@ -42,11 +42,12 @@ from aerolag.plans.flights import (
     with_part_of_day,
 )
 from aerolag.plans.history import AircraftHistory, DailyDepartures
-from aerolag.plans.ingestion import FLIGHT_FEED, WEATHER_FEED
+from aerolag.plans.ingestion import FLIGHT_FEED, WEATHER_FEED, Dialect
 from aerolag.plans.quality import invalid_dates, require_valid_dates, write_profile
 from aerolag.plans.weather import DailyWeather, temperature_range
-from aerolag.runtime import cached, concurrently, scratch_path
+from aerolag.runtime import cached, concurrently, materialize, scratch_path
 from aerolag.sources.csv_files import in_file_order, write_csv, write_summary_csv
+from aerolag.sources.labelled import read_labelled
 from aerolag.sources.output import store
 from aerolag.sources.tables import FLIGHT_LINES, FLIGHTS, WEATHER, WEATHER_LINES, require_input
 
@@ -66,12 +67,8 @@ class Scope:
     airports: Sequence[str] | None = HUB_AIRPORTS
     seed: int = SEED
 
-    def draw(self, flights: DataFrame) -> tuple[DataFrame, int]:
-        """The sampled flights and their number."""
-        if self.fraction == 1:
-            return flights, flights.count()
-        sample = exact_sample(flights, self.fraction, self.seed)
-        return flights.where(sample.drawn), sample.n_drawn
+    def draw(self, flights: DataFrame) -> DataFrame:
+        return flights if self.fraction == 1 else flights.where(exact_sample(flights, self.fraction, self.seed).drawn)
 
     def departures(self, flights: DataFrame) -> DataFrame:
         return flights if self.airports is None else flights.where(F.col("dep_airport").isin(*self.airports))
@@ -89,24 +86,27 @@ def build_features(flights: DataFrame, weather: DataFrame, scope: Scope) -> Data
     pre-aggregate.
     """
     spark = flights.sparkSession
-    (sampled, n_sampled), daily_weather = concurrently(
-        spark, lambda: scope.draw(flights), lambda: DailyWeather.of(weather.drop(*WITHHELD_COLUMNS))
+    flights = with_part_of_day(tidy(flights.drop(*WITHHELD_COLUMNS)))
+    # The draw thins all aircraft alike, so the large ones can be found while it is being made.
+    sampled, history, daily_weather = concurrently(
+        spark,
+        lambda: scope.draw(flights),
+        lambda: AircraftHistory(flights),
+        lambda: DailyWeather.of(weather.drop(*WITHHELD_COLUMNS)),
     )
-    sampled = with_part_of_day(tidy(sampled.drop(*WITHHELD_COLUMNS)))
 
     def enriched(rows: DataFrame) -> DataFrame:
         return daily_weather.at_both_ends(rows.withColumn(TARGET, bounded_delay()))
 
     everywhere = enriched(sampled)
     fillable = numeric_columns(everywhere, exclude={"deptime_order", "delay_lastaircraft"})
-    history, medians, daily_counts = concurrently(
+    medians, daily_counts = concurrently(
         spark,
-        lambda: AircraftHistory(sampled, n_rows=n_sampled),
         lambda: FillValues.exact_medians(everywhere, fillable),
         lambda: DailyDepartures(scope.departures(everywhere)),
     )
 
-    kept = medians.apply(enriched(scope.departures(history.with_previous_delay(sampled))))
+    kept = medians.apply(enriched(history.departures_with_previous_delay(sampled, scope.airports)))
     # Rows that repeated weather reports made of one flight are ordered by that weather.
     weather_columns = everywhere.columns[len(sampled.columns) :]
     counted = daily_counts.attach(history.with_day_features(kept, ties=weather_columns))
@@ -168,15 +168,15 @@ def run_csv_preparation(
     weather_path: str,
     output: str,
     scope: Scope = HUB_SAMPLE,
-    follow_header: bool = False,
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
     """``run_preparation`` for CSV deliveries. The typed inputs and their quarantines are written too."""
     require_input(spark, flights_path, FLIGHTS.name)
     require_input(spark, weather_path, WEATHER.name)
     flights, weather = concurrently(
         spark,
-        lambda: FLIGHT_FEED.ingest(spark, flights_path, output, follow_header),
-        lambda: WEATHER_FEED.ingest(spark, weather_path, output, follow_header),
+        lambda: FLIGHT_FEED.ingest(spark, flights_path, output, dialect),
+        lambda: WEATHER_FEED.ingest(spark, weather_path, output, dialect),
     )
     weather = weather.drop(WEATHER_FEED.id_column).withColumn("obs_date", F.col("obs_date").cast("string"))
     return _prepare_and_publish(flights, weather, output, scope)
@@ -254,6 +254,16 @@ def prepare_features_all_airports(spark: SparkSession, data_dir: str, output: st
     return wide.select(*map(quoted, prepared.columns))
 
 
+def read_prepared_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The prepared table as an experiment finds it in ``<output>/prepared_csv``, with inferred types.
+
+    Dates come back as text, each indicator as a boolean column, and text such as ``N/A`` as missing.
+    """
+    output = output or scratch_path(spark, "preparation")
+    _write_wide_csv(materialize(prepared_table(spark, data_dir), "features"), output)
+    return read_labelled(spark, f"{output}/prepared_csv", TARGET)
+
+
 def preview_prepared_rows(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows that the prepared file would have, for a look before anything is written."""
     return first_prepared_rows(prepared_table(spark, data_dir), n)

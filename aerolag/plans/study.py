@@ -14,6 +14,7 @@ from aerolag.plans.blend_experiment import BlendSettings, complete_split, run_bl
 from aerolag.plans.charts import aircraft_series, scatter_counts
 from aerolag.plans.composite_experiment import CompositeSettings, train_composite
 from aerolag.plans.flights import tidy
+from aerolag.plans.ingestion import Dialect
 from aerolag.plans.preparation import (
     HUB_SAMPLE,
     Scope,
@@ -41,7 +42,7 @@ def run_study(
     output: str,
     settings: BlendSettings = BlendSettings(),
     scope: Scope | None = None,
-    follow_header: bool = False,
+    dialect: Dialect = Dialect(),
     resume: bool = False,
 ) -> DataFrame:
     """Go from CSV deliveries through preparation and training to the answers, which are returned.
@@ -51,12 +52,12 @@ def run_study(
     run finished for the same inputs and scope is not repeated.
     """
     scope = scope or Scope(seed=settings.seed)
-    receipt, recipe = f"{output}/prepared_from.txt", f"{flights_path}\n{weather_path}\n{scope}\n{follow_header=}\n"
+    receipt, recipe = f"{output}/prepared_from.txt", f"{flights_path}\n{weather_path}\n{scope}\n{dialect}\n"
     if resume and filesystem.exists(spark, receipt) and filesystem.read_text(spark, receipt) == recipe:
         log.info("Going on from the prepared table in %s", output)
     else:
         store_text(spark, receipt, "")
-        run_csv_preparation(spark, flights_path, weather_path, output, scope, follow_header)
+        run_csv_preparation(spark, flights_path, weather_path, output, scope, dialect)
         store_text(spark, receipt, recipe)
     answers = run_blend_experiment(spark, features_path(output), output, settings).answers
     concurrently(
@@ -76,13 +77,21 @@ def delay_study_end_to_end(spark: SparkSession, data_dir: str, output: str | Non
 def preparation_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and distinct flights at each stage from the raw flights to the training and holdout sets."""
     flights, weather = FLIGHTS.load(spark, data_dir), WEATHER.load(spark, data_dir)
-    sampled, _ = HUB_SAMPLE.draw(flights)
+    sampled = HUB_SAMPLE.draw(flights)
     daily_weather = DailyWeather.of(weather)
     at_arrival = daily_weather.at_arrival(tidy(sampled))
     at_both_ends = daily_weather.at_departure(at_arrival)
 
     def early_stages() -> list[tuple]:
-        return _count_stages(read=flights, sampled=sampled, arrival_weather=at_arrival, departure_weather=at_both_ends)
+        """Ids are unique and attaching weather loses none, so these stages need no shuffle of ids."""
+        stages = [flights, sampled, at_arrival, at_both_ends]
+        n_read, n_sampled, n_at_arrival, n_at_both_ends = map_concurrently(spark, lambda rows: rows.count(), stages)
+        return [
+            ("read", n_read, n_read),
+            ("sampled", n_sampled, n_sampled),
+            ("arrival_weather", n_at_arrival, n_sampled),
+            ("departure_weather", n_at_both_ends, n_sampled),
+        ]
 
     def late_stages() -> list[tuple]:
         hub = materialize(build_features(sampled, weather, Scope(fraction=1)), "features")

@@ -65,6 +65,21 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return with_file_position(lines, "line_id")
 
 
+def read_text_records(spark: SparkSession, path: str) -> DataFrame:
+    """``read_text_lines`` with one row per CSV record, even where a quoted field holds line breaks.
+
+    Files with such fields cannot be split among tasks, so they are read whole only if a line
+    leaves a quote open.
+    """
+    lines = read_text_lines(spark, path)
+    if lines.where(F.regexp_count("line_text", F.lit('"')) % 2 == 1).isEmpty():
+        return lines
+    records = spark.read.csv(path, multiLine=True, mode="FAILFAST", escape='"')
+    fields = (F.format_string('"%s"', F.regexp_replace(F.nvl(name, F.lit("")), '"', '""')) for name in records.columns)
+    rejoined = records.select("_metadata.file_name", F.concat_ws(",", *fields).alias("line_text"))
+    return with_file_position(rejoined, "line_id")
+
+
 def with_file_position(scan: DataFrame, output: str) -> DataFrame:
     """Put first each row's place, from 1, in the files of a scan taken in name order.
 

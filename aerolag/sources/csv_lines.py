@@ -34,11 +34,12 @@ _FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """How a header line starts, the fields of a record, and how a double may be spelled."""
+    """How a header line starts, the fields of a record, and how doubles and dates are spelled."""
 
     header_start: str
     record: StructType
     number_pattern: str = DECIMAL_NUMBER
+    date_pattern: str | None = None
 
     @property
     def is_header(self) -> str:
@@ -107,7 +108,7 @@ def _typed(text: str, field: StructField, layout: CsvLayout) -> str:
     """SQL for a field's value; null if the text is not a value of the field's type."""
     kind = field.dataType
     if isinstance(kind, DateType):
-        return strict_date_sql(text)
+        return strict_date_sql(text, layout.date_pattern)
     if isinstance(kind, BooleanType):
         return f"try_cast({text} AS BOOLEAN)"
     if isinstance(kind, IntegralType):

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType, TimestampNTZType, TimestampType
 
 from aerolag.errors import InputError
 from aerolag.functions.sql_text import quoted
@@ -54,13 +54,21 @@ class Table:
         require_columns(stored, self.required or self.schema.names, f"The {self.name} input {path}")
         found = {field.name: field.dataType for field in stored.schema}
         casts = {
-            field.name: f"CAST({quoted(field.name)} AS {field.dataType.simpleString()})"
+            field.name: _cast(field, found[field.name])
             for field in self.schema
             if found.get(field.name, field.dataType) != field.dataType
         }
         return with_expressions(stored, casts) if casts else stored
 
 
+def _cast(declared: StructField, stored: DataType) -> str:
+    """SQL for a column in its declared type. Only days are kept in these tables, so a timestamp stands for its day."""
+    value = quoted(declared.name)
+    if isinstance(stored, (TimestampType, TimestampNTZType)):
+        value = f"CAST({value} AS DATE)"
+    return f"CAST({value} AS {declared.dataType.simpleString()})"
+
+
 FLIGHTS = Table(
     "flights",
     schemas.FLIGHTS,

@@ -43,6 +43,12 @@ def test_both_experiments_accept_the_wide_csv_table(spark, small_dir, tmp_path):
         assert run(command, tmp_path / "prepared_csv", tmp_path / command, "--minutes=0", "--folds=2") == 0
         assert read_csv_folder(tmp_path / command / "metrics").r2.min() > 0.15
 
+    assert run("predict", tmp_path / "compose/model", tmp_path / "prepared_csv", tmp_path / "again") == 0
+    holdout, again = (pd.read_parquet(tmp_path / name / "predictions") for name in ("compose", "again"))
+    assert again.set_index("row_id").prediction.groupby("row_id").max()[holdout.row_id].tolist() == pytest.approx(
+        holdout.groupby("row_id").prediction.transform("max").tolist()
+    )
+
 
 def test_a_stored_model_and_history_take_further_deliveries(spark, small_dir, tmp_path):
     (tmp_path / "week.csv").write_text("\n".join([flight_line(arr_delay="33"), flight_line()]))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
 from aerolag.errors import InputError
-from aerolag.plans.ingestion import FLIGHT_FEED
+from aerolag.plans.ingestion import FLIGHT_FEED, Dialect
 from aerolag.runtime import local_table
 from aerolag.sources import schemas
 from aerolag.sources.csv_files import in_file_order, read_csv, read_text_lines, with_file_position, write_csv
@@ -101,6 +101,21 @@ def test_a_delivery_is_split_into_a_typed_table_and_a_quarantine(spark, tmp_path
     assert quarantine.drop("line_text").collect() == [(3, "week.csv", "number")]
 
 
+def test_a_delivery_may_write_its_dates_otherwise(spark, tmp_path):
+    (tmp_path / "week.csv").write_text("\n".join([flight_line(flightdate="1/2/2024 00:00"), flight_line()]))
+    parsed = FLIGHT_FEED.parse(spark, f"{tmp_path}/week.csv", Dialect(date_pattern="M/d/yyyy HH:mm"))
+    days = dict(parsed.select("verdict", "record.flightdate").collect())
+    assert days == {"accepted": datetime.date(2024, 1, 2), "date": None}
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_labelled_record_may_span_lines(spark, tmp_path, line_end):
+    for name, records in {"a.csv": ['1,"two\nlines, ""quoted"""', "2,NA"], "b.csv": ["3, padded ", "4,"]}.items():
+        (tmp_path / name).write_bytes(line_end.join(["y,note", *records, ""]).encode())
+    rows = sorted(read_labelled(spark, str(tmp_path), "y").drop("row_id").collect())
+    assert rows == [(1, 'two\nlines, "quoted"'), (2, None), (3, " padded "), (4, None)]
+
+
 def test_a_labelled_csv_file_gets_types_from_all_its_lines(spark, tmp_path):
     (tmp_path / "data.csv").write_text("Y,Whole,Gappy,Tiny,Flag,Air Inc.\n1,2,NA,1e-05,True,7\n3,4,5,0.5,False,x\n")
     table = read_labelled(spark, f"{tmp_path}/data.csv", "y")

@@ -38,6 +38,12 @@ def test_only_exact_iso_days_are_dates(spark):
     assert dict(texts.select("text", strict_date("text")).collect()) == valid | dict.fromkeys(invalid)
 
 
+def test_dates_may_follow_another_pattern(spark):
+    texts = local_table(spark, [("3/14/2023",), ("2/30/2023",), ("2023-03-14",), ("3/14/2023 x",), (None,)], "t string")
+    days = [row[0] for row in texts.select(strict_date("t", "M/d/yyyy")).collect()]
+    assert days == [datetime.date(2023, 3, 14), *[None] * 4]
+
+
 def test_ordinal_codes_compare_exactly(spark):
     labels = local_table(spark, [("low",), ("high",), ("High",), ("low ",), (None,)], "label string")
     assert [row[0] for row in labels.select(ordinal_code("label", ["low", "high"])).collect()] == [0, 1, *[None] * 3]

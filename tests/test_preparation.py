@@ -8,9 +8,11 @@ from aerolag.plans.preparation import (
     Scope,
     prepare_features_all_airports,
     prepared_table,
+    read_prepared_csv,
     run_preparation,
 )
-from tests.comparison import read_csv_folder
+from aerolag.plans.preparation_sql import PREPARED_HUB_SAMPLE
+from tests.comparison import assert_same_rows, read_csv_folder, rows_of, run_sql
 from tests.datasets import write_tables
 
 FLIGHT_COLUMNS = "row_id flightdate tail_number airline dep_airport arr_airport deptime_label arr_delay".split()
@@ -98,6 +100,23 @@ def test_undeclared_columns_pass_through_and_are_filled(spark, inputs, tmp_path)
     assert not {"latitude", "latitude_dep"} & row.asDict().keys()
 
 
+def test_days_may_be_stored_as_timestamps(spark, inputs, tmp_path):
+    for path, name, day in zip(inputs, ("flights", "weather"), ("flightdate", "obs_date")):
+        table = spark.read.parquet(path)
+        table.withColumn(day, table[day].try_cast("timestamp_ntz")).write.parquet(f"{tmp_path}/typed/{name}.parquet")
+    row = prepared_table(spark, f"{tmp_path}/typed", WHOLE_NETWORK).where("row_id = 2").first()
+    assert (str(row.flightdate), row.obs_date, row.tempdiff) == ("2023-01-02", "2023-01-02", 6)
+
+
+def test_the_prepared_csv_reads_back_with_its_numbers_and_indicators(spark, hostile_dir):
+    table = read_prepared_csv(spark, hostile_dir)
+    numbers = [f"CAST({name} AS DOUBLE)" for name, kind in table.dtypes if kind in ("double", "bigint")]
+    n_true = " + ".join(f"int({name})" for name, kind in table.dtypes if kind == "boolean")
+    expected = run_sql(f"SELECT {', '.join(numbers)}, len(indicators) FROM ({PREPARED_HUB_SAMPLE})", hostile_dir)
+    assert len(numbers) == 24
+    assert_same_rows(rows_of(table.selectExpr(*numbers, n_true)), rows_of(expected))
+
+
 def test_bad_inputs_stop_the_job_clearly(spark, inputs, tmp_path):
     flights, weather = inputs
     spark.read.parquet(flights).drop("tail_number").write.parquet(f"{tmp_path}/partial")
