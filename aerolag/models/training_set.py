@@ -120,7 +120,7 @@ def training_set(
 
 
 def _dealt(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Give a small table as many tasks as it can keep busy through dozens of passes. A large one is not shuffled."""
+    """Give a small table as many tasks as it can keep busy through several passes. A large one is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if n_rows > cores * MAX_TASK_ROWS:
         return rows

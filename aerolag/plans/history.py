@@ -28,8 +28,8 @@ class AircraftHistory:
     aircraft, or the flights without one, may be any share of the table.
     """
 
-    def __init__(self, flights: DataFrame, order: Sequence[str] = TIME_ORDER, n_rows: int | None = None):
-        self._groups = OrderedGroups.fit(flights, ["tail_number"], order, n_rows)
+    def __init__(self, flights: DataFrame, order: Sequence[str] = TIME_ORDER):
+        self._groups = OrderedGroups.fit(flights, ["tail_number"], order)
 
     def with_previous_delay(self, flights: DataFrame) -> DataFrame:
         """Set ``delay_lastaircraft`` to the preceding flight's unclipped delay, or 0 if it is unknown."""
@@ -49,7 +49,8 @@ class AircraftHistory:
         others = [quoted(name) for name in flights.columns if name not in (*lent, "delay_lastaircraft")]
         details = F.when(F.col("dep_airport").isin(*airports), F.struct(*others)).alias("_details")
         departures = self.with_previous_delay(flights.select(*lent, details)).where(F.isnotnull("_details"))
-        return departures.select("*", "_details.*").select(*map(quoted, flights.columns), SLICE)
+        columns = dict.fromkeys([*flights.columns, "delay_lastaircraft", SLICE])
+        return departures.select("*", "_details.*").select(*map(quoted, columns))
 
     def with_day_features(self, flights: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
         """Add the leg's ``flight_order`` in its day and the delay that the day's earlier legs inherited."""
@@ -117,7 +118,7 @@ def hub_departure_context(spark: SparkSession, data_dir: str, airports: Sequence
     """Each hub departure with its aircraft's previous delay and the weather at both ends."""
     flights = load_flights(spark, data_dir)
     history, weather = concurrently(spark, lambda: AircraftHistory(flights), lambda: DailyWeather.load(spark, data_dir))
-    routes = flights.select(*TIME_ORDER, "tail_number", "dep_airport", "arr_airport", TARGET, "delay_lastaircraft")
+    routes = flights.select(*TIME_ORDER, "tail_number", "dep_airport", "arr_airport", TARGET)
     departures = history.departures_with_previous_delay(routes, airports)
     return weather.at_both_ends(departures.withColumn(TARGET, bounded_delay())).select(
         "row_id", "flightdate", "tail_number", "arr_airport", TARGET, "delay_lastaircraft", *MEASURES_AT_BOTH_ENDS

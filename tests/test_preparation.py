@@ -117,6 +117,11 @@ def test_the_prepared_csv_reads_back_with_its_numbers_and_indicators(spark, host
     assert_same_rows(rows_of(table.selectExpr(*numbers, n_true)), rows_of(expected))
 
 
+def test_an_empty_prepared_csv_keeps_its_columns(spark, empty_dir):
+    table = read_prepared_csv(spark, empty_dir)
+    assert table.isEmpty() and table.columns[-1] == "tempdiff"
+
+
 def test_bad_inputs_stop_the_job_clearly(spark, inputs, tmp_path):
     flights, weather = inputs
     spark.read.parquet(flights).drop("tail_number").write.parquet(f"{tmp_path}/partial")
