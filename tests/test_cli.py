@@ -44,10 +44,9 @@ def test_both_experiments_accept_the_wide_csv_table(spark, small_dir, tmp_path):
         assert read_csv_folder(tmp_path / command / "metrics").r2.min() > 0.15
 
     assert run("predict", tmp_path / "compose/model", tmp_path / "prepared_csv", tmp_path / "again") == 0
-    holdout, again = (pd.read_parquet(tmp_path / name / "predictions") for name in ("compose", "again"))
-    assert again.set_index("row_id").prediction.groupby("row_id").max()[holdout.row_id].tolist() == pytest.approx(
-        holdout.groupby("row_id").prediction.transform("max").tolist()
-    )
+    scored = (pd.read_parquet(tmp_path / name / "predictions") for name in ("compose", "again"))
+    holdout, again = (rows.groupby("row_id").prediction.max() for rows in scored)
+    assert again[holdout.index].tolist() == pytest.approx(holdout.tolist())
 
 
 def test_a_stored_model_and_history_take_further_deliveries(spark, small_dir, tmp_path):
