@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.functions.sql_text import double_array
-from aerolag.models.cells import CELL, WEIGHT, Cells, cell_number, mean_squared_error_of_rows
+from aerolag.models.cells import CELL, Cells, cell_number, mean_squared_error_of_rows
 from aerolag.models.encoding import FIT
 from aerolag.models.learners import Learner, LinearLearner, TreeLearner, dot_product, with_vector
 from aerolag.models.least_squares import collect_grams, mean_squared_error, solve_ridge
