@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.llm.decontamination import find_overlaps
+from aerolag.llm.embedding_dedup import embedding_groups
 from aerolag.llm.html_extraction import extract_main_text
 from aerolag.llm.language_id import identify_languages, train_language_model
+from aerolag.llm.line_dedup import dedupe_lines
+from aerolag.llm.lm_scoring import score_documents, train_masked_model
+from aerolag.llm.near_dedup import near_duplicate_groups
 from aerolag.llm.packing import pack_pieces
 from aerolag.llm.sharding import SHARD_ID, hash_prefix, write_shards
-from aerolag.llm.tables import BENCHMARK, DOCUMENTS, PAGES, text_or_empty
+from aerolag.llm.substring_dedup import remove_repeated_substrings
+from aerolag.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, PAGES, text_or_empty
 from aerolag.llm.tokenizing import tokenize_into_pieces, tokenizer_file
 from aerolag.runtime import scratch_path, spread
 
@@ -30,12 +35,35 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(_documents(spark, data_dir))
 
 
+def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the embeddings with a cosine of 0.9 or more, and keep the first of each group."""
+    return embedding_groups(EMBEDDINGS.load(spark, data_dir))
+
+
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without what surrounds it."""
     articles = extract_main_text(spread(PAGES.load(spark, data_dir)))
     return articles.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the documents that share 75% of their five-word shingles, and keep the first of each group."""
+    return near_duplicate_groups(_documents(spark, data_dir))
+
+
+def remove_similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that an earlier line repeats or nearly repeats."""
+    cleaned = dedupe_lines(DOCUMENTS.load(spark, data_dir))
+    return cleaned.selectExpr("doc_id", "text", "bigint(n_lines) AS n_lines", "bigint(size(removed)) AS n_removed")
+
+
+def score_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a masked-token network on all documents and give each its pseudo-likelihood."""
+    docs = _documents(spark, data_dir)
+    scored = score_documents(docs, train_masked_model(docs))
+    return scored.select("doc_id", "n_tokens", "log_likelihood", "pseudo_perplexity")
+
+
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it overlaps the benchmark, with how many items, and the first of them."""
     found = find_overlaps(_documents(spark, data_dir), BENCHMARK.load(spark, data_dir))
@@ -58,5 +86,16 @@ def shard_documents(spark: SparkSession, data_dir: str, output: str | None = Non
     return shards.select("doc_id", SHARD_ID, hash_prefix(F.col(SHARD_ID)).alias("hash_prefix"), n_bytes.alias("n_bytes"))
 
 
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it repeats 100 bytes that came earlier, and a digest of the rest."""
+    return remove_repeated_substrings(_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(DOCUMENTS.load(spark, data_dir))
