@@ -57,7 +57,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES, keys: S
         sizes = scratch.store(_sizes(rows))
         overflowing = sizes.where(f"n_bytes > {max_bytes} AND n_rows > 1").selectExpr("hash", "true AS overflows")
         if not overflowing.isEmpty():
-            marked = lookup_join(rows, overflowing, ["hash"])
+            marked = lookup_join(rows, stored(overflowing, "overflowing-keys"), ["hash"])
             apart = marked.where("overflows").withColumn("hash", _hash("hash", F.monotonically_increasing_id()))
             apart = stored(apart, "rehashed-rows")
             rows = marked.where("overflows IS NULL").union(apart)
