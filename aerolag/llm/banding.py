@@ -4,13 +4,16 @@ The pairs of a bucket are not listed. Each member is first compared with one *hu
 the most copies, which joins a family of near copies with one comparison each. Only members that are
 then still in different components are compared with each other. So the components are the same as
 if all pairs in every bucket had been verified.
+
+Two cheap tests spare most pairs the verification: a digest of the sketches, and for the members
+that the hubs left apart, a parity bitmap that gives an exact upper bound on the similarity.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +27,8 @@ COORDINATES_PER_WORD = 32
 
 _DIGEST_RISK = 1e-6
 _LOW_BITS = 0x5555555555555555
-_TILE_MEMBERS = 64
+_PARITY_WORDS = 16
+_TILE_MEMBERS = 1024
 
 
 @dataclass(frozen=True)
@@ -59,18 +63,23 @@ class Banding:
         return F.expr(f"{differing} <= {allowed}")
 
 
-def verified_components(
-    sketches: DataFrame,
-    texts: DataFrame,
-    banding: Banding,
-    similar_pairs: Callable[[DataFrame], DataFrame],
-    scratch: Scratch,
-) -> DataFrame:
+class Similarity(Protocol):
+    """What links two texts."""
+
+    banding: Banding
+
+    def shingle_hashes(self, texts: DataFrame) -> DataFrame:
+        """For rows of ``node`` and ``text``, the ``node`` and the distinct 64-bit hashes of its ``shingles``."""
+
+    def similar_pairs(self, pairs: DataFrame) -> DataFrame:
+        """Of rows of ``node``, ``other``, ``text`` and ``other_text``, the ``node`` and ``other`` of the links."""
+
+
+def verified_components(sketches: DataFrame, texts: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
     """The ``connected_components`` of the links among nodes that share a bucket.
 
     ``sketches`` has one row of ``node``, ``copies``, ``buckets`` and ``digest`` per node, and is read
-    several times. ``texts`` has ``node`` and ``text``, and is read once. ``similar_pairs`` keeps
-    those rows of ``node``, ``other``, ``text`` and ``other_text`` that are links.
+    several times. ``texts`` has ``node`` and ``text``, and is read once.
     """
     members = scratch.store(_members_of_shared_buckets(sketches, scratch))
     candidates = scratch.store(sketches.select("node", "digest").join(members.select("node").distinct(), "node"))
@@ -81,17 +90,19 @@ def verified_components(
         return pairs.join(table, "node").join(others, "other")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        with_texts = with_both(pairs.select("node", "other"), texts, "text")
-        return scratch.store(similar_pairs(with_texts).select("node", "other"))
+        return scratch.store(rule.similar_pairs(with_both(pairs, texts, "text")))
 
     spokes = members.where("node != hub")
     to_hubs = with_both(spokes.selectExpr("node", "hub AS other").distinct(), candidates, "digest")
-    to_hubs = scratch.store(to_hubs.where(banding.may_be_similar("digest", "other_digest")).select("node", "other"))
-    components = connected_components(verified(to_hubs), scratch)
+    to_hubs = to_hubs.where(rule.banding.may_be_similar("digest", "other_digest")).select("node", "other")
+    components = connected_components(verified(scratch.store(to_hubs)), scratch)
 
-    labelled = spokes.join(candidates, "node").join(components, "node", "left")
-    labelled = scratch.store(labelled.selectExpr("bucket", "node", "digest", "coalesce(component, node) AS component"))
-    undecided = scratch.store(_pairs_across_components(labelled, banding, scratch))
+    labelled = spokes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    unsettled = scratch.store(_members_of_mixed_buckets(scratch.store(labelled), scratch))
+    if unsettled.isEmpty():
+        return components
+    profiles = _parities(rule.shingle_hashes(texts.join(unsettled, "node", "left_semi"))).join(candidates, "node")
+    undecided = scratch.store(_pairs_across_components(unsettled.join(scratch.store(profiles), "node"), rule.banding))
     if undecided.isEmpty() or (late_links := verified(undecided)).isEmpty():
         return components
     return connected_components(components.union(late_links), scratch)
@@ -107,34 +118,44 @@ def _members_of_shared_buckets(sketches: DataFrame, scratch: Scratch) -> DataFra
     return members.select("bucket", "node").join(hubs, "bucket")
 
 
-def _pairs_across_components(members: DataFrame, banding: Banding, scratch: Scratch) -> DataFrame:
+def _members_of_mixed_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members of buckets that hold several components, with the bucket's ``largest`` one and its ``n_tiles``."""
+    by_component = members.groupBy("bucket", "component").count()
+    mixed = by_component.groupBy("bucket").agg(
+        F.max_by("component", "count").alias("largest"),
+        F.ceil(F.sum("count") / _TILE_MEMBERS).alias("n_tiles"),
+        F.count("*").alias("n_components"),
+    )
+    return members.join(scratch.store(mixed.where("n_components > 1")), "bucket")
+
+
+def _parities(sets: DataFrame) -> DataFrame:
+    """Each set's ``size``, and a ``parity`` bitmap in which each of its shingles has flipped one bit."""
+    flips = sets.selectExpr("node", "explode_outer(shingles) AS shingle").selectExpr(
+        "node", f"shiftright(shingle, 6) & {_PARITY_WORDS - 1} AS word", "shiftleft(1L, int(shingle & 63)) AS bit"
+    )
+    words = ", ".join(f"bit_xor(if(word = {word}, bit, 0L))" for word in range(_PARITY_WORDS))
+    return flips.groupBy("node").agg(F.count("*").alias("size"), F.expr(f"array({words}) AS parity"))
+
+
+def _pairs_across_components(members: DataFrame, banding: Banding) -> DataFrame:
     """Pairs of a *stray*, which is outside its bucket's largest component, and a member that may be like it.
 
-    A bucket is cut into tiles of few members and its strays visit each, so a hot one is spread over many tasks.
+    A bucket is cut into tiles and its strays visit each, so a hot one is spread over many tasks.
+    Two sets differ in at least as many shingles as their parity bitmaps do in bits.
     """
-    mixed = (
-        members.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.max_by("component", "count").alias("largest"),
-            F.ceil(F.sum("count") / _TILE_MEMBERS).alias("n_tiles"),
-            F.count("*").alias("n_components"),
-        )
-        .where("n_components > 1")
-    )
-    members = scratch.store(members.join(scratch.store(mixed), "bucket"))
     strays = members.where("component != largest").selectExpr("*", "explode(sequence(0, n_tiles - 1)) AS tile")
     others = members.selectExpr(
         "bucket",
         "pmod(xxhash64(node), n_tiles) AS tile",
         "node AS other",
-        "digest AS other_digest",
-        "component AS other_component",
+        *(f"{name} AS other_{name}" for name in ("component", "digest", "size", "parity")),
     )
+    differing = " + ".join(f"bit_count(parity[{word}] ^ other_parity[{word}])" for word in range(_PARITY_WORDS))
     return (
         strays.join(others, ["bucket", "tile"])
         .where("other_component = largest OR other_component < component")
+        .where(f"{100 + banding.percent} * ({differing}) <= {100 - banding.percent} * (size + other_size)")
         .where(banding.may_be_similar("digest", "other_digest"))
         .selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
         .distinct()

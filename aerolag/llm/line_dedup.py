@@ -30,11 +30,26 @@ _CHARACTER_BYTES = 4
 class SimilarLines:
     """Lines are linked if their sets of ``shingle_chars`` characters in a row are as similar as ``banding`` says.
 
-    A shorter line is one shingle. Case and spacing count.
+    A shorter line is one shingle. Case and spacing count. The default bands find 99.1% of the pairs
+    right at 80%, and 99.99% of those at 90%.
     """
 
-    shingle_chars: int = 8
-    banding: Banding = Banding(percent=80, bands=14, rows=5)
+    shingle_chars: int = 7
+    banding: Banding = Banding(percent=80, bands=9, rows=4)
+
+    def shingle_hashes(self, texts: DataFrame) -> DataFrame:
+        return texts.selectExpr("node", f"{_shingle_set('text', self)} AS shingles")
+
+    def similar_pairs(self, pairs: DataFrame) -> DataFrame:
+        """A filter cannot be pushed through ``inline``, so each set is built once."""
+        sets = (f"{_shingle_set(text, self)} AS {name}" for text, name in (("text", "ours"), ("other_text", "theirs")))
+        sizes = "struct(size(ours) + size(theirs) AS total, size(array_intersect(ours, theirs)) AS common)"
+        return (
+            pairs.selectExpr("node", "other", *sets)
+            .selectExpr("node", "other", f"inline(array({sizes}))")
+            .where(f"100L * common >= {self.banding.percent}L * (total - common)")
+            .select("node", "other")
+        )
 
 
 def dedupe_lines(docs: DataFrame, rule: SimilarLines = SimilarLines()) -> DataFrame:
@@ -76,13 +91,8 @@ def _removed_lines(docs: DataFrame, rule: SimilarLines) -> DataFrame:
         .withColumn("node", F.xxhash64("text"))
     )
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        components = verified_components(
-            scratch.store(_sketches(lines, rule)),
-            lines.select("node", "text"),
-            rule.banding,
-            lambda pairs: _similar_pairs(pairs, rule),
-            scratch,
-        )
+        sketches = scratch.store(_sketches(lines, rule))
+        components = verified_components(sketches, lines.select("node", "text"), rule, scratch)
         labelled = lookup_join(lines.drop("text"), components, ["node"])
         position = F.struct(*IDENTITY, "number").alias("position")
         labelled = scratch.store(labelled.select(F.coalesce("component", "node").alias("component"), position))
@@ -100,15 +110,13 @@ def _sketches(lines: DataFrame, rule: SimilarLines) -> DataFrame:
     instead, and the aggregate also folds the copies of a line before the shuffle.
     """
     banding, width = rule.banding, rule.shingle_chars * _CHARACTER_BYTES
-    shingles = {
-        f"shingle_{place}": f"xxhash64(substring(characters, least(start + {place * _CHARACTER_BYTES}, last), {width}))"
-        for place in range(_SHINGLES_PER_ROW)
-    }
-    masks = random.Random(0)
-    minima = {}
+    shingles, minima, masks = {}, {}, random.Random(0)
+    for place in range(_SHINGLES_PER_ROW):
+        shingle = f"substring(characters, least(start + {place * _CHARACTER_BYTES}, last), {width})"
+        shingles[f"shingle_{place}"] = f"int(shiftright(xxhash64({shingle}), 32))"
     for coordinate in range(banding.coordinates):
-        mask = masks.getrandbits(64) - 2**63
-        minima[f"min_{coordinate}"] = f"min(least({', '.join(f'{shingle} ^ {mask}L' for shingle in shingles)}))"
+        mask = masks.getrandbits(32) - 2**31
+        minima[f"min_{coordinate}"] = f"bigint(min(least({', '.join(f'{name} ^ {mask}' for name in shingles)})))"
     buckets = (f"xxhash64({', '.join(band)})" for band in batched(minima, banding.rows))
     digest = (
         " | ".join(f"shiftleft({name} & 3, {2 * place})" for place, name in enumerate(word))
@@ -125,20 +133,11 @@ def _sketches(lines: DataFrame, rule: SimilarLines) -> DataFrame:
     )
 
 
-def _similar_pairs(pairs: DataFrame, rule: SimilarLines) -> DataFrame:
-    """A one-element ``transform`` names a value, which Spark would otherwise compute or copy at every use."""
-
-    def shingle_set(text: str) -> str:
-        starts = f"sequence(1, {_last_start('line', rule)}, {_CHARACTER_BYTES})"
-        shingles = f"transform({starts}, at -> xxhash64(substring(line, at, {rule.shingle_chars * _CHARACTER_BYTES})))"
-        return f"array_distinct(transform(array({_characters(text)}), line -> {shingles})[0])"
-
-    sizes = "struct(size(ours) + size(theirs) AS total, size(array_intersect(ours, theirs)) AS common)"
-    return (
-        pairs.selectExpr("node", "other", f"{shingle_set('text')} AS ours", f"{shingle_set('other_text')} AS theirs")
-        .selectExpr("node", "other", f"inline(array({sizes}))")
-        .where(f"100L * common >= {rule.banding.percent}L * (total - common)")
-    )
+def _shingle_set(text: str, rule: SimilarLines) -> str:
+    """The one-element ``transform`` names the encoded line, which Spark would otherwise copy for every shingle."""
+    starts = f"sequence(1, {_last_start('line', rule)}, {_CHARACTER_BYTES})"
+    shingles = f"transform({starts}, at -> xxhash64(substring(line, at, {rule.shingle_chars * _CHARACTER_BYTES})))"
+    return f"array_distinct(transform(array({_characters(text)}), line -> {shingles})[0])"
 
 
 def _characters(text: str) -> str:

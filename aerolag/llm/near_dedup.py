@@ -44,6 +44,16 @@ class NearDuplicates:
     shingle_words: int = 5
     banding: Banding = Banding(percent=75, bands=48, rows=6)
 
+    def shingle_hashes(self, texts: DataFrame) -> DataFrame:
+        def hashed(rows: pa.RecordBatch) -> pa.RecordBatch:
+            shingles, sizes = _shingle_sets(rows["text"], self.shingle_words)
+            return pa.record_batch({"node": rows["node"], "shingles": list_array(shingles.view(np.int64), sizes)})
+
+        return map_slices(texts, hashed, "node long, shingles array<long>")
+
+    def similar_pairs(self, pairs: DataFrame) -> DataFrame:
+        return map_slices(pairs, lambda rows: _similar_pairs(rows, self), "node long, other long")
+
 
 def near_duplicate_groups(docs: DataFrame, rule: NearDuplicates = NearDuplicates()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id it can reach) and whether it is ``kept``.
@@ -103,8 +113,7 @@ def _grouped(docs: DataFrame, rule: NearDuplicates) -> DataFrame:
         components = verified_components(
             scratch.store(rows.select("node", "buckets", "digest").join(sets.select("node", "copies"), "node")),
             lookup_join(texts, sets.select("first.*"), IDENTITY, how="inner").select("node", "text"),
-            rule.banding,
-            lambda pairs: map_slices(pairs, lambda part: _similar_pairs(part, rule), "node long, other long"),
+            rule,
             scratch,
         )
         leaders = scratch.store(with_leaders(sets, components, scratch).select(*fingerprint, "leader"))

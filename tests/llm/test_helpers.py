@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from aerolag.llm.banding import Banding, verified_components
 from aerolag.llm.components import connected_components
+from aerolag.llm.line_dedup import SimilarLines
 from aerolag.llm.scratch import Scratch
 from aerolag.llm.tasks import map_groups
 from aerolag.llm.words import Splitter
@@ -45,15 +46,11 @@ def test_components_of_a_long_path_a_star_and_repeated_links(spark):
     assert not filesystem.exists(spark, file)
 
 
-def test_links_are_found_in_a_hot_bucket_whose_hub_is_like_no_member(spark, as_if_huge):
-    sketches = spark.range(200).selectExpr("id AS node", "if(id = 0, 9L, 1L) AS copies", "array(7L) AS buckets")
-    texts = spark.range(200).selectExpr("id AS node", "if(id = 0, 'hub', string(id % 3)) AS text")
+def test_links_are_found_in_a_hot_bucket_whose_hub_is_like_no_member(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr("aerolag.llm.banding._TILE_MEMBERS", 16)
+    nodes = spark.range(200).toDF("node")
+    sketches = nodes.selectExpr("node", "if(node = 0, 9L, 1L) AS copies", "array(7L) AS buckets", "array(0L) AS digest")
+    texts = nodes.selectExpr("node", "if(node = 0, 'hub', string(node % 3)) AS text")
     with Scratch(spark, "test") as scratch:
-        found = verified_components(
-            sketches.selectExpr("*", "array(0L) AS digest"),
-            texts,
-            Banding(percent=80, bands=8, rows=4),
-            lambda pairs: pairs.where("text = other_text"),
-            scratch,
-        )
+        found = verified_components(sketches, texts, SimilarLines(banding=Banding(80, bands=8, rows=4)), scratch)
         assert dict(found.collect()) == {node: node % 3 or 3 for node in range(4, 200)}
