@@ -52,7 +52,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, max_anchor
         suspects = _runs_with_shared_anchors(texts, min_bytes, scratch)
         pieces = texts.join(never_broadcast(suspects), IDENTITY).selectExpr(*IDENTITY, "text", "inline(runs)")
         pieces = pieces.withColumn("text", F.expr(f"substring(text, start + 1, n_windows + {min_bytes - 1})"))
-        pieces = _in_bounded_groups(pieces, min_bytes, max_anchor_pieces, scratch)
+        pieces = _in_bounded_groups(scratch.store(pieces), min_bytes, max_anchor_pieces, scratch)
         firsts = map_groups(pieces, "anchor", lambda groups: _first_occurrences(groups, min_bytes), _RUN_COLUMNS)
         firsts = firsts.groupBy(*IDENTITY).agg(F.collect_list(F.struct("start", "n_windows")).alias("firsts"))
         suspects = suspects.select(*IDENTITY, F.arrays_zip("runs.start", "runs.n_windows").alias("suspects"))
