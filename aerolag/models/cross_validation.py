@@ -1,30 +1,27 @@
 """Fitting a regressor on every fold, and predicting each row with the fit that left it out.
 
-No fit reads the training rows. Linear models are solved from Gram matrices and trees are grown
-from weighted cells, and one pass gives either for all folds.
+Linear models are solved from Gram matrices, which one pass gives for all folds. Trees are grown by
+Spark ML from the distributed rows, with the fits of all folds running side by side.
 """
 
 from __future__ import annotations
 
 import time
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.functions.sql_text import double_array
-from aerolag.models.cells import CELL, Cells, cell_number, mean_squared_error_of_rows
-from aerolag.models.encoding import FIT
-from aerolag.models.learners import Learner, LinearLearner, TreeLearner, dot_product, with_vector
+from aerolag.models.learners import VECTOR, Learner, LinearLearner, TreeLearner, dot_product, with_vector
 from aerolag.models.least_squares import collect_grams, mean_squared_error, solve_ridge
 from aerolag.models.regressors import Linear, Regressor, Trees
 from aerolag.models.training_set import TrainingSet
-from aerolag.operators.lookup import ROW_OVERHEAD_BYTES, broadcast_limit, lookup_join
 from aerolag.operators.metrics import LABEL, PREDICTION
 from aerolag.operators.splitting import FOLD
-from aerolag.runtime import map_concurrently, materialize
+from aerolag.runtime import map_concurrently
 
 
 @dataclass(frozen=True)
@@ -37,39 +34,12 @@ class FoldResult:
     seconds: float
 
 
-@dataclass(frozen=True)
-class _CoefficientsByFold:
-    """The linear fits of all folds as one expression, which picks the coefficients by the row's fold."""
-
-    learners: Sequence[LinearLearner]
-
-    def predict(self, left_out: DataFrame, output: str) -> DataFrame:
-        by_fold = ", ".join(double_array(learner.coefficients) for learner in self.learners)
-        return left_out.withColumn(output, F.expr(dot_product(f"array({by_fold})[{FOLD}]", self.learners[0].inputs)))
-
-
-@dataclass(frozen=True)
-class _PredictionsByCell:
-    """The tree fits of all folds as one lookup table of ``n_cells`` rows. ``cell`` is SQL for its key."""
-
-    cell: str
-    table: DataFrame
-    n_cells: int
-
-    def predict(self, left_out: DataFrame, output: str) -> DataFrame:
-        small = self.n_cells * (ROW_OVERHEAD_BYTES + 24) <= broadcast_limit(left_out.sparkSession)
-        predictions = self.table.select(FIT, CELL, F.col(PREDICTION).alias(output))
-        numbered = left_out.withColumn(CELL, F.expr(self.cell))
-        return lookup_join(numbered, predictions, [FIT, CELL], small=small).drop(CELL)
-
-
 @dataclass(frozen=True)
 class Trial:
     """A cross-validated regressor. ``refitted`` is its fit on all folds, if that was made too."""
 
     regressor: Regressor
     folds: Sequence[FoldResult]
-    out_of_fold: _CoefficientsByFold | _PredictionsByCell
     refitted: Learner | None = None
 
     @property
@@ -91,9 +61,9 @@ def cross_validate(data: TrainingSet, regressor: Regressor, refit: bool = False)
 
 def fit_all_folds(data: TrainingSet, regressor: Regressor) -> Learner:
     """The fit that scores new rows."""
-    inputs = regressor.inputs(data.names)
     if isinstance(regressor, Trees):
-        return _fit_trees(data.cells(inputs, regressor.cells), regressor, data.n_folds, data.n_rows)
+        return _fit_trees(data, regressor, data.n_folds)
+    inputs = regressor.inputs(data.names)
     grams = collect_grams(data.examples(data.n_folds), FOLD, inputs)
     if not grams:
         return LinearLearner((), (0.0,))
@@ -102,51 +72,52 @@ def fit_all_folds(data: TrainingSet, regressor: Regressor) -> Learner:
 
 def predict_out_of_fold(data: TrainingSet, trials: Mapping[str, Trial]) -> DataFrame:
     """The training rows with one column of out-of-fold predictions for each named trial."""
-    rows = data.left_out()
-    for name, trial in trials.items():
-        rows = trial.out_of_fold.predict(rows, name)
-    return rows
+    if not any(isinstance(trial.regressor, Trees) for trial in trials.values()):
+        return data.left_out().withColumns({name: F.expr(_by_own_fold(trial)) for name, trial in trials.items()})
+
+    def predict_fold(fit: int) -> DataFrame:
+        rows = data.for_trees().left_out(fit)
+        for name, trial in trials.items():
+            rows = trial.folds[fit].learner.predict(rows, name)
+        return rows
+
+    return reduce(DataFrame.union, map_concurrently(data.rows.sparkSession, predict_fold, range(data.n_folds)))
+
+
+def _by_own_fold(linear: Trial) -> str:
+    """The linear fits of all folds as one expression, which picks the coefficients by the row's fold."""
+    by_fold = ", ".join(double_array(fold.learner.coefficients) for fold in linear.folds)
+    return dot_product(f"array({by_fold})[{FOLD}]", linear.refitted.inputs)
 
 
 def _cross_validate_linear(data: TrainingSet, regressor: Linear) -> Trial:
     started = time.monotonic()
     inputs = regressor.inputs(data.names)
-    grams = data.grams(inputs)
-    solutions = [solve_ridge(grams[fit, False], regressor.penalty) for fit in range(data.n_folds + 1)]
+    grams = (data.gram(inputs, fit, left_out=False) for fit in range(data.n_folds + 1))
+    solutions = [solve_ridge(gram, regressor.penalty) for gram in grams]
     *learners, refitted = (LinearLearner(inputs, solution.tolist()) for solution in solutions)
     seconds = (time.monotonic() - started) / data.n_folds
-    folds = [
-        FoldResult(learners[fit], n_rows, mean_squared_error(grams[fit, True], solutions[fit]), seconds)
-        for fit, n_rows in enumerate(data.fold_sizes)
-    ]
-    return Trial(regressor, folds, _CoefficientsByFold(learners), refitted)
+    errors = (mean_squared_error(data.gram(inputs, fit, left_out=True), solutions[fit]) for fit in range(data.n_folds))
+    folds = [FoldResult(*fold, seconds) for fold in zip(learners, data.fold_sizes, errors)]
+    return Trial(regressor, folds, refitted)
 
 
 def _cross_validate_trees(data: TrainingSet, regressor: Trees, refit: bool) -> Trial:
-    spark, cells = data.rows.sparkSession, data.cells(regressor.inputs(data.names), regressor.cells)
-
-    def fit_timed(fit: int) -> tuple[Learner, float]:
+    def fit_and_judge(fit: int) -> FoldResult:
         started = time.monotonic()
-        return _fit_trees(cells, regressor, fit, data.n_examples(fit)), time.monotonic() - started
-
-    learners, seconds = zip(*map_concurrently(spark, fit_timed, range(data.n_folds + refit)))
-
-    def predict_cells(fit: int) -> DataFrame:
-        return replace(learners[fit], inputs=cells.grids[fit].bins_of_cell).predict(cells.left_out(fit), PREDICTION)
-
-    by_fold = map_concurrently(spark, predict_cells, range(data.n_folds))
-    predicted = materialize(reduce(DataFrame.union, by_fold), "cell-predictions")
-    error = F.expr(mean_squared_error_of_rows(f"{LABEL} - {PREDICTION}"))
-    judged = predicted.groupBy(FIT).agg(error.alias("mse"), F.count("*").alias("n_cells")).collect()
-    mse = {row[FIT]: row.mse for row in judged}
-    folds = [FoldResult(learners[fit], n, mse.get(fit, 0.0), seconds[fit]) for fit, n in enumerate(data.fold_sizes)]
-    out_of_fold = _PredictionsByCell(cell_number(cells.grids), predicted, sum(row.n_cells for row in judged))
-    return Trial(regressor, folds, out_of_fold, learners[-1] if refit else None)
-
-
-def _fit_trees(cells: Cells, regressor: Trees, fit: int, n_examples: int) -> Learner:
-    grid = cells.grids[fit]
-    if not n_examples:
-        return LinearLearner(grid.bins_of_row, (0.0, 0.0))
-    examples = with_vector(cells.examples(fit), grid.bins_of_cell)
-    return TreeLearner(grid.bins_of_row, regressor.estimator(n_examples).fit(examples))
+        learner, n_rows, mse = _fit_trees(data, regressor, fit), data.n_rows - data.n_examples(fit), 0.0
+        if n_rows:
+            scored = learner.predict(data.for_trees().left_out(fit), PREDICTION)
+            mse = scored.selectExpr(f"avg(pow({LABEL} - {PREDICTION}, 2))").first()[0]
+        return FoldResult(learner, n_rows, mse, time.monotonic() - started)
+
+    results = map_concurrently(data.rows.sparkSession, fit_and_judge, range(data.n_folds + refit))
+    return Trial(regressor, results[: data.n_folds], results[-1].learner if refit else None)
+
+
+def _fit_trees(data: TrainingSet, regressor: Trees, fit: int) -> Learner:
+    """Rows too few for two leaves give their mean; a tree that drew none of them would give no number."""
+    examples, inputs = data.for_trees().examples(fit), regressor.inputs(data.names)
+    if data.n_examples(fit) < 2 * regressor.min_leaf_rows:
+        return LinearLearner((), (examples.agg(F.avg(LABEL)).first()[0] or 0.0,))
+    return TreeLearner(inputs, regressor.estimator().fit(with_vector(examples, inputs).select(VECTOR, LABEL)))

@@ -14,8 +14,8 @@ number of passes over the table does not depend on the number of folds.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,35 +66,42 @@ class FeaturePlan:
             [f"_effect_{index}" for index in range(n_effects)],
         )
 
-    def levels(self, df: DataFrame, spare_tags: int = 0) -> list[tuple[int, str]]:
-        """A row's levels: the effect feature that each adds to, and SQL for its key.
+    @property
+    def tag_features(self) -> dict[str, int]:
+        """The effect feature of each list of tags."""
+        first = len(self.names.effects) - len(self.roles.tags)
+        return {name: feature for feature, name in enumerate(self.roles.tags, start=first)}
 
-        Keys are 64-bit hashes, so the size of the effects table follows from its number of rows.
-        """
-        scope = f"{quoted(self.scope)}, " if self.scope else ""
+    def levels(self, df: DataFrame, tag_slots: Mapping[str, int]) -> list[tuple[int, str]]:
+        """A row's levels: the effect feature that each adds to, and SQL for its key. Each list gives ``tag_slots``."""
         values = [quoted(name) for name in self.roles.categories]
         for name in self.roles.dates:
             day = strict_date_sql(quoted(name)) if dict(df.dtypes)[name] == "string" else quoted(name)
             values += [f"weekday({day})", f"month({day})"]
-        levels = [(feature, f"xxhash64({feature}, {scope}{value})") for feature, value in enumerate(values)]
-        for feature, (name, longest) in enumerate(self.roles.tags.items(), start=len(values)):
-            for index in range(longest + spare_tags):
+        levels = [(feature, self.key(feature, value)) for feature, value in enumerate(values)]
+        for name, feature in self.tag_features.items():
+            for index in range(tag_slots[name]):
                 tag = f"get({quoted(name)}, {index})"
-                levels.append((feature, f"if({tag} IS NULL, {_NO_LEVEL}, xxhash64({feature}, {scope}{tag}))"))
+                levels.append((feature, f"if({tag} IS NULL, {_NO_LEVEL}, {self.key(feature, tag)})"))
         return levels
 
+    def key(self, feature: int, value: str) -> str:
+        """Keys are 64-bit hashes, so the size of the effects table follows from its number of rows."""
+        return f"xxhash64({feature}, {f'{quoted(self.scope)}, ' if self.scope else ''}{value})"
+
 
 @dataclass(frozen=True)
 class Encoder:
-    """The encoding that a finished model applies to new rows, in batch or in a stream."""
+    """The encoding that a finished model applies to new rows. It was fitted on ``n_rows``."""
 
     plan: FeaturePlan
     limits: Sequence[Limits]
     level_counts: Sequence[int]
+    n_rows: int
     effects: DataFrame
 
     def apply(self, df: DataFrame) -> DataFrame:
-        """Append the features. A list of tags is read up to one entry beyond the longest in training."""
+        """Append the features. Every tag of a list counts, whatever its length and order."""
         roles, names = self.plan.roles, self.plan.names
         require_columns(df, roles.columns, "The table to be scored")
         numbers = {
@@ -103,32 +110,73 @@ class Encoder:
         }
         filled = with_expressions(df, numbers)
         sizes = [n * (ROW_OVERHEAD_BYTES + 16) for n in self.level_counts]
-        joined, found = _join_effects(filled, self.plan.levels(df, spare_tags=1), self.effects, sizes)
+        # Lists about as long as those in training need no shuffle: each of their places gets a lookup.
+        slots = {name: longest + 1 for name, longest in roles.tags.items()}
+        joined, found = _join_effects(filled, self.plan.levels(df, slots), self.effects, sizes)
+        for name, feature in self.plan.tag_features.items():
+            longer = df.where(f"array_size({quoted(name)}) > {slots[name]}")
+            if not longer.isEmpty():
+                rest = f"slice({quoted(name)}, {slots[name] + 1}, array_size({quoted(name)}))"
+                joined = self._join_rest(joined, longer, feature, rest, f"_rest_{feature}")
+                found[feature].append(f"_rest_{feature}")
         effects = [
             " + ".join(f"coalesce({column}, 0)" for column in columns) + f" AS {name}"
             for name, columns in zip(names.effects, found)
         ]
         return joined.selectExpr(*map(quoted, filled.columns), *effects)
 
+    def _join_rest(self, df: DataFrame, longer: DataFrame, feature: int, rest: str, output: str) -> DataFrame:
+        """Add the summed effects of the tags in ``rest``, which are worked out once per distinct such list."""
+        list_key = f"{self.plan.key(feature, rest)} AS _rest"
+        keys = f"transform(array_compact({rest}), _tag -> {self.plan.key(feature, '_tag')}) AS levels"
+        tags = longer.selectExpr(list_key, keys).distinct().selectExpr("_rest", "explode(levels) AS level")
+        effects = self.effects.where(f"feature = {feature}").drop("feature")
+        sums = lookup_join(tags, effects, ["level"]).groupBy("_rest").agg(F.sum("effect").alias(output))
+        return lookup_join(df.selectExpr("*", list_key), materialize(sums, "tag-effects"), ["_rest"]).drop("_rest")
+
     def settings(self) -> dict:
         """Everything but the effects table, as plain data."""
-        return asdict(self.plan) | {"limits": self.limits, "level_counts": self.level_counts}
+        return asdict(self.plan) | {"limits": self.limits, "level_counts": self.level_counts, "n_rows": self.n_rows}
 
     @classmethod
     def from_settings(cls, settings: dict, effects: DataFrame) -> Encoder:
         plan = FeaturePlan(Roles(**settings["roles"]), settings["scope"])
-        return cls(plan, [Limits(*values) for values in settings["limits"]], settings["level_counts"], effects)
+        limits = [Limits(*values) for values in settings["limits"]]
+        return cls(plan, limits, settings["level_counts"], settings["n_rows"], effects)
+
+
+@dataclass(frozen=True)
+class FitFeatures:
+    """The features that differ between fits.
+
+    Such a number has its ``limits`` by fit. An effect is the sum of columns that each hold a list by fit.
+    """
+
+    limits: Mapping[str, Sequence[Limits]] = field(default_factory=dict)
+    effects: Mapping[str, Sequence[str]] = field(default_factory=dict)
+
+    @property
+    def sql(self) -> dict[str, str]:
+        """Each feature as the fit in ``FIT`` sees it."""
+        numbers = {
+            name: limited(name, *(f"{double_array(values)}[{FIT}]" for values in zip(*by_fit)))
+            for name, by_fit in self.limits.items()
+        }
+        return numbers | {
+            name: " + ".join(f"coalesce(get({column}, {FIT}), 0)" for column in columns)
+            for name, columns in self.effects.items()
+        }
 
 
 @dataclass(frozen=True)
 class FoldEncoding:
-    """Training rows joined to their effects, and SQL for the features that depend on the fit in ``FIT``.
+    """Training rows joined to their effects, and how each fit reads them.
 
     ``needs_shuffle`` says that some effects are too many to broadcast, so ``rows`` are costly to compute twice.
     """
 
     rows: DataFrame
-    features: dict[str, str]
+    features: FitFeatures
     fold_sizes: Sequence[int]
     encoder: Encoder
     needs_shuffle: bool
@@ -145,25 +193,24 @@ def encode_folds(rows: DataFrame, n_folds: int, ignore: Collection[str], scope:
     plan = FeaturePlan(roles, scope)
 
     # A column without gaps or outliers looks the same to every fit, so it is stored as it is.
-    stored, features = {}, {}
+    stored, limits_by_fit = {}, {}
     for column, name, statistics in zip(roles.numbers, plan.names.numbers, numbers):
         stored[name] = f"CAST({quoted(column)} AS DOUBLE)"
         if statistics.counts == labels.counts and statistics.is_within_all_limits:
             stored[name] = f"coalesce({stored[name]}, 0)"
         else:
-            by_fit = (f"{double_array(values)}[{FIT}]" for values in zip(*statistics.limits_by_fit))
-            features[name] = limited(name, *by_fit)
+            limits_by_fit[name] = statistics.limits_by_fit
 
-    levels = plan.levels(rows)
+    levels = plan.levels(rows, roles.tags)
     effects = materialize(_effects_by_fit(rows, levels, [limits.mean for limits in labels.limits_by_fit]), "effects")
     row_counts, level_counts = _count_effects(effects, len(plan.names.effects), n_folds)
     sizes = [n * (ROW_OVERHEAD_BYTES + 48 + 8 * n_folds) for n in row_counts]
     joined, found = _join_effects(with_expressions(rows, stored), levels, effects, sizes, also_on=[FOLD])
-    for name, columns in zip(plan.names.effects, found):
-        features[name] = " + ".join(f"coalesce(get({column}, {FIT}), 0)" for column in columns)
+    features = FitFeatures(limits_by_fit, dict(zip(plan.names.effects, found)))
 
     for_new_rows = effects.where(f"{FOLD} = {n_folds}").selectExpr("feature", "level", f"effect[{n_folds}] AS effect")
-    encoder = Encoder(plan, [statistics.limits_by_fit[-1] for statistics in numbers], level_counts, for_new_rows)
+    final_limits = [statistics.limits_by_fit[-1] for statistics in numbers]
+    encoder = Encoder(plan, final_limits, level_counts, sum(labels.counts), for_new_rows)
     return FoldEncoding(joined, features, labels.counts, encoder, sum(sizes) > broadcast_limit(rows.sparkSession))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -12,7 +14,9 @@ from pyspark.sql import functions as F
 from aerolag.functions.sql_text import as_number, double_literal, quoted
 from aerolag.operators.splitting import FOLD
 
-# Anything larger is left out of all statistics, so that no sum of products can overflow.
+log = logging.getLogger(__name__)
+
+# Anything larger is reported and left out of all statistics, so that no sum of products can overflow.
 LARGEST_NUMBER = 1e30
 
 
@@ -54,10 +58,16 @@ class FoldStatistics:
 def measure_folds(rows: DataFrame, columns: Sequence[str], n_folds: int) -> list[FoldStatistics]:
     values = rows.selectExpr(FOLD, f"posexplode(array({', '.join(map(as_number, columns))})) AS (slot, value)")
     aggregates = ["count(*) AS n", "sum(value) AS total", "min(value) AS low", "max(value) AS high"]
-    usable = values.where(f"abs(value) <= {double_literal(LARGEST_NUMBER)}")
-    by_column = [[] for _ in columns]
-    for part in sorted(usable.groupBy("slot", FOLD).agg(*map(F.expr, aggregates)).collect()):
-        by_column[part.slot].append(part)
+    is_wild = F.expr(f"abs(value) > {double_literal(LARGEST_NUMBER)} AS is_wild")
+    parts = values.where("value IS NOT NULL").groupBy("slot", FOLD, is_wild).agg(*map(F.expr, aggregates))
+    by_column, n_wild = [[] for _ in columns], Counter()
+    for part in sorted(parts.collect()):
+        if part.is_wild:
+            n_wild[columns[part.slot]] += part.n
+        else:
+            by_column[part.slot].append(part)
+    for column, n in n_wild.items():
+        log.warning("%d values of %s are beyond %g and are left out of its statistics", n, column, LARGEST_NUMBER)
     return [FoldStatistics(n_folds, folds) for folds in by_column]
 
 

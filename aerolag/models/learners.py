@@ -31,8 +31,9 @@ def _balanced_sum(terms: Sequence[str]) -> str:
 
 
 def with_vector(df: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Append the inputs as a Spark ML vector. The conversion reads its argument twice, hence two steps."""
-    return df.selectExpr("*", f"array({', '.join(inputs)}) AS {VECTOR}").withColumn(VECTOR, array_to_vector(VECTOR))
+    """Append the inputs as a Spark ML vector, which cannot be empty. The conversion reads its argument twice."""
+    listed = df.selectExpr("*", f"array({', '.join(inputs) or '0D'}) AS {VECTOR}")
+    return listed.withColumn(VECTOR, array_to_vector(VECTOR))
 
 
 @dataclass(frozen=True)

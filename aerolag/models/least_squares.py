@@ -34,17 +34,25 @@ def gram_matrices(df: DataFrame, group: str, inputs: Sequence[str]) -> DataFrame
     """Per value of ``group``, the flattened ``gram`` matrix of the SQL expressions ``inputs``."""
     examples = df.selectExpr(f"{quoted(group)} AS key", f"array({', '.join(['1D', *inputs, LABEL])}) AS example")
     partial = examples.mapInArrow(_partial_grams, f"key {examples.dtypes[0][1]}, gram array<double>")
-    # Two levels of merging keep one task from receiving a matrix from every task of a large scan.
+    return merged_grams(partial).withColumnRenamed("key", group)
+
+
+def merged_grams(partial: DataFrame) -> DataFrame:
+    """Sum each ``key``'s ``gram`` in two levels, so that no task receives a matrix from every task of a large scan."""
     lane = F.pmod(F.hash("gram"), _MERGE_TASKS).alias("lane")
     merged = partial.select("key", lane, array_to_vector("gram").alias("gram"))
     for keys in (["key", "lane"], ["key"]):
         merged = merged.groupBy(*keys).agg(Summarizer.sum(F.col("gram")).alias("gram"))
-    return merged.select(F.col("key").alias(group), vector_to_array("gram").alias("gram"))
+    return merged.select("key", vector_to_array("gram").alias("gram"))
 
 
 def collect_grams(df: DataFrame, group: str, inputs: Sequence[str]) -> dict[object, np.ndarray]:
     """``gram_matrices`` for a few groups that are fixed in advance, such as folds."""
-    table = gram_matrices(df, group, inputs).toArrow()
+    return collected(gram_matrices(df, group, inputs))
+
+
+def collected(grams: DataFrame) -> dict[object, np.ndarray]:
+    table = grams.toArrow()
     return {key.as_py(): _square(gram.values.to_numpy()) for key, gram in zip(table[0], table[1])}
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from aerolag.runtime import concurrently, map_concurrently
 from aerolag.sources import filesystem
 from aerolag.sources.output import claim, store, store_text
 
+log = logging.getLogger(__name__)
+
 
 def base_columns(n_bases: int) -> list[str]:
     """The columns in which a final learner finds the predictions of the base learners."""
@@ -51,7 +54,10 @@ class Model:
         return self.final.predict(scored, PREDICTION).select(*map(quoted, df.columns), *bases, PREDICTION)
 
     def save(self, path: str) -> None:
-        """Store the model. ``model.json`` is empty until everything else has been written."""
+        """Store the model, unless it learned from no rows. ``model.json`` is empty until all else is written."""
+        if not self.encoder.n_rows:
+            log.warning("There were no training rows, so no model is saved; an earlier one at %s stays", path)
+            return
         spark, learners = self.encoder.effects.sparkSession, [self.final, *self.bases]
 
         def save_learner(index: int) -> dict:

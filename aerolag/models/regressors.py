@@ -9,8 +9,6 @@ from typing import ClassVar
 
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
-from aerolag.models.binning import MAX_BINS
-from aerolag.models.cells import WEIGHT
 from aerolag.models.encoding import FeatureNames
 from aerolag.models.learners import TREE_OUTPUT, VECTOR
 from aerolag.operators.metrics import LABEL
@@ -27,6 +25,9 @@ def _products(names: FeatureNames) -> list[str]:
     return [f"{name} * ({overall})" for name in names.effects]
 
 
+# Every step gives some of the terms of this one, so one Gram matrix serves them all.
+WIDEST_STEP = "crossed"
+
 STEPS: dict[str, Callable[[FeatureNames], list[str]]] = {
     "plain": lambda names: names.all,
     "rooted": lambda names: [*_roots(names), *names.effects],
@@ -36,11 +37,6 @@ STEPS: dict[str, Callable[[FeatureNames], list[str]]] = {
     "effects": lambda names: list(names.effects),
 }
 
-DEFAULT_CELLS = 2**15
-
-# Spark ML accepts no least leaf size of half the rows or more.
-_LARGEST_LEAF_SHARE = 0.49
-
 
 @dataclass(frozen=True, kw_only=True)
 class Regressor:
@@ -79,45 +75,40 @@ class Linear(Regressor):
 
 @dataclass(frozen=True, kw_only=True)
 class Trees(Regressor):
-    """An ensemble that Spark ML grows from at most ``cells`` weighted cells. More cells mean finer bins."""
+    """An ensemble that Spark ML grows from all rows and all inputs."""
 
     trees: int
     depth: int
     min_leaf_rows: int
-    cells: int = DEFAULT_CELLS
     seed: int = 0
 
-    def estimator(self, n_rows: int) -> GBTRegressor | RandomForestRegressor:
-        """The estimator for cells that stand for ``n_rows`` rows."""
+    def estimator(self) -> GBTRegressor | RandomForestRegressor:
         raise NotImplementedError
 
-    def _shared_params(self, n_rows: int) -> dict:
+    def _shared_params(self) -> dict:
         return {
             "featuresCol": VECTOR,
             "labelCol": LABEL,
-            "weightCol": WEIGHT,
             "predictionCol": TREE_OUTPUT,
-            "maxBins": MAX_BINS,
             "maxDepth": self.depth,
-            "minWeightFractionPerNode": min(self.min_leaf_rows / n_rows, _LARGEST_LEAF_SHARE),
+            "minInstancesPerNode": self.min_leaf_rows,
             "seed": self.seed,
         }
 
 
 @dataclass(frozen=True, kw_only=True)
 class Forest(Trees):
-    """A random forest. Each tree sees a random ``cell_share`` of the cells, none of them twice."""
+    """A random forest. Each tree sees a random ``row_share`` of the rows, and each split may use any input."""
 
     kind = "forest"
     trees: int = 10
     depth: int = 6
     min_leaf_rows: int = 5
-    cell_share: float = 0.7
+    row_share: float = 0.7
 
-    def estimator(self, n_rows: int) -> RandomForestRegressor:
-        return RandomForestRegressor(
-            numTrees=self.trees, subsamplingRate=self.cell_share, bootstrap=False, **self._shared_params(n_rows)
-        )
+    def estimator(self) -> RandomForestRegressor:
+        drawing = {"subsamplingRate": self.row_share, "bootstrap": False, "featureSubsetStrategy": "all"}
+        return RandomForestRegressor(numTrees=self.trees, **drawing, **self._shared_params())
 
     def neighbours(self) -> list[Regressor]:
         return [replace(self, depth=self.depth + 2), replace(self, trees=self.trees * 2)]
@@ -133,9 +124,9 @@ class Boosted(Trees):
     min_leaf_rows: int = 20
     rate: float = 0.6
 
-    def estimator(self, n_rows: int) -> GBTRegressor:
+    def estimator(self) -> GBTRegressor:
         # Spark fits trees to the gradient of the squared error, which is twice the residual.
-        return GBTRegressor(maxIter=self.trees, stepSize=self.rate / 2, **self._shared_params(n_rows))
+        return GBTRegressor(maxIter=self.trees, stepSize=self.rate / 2, **self._shared_params())
 
     def neighbours(self) -> list[Regressor]:
         return [replace(self, depth=self.depth + 1), replace(self, trees=self.trees * 2, rate=self.rate * 0.75)]

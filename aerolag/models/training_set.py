@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import math
 import threading
-from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Callable, Hashable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 import numpy as np
@@ -15,17 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.functions.sql_text import quoted
-from aerolag.models.cells import Cells, choose_grids
-from aerolag.models.encoding import FIT, Encoder, FeatureNames, encode_folds
-from aerolag.models.least_squares import collect_grams
+from aerolag.models.encoding import FIT, Encoder, FeatureNames, FitFeatures, encode_folds
+from aerolag.models.fold_grams import grams_by_fit
+from aerolag.models.regressors import STEPS, WIDEST_STEP
 from aerolag.operators.columns import ROW_ID, with_expressions
 from aerolag.operators.metrics import LABEL
 from aerolag.operators.splitting import FOLD
 from aerolag.runtime import cached, materialize
 
-MIN_TASK_ROWS = 25_000
+MIN_TASK_ROWS = 5_000
 MAX_TASK_ROWS = 1_000_000
-BINNING_ROWS = 30_000
 
 # A hash of everything in a row but its label.
 CONTENT = "_content"
@@ -33,13 +31,14 @@ CONTENT = "_content"
 
 @dataclass
 class TrainingSet:
-    """``rows`` have a ``label`` and a ``fold``; ``features`` is SQL over them and ``FIT``."""
+    """``rows`` have a ``label`` and a ``fold``; ``caches`` releases what is held in the executors' memory."""
 
     rows: DataFrame
     names: FeatureNames
-    features: Mapping[str, str]
+    features: FitFeatures
     fold_sizes: Sequence[int]
     encoder: Encoder
+    caches: ExitStack
     _results: dict = field(default_factory=dict, init=False)
     _locks: dict = field(default_factory=dict, init=False)
 
@@ -64,26 +63,27 @@ class TrainingSet:
         rows = self._seen_by(FOLD)
         return rows if fit is None else rows.where(f"{FOLD} = {fit}")
 
-    def cells(self, inputs: tuple[str, ...], max_cells: int, first_fit: int = 0) -> Cells:
-        """The weighted cells of the fits from ``first_fit`` on. One aggregation serves all later calls."""
+    def for_trees(self) -> TrainingSet:
+        """The same set for the many passes that trees need: encoded once, and held by the executors.
 
-        def condense() -> Cells:
-            rows = self._seen_by_each_fit(first_fit)
-            is_sampled = f"pmod({CONTENT}, {max(self.n_rows, 1)}L) < {BINNING_ROWS} AND {FOLD} != {FIT}"
-            return Cells.of(rows, choose_grids(rows.where(is_sampled), self.n_folds + 1, inputs, max_cells))
+        The rows are dealt and sorted by their content. So a seed gives the same trees however the
+        input was divided, and also when a lost partition is computed again.
+        """
 
-        return self._once((inputs, max_cells, first_fit), condense)
+        def hold() -> TrainingSet:
+            dealt = self.rows.repartition(_task_count(self.rows, self.n_rows), CONTENT).sortWithinPartitions(CONTENT)
+            rows = self.caches.enter_context(cached(dealt))
+            rows.count()
+            return replace(self, rows=rows)
 
-    def grams(self, inputs: tuple[str, ...]) -> Mapping[tuple[int, bool], np.ndarray]:
-        """Gram matrices by fit and by whether it left the rows out. One pass serves all later calls."""
+        return self._once("trees", hold)
 
-        def measure() -> Mapping[tuple[int, bool], np.ndarray]:
-            rows = self._seen_by_each_fit()
-            parts = collect_grams(rows.selectExpr("*", f"2 * {FIT} + int({FIT} = {FOLD}) AS _part"), "_part", inputs)
-            found = {(part // 2, bool(part % 2)): gram for part, gram in parts.items()}
-            return defaultdict(lambda: np.zeros((len(inputs) + 2,) * 2), found)
-
-        return self._once(inputs, measure)
+    def gram(self, inputs: Sequence[str], fit: int, left_out: bool) -> np.ndarray:
+        """The Gram matrix of the rows that a fit learns from or leaves out. One pass serves all calls."""
+        grams = self._once("grams", lambda: grams_by_fit(self.rows, self.names, self.features, self.n_folds + 1))
+        places = {term: place for place, term in enumerate(STEPS[WIDEST_STEP](self.names), start=1)}
+        chosen = [0, *(places[term] for term in inputs), -1]
+        return grams[fit, left_out][np.ix_(chosen, chosen)]
 
     def _once(self, key: Hashable, compute: Callable[[], Any]) -> Any:
         """Trials run side by side; the first to need a result computes it while the others wait."""
@@ -93,10 +93,7 @@ class TrainingSet:
             return self._results[key]
 
     def _seen_by(self, fit: str) -> DataFrame:
-        return with_expressions(self.rows.selectExpr("*", f"{fit} AS {FIT}"), self.features)
-
-    def _seen_by_each_fit(self, first_fit: int = 0) -> DataFrame:
-        return self._seen_by(f"explode(sequence({first_fit}, {self.n_folds}))")
+        return with_expressions(self.rows.selectExpr("*", f"{fit} AS {FIT}"), self.features.sql)
 
 
 @contextmanager
@@ -110,18 +107,21 @@ def training_set(
     """
     content = F.xxhash64(*(quoted(name) for name in rows.columns if name != LABEL))
     dealt = _dealt(rows.withColumn(CONTENT, content), rows.count() if n_rows is None else n_rows)
-    with cached(dealt):
+    with cached(dealt), ExitStack() as caches:
         encoding = encode_folds(dealt, n_folds, ignore={ROW_ID, CONTENT}, scope=scope)
         encoded = encoding.rows.drop(*(set(rows.columns) - {ROW_ID, FOLD, LABEL, scope, *keep}))
         if encoding.needs_shuffle:
             encoded = materialize(encoded, "encoded-rows")
         encoder = encoding.encoder
-        yield TrainingSet(encoded, encoder.plan.names, encoding.features, encoding.fold_sizes, encoder)
+        yield TrainingSet(encoded, encoder.plan.names, encoding.features, encoding.fold_sizes, encoder, caches)
 
 
 def _dealt(rows: DataFrame, n_rows: int) -> DataFrame:
     """Give a small table as many tasks as it can keep busy through several passes. A large one is not shuffled."""
+    n_tasks = _task_count(rows, n_rows)
+    return rows if n_tasks > rows.sparkSession.sparkContext.defaultParallelism else rows.repartition(n_tasks, CONTENT)
+
+
+def _task_count(rows: DataFrame, n_rows: int) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if n_rows > cores * MAX_TASK_ROWS:
-        return rows
-    return rows.repartition(max(1, min(cores, math.ceil(n_rows / MIN_TASK_ROWS))), CONTENT)
+    return max(1, min(cores, math.ceil(n_rows / MIN_TASK_ROWS)), math.ceil(n_rows / MAX_TASK_ROWS))

@@ -3,6 +3,7 @@
 import datetime
 import json
 import math
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 
 from aerolag.errors import InputError
 from aerolag.models import least_squares
-from aerolag.models.cells import VARIANCE, WEIGHT
 from aerolag.models.composition import Layout, LayoutSearch, stack
 from aerolag.models.cross_validation import cross_validate, fit_all_folds, predict_out_of_fold
 from aerolag.models.early_stopping import boost
@@ -23,11 +23,12 @@ from aerolag.models.learners import TREE_OUTPUT, VECTOR, TreeLearner, with_vecto
 from aerolag.models.least_squares import collect_grams, gram_matrices, solve_per_group, solve_ridge
 from aerolag.models.model import Model
 from aerolag.models.per_group import GroupModels
-from aerolag.models.regressors import Boosted, Forest, Linear
+from aerolag.models.regressors import STEPS, Boosted, Forest, Linear
 from aerolag.models.roles import Roles, infer_roles
 from aerolag.models.selection import Budget, blend_trials, run_trials
 from aerolag.models.training_set import training_set
 from aerolag.operators.metrics import measure_errors
+from aerolag.plans.composite_experiment import CompositeSettings, search_layouts
 from aerolag.runtime import local_table
 from tests.comparison import assert_same_rows
 
@@ -119,37 +120,79 @@ def test_one_pass_linear_folds_equal_separate_least_squares_fits(data):
     assert trial.refitted.coefficients == pytest.approx(fit_all_folds(data, trial.regressor).coefficients)
 
 
-@pytest.mark.parametrize("fit", [0, N_FOLDS])
-def test_cells_equal_grouping_the_binned_rows(spark, monkeypatch, fit):
-    monkeypatch.setattr("aerolag.models.training_set.BINNING_ROWS", 200)
+def test_one_pass_with_one_copy_of_each_row_gives_the_gram_matrices_of_every_step(spark, monkeypatch):
+    sent, map_in_arrow = [], type(spark.range(0)).mapInArrow
+
+    def counting(rows, *arguments):
+        sent.append(rows.count())
+        return map_in_arrow(rows, *arguments)
+
     with training_set(as_table(spark, TRAIN), N_FOLDS) as data:
-        cells = data.cells(tuple(data.names.all), max_cells=12)
-        grid = cells.grids[fit]
-        rows = pd.DataFrame(data.examples(fit).selectExpr("label", *grid.bins_of_row).collect())
-    groups = rows.groupby(list(rows.columns[1:]))[0]
-    expected = [(*bins, len(labels), labels.mean(), labels.var(ddof=0)) for bins, labels in groups]
-    assert len(rows) == (TRAIN.fold != fit).sum() and 4 <= len(expected) <= 12
-    assert_same_rows(cells.examples(fit).selectExpr(*grid.bins_of_cell, WEIGHT, "label", VARIANCE).collect(), expected)
-
-
-def test_trees_from_cells_equal_trees_from_the_rows_behind_them(data):
-    from_cells = fit_all_folds(data, Boosted(trees=3, depth=2, min_leaf_rows=1, rate=0.6))
-    examples, bins = data.examples(N_FOLDS), from_cells.inputs
+        with monkeypatch.context() as patch:
+            patch.setattr(type(data.rows), "mapInArrow", counting)
+            grams = {name: data.gram(step(data.names), 1, left_out=False) for name, step in STEPS.items()}
+        assert sent == [len(TRAIN)]
+        for name in ("crossed", "rooted"):
+            expected = sum(collect_grams(data.examples(1), "fold", STEPS[name](data.names)).values())
+            np.testing.assert_allclose(grams[name], expected, atol=1e-8)
+
+
+def test_boosted_trees_equal_those_of_spark_ml_on_all_inputs(data):
+    ours = fit_all_folds(data, Boosted(trees=3, depth=2, min_leaf_rows=1, rate=0.6))
+    examples, inputs = data.examples(N_FOLDS), data.names.all
     booster = GBTRegressor(featuresCol=VECTOR, predictionCol=TREE_OUTPUT, maxIter=3, maxDepth=2, stepSize=0.3)
-    from_rows = TreeLearner(bins, booster.fit(with_vector(examples, bins)))
-    both = by_row(from_rows.predict(from_cells.predict(examples, "a"), "b"), "a", "b")
+    plain = TreeLearner(inputs, booster.fit(with_vector(examples, inputs)))
+    both = by_row(plain.predict(ours.predict(examples, "a"), "b"), "a", "b")
     np.testing.assert_allclose(both[:, 0], both[:, 1], atol=1e-9)
 
 
-@pytest.mark.parametrize("is_broadcast", [True, False])
-def test_predictions_looked_up_by_cell_equal_those_of_each_folds_trees(request, data, is_broadcast):
-    if not is_broadcast:
-        request.getfixturevalue("as_if_huge")
+def test_trees_learn_inputs_that_act_only_together_and_run_in_several_tasks(spark):
+    flags = (f"int(rand({seed}) < 0.5) AS {name}" for seed, name in ((100, "a"), (200, "b"), (300, "c")))
+    rows = spark.range(20_000).selectExpr("id AS row_id", "int(id % 2) AS fold", *flags)
+    rows = rows.selectExpr("*", "30 * (a ^ b) + randn(400) AS label")
+    with training_set(rows, 2) as data:
+        assert data.for_trees().rows.rdd.getNumPartitions() >= min(4, spark.sparkContext.defaultParallelism)
+        for regressor in (Forest(), Boosted()):
+            scored = Model(data.encoder, fit_all_folds(data, regressor)).predict(rows)
+            assert measure_errors(scored, ["r2"]).first().r2 > 0.9
+
+
+def test_each_of_many_informative_inputs_reaches_the_trees(spark):
+    names = [f"x{index}" for index in range(24)]
+    inputs = (f"rand({100 * index}) AS {name}" for index, name in enumerate(names))
+    rows = spark.range(4_000).selectExpr("id AS row_id", "int(id % 2) AS fold", *inputs)
+    with training_set(rows.selectExpr("*", f"{' + '.join(names)} AS label"), 2) as data:
+        for regressor in (Forest(), Boosted(depth=5)):
+            assert fit_all_folds(data, regressor).trees.featureImportances.numNonzeros() == len(names)
+
+
+def test_a_list_of_tags_of_any_length_and_order_gives_the_same_prediction(spark, data):
+    unseen = [f"new {index}" for index in range(500)]
+    lists = [["loud", "mute"], ["mute", *unseen, "loud"], [*unseen, None, "loud", "mute"], ["x", "y", "mute", "loud"]]
+    rows = [(row, 0, 1.0, 1.0, 7, "a", tags, None) for row, tags in enumerate([*lists, unseen, None])]
+    model = Model(data.encoder, fit_all_folds(data, Linear()))
+    *tagged, unknown, untagged = by_row(model.predict(local_table(spark, rows, SCHEMA)), "prediction")[:, 0]
+    assert tagged == pytest.approx([tagged[0]] * 4) and unknown == untagged != pytest.approx(tagged[0], abs=0.5)
+
+
+def test_numbers_too_large_for_statistics_are_reported(spark, caplog):
+    with training_set(as_table(spark, TRAIN.assign(noise=TRAIN.noise.where(TRAIN.row_id > 1, 1e200))), N_FOLDS):
+        assert "2 values of noise are beyond" in caplog.text
+
+
+def test_a_model_without_training_rows_does_not_replace_a_good_one(spark, data, tmp_path, caplog):
+    Model(data.encoder, fit_all_folds(data, Linear())).save(str(tmp_path))
+    with training_set(as_table(spark, TRAIN[:0]), N_FOLDS) as nothing:
+        Model(nothing.encoder, fit_all_folds(nothing, Linear())).save(str(tmp_path))
+    assert Model.load(spark, str(tmp_path)).encoder.n_rows == len(TRAIN) and "no model is saved" in caplog.text
+
+
+def test_out_of_fold_predictions_are_those_of_each_folds_trees(data):
     trial = cross_validate(data, SMALL_FOREST)
-    looked_up = by_row(predict_out_of_fold(data, {"prediction": trial}), "prediction")[:, 0]
+    predicted = by_row(predict_out_of_fold(data, {"prediction": trial}), "prediction")[:, 0]
     for fit, fold in enumerate(trial.folds):
         expected = by_row(fold.learner.predict(data.left_out(fit), "prediction"), "prediction")[:, 0]
-        np.testing.assert_allclose(looked_up[TRAIN.fold == fit], expected, atol=1e-9)
+        np.testing.assert_allclose(predicted[TRAIN.fold == fit], expected, atol=1e-9)
         assert fold.mse == pytest.approx(np.mean((expected - TRAIN.label[TRAIN.fold == fit]) ** 2))
 
 
@@ -214,7 +257,18 @@ def test_one_wild_number_does_not_spoil_the_out_of_fold_error(spark, data):
 def test_a_spent_budget_still_finishes_the_first_wave(data):
     waves = [[Linear()], [Linear(penalty=1)], [Linear(penalty=2)]]
     assert len(run_trials(data, waves, Budget(0))) == 1
-    assert len(run_trials(data, waves, Budget(5))) == 3
+    assert len(run_trials(data, waves, Budget(2, clock=count(step=60).__next__))) == 2
+    assert len(run_trials(data, waves, Budget(5, clock=lambda: 0))) == 3
+
+
+def test_a_search_ends_with_the_first_wave_that_gains_little(data):
+    waves = [[Linear(step="effects")], [Linear(penalty=1)], [Linear(penalty=1.01)], [Linear(penalty=2)]]
+    assert len(run_trials(data, waves, until_converged=True)) == 3
+
+
+def test_a_spent_budget_still_gives_a_tuned_layout(data):
+    search = search_layouts(data, CompositeSettings(budget_minutes=1, clock=count(step=600).__next__))
+    assert [trial.round_no for trial in search.trials[:7]] == [0] * 6 + [1] and search.trials[-1].round_no == 1
 
 
 def test_a_search_finds_that_two_partial_models_belong_together(data, fresh):

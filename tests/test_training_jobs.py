@@ -2,12 +2,15 @@
 
 import json
 import math
+import random
+from itertools import count
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from aerolag.errors import MissingPredictionError
+from aerolag.models.composition import CHILDREN_PER_ROUND
 from aerolag.models.model import Model, load_encoder
 from aerolag.plans import blend_experiment, composite_experiment, network_models, study, training
 from aerolag.plans.blend_experiment import BlendSettings
@@ -17,8 +20,10 @@ from aerolag.plans.preparation import prepared_table
 from aerolag.plans.preparation_sql import PREPARED_DELIVERY, PREPARED_HUB_SAMPLE, PREPARED_NETWORK
 from aerolag.plans.study_sql import complete_split
 from tests.comparison import assert_same_rows, read_csv_folder, run_sql
+from tests.datasets import write_tables
 
-TWO_FOLDS = BlendSettings(n_folds=2)
+OPENING_WAVE = BlendSettings(budget_minutes=0)
+TWO_FOLDS = BlendSettings(n_folds=2, budget_minutes=0)
 LABELLED = f"""
 SELECT row_id, {BOUNDED_DELAY} AS label FROM ({TIDY_FLIGHTS}) WHERE arr_delay IS NOT NULL
 ORDER BY flightdate NULLS LAST, row_id
@@ -55,7 +60,19 @@ def test_assembled_features_are_finite_informative_and_reusable(spark, medium_di
 
     encoder = load_encoder(spark, f"{tmp_path}/encoder")
     again = frame(encoder.apply(training.labelled_flights(spark, medium_dir).drop("label"))).sort_values("row_id")
-    np.testing.assert_array_equal(again[encoder.plan.names.all], features[:, 1:])
+    names = encoder.plan.names
+    np.testing.assert_array_equal(again[names.numbers], features[:, 1 : 1 + len(names.numbers)])
+    assert all(np.corrcoef(again[name], own)[0, 1] > 0.9 for name, own in zip(names.all, features[:, 1:].T))
+
+
+def test_assembled_features_do_not_hold_their_own_label(spark, tmp_path):
+    chance = random.Random(0)
+    flights = [{"tail_number": f"N{row // 3}", "flight_duration": row} for row in range(6_000)]
+    flights = [f | {"row_id": row, "arr_delay": chance.uniform(0, 60)} for row, f in enumerate(flights + flights[:50])]
+    result = frame(training.assemble_features(spark, write_tables(tmp_path, flights=flights))).sort_values("row_id")
+    features = np.column_stack([np.ones(len(result)), np.stack(result.features)])
+    assert mse(result.label, features @ np.linalg.lstsq(features, result.label)[0]) > 0.98 * result.label.var()
+    np.testing.assert_array_equal(features[:50], features[-50:])
 
 
 def test_out_of_fold_predictions(spark, medium_dir):
@@ -111,16 +128,22 @@ def test_a_new_delivery_is_scored_better_than_by_the_mean(spark, medium_dir):
 
 
 @pytest.mark.parametrize(
-    ("job", "data", "prepared", "min_r2"),
+    ("job", "data", "prepared", "min_r2", "settings"),
     [
-        pytest.param(blend_experiment.train_and_evaluate, "medium_dir", PREPARED_HUB_SAMPLE, 0.3, id="hub"),
-        pytest.param(blend_experiment.train_all_airports, "small_dir", PREPARED_NETWORK, 0.3, id="network"),
-        pytest.param(blend_experiment.train_all_airports, "hostile_dir", PREPARED_NETWORK, 0.0, id="skewed"),
+        (blend_experiment.train_and_evaluate, "medium_dir", PREPARED_HUB_SAMPLE, 0.3, BlendSettings()),
+        (blend_experiment.train_all_airports, "small_dir", PREPARED_NETWORK, 0.3, OPENING_WAVE),
+        (blend_experiment.train_all_airports, "hostile_dir", PREPARED_NETWORK, 0.0, OPENING_WAVE),
     ],
+    ids=["hub", "network", "skewed"],
 )
-def test_the_blend_experiment(request, spark, tmp_path, job, data, prepared, min_r2):
+def test_the_blend_experiment(request, spark, tmp_path, job, data, prepared, min_r2, settings):
     data_dir = request.getfixturevalue(data)
-    result = frame(job(spark, data_dir, str(tmp_path))).assign(is_holdout=lambda rows: rows.split_name == "holdout")
+    result = frame(job(spark, data_dir, str(tmp_path), settings))
+    result["is_holdout"] = result.split_name == "holdout"
+    trials = read_csv_folder(tmp_path / "trials")
+    assert set(trials.model_name) == {"linear", "forest", "boosted"}
+    assert (trials.trial.nunique() > 3) == (settings.budget_minutes > 0)
+    assert len(read_csv_folder(tmp_path / "top_features")) == 5
     expected = expected_frame(complete_split(prepared), data_dir)
     assert_same_columns(result, expected, "row_id", "flight_order", "arr_delay", "is_holdout")
     assert_even_folds(result.fold)
@@ -180,9 +203,10 @@ def test_echoes_of_join_keys_are_not_used_as_features(spark, small_dir):
 
 def test_a_longer_budget_buys_more_trials(spark, small_dir):
     short = frame(blend_experiment.time_budget_model_search(spark, small_dir, minutes=0))
-    longer = frame(blend_experiment.time_budget_model_search(spark, small_dir, minutes=0.25))
+    longer = frame(blend_experiment.time_budget_model_search(spark, small_dir, 3, clock=count(step=60).__next__))
     assert short.weight.tolist() == [1]
-    assert longer.model_name.nunique() > 1 and longer.weight.sum() == pytest.approx(1)
+    assert {json.loads(params).get("seed") for params in longer.params} == {None, 42, 43}
+    assert longer.model_name.nunique() == 3 and longer.weight.sum() == pytest.approx(1)
     assert longer.blend_oof_mse[0] <= longer.oof_mse.min() + 1e-6
 
 
@@ -199,6 +223,7 @@ def test_the_composite_experiment_and_its_history(spark, medium_dir, tmp_path):
     assert (trials.n_rows.sum() == n_train).all() and (history.n_train == n_train).all()
     assert history.trial[history.is_best].unique().tolist() == [trials.squares.sum().idxmin()]
     assert history.params.nunique() == trials.ngroups and history.layout.str.contains("->").any()
+    assert trials.ngroups > 6 + CHILDREN_PER_ROUND
 
 
 def test_the_search_history_is_repeatable_and_replaces_itself(spark, small_dir, tmp_path):
