@@ -2,26 +2,45 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from aerolag.functions.sql_text import quoted, text_literal
 
-_ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_FORMAT = "yyyy-MM-dd"
+ISO_ONLY = (ISO_FORMAT,)
+
+_FIELDS = ("yyyy", "MM", "dd")
 
 
-def strict_date_sql(text: str, pattern: str | None = None) -> str:
+def strict_date_sql(text: str, formats: Sequence[str] = ISO_ONLY) -> str:
     """``strict_date`` as SQL text, for the SQL expression ``text``."""
-    if pattern:
-        return f"try_to_date({text}, {text_literal(pattern)})"
-    well_formed = f"octet_length({text}) = 10 AND {text} RLIKE {text_literal(_ISO_DAY)}"
-    return f"if({well_formed}, try_cast({text} AS DATE), NULL)"
+    return f"coalesce({', '.join(_day_in_format(text, date_format) for date_format in formats)})"
 
 
-def strict_date(name: str, pattern: str | None = None) -> Column:
-    """The day that a text column names if it is exactly a valid ``yyyy-MM-dd``, else null.
+def strict_date(name: str, formats: Sequence[str] = ISO_ONLY) -> Column:
+    """The day that a text column names in the first of ``formats`` that it fits exactly, else null.
 
-    A plain cast would also accept ``2023-03``, outer spaces and an appended time. Dates that are
-    written otherwise need a Spark datetime ``pattern``, such as ``M/d/yyyy``.
+    A plain cast would also accept ``2023-03``, outer spaces and an appended time. Formats are Spark
+    datetime patterns, such as ``yyyyMMdd`` or ``M/d/yyyy``.
     """
-    return F.expr(strict_date_sql(quoted(name), pattern))
+    return F.expr(strict_date_sql(quoted(name), formats))
+
+
+def fitting_format(name: str, formats: Sequence[str]) -> Column:
+    """The format by which ``strict_date`` reads a text; null if there is none."""
+    return F.coalesce(*(F.when(F.isnotnull(strict_date(name, [each])), each) for each in formats))
+
+
+def _day_in_format(text: str, date_format: str) -> str:
+    """Formats of fixed width are checked digit by digit; Spark's parser is more lenient, and raises on near misses."""
+    if sorted(re.findall(r"y+|M+|d+|[^-/. ]", date_format)) != sorted(_FIELDS):
+        return f"try_to_date({text}, {text_literal(date_format)})"
+    shape = re.sub("[Md]", "[0-9]", date_format.replace(".", r"\.").replace("yyyy", "(?!0000)[0-9]{4}"))
+    well_formed = f"octet_length({text}) = {len(date_format)} AND {text} RLIKE {text_literal(rf'\A{shape}\z')}"
+    fields = ", ".join(f"substr({text}, {date_format.index(field) + 1}, {len(field)})" for field in _FIELDS)
+    as_iso = text if date_format == ISO_FORMAT else f"concat_ws('-', {fields})"
+    return f"if({well_formed}, try_cast({as_iso} AS DATE), NULL)"

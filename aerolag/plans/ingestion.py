@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from functools import reduce
@@ -10,26 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.operators.columns import require_columns
+from aerolag.plans.dates import DateFormats
 from aerolag.plans.flights import TIME_ORDER, load_flights
-from aerolag.runtime import cached, concurrently, scratch_path, spread
+from aerolag.runtime import cached, concurrently, map_concurrently, scratch_path, spread
 from aerolag.sources import schemas
+from aerolag.sources.csv_cells import Cells, judge_by_header
 from aerolag.sources.csv_files import in_file_order, read_csv, read_lines, with_file_position, write_csv
-from aerolag.sources.csv_inference import infer_columns, layout_from_header
-from aerolag.sources.csv_lines import CsvLayout, accepted_records, parse_lines, rejected_lines
+from aerolag.sources.csv_inference import follow_headers, infer_columns
+from aerolag.sources.csv_lines import ACCEPTED, SKIPPED, CsvLayout, accepted_records, parse_lines, rejected_lines
 from aerolag.sources.output import store
 from aerolag.sources.tables import FLIGHT_LINES, FLIGHTS, WEATHER, WEATHER_LINES, Table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Dialect:
     """How a supplier's files depart from the declared layout.
 
-    With ``follow_header`` they may have other columns, in any order. ``date_pattern`` is a Spark
-    datetime pattern for dates that are not written as ``yyyy-MM-dd``.
+    With ``follow_header`` they may have other columns, in an order of each file's own.
     """
 
     follow_header: bool = False
-    date_pattern: str | None = None
+    dates: DateFormats = DateFormats()
 
 
 @dataclass(frozen=True)
@@ -46,8 +51,8 @@ class Feed:
         """Every line with its verdict. ``path`` holds CSV files or a table of their lines."""
         lines, layout = spread(read_lines(spark, path, self.lines)), self.layout
         if dialect.follow_header:
-            layout = layout_from_header(lines, layout.record, self.header_aliases)
-        return parse_lines(lines, replace(layout, date_pattern=dialect.date_pattern))
+            lines, layout = follow_headers(lines, layout.record, self.header_aliases)
+        return parse_lines(lines, replace(layout, date_formats=getattr(dialect.dates, self.table.name)))
 
     def accepted(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The typed rows of a data folder's delivery, without storing anything."""
@@ -58,14 +63,23 @@ class Feed:
         with cached(self.parse(spark, path, dialect)) as parsed:
             records = accepted_records(parsed, self.id_column)
             require_columns(records, self.table.required, f"The {self.table.name} delivery {path}")
-            typed, _ = concurrently(
+            typed, _, verdicts = concurrently(
                 spark,
                 lambda: store(records, f"{output}/{self.table.name}"),
                 lambda: store(rejected_lines(parsed), f"{output}/{self.table.name}_quarantine"),
+                lambda: dict(parsed.groupBy("verdict").count().collect()),
             )
+        _report_verdicts(path, verdicts)
         return typed
 
 
+def _report_verdicts(path: str, counts: Mapping[str, int]) -> None:
+    rejected = {reason: n for reason, n in Counter(counts).most_common() if reason not in (ACCEPTED, SKIPPED)}
+    reasons = "".join(f", {n} for a bad {reason}" for reason, n in rejected.items())
+    report = log.warning if rejected else log.info
+    report("%s: %d lines accepted, %d rejected%s", path, counts.get(ACCEPTED, 0), sum(rejected.values()), reasons)
+
+
 FLIGHT_FEED = Feed(FLIGHT_LINES, CsvLayout("FlightDate,", schemas.FLIGHT_RECORD), FLIGHTS, "row_id")
 WEATHER_FEED = Feed(WEATHER_LINES, CsvLayout("time,", schemas.WEATHER_RECORD), WEATHER, "line_id", {"time": "obs_date"})
 _FEEDS = (FLIGHT_FEED, WEATHER_FEED)
@@ -94,6 +108,32 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_source(columns).drop("n_boolean")
 
 
+def load_by_header(spark: SparkSession, path: str, output: str, name: str) -> DataFrame:
+    """Load any CSV files, or a table of their lines, without a schema, and return one row per field.
+
+    Writes the typed table with the columns of all files to ``<output>/<name>``, and the bad lines beside it.
+    """
+    judged = judge_by_header(spread(read_lines(spark, path, Table(name, schemas.LINES))))
+    cells = Cells(judged)
+    concurrently(
+        spark,
+        lambda: store(cells.table(), f"{output}/{name}"),
+        lambda: store(rejected_lines(judged), f"{output}/{name}_quarantine"),
+        lambda: _report_verdicts(path, dict(judged.groupBy("verdict").count().collect())),
+    )
+    return cells.listed()
+
+
+def load_csv_by_header(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every field of both deliveries under the name that its own file's header gives it. See ``load_by_header``."""
+    output, tables = output or scratch_path(spark, "ingest"), {feed.lines.name: feed.lines for feed in _FEEDS}
+
+    def load(name: str) -> DataFrame:
+        return load_by_header(spark, tables[name].path_in(data_dir), output, name)
+
+    return _by_source(dict(zip(tables, map_concurrently(spark, load, tables))))
+
+
 def export_flights_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all flights to ``<output>/flights_csv`` in time order and return what the files hold.
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aerolag.errors import InputError
 from aerolag.operators.lookup import lookup_join
-from aerolag.operators.ordering import ascending
-from aerolag.runtime import local_table, materialize
+from aerolag.operators.ordering import OrderedGroups, ascending
+from aerolag.runtime import materialize
 from aerolag.sources import filesystem
 from aerolag.sources.output import replacing
 from aerolag.sources.tables import Table, require_input
@@ -18,6 +20,9 @@ from aerolag.sources.tables import Table, require_input
 # Part files are numbered with five digits, so more of them would not sort by name.
 MAX_ORDERED_FILES = 100_000
 
+# A record of more lines than this is taken for two stray quotes, and stops the read.
+MAX_RECORD_LINES = 100_000
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -59,25 +64,46 @@ def read_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return table.read(spark, path) if filesystem.is_parquet(spark, path) else read_text_lines(spark, path)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files, numbered from 1 through the files in name order."""
-    lines = spark.read.text(path).selectExpr("_metadata.file_name", "value AS line_text")
-    return with_file_position(lines, "line_id")
+def read_text_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """The lines of text files, numbered from 1 through the files in name order.
+
+    Files in several folders are named by their path below the folder that holds them all.
+    """
+    scan = spark.read.text(path, lineSep=line_end)
+    folders = {posixpath.normpath(posixpath.dirname(file)) for file in scan.inputFiles()}
+    name = "_metadata.file_name"
+    if len(folders) > 1:
+        depth = max(folder.count("/") for folder in folders) - posixpath.commonpath(folders).count("/") + 1
+        name = f"substring_index(_metadata.file_path, '/', -{depth})"
+    return with_file_position(scan.selectExpr(f"{name} AS file_name", "value AS line_text"), "line_id")
 
 
 def read_text_records(spark: SparkSession, path: str) -> DataFrame:
     """``read_text_lines`` with one row per CSV record, even where a quoted field holds line breaks.
 
-    Files with such fields cannot be split among tasks, so they are read whole only if a line
-    leaves a quote open.
+    A line starts a record if the quotes before it are even in number, so files are still split
+    among tasks. A file that ends inside a quote raises ``InputError``.
     """
+    n_quotes = F.regexp_count("line_text", F.lit('"'))
     lines = read_text_lines(spark, path)
-    if lines.where(F.regexp_count("line_text", F.lit('"')) % 2 == 1).isEmpty():
+    if lines.where(n_quotes % 2 == 1).isEmpty():
         return lines
-    records = spark.read.csv(path, multiLine=True, mode="FAILFAST", escape='"')
-    fields = (F.format_string('"%s"', F.regexp_replace(F.nvl(name, F.lit("")), '"', '""')) for name in records.columns)
-    rejoined = records.select("_metadata.file_name", F.concat_ws(",", *fields).alias("line_text"))
-    return with_file_position(rejoined, "line_id")
+    if unclosed := lines.groupBy("file_name").agg(F.sum(n_quotes).alias("n")).where("n % 2 = 1").first():
+        raise InputError(f"{unclosed.file_name} ends inside a quoted field")
+
+    # Carriage returns are now read as text, because those inside a field belong to it.
+    lines = read_text_lines(spark, path, line_end="\n").withColumn("quotes", n_quotes)
+    order = OrderedGroups.fit(lines, ["file_name"], ["line_id"])
+    counted = order.running(order.sliced(lines), "_line", {"quotes_before": "quotes"})
+    counted = counted.selectExpr("*", "int((quotes_before + quotes) % 2 = 0) AS ends_record")
+    numbered = order.running(counted, "_line", {"record": "ends_record"})
+    by_record = materialize(numbered.select("line_id", "file_name", "line_text", "record"), "record-lines")
+    by_record = by_record.groupBy("file_name", "record")
+    if endless := by_record.count().where(f"count > {MAX_RECORD_LINES}").first():
+        raise InputError(f"{endless.file_name} has a quote that stays open for {endless['count']} lines")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"], "\n")
+    records = by_record.agg(F.min("line_id").alias("line_id"), F.regexp_replace(text, r"\r\z", "").alias("line_text"))
+    return records.select("line_id", "file_name", "line_text")
 
 
 def with_file_position(scan: DataFrame, output: str) -> DataFrame:
@@ -95,11 +121,8 @@ def with_file_position(scan: DataFrame, output: str) -> DataFrame:
         "monotonically_increasing_id() AS _serial",
     )
     rows = materialize(marked, "file-rows")
-    # One row per input split: as many as Spark itself lists in order to plan the scan.
-    blocks = sorted(rows.groupBy(*block).agg(F.count("*"), F.min("_serial")).collect())
-    shifts, next_position = [], 1
-    for file, start, n_rows, first_serial in blocks:
-        shifts.append((file, start, next_position - first_serial))
-        next_position += n_rows
-    shifted = lookup_join(rows, local_table(scan.sparkSession, shifts, "_file string, _block long, _shift long"), block)
+    sizes = materialize(rows.groupBy(*block).agg(F.count("*").alias("n"), F.min("_serial").alias("first")), "blocks")
+    order = OrderedGroups.fit(sizes, [], block)
+    shifts = order.running(order.sliced(sizes), "position", {"before": "n"})
+    shifted = lookup_join(rows, shifts.selectExpr(*block, "before + 1 - first AS _shift"), block)
     return shifted.select(F.expr("_serial + _shift").alias(output), "*").drop(*block, "_serial", "_shift")

@@ -10,10 +10,13 @@ from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, Strin
 
 from aerolag.errors import InputError
 from aerolag.functions.sql_text import text_literal
-from aerolag.sources.csv_lines import SCIENTIFIC_NUMBER, CsvLayout, raw_fields, unquoted, with_fields
+from aerolag.operators.lookup import lookup_join
+from aerolag.runtime import materialize
+from aerolag.sources.csv_lines import ANY_NUMBER, CsvLayout, raw_fields, unquoted, with_fields
 
 _FITS_BIGINT = r"\A-?[0-9]{1,18}\z"
 _BOOLEAN_TOKENS = ("true", "false", "True", "False", "TRUE", "FALSE")
+_HEADER_FIELDS = f"transform({raw_fields('header')}, raw -> {unquoted('raw')})"
 _TYPES = {"string": StringType(), "bigint": LongType(), "double": DoubleType()}
 
 
@@ -35,7 +38,8 @@ def infer_columns(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         .groupBy("slot", F.expr(f"{kind} AS kind"))
         .agg(F.count("*").alias("n"))
     )
-    names = _first_line_fields(lines.where(layout.is_header)).selectExpr("posexplode(fields) AS (slot, column_name)")
+    header = lines.where(layout.is_header).agg(F.min_by("line_text", "line_id").alias("header"))
+    names = header.selectExpr(f"posexplode(slice({_HEADER_FIELDS}, 1, {len(layout.record)})) AS (slot, column_name)")
     slots = lines.sparkSession.range(len(layout.record), numPartitions=1).selectExpr("CAST(id AS INT) AS slot")
     facts = counts.unionByName(names, allowMissingColumns=True).unionByName(slots, allowMissingColumns=True)
 
@@ -57,24 +61,39 @@ def infer_columns(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     return columns.withColumn("inferred_type", F.expr(inferred_type))
 
 
-def layout_from_header(
+def follow_headers(
     lines: DataFrame, known: StructType | None = None, aliases: Mapping[str, str] | None = None
-) -> CsvLayout:
-    """The layout that the first line declares, for files whose columns are not fixed in advance.
+) -> tuple[DataFrame, CsvLayout]:
+    """The lines, ready for ``parse_lines``, and the layout of files whose columns are not fixed in advance.
 
-    Names are put in lower case and then renamed by ``aliases``. Columns in ``known`` take their
-    type from it. The types of the others are inferred, which costs one more pass.
+    Each file's first line is its header. Files may order their columns differently, but one with
+    other columns than the first raises ``InputError``. Names are put in lower case and then renamed
+    by ``aliases``. Columns in ``known`` take their type from it; inferring the others costs a pass.
     """
-    header = _first_line_fields(lines.where("line_text != ''")).first()
-    if header.line_text is None:
+    renamed = "".join(f"WHEN {text_literal(old)} THEN {text_literal(new)} " for old, new in (aliases or {}).items())
+    name = f"CASE lower(name) {renamed}ELSE lower(name) END" if renamed else "lower(name)"
+    headers = (
+        lines.where("line_text != ''")
+        .groupBy("file_name")
+        .agg(F.min("line_id").alias("line_id"), F.min_by("line_text", "line_id").alias("header"))
+        .selectExpr("*", f"transform({_HEADER_FIELDS}, name -> {name}) AS names")
+    )
+    headers = materialize(headers, "headers")
+    first = headers.orderBy("line_id").first()
+    if first is None:
         raise InputError("The CSV input has no header line")
-    names = [(aliases or {}).get(name.lower(), name.lower()) for name in header.fields]
+    names = first.names
     if len(set(names)) < len(names):
-        raise InputError(f"The CSV header names a column twice: {header.line_text}")
+        raise InputError(f"The CSV header names a column twice: {first.header}")
+    expected = f"array({', '.join(map(text_literal, names))})"
+    if other := headers.where(f"sort_array(names) != sort_array({expected})").first():
+        raise InputError(f"{other.file_name} has other columns than {first.file_name}: {other.header}")
+    places = f"if(names = {expected}, NULL, transform({expected}, name -> int(array_position(names, name)) - 1))"
+    lines = lookup_join(lines, headers.selectExpr("file_name", "header", f"{places} AS field_places"), ["file_name"])
 
     def layout(types: Mapping[str, DataType]) -> CsvLayout:
         record = StructType([StructField(name, types.get(name, StringType())) for name in names])
-        return CsvLayout(header.line_text, record, SCIENTIFIC_NUMBER)
+        return CsvLayout(None, record, ANY_NUMBER)
 
     types = {field.name: field.dataType for field in known or ()}
     if not types.keys() >= set(names):
@@ -82,9 +101,4 @@ def layout_from_header(
             only_booleans = 0 < column.n_boolean == column.n_text + column.n_whole + column.n_decimal
             inferred = BooleanType() if only_booleans else _TYPES[column.inferred_type]
             types.setdefault(names[column.position - 1], inferred)
-    return layout(types)
-
-
-def _first_line_fields(lines: DataFrame) -> DataFrame:
-    first = lines.agg(F.min_by("line_text", "line_id").alias("line_text"))
-    return first.selectExpr("line_text", f"transform({raw_fields('line_text')}, raw -> {unquoted('raw')}) AS fields")
+    return lines, layout(types)

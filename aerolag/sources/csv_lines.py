@@ -7,13 +7,14 @@ checked with regular expressions. All of it is row-wise, and works on streams to
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegralType, NumericType, StructField, StructType
 
-from aerolag.functions.dates import strict_date_sql
+from aerolag.functions.dates import ISO_ONLY, strict_date_sql
 from aerolag.functions.sql_text import quoted, text_literal
 
 ACCEPTED = "accepted"
@@ -25,7 +26,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None",
 
 WHOLE_NUMBER = r"\A-?[0-9]++\z"
 DECIMAL_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
-SCIENTIFIC_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?\z"
+ANY_NUMBER = r"\A *+[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)? *+\z"
 
 # One RFC 4180 field and its comma. \G allows no gap after the previous field, and the possessive
 # quantifiers keep very long fields from backtracking.
@@ -34,15 +35,21 @@ _FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """How a header line starts, the fields of a record, and how doubles and dates are spelled."""
+    """How a header line starts, the fields of a record, and how doubles and dates are spelled.
 
-    header_start: str
+    Without a ``header_start``, each line brings its file's ``header`` and, as ``field_places``,
+    where that file has the record's fields.
+    """
+
+    header_start: str | None
     record: StructType
     number_pattern: str = DECIMAL_NUMBER
-    date_pattern: str | None = None
+    date_formats: Sequence[str] = ISO_ONLY
 
     @property
     def is_header(self) -> str:
+        if self.header_start is None:
+            return "line_text = header"
         return f"startswith(line_text, {text_literal(self.header_start)})"
 
     @property
@@ -65,7 +72,8 @@ def with_fields(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Add ``fields``: a record's texts, null where missing. It is null itself for a bad shape."""
     tokens = ", ".join(text_literal(spelling) for token in MISSING_TOKENS for spelling in (token, f'"{token}"'))
     covers_line = "octet_length(concat_ws(',', _raw)) = octet_length(line_text)"
-    values = f"transform(_raw, field -> if(field IN ({tokens}), NULL, {unquoted('field')}))"
+    in_order = "_raw" if layout.header_start else "coalesce(transform(field_places, place -> _raw[place]), _raw)"
+    values = f"transform({in_order}, field -> if(field IN ({tokens}), NULL, {unquoted('field')}))"
     fields = f"if(size(_raw) = {len(layout.record)} AND {covers_line}, {values}, NULL)"
     return _fenced(lines.selectExpr("*", f"{raw_fields('line_text')} AS _raw"), fields, "fields").drop("_raw")
 
@@ -101,14 +109,15 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
              WHEN {any_unreadable(DateType)} THEN '{BAD_DATE}'
              ELSE '{ACCEPTED}' END"""
     records = _fenced(with_fields(lines, layout), f"struct({typed})", "record")
-    return records.selectExpr(*map(quoted, lines.columns), f"{verdict} AS verdict", "record")
+    own_columns = lines.drop("header", "field_places").columns
+    return records.selectExpr(*map(quoted, own_columns), f"{verdict} AS verdict", "record")
 
 
 def _typed(text: str, field: StructField, layout: CsvLayout) -> str:
     """SQL for a field's value; null if the text is not a value of the field's type."""
     kind = field.dataType
     if isinstance(kind, DateType):
-        return strict_date_sql(text, layout.date_pattern)
+        return strict_date_sql(text, layout.date_formats)
     if isinstance(kind, BooleanType):
         return f"try_cast({text} AS BOOLEAN)"
     if isinstance(kind, IntegralType):
@@ -128,5 +137,5 @@ def accepted_records(parsed: DataFrame, id_column: str = "line_id") -> DataFrame
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, unchanged, with the ``reason``."""
-    rejected = parsed.where(F.col("verdict").isin(*REASONS))
+    rejected = parsed.where(~F.col("verdict").isin(ACCEPTED, SKIPPED))
     return rejected.selectExpr("line_id", "file_name", "verdict AS reason", "line_text")

@@ -10,10 +10,12 @@ from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
 from aerolag.errors import InputError
-from aerolag.plans.ingestion import FLIGHT_FEED, Dialect
+from aerolag.plans.dates import DateFormats
+from aerolag.plans.ingestion import FLIGHT_FEED, WEATHER_FEED, Dialect
 from aerolag.runtime import local_table
-from aerolag.sources import schemas
+from aerolag.sources import csv_files, schemas
 from aerolag.sources.csv_files import in_file_order, read_csv, read_text_lines, with_file_position, write_csv
+from aerolag.sources.csv_inference import infer_columns
 from aerolag.sources.csv_lines import MISSING_TOKENS, CsvLayout, accepted_records, parse_lines
 from aerolag.sources.labelled import read_labelled
 from tests.comparison import read_csv_folder
@@ -103,7 +105,7 @@ def test_a_delivery_is_split_into_a_typed_table_and_a_quarantine(spark, tmp_path
 
 def test_a_delivery_may_write_its_dates_otherwise(spark, tmp_path):
     (tmp_path / "week.csv").write_text("\n".join([flight_line(flightdate="1/2/2024 00:00"), flight_line()]))
-    parsed = FLIGHT_FEED.parse(spark, f"{tmp_path}/week.csv", Dialect(date_pattern="M/d/yyyy HH:mm"))
+    parsed = FLIGHT_FEED.parse(spark, f"{tmp_path}/week.csv", Dialect(dates=DateFormats(flights=["M/d/yyyy HH:mm"])))
     days = dict(parsed.select("verdict", "record.flightdate").collect())
     assert days == {"accepted": datetime.date(2024, 1, 2), "date": None}
 
@@ -133,9 +135,51 @@ def test_a_labelled_csv_file_gets_types_from_all_its_lines(spark, tmp_path):
         ("y,Y\n1,2\n", "twice"),
         ("y,fold\n1,2\n", "fold for itself"),
         ("", "no header"),
+        pytest.param('y,b\n1,x\n3,"oops\n' + "4,x\n" * 997, "ends inside a quoted field", id="unclosed quote"),
+        ('y,b\n1,"oops\n2,x\n3,"again\n4,x\n', "bad shape"),
     ],
 )
 def test_an_unusable_labelled_file_is_named_as_such(spark, tmp_path, content, complaint):
     (tmp_path / "data.csv").write_text(content)
     with pytest.raises(InputError, match=complaint):
         read_labelled(spark, f"{tmp_path}/data.csv", "y")
+
+
+def test_a_file_with_quoted_line_breaks_is_read_by_several_tasks(spark, configure, as_if_huge, tmp_path, monkeypatch):
+    configure("spark.sql.files.maxPartitionBytes", 1_000)
+    records = [(n, f'a "{n}"\r\n\ny,note\n' if n % 3 else "plain") for n in range(200)]
+    with open(tmp_path / "data.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("y", "note"), *records])
+    scans, number_rows = [], csv_files.with_file_position
+    monkeypatch.setattr(csv_files, "with_file_position", lambda df, name: scans.append(df) or number_rows(df, name))
+    assert [row[1:] for row in sorted(read_labelled(spark, f"{tmp_path}/data.csv", "y").collect())] == records
+    assert min(scan.rdd.getNumPartitions() for scan in scans) > 2
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    files = {"a": "time,airport_id,tmin,tmax\n2024-01-01,ATL,1,9", "b": "TMAX,tmin,time,airport_id\n8,2,2024-01-02,JFK"}
+    for folder, content in files.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "weather.csv").write_text(content)
+    parsed = WEATHER_FEED.parse(spark, f"{tmp_path}/*/weather.csv", Dialect(follow_header=True))
+    assert sorted(row[2:] for row in accepted_records(parsed).collect()) == [("ATL", 1, 9), ("JFK", 2, 8)]
+
+    (tmp_path / "b/weather.csv").write_text("time,airport_id,tmin,tmax,snow\n")
+    with pytest.raises(InputError, match="b/weather.csv has other columns"):
+        WEATHER_FEED.parse(spark, f"{tmp_path}/*/weather.csv", Dialect(follow_header=True))
+
+
+def test_ordinary_number_spellings_and_a_line_that_starts_like_the_header(spark, tmp_path):
+    (tmp_path / "data.csv").write_text("name,1\na,.5\nb,5.\nc,+3\nd, 1E-3 \nname,10\n")
+    assert [row[2] for row in sorted(read_labelled(spark, f"{tmp_path}/data.csv", "1").collect())] == [0.5, 5, 3, 1e-3, 10]
+
+
+def test_rejected_lines_are_counted_aloud(spark, tmp_path, caplog):
+    (tmp_path / "week.csv").write_text("\n".join([flight_line() + ",extra"] * 3 + [flight_line(arr_delay="x")]))
+    FLIGHT_FEED.ingest(spark, f"{tmp_path}/week.csv", f"{tmp_path}/out")
+    assert "0 lines accepted, 4 rejected, 3 for a bad shape, 1 for a bad number" in caplog.text
+
+
+def test_a_header_with_a_field_too_many_adds_no_column(spark):
+    lines = lines_of(spark, ["FlightDate," + ",".join("abcdefghijklmnopqrstuvw"), flight_line()])
+    assert sorted(row.position for row in infer_columns(lines, FLIGHT_FEED.layout).collect()) == list(range(1, 24))

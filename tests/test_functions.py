@@ -40,7 +40,7 @@ def test_only_exact_iso_days_are_dates(spark):
 
 def test_dates_may_follow_another_pattern(spark):
     texts = local_table(spark, [("3/14/2023",), ("2/30/2023",), ("2023-03-14",), ("3/14/2023 x",), (None,)], "t string")
-    days = [row[0] for row in texts.select(strict_date("t", "M/d/yyyy")).collect()]
+    days = [row[0] for row in texts.select(strict_date("t", ["M/d/yyyy"])).collect()]
     assert days == [datetime.date(2023, 3, 14), *[None] * 4]
 
 
