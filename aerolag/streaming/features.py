@@ -48,6 +48,7 @@ def stream_aircraft_history(
     """Keep each aircraft's latest flight, and the delay that its next one inherits, in ``<output>/aircraft``.
 
     A streaming aggregate would need state for every aircraft and day; this needs a row per aircraft.
+    A small batch only adds its own aircraft to ``<output>/aircraft-deltas``, to be folded in later.
     """
     path = f"{output or scratch_path(spark, 'stream')}/aircraft"
     table = KeyedTable(spark, path, _AIRCRAFT_SCHEMA, ["tail_number"], by_hash("tail_number", AIRCRAFT_PARTITIONS))

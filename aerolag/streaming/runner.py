@@ -10,17 +10,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from aerolag.runtime import cached, local_table
+from aerolag.runtime import local_table
 from aerolag.sources import filesystem
 from aerolag.sources.keyed_table import KeyedTable
 from aerolag.sources.output import store
+from aerolag.sources.summary_table import BATCH_ID, SummaryTable
 from aerolag.sources.tables import Table
 
-BATCH_ID = "batch_id"
-
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -56,25 +54,13 @@ class Pace:
         return table.read()
 
     def accumulate(self, stream: DataFrame, summarize: Transform, combine: Transform, table: KeyedTable) -> DataFrame:
-        """Keep running summaries in ``table``, which is itself the state, and return it.
+        """Keep running summaries in a ``SummaryTable`` on ``table``, which is itself the state, and return them.
 
-        ``summarize`` reduces a batch to one row per key, and ``combine`` merges such rows. The
-        table needs a ``batch_id`` column, by which a batch that it already holds is recognised.
+        ``summarize`` reduces a batch to one row per key, and ``combine`` merges such rows.
         """
-
-        def add(batch: DataFrame, batch_id: int) -> None:
-            def stamped(rows: DataFrame) -> DataFrame:
-                return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
-
-            if not table.exists():
-                table.upsert(stamped(summarize(batch)))
-            elif table.read().where(F.col(BATCH_ID) >= batch_id).isEmpty():
-                with cached(summarize(batch)) as news:
-                    earlier = table.read().join(news, list(table.keys), "left_semi").drop(BATCH_ID)
-                    table.upsert(stamped(combine(earlier.unionByName(news))))
-
-        self.for_each_batch(stream, add, table.path)
-        return table.read().drop(BATCH_ID)
+        summaries = SummaryTable(table, combine)
+        self.for_each_batch(stream, lambda batch, batch_id: summaries.add(summarize(batch), batch_id), table.path)
+        return summaries.read()
 
     def for_each_batch(self, stream: DataFrame, action: Callable[[DataFrame, int], None], path: str) -> None:
         """Run ``action`` on every batch and its id. Progress is kept beside ``path``."""

@@ -11,9 +11,10 @@ from aerolag.operators.metrics import LABEL, measure_errors
 from aerolag.operators.splitting import HOLDOUT, SPLIT
 from aerolag.plans.flights import TARGET, bounded_delay, load_flights, reported_delay
 from aerolag.plans.ingestion import FLIGHT_FEED
-from aerolag.plans.training import labelled_flights, timetable, train_timetable_model
+from aerolag.plans.training import labelled_flights, saved_and_reloaded, timetable, train_model
 from aerolag.runtime import concurrently, scratch_path
 from aerolag.sources.csv_lines import accepted_records
+from aerolag.sources.id_buckets import IdBuckets
 from aerolag.sources.keyed_table import KeyedTable, by_month
 from aerolag.sources.tables import FLIGHT_LINES, MODEL_SCORES
 from aerolag.streaming.ingestion import parse_flight_batch
@@ -33,9 +34,10 @@ def stream_score_flights(
     The first run trains ``<output>/model`` on the stored flights; every later run uses that model.
     """
     output = output or scratch_path(spark, "stream")
-    if not Model.is_saved(spark, f"{output}/model"):
-        train_timetable_model(labelled_flights(spark, data_dir)).save(f"{output}/model")
-    model = Model.load(spark, f"{output}/model")
+    if Model.is_saved(spark, f"{output}/model"):
+        model = Model.load(spark, f"{output}/model")
+    else:
+        model = saved_and_reloaded(train_model(labelled_flights(spark, data_dir)), f"{output}/model")
 
     def answer(lines: DataFrame) -> DataFrame:
         flights = accepted_records(parse_flight_batch(lines), FLIGHT_FEED.id_column)
@@ -48,20 +50,21 @@ def stream_score_flights(
 def stream_error_metrics(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each model's holdout error by flight day in ``<output>/daily_errors``."""
+    """Keep each model's holdout error by flight day in ``<output>/daily_errors``.
+
+    The first run stores each flight's day and label in ``<output>/labels``, where batches look them up.
+    """
     output = output or scratch_path(spark, "stream")
     scores = pace.follow(spark, MODEL_SCORES, data_dir).where(F.col(SPLIT) == HOLDOUT)
     flights = load_flights(spark, data_dir).select("row_id", "flightdate", bounded_delay().alias(LABEL))
+    labels = IdBuckets.open(flights.dropna(subset="flightdate"), f"{output}/labels")
     table = KeyedTable(spark, f"{output}/daily_errors", _ERRORS_SCHEMA, _MODEL_DAY, by_month("flightdate"))
-    return pace.accumulate(scores, lambda batch: _summarize_errors(batch, flights), _combine_errors, table)
+    return pace.accumulate(scores, lambda batch: _summarize_errors(batch, labels), _combine_errors, table)
 
 
-def _summarize_errors(scores: DataFrame, flights: DataFrame) -> DataFrame:
-    """Only the batch's range of ids is read from the flights, and a small batch spares them a shuffle."""
-    (first, last), small = concurrently(
-        flights.sparkSession, scores.agg(F.min("row_id"), F.max("row_id")).first, lambda: fits_broadcast(scores)
-    )
-    dated = flights.where(F.col("row_id").between(first, last) & F.isnotnull("flightdate"))
+def _summarize_errors(scores: DataFrame, labels: IdBuckets) -> DataFrame:
+    """Only the buckets that the batch touches are read, and a small batch spares them a shuffle."""
+    dated, small = concurrently(scores.sparkSession, lambda: labels.around(scores), lambda: fits_broadcast(scores))
     pairs = dated.join(F.broadcast(scores) if small else never_broadcast(scores), "row_id")
     return measure_errors(pairs, ["n_used", "n_skipped", "mse", "mae"], _MODEL_DAY)
 

@@ -8,6 +8,8 @@ from aerolag.plans.ingestion import FLIGHT_FEED
 from aerolag.plans.ingestion_sql import ACCEPTED_FLIGHTS, REJECTED_LINES
 from aerolag.plans.training import timetable
 from aerolag.plans.weather_sql import WEATHER_AT_BOTH_ENDS
+from aerolag.runtime import local_table
+from aerolag.sources import id_buckets
 from aerolag.sources.keyed_table import KeyedTable
 from aerolag.streaming import features, final_tables_sql, ingestion, scoring
 from aerolag.streaming.runner import Pace
@@ -105,9 +107,35 @@ def test_streamed_answers_equal_those_of_the_same_model_in_batch(spark, hostile_
     arrivals.deliver(0)
     arrivals.run(spark, scoring.stream_score_flights)
     arrivals.deliver(1, 2)
-    monkeypatch.setattr(scoring, "train_timetable_model", lambda _: pytest.fail("a restart must not train again"))
+    monkeypatch.setattr(scoring, "train_model", lambda _: pytest.fail("a restart must not train again"))
     streamed = arrivals.run(spark, scoring.stream_score_flights)
 
     scored = Model.load(spark, f"{arrivals.output}/model").predict(timetable(FLIGHT_FEED.accepted(spark, hostile_dir)))
     batch = scored.select("row_id", "flightdate", "dep_airport", "tail_number", reported_delay())
     assert_same_rows(streamed.collect(), batch.collect())
+
+
+def test_small_batches_leave_the_stored_aircraft_alone_until_they_add_up(spark, small_dir, tmp_path):
+    flights, data_dir = read_tables(small_dir)["flights"], str(tmp_path / "data")
+
+    def deliver(name: str, rows) -> set[Path]:
+        write_table(Path(data_dir, "flights.parquet", f"{name}.parquet"), "flights", rows)
+        history = features.stream_aircraft_history(spark, data_dir, f"{tmp_path}/out")
+        assert_matches_sql(history, final_tables_sql.LATEST_AIRCRAFT_FLIGHTS, data_dir)
+        return set(tmp_path.glob("out/aircraft/*/*.parquet"))
+
+    files = deliver("most", flights[:3_000])
+    assert deliver("few", [flights[-1], flights[-2] | {"tail_number": "new"}]) == files
+    assert spark.read.parquet(f"{tmp_path}/out/aircraft-deltas/1").count() <= 2
+    assert deliver("rest", flights[3_000:-2]) != files
+
+
+def test_a_batch_of_ids_reads_only_its_own_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(id_buckets, "ROWS_PER_BUCKET", 100)
+    monkeypatch.setattr(id_buckets, "IDS_PER_BLOCK", 10)
+    id_buckets.IdBuckets.open(spark.range(2_000).toDF("row_id"), f"{tmp_path}/labels")
+    reopened = id_buckets.IdBuckets.open(spark.range(0).toDF("row_id"), f"{tmp_path}/labels")
+    found = reopened.around(local_table(spark, [(3,), (1_990,), (1_991,)], "row_id long"))
+    ids, files = map(set, zip(*found.selectExpr("row_id", "input_file_name()").collect()))
+    assert {3, 1_990, 1_991} < ids and len(files) <= 2 and reopened.n_buckets == 20
+    assert reopened.around(local_table(spark, [], "row_id long")).isEmpty()
