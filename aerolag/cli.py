@@ -13,12 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolag import plans, streaming
 from aerolag.errors import JobError
+from aerolag.functions.dates import ISO_ONLY
+from aerolag.models.model import Model
+from aerolag.models.selection import SEARCH_MINUTES
 from aerolag.plans.blend_experiment import BlendSettings, run_blend_experiment
 from aerolag.plans.composite_experiment import CompositeSettings, run_composite_experiment
+from aerolag.plans.dates import DateFormats
+from aerolag.plans.deployment import answer_delivery
 from aerolag.plans.flights import HUB_AIRPORTS, N_FOLDS, SAMPLE_FRACTION, SEED, TARGET
 from aerolag.plans.ingestion import FLIGHT_FEED, Dialect
 from aerolag.plans.merging import history_table, merge_delivery
-from aerolag.plans.preparation import Scope, run_csv_preparation, run_preparation
+from aerolag.plans.preparation import Scope, StoredFit, run_csv_preparation, run_preparation
 from aerolag.plans.study import run_study
 from aerolag.plans.training import score_flights, score_table
 from aerolag.runtime import build_session
@@ -29,6 +34,7 @@ log = logging.getLogger("aerolag")
 
 Arguments = argparse.Namespace
 _OTHER_COLUMNS = "take the CSV files' columns from their header instead of the declared layout"
+_DATE_FORMATS = "the formats in which this input writes its days, such as yyyy-MM-dd M/d/yyyy"
 
 
 def folder_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -48,18 +54,27 @@ def _scope(args: Arguments) -> Scope:
     return Scope(args.fraction, None if args.all_airports else tuple(args.airports), args.seed)
 
 
+def _dates(args: Arguments) -> DateFormats:
+    return DateFormats(tuple(args.flight_dates), tuple(getattr(args, "weather_dates", ISO_ONLY)))
+
+
 def _dialect(args: Arguments) -> Dialect:
-    return Dialect(args.follow_header, args.date_pattern)
+    return Dialect(args.follow_header, _dates(args))
+
+
+def _fit(spark: SparkSession, args: Arguments) -> StoredFit | None:
+    return StoredFit.load(spark, args.like) if args.like else None
 
 
 def _prepare(spark: SparkSession, args: Arguments) -> None:
     """Turn Parquet tables of flights and weather into the model-ready table."""
-    run_preparation(spark, args.flights, args.weather, args.output, _scope(args), args.strict_dates)
+    options = _scope(args), args.strict_dates, _dates(args), _fit(spark, args)
+    run_preparation(spark, args.flights, args.weather, args.output, *options)
 
 
 def _prepare_csv(spark: SparkSession, args: Arguments) -> None:
     """Turn CSV deliveries of flights and weather into the model-ready table."""
-    run_csv_preparation(spark, args.flights, args.weather, args.output, _scope(args), _dialect(args))
+    run_csv_preparation(spark, args.flights, args.weather, args.output, _scope(args), _dialect(args), _fit(spark, args))
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
@@ -85,9 +100,15 @@ def _predict(spark: SparkSession, args: Arguments) -> None:
     score_table(spark, args.model, args.prepared, args.output)
 
 
+def _answer(spark: SparkSession, args: Arguments) -> None:
+    """Prepare and score new CSV deliveries with the medians, vocabulary and model of a stored study."""
+    answer_delivery(spark, args.study, args.flights, args.weather, args.output, _dialect(args))
+
+
 def _score(spark: SparkSession, args: Arguments) -> None:
     """Score a CSV delivery of flights with a stored timetable model."""
-    score_flights(FLIGHT_FEED.ingest(spark, args.flights, args.output, _dialect(args)), args.model, args.output)
+    model = Model.load(spark, args.model)
+    score_flights(FLIGHT_FEED.ingest(spark, args.flights, args.output, _dialect(args)), model, args.output)
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
@@ -121,6 +142,7 @@ def build_parser() -> argparse.ArgumentParser:
     compose = command("compose", _compose, "prepared", "output")
     study = command("study", _study, "flights", "weather", "output")
     command("predict", _predict, "model", "prepared", "output")
+    answer = command("answer", _answer, "study", "flights", "weather", "output")
     score = command("score", _score, "model", "flights", "output")
     merge = command("merge", _merge, "name", "flights", "output")
 
@@ -130,16 +152,23 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--fraction", type=float, default=SAMPLE_FRACTION, help="share of the flights to sample")
         sub.add_argument("--airports", nargs="+", default=HUB_AIRPORTS, help="departure airports to keep")
         sub.add_argument("--all-airports", action="store_true", help="keep the departures of every airport")
-    for sub in (prepare_csv, study, score, merge):
+    for sub in (prepare_csv, study, answer, score, merge):
         sub.add_argument("--follow-header", action="store_true", help=_OTHER_COLUMNS)
-        sub.add_argument("--date-pattern", help="how the files write dates if not as yyyy-MM-dd, such as M/d/yyyy")
+    for sub in (prepare, prepare_csv, study, answer, score, merge):
+        sub.add_argument("--flight-dates", nargs="+", default=ISO_ONLY, metavar="FORMAT", help=_DATE_FORMATS)
+    for sub in (prepare, prepare_csv, study, answer):
+        sub.add_argument("--weather-dates", nargs="+", default=ISO_ONLY, metavar="FORMAT", help=_DATE_FORMATS)
+    for sub in (prepare, prepare_csv):
+        sub.add_argument("--like", metavar="OUTPUT", help="use the medians and vocabulary of an earlier preparation")
     for sub in (train, compose, study):
-        sub.add_argument("--minutes", type=float, default=10.0, help="time budget of the model search")
+        sub.add_argument("--minutes", type=float, default=SEARCH_MINUTES, help="time budget of the model search")
         sub.add_argument("--folds", type=int, default=CompositeSettings.n_folds if sub is compose else N_FOLDS)
     for sub in (train, compose):
         sub.add_argument("--target", default=TARGET, help="column to predict; CSV names are read in lower case")
     prepare.add_argument("--strict-dates", action="store_true", help="stop at any invalid date")
-    compose.add_argument("--max-rounds", type=int, default=10, help="most rounds of varying the best layouts")
+    compose.add_argument(
+        "--max-rounds", type=int, default=CompositeSettings.evolution_rounds, help="most rounds of varying the layouts"
+    )
     compose.add_argument("--tune", action=argparse.BooleanOptionalAction, default=True, help="tune the best layout")
     study.add_argument("--resume", action="store_true", help="reuse the prepared table of a stopped run")
 

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.functions.categories import indicator_names, present_values
+from aerolag.functions.categories import present_values
 from aerolag.functions.sql_text import quoted, text_literal
 from aerolag.operators.lookup import fits_broadcast, lookup_join
 from aerolag.operators.ordering import with_position
 from aerolag.runtime import cached
 from aerolag.sources.output import store
 
-log = logging.getLogger(__name__)
-
-MAX_WIDE_COLUMNS = 5_000
-_NAME_STEM_LENGTH = 40
+# Values that name their column as they are: short codes and capitalised words. No two differ only in case.
+_PLAIN_VALUE = r"\A([A-Z0-9]{1,3}|[A-Z][a-z]{3,14})\z"
+_NAME_STEM_LENGTH = 32
 
 
 @dataclass(frozen=True)
@@ -27,7 +25,9 @@ class Vocabulary:
     """The observed values of some text columns.
 
     ``table`` has ``width`` rows of ``column_name``, ``category``, ``position`` (from 0, by column
-    and then by code points), ``n_rows`` and ``safe_name``.
+    and then by code points), ``n_rows`` and ``safe_name``. That name depends only on the column and
+    the value, so it is the same in every fit: ``arr_airport_JFK``, or for a value that would not be
+    usable or distinct as it is, its letters and digits followed by a hash.
     """
 
     columns: Sequence[str]
@@ -39,9 +39,9 @@ class Vocabulary:
         """Gather the levels in one pass and store them at ``path``."""
         values = df.selectExpr(f"posexplode(array({', '.join(map(quoted, columns))})) AS (slot, category)")
         counts = values.where("category IS NOT NULL").groupBy("slot", "category").agg(F.count("*").alias("n_rows"))
-        # The position at the end keeps names apart that differ only in case or punctuation.
-        stem = f"left(regexp_replace(category, '[^A-Za-z0-9]+', '_'), {_NAME_STEM_LENGTH})"
-        safe_name = f"concat_ws('_', column_name, nullif(btrim({stem}, '_'), ''), position)"
+        stem = f"btrim(left(regexp_replace(category, '[^A-Za-z0-9]+', '_'), {_NAME_STEM_LENGTH}), '_')"
+        hashed = f"concat({stem}, '_', left(md5(concat(column_name, '=', category)), 16))"
+        safe_name = f"concat(column_name, '_', if(category RLIKE {text_literal(_PLAIN_VALUE)}, category, {hashed}))"
         with cached(counts):
             width = counts.count()
             numbered = with_position(counts, [], ["slot", "category"], n_rows=width).selectExpr(
@@ -59,33 +59,41 @@ class Vocabulary:
 
     def with_positions(self, df: DataFrame) -> DataFrame:
         """Add the ascending ``positions`` of each row's values, ``n_unseen`` values and ``width``."""
-        small = fits_broadcast(self.table)
-        found = {name: f"_position_{slot}" for slot, name in enumerate(self.columns)}
-        for name, position in found.items():
-            levels = self.table.where(F.col("column_name") == name)
-            levels = levels.selectExpr(f"category AS {quoted(name)}", f"position AS {position}")
-            df = lookup_join(df, levels, [name], small=small)
-        unseen = (f"CAST({quoted(name)} IS NOT NULL AND {position} IS NULL AS INT)" for name, position in found.items())
-        encoded = {
-            "positions": present_values(list(found.values())),
-            "n_unseen": F.expr(" + ".join(unseen)),
-            "width": F.lit(self.width),
-        }
-        return df.withColumns(encoded).drop(*found.values())
+        encoded = {"positions": present_values(list(self._found.values())), "n_unseen": self._n_unseen()}
+        return self._looked_up(df).withColumns(encoded | {"width": F.lit(self.width)}).drop(*self._found.values())
+
+    def without_unseen(self, df: DataFrame) -> DataFrame:
+        """Make null of the values that are no level, and count them in ``n_unseen``."""
+        known = {name: F.when(F.isnotnull(position), F.col(quoted(name))) for name, position in self._found.items()}
+        counted = self._looked_up(df).withColumn("n_unseen", self._n_unseen())
+        return counted.withColumns(known).drop(*self._found.values())
 
     def widen(self, df: DataFrame) -> DataFrame:
-        """Replace the columns by one boolean per level; null and unseen values are all false.
+        """Replace the columns by one boolean per level, however many; null and unseen values are all false.
 
-        Beyond ``MAX_WIDE_COLUMNS`` levels no tool would read such a table, so the same content is
-        given as ``indicators``, a JSON list of each row's true indicators.
+        The levels become the table's schema, so they are collected. ``with_positions`` needs no such thing.
         """
         others = [quoted(name) for name in df.columns if name not in self.columns]
-        if self.width > MAX_WIDE_COLUMNS:
-            log.warning("%d levels are too many for a column each; listing them per row instead", self.width)
-            return df.select(*others, F.to_json(indicator_names(self.columns)).alias("indicators"))
         levels = sorted(self.table.collect(), key=lambda level: level.position)
         flags = [
             f"{quoted(level.column_name)} <=> {text_literal(level.category)} AS {quoted(level.safe_name)}"
             for level in levels
         ]
         return df.selectExpr(*others, *flags)
+
+    @property
+    def _found(self) -> dict[str, str]:
+        """The working column in which ``_looked_up`` puts the position of each column's value."""
+        return {name: f"_position_{slot}" for slot, name in enumerate(self.columns)}
+
+    def _looked_up(self, df: DataFrame) -> DataFrame:
+        small = fits_broadcast(self.table)
+        for name, position in self._found.items():
+            levels = self.table.where(F.col("column_name") == name)
+            levels = levels.selectExpr(f"category AS {quoted(name)}", f"position AS {position}")
+            df = lookup_join(df, levels, [name], small=small)
+        return df
+
+    def _n_unseen(self) -> Column:
+        unseen = (f"int({quoted(name)} IS NOT NULL AND {position} IS NULL)" for name, position in self._found.items())
+        return F.expr(" + ".join(unseen))

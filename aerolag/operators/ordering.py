@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from aerolag.functions.sql_text import quoted
 from aerolag.operators.lookup import lookup_join
 from aerolag.operators.skew import SAMPLES_PER_SLICE, sample_slices
+from aerolag.runtime import materialize
 
 SLICE = "_slice"
 
@@ -183,5 +184,5 @@ def _across_slices(groups: Sequence[str]) -> WindowSpec:
 
 
 def _join_carried(rows: DataFrame, carried: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """``carried`` has at most two rows per cut, and the number of cuts is capped."""
-    return lookup_join(rows, carried, [*groups, SLICE], match_nulls=True, small=True)
+    """``carried`` has at most two rows per cut, and cuts are few. It is stored, so no later plan repeats its scan."""
+    return lookup_join(rows, materialize(carried, "carries"), [*groups, SLICE], match_nulls=True, small=True)

@@ -8,6 +8,7 @@ plain column expression: no row is shuffled, and a task that is run again assign
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -109,6 +110,21 @@ def split_in_order(df: DataFrame, order: Sequence[str], train_share: float, ties
     return Split(numbered.withColumn(SPLIT, name), n_train, n_rows - n_train)
 
 
+def split_by_strata(df: DataFrame, stratum: str, holdout_share: float, seed: int) -> Split:
+    """Hold out exactly ``ceil(holdout_share * n)`` rows, and of each stratum its share, rounded down or up.
+
+    The rows are lined up by stratum, at random within one, and taken at even steps from a seeded start.
+    """
+    n_rows = df.count()
+    n_holdout, cycle = math.ceil(_share(holdout_share) * n_rows), max(n_rows, 1)
+    keys = {"_stratum": F.xxhash64(quoted(stratum)), "_random": F.xxhash64(F.lit(seed), *map(quoted, df.columns))}
+    lined_up = with_position(df.withColumns(keys), [], list(keys), "_position", n_rows=n_rows)
+    start = random.Random(seed).randrange(cycle)
+    is_taken = F.expr(f"(CAST(_position AS DECIMAL(18)) * {n_holdout} + {start}) % {cycle} < {n_holdout}")
+    rows = lined_up.withColumn(SPLIT, F.when(is_taken, HOLDOUT).otherwise(TRAIN))
+    return Split(rows.drop("_position", *keys), n_rows - n_holdout, n_holdout)
+
+
 def random_split_by_group(
     df: DataFrame, group: str, holdout_share: float, seed: int, tie: str | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from aerolag.operators.splitting import FOLD, with_folds
 from aerolag.operators.target_encoding import encode_out_of_fold
 from aerolag.plans.flights import N_FOLDS, ONE_HOT_COLUMNS, SEED, bounded_delay
 from aerolag.plans.ingestion import FLIGHT_FEED
-from aerolag.runtime import scratch_path, spread
+from aerolag.runtime import map_concurrently, scratch_path, spread
 from aerolag.sources.output import store
 from aerolag.sources.tables import FLIGHTS
 
@@ -50,6 +50,20 @@ def encode_new_delivery(spark: SparkSession, data_dir: str, output: str | None =
     return encoded.select("row_id", "positions", "n_unseen", "width")
 
 
+def compare_vocabularies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The indicator columns that the delivery shares with the stored flights, adds or lacks."""
+    output = output or scratch_path(spark, "encoding")
+    inputs = {"old": FLIGHTS.load(spark, data_dir), "new": FLIGHT_FEED.accepted(spark, data_dir)}
+
+    def levels(side: str) -> DataFrame:
+        table = _fit_vocabulary(inputs[side], f"{output}/{side}").table
+        return table.selectExpr("column_name", "category", f"n_rows AS n_{side}", f"safe_name AS {side}_name")
+
+    old, new = map_concurrently(spark, levels, inputs)
+    compared = old.join(new, ["column_name", "category"], "full").fillna(0, ["n_old", "n_new"])
+    return compared.select("column_name", "category", "n_old", "n_new", "old_name", "new_name")
+
+
 def target_encode_aircraft(
     spark: SparkSession, data_dir: str, smoothing: float = AIRCRAFT_SMOOTHING, seed: int = SEED
 ) -> DataFrame:

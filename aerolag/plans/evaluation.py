@@ -51,9 +51,20 @@ def _answers(pairs: DataFrame, *details: str) -> DataFrame:
     return _usable_holdout(pairs).select("model_name", *details, *delays)
 
 
-def _report(scores: DataFrame, flights: DataFrame) -> DataFrame:
-    pairs = _with_flights(scores, with_flight_order(flights))
-    return _answers(pairs, "row_id", "flightdate", "dep_airport", "tail_number", "flight_order")
+def _report(pairs: DataFrame, flights: DataFrame) -> DataFrame:
+    """The answers among stored ``pairs``. Only the flights of an aircraft's day that has an answer are numbered."""
+    details = ["row_id", "flightdate", "dep_airport", "tail_number"]
+    answers, day = _answers(pairs, *details), ["tail_number", "flightdate"]
+    days = materialize(answers.select(day).dropna().distinct(), "answered-days")
+    legs = lookup_join(flights.select(*day, "deptime_order", "row_id"), days, day, how="inner")
+    orders = with_flight_order(materialize(legs, "answered-legs")).select("row_id", "flight_order")
+    numbered = answers.join(never_broadcast(orders), "row_id", "left")
+    return numbered.select("model_name", *details, "flight_order", TARGET, f"predicted_{TARGET}")
+
+
+def _stored_pairs(scores: DataFrame, flights: DataFrame) -> DataFrame:
+    narrow = flights.select("row_id", "flightdate", "dep_airport", "tail_number", TARGET)
+    return materialize(_with_flights(scores, narrow).drop(TARGET), "pairs")
 
 
 def _status() -> Column:
@@ -129,7 +140,8 @@ def errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each holdout flight with its actual and its published delay, written to ``<output>/answers``."""
     output = output or scratch_path(spark, "report")
-    answers = materialize(_report(MODEL_SCORES.load(spark, data_dir), load_flights(spark, data_dir)), "answers")
+    scores, flights = MODEL_SCORES.load(spark, data_dir).where(F.col(SPLIT) == HOLDOUT), load_flights(spark, data_dir)
+    answers = materialize(_report(_stored_pairs(scores, flights), flights), "answers")
     write_csv(answers, f"{output}/answers")
     return answers
 
@@ -152,12 +164,13 @@ def evaluate_stored_predictions(spark: SparkSession, data_dir: str, output: str
     """
     output = output or scratch_path(spark, "evaluation")
     scores, flights = MODEL_SCORES.load(spark, data_dir), load_flights(spark, data_dir)
-    verdicts = store(_verdicts(_with_flights(scores, flights)), f"{output}/metrics")
+    pairs = _stored_pairs(scores, flights)
+    verdicts = store(_verdicts(pairs), f"{output}/metrics")
     for model in verdicts.where("NOT passed").toLocalIterator():
         log.warning(
             "No answers for model %r: %d of its %d holdout rows are bad", model.model_name, model.n_bad, model.n_holdout
         )
-    passing = lookup_join(scores, verdicts.where("passed").select("model_name"), ["model_name"], how="inner")
+    passing = lookup_join(pairs, verdicts.where("passed").select("model_name"), ["model_name"], how="inner")
     write_csv(_report(passing, flights), f"{output}/answers")
     return verdicts
 

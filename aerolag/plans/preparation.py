@@ -29,6 +29,7 @@ from aerolag.operators.ordering import ascending
 from aerolag.operators.profiling import missing_counts
 from aerolag.operators.splitting import exact_sample
 from aerolag.plans.cleaning import calendar_columns
+from aerolag.plans.dates import DateFormats
 from aerolag.plans.flights import (
     HUB_AIRPORTS,
     ONE_HOT_COLUMNS,
@@ -67,8 +68,12 @@ class Scope:
     airports: Sequence[str] | None = HUB_AIRPORTS
     seed: int = SEED
 
-    def draw(self, flights: DataFrame) -> DataFrame:
-        return flights if self.fraction == 1 else flights.where(exact_sample(flights, self.fraction, self.seed).drawn)
+    def draw(self, flights: DataFrame) -> tuple[DataFrame, int]:
+        """The drawn flights and their number. A true sample is stored, so that later passes read only its rows."""
+        if self.fraction == 1:
+            return flights, flights.count()
+        sample = exact_sample(flights, self.fraction, self.seed)
+        return materialize(flights.where(sample.drawn), "sampled-flights"), sample.n_drawn
 
     def departures(self, flights: DataFrame) -> DataFrame:
         return flights if self.airports is None else flights.where(F.col("dep_airport").isin(*self.airports))
@@ -78,46 +83,70 @@ HUB_SAMPLE = Scope()
 WHOLE_NETWORK = Scope(fraction=1, airports=None)
 
 
-def build_features(flights: DataFrame, weather: DataFrame, scope: Scope) -> DataFrame:
-    """The prepared rows. ``indicators`` lists each row's true one-hot indicators.
+@dataclass(frozen=True)
+class StoredFit:
+    """What a preparation learned. Preparing later flights with it gives a trained model the columns it knows."""
+
+    medians: FillValues
+    vocabulary: Vocabulary
+
+    @classmethod
+    def load(cls, spark: SparkSession, output: str) -> StoredFit:
+        """The fit of the preparation that wrote to ``output``."""
+        for name in ("medians", "vocabulary"):
+            require_input(spark, f"{output}/{name}", name)
+        vocabulary = Vocabulary.load(spark, ONE_HOT_COLUMNS, f"{output}/vocabulary")
+        return cls(FillValues.load(spark, f"{output}/medians"), vocabulary)
+
+    def save(self, output: str) -> None:
+        self.medians.save(self.vocabulary.table.sparkSession, f"{output}/medians")
+        store(self.vocabulary.table, f"{output}/vocabulary")
+
+
+def build_features(
+    flights: DataFrame, weather: DataFrame, scope: Scope, medians: FillValues | None = None
+) -> tuple[DataFrame, FillValues]:
+    """The prepared rows, and the medians that fill them. ``indicators`` lists each row's true one-hot indicators.
 
     The flights are shuffled once, by aircraft and before the weather widens them. Medians and
     daily counts do not depend on the aircraft's history, so they come from passes that only
     pre-aggregate.
     """
     spark = flights.sparkSession
-    flights = with_part_of_day(tidy(flights.drop(*WITHHELD_COLUMNS)))
-    # The draw thins all aircraft alike, so the large ones can be found while it is being made.
-    sampled, history, daily_weather = concurrently(
+    (sampled, n_sampled), daily_weather = concurrently(
         spark,
-        lambda: scope.draw(flights),
-        lambda: AircraftHistory(flights),
+        lambda: scope.draw(with_part_of_day(tidy(flights.drop(*WITHHELD_COLUMNS)))),
         lambda: DailyWeather.of(weather.drop(*WITHHELD_COLUMNS)),
     )
 
     def enriched(rows: DataFrame) -> DataFrame:
         return daily_weather.at_both_ends(rows.withColumn(TARGET, bounded_delay()))
 
+    def with_history() -> tuple[AircraftHistory, DataFrame]:
+        history = AircraftHistory(sampled, n_rows=n_sampled)
+        return history, history.departures_with_previous_delay(sampled, scope.airports)
+
     everywhere = enriched(sampled)
     fillable = numeric_columns(everywhere, exclude={"deptime_order", "delay_lastaircraft"})
-    medians, daily_counts = concurrently(
+    fills, daily_counts, (history, departures) = concurrently(
         spark,
-        lambda: FillValues.exact_medians(everywhere, fillable),
+        lambda: medians or FillValues.exact_medians(everywhere, fillable),
         lambda: DailyDepartures(scope.departures(everywhere)),
+        with_history,
     )
 
-    kept = medians.apply(enriched(history.departures_with_previous_delay(sampled, scope.airports)))
+    kept = fills.apply(enriched(departures))
     # Rows that repeated weather reports made of one flight are ordered by that weather.
     weather_columns = everywhere.columns[len(sampled.columns) :]
     counted = daily_counts.attach(history.with_day_features(kept, ties=weather_columns))
     derived = {"tempdiff": temperature_range(), INDICATORS: indicator_names(ONE_HOT_COLUMNS)}
-    return counted.withColumns(calendar_columns() | derived).drop(*ONE_HOT_COLUMNS)
+    return counted.withColumns(calendar_columns() | derived).drop(*ONE_HOT_COLUMNS), fills
 
 
 def prepared_table(spark: SparkSession, data_dir: str, scope: Scope = HUB_SAMPLE) -> DataFrame:
     """The prepared table of a data folder as a plan, for jobs that need none of the files around it."""
     flights, weather = concurrently(spark, lambda: FLIGHTS.load(spark, data_dir), lambda: WEATHER.load(spark, data_dir))
-    return build_features(flights, weather, scope)
+    return build_features(flights, weather, scope)[0]
 
 
 def leading_correlations(prepared: DataFrame) -> DataFrame:
@@ -141,6 +170,8 @@ def run_preparation(
     output: str,
     scope: Scope = HUB_SAMPLE,
     strict_dates: bool = False,
+    dates: DateFormats = DateFormats(),
+    fit: StoredFit | None = None,
 ) -> DataFrame:
     """Prepare stored flights and weather, and return the prepared table.
 
@@ -148,15 +179,15 @@ def run_preparation(
 
     - ``features``: the prepared table as Parquet, with each row's true indicators as a list
     - ``prepared_csv``: the same in time order, with one boolean column per indicator
-    - ``vocabulary``: the value that each of those columns stands for
+    - ``medians`` and ``vocabulary``: what was learned, for ``StoredFit``, unless an earlier ``fit`` is used
     - ``flights_profile``, ``weather_profile``, ``invalid_dates`` and ``correlations``
     """
-    flights, weather = FLIGHTS.read(spark, flights_path), WEATHER.read(spark, weather_path)
+    flights, weather = dates.align(FLIGHTS.read(spark, flights_path), WEATHER.read(spark, weather_path))
     if strict_dates:
         require_valid_dates(invalid_dates(flights, weather))
     prepared, _ = concurrently(
         spark,
-        lambda: _prepare_and_publish(flights, weather, output, scope),
+        lambda: _prepare_and_publish(flights, weather, output, scope, fit),
         lambda: _report_invalid_dates(flights, weather, f"{output}/invalid_dates"),
     )
     return prepared
@@ -169,8 +200,17 @@ def run_csv_preparation(
     output: str,
     scope: Scope = HUB_SAMPLE,
     dialect: Dialect = Dialect(),
+    fit: StoredFit | None = None,
 ) -> DataFrame:
     """``run_preparation`` for CSV deliveries. The typed inputs and their quarantines are written too."""
+    flights, weather = ingest_deliveries(spark, flights_path, weather_path, output, dialect)
+    return _prepare_and_publish(flights, weather, output, scope, fit)
+
+
+def ingest_deliveries(
+    spark: SparkSession, flights_path: str, weather_path: str, output: str, dialect: Dialect = Dialect()
+) -> tuple[DataFrame, DataFrame]:
+    """The accepted flights and weather, as ``build_features`` takes them. See ``Feed.ingest`` for the files."""
     require_input(spark, flights_path, FLIGHTS.name)
     require_input(spark, weather_path, WEATHER.name)
     flights, weather = concurrently(
@@ -178,37 +218,43 @@ def run_csv_preparation(
         lambda: FLIGHT_FEED.ingest(spark, flights_path, output, dialect),
         lambda: WEATHER_FEED.ingest(spark, weather_path, output, dialect),
     )
-    weather = weather.drop(WEATHER_FEED.id_column).withColumn("obs_date", F.col("obs_date").cast("string"))
-    return _prepare_and_publish(flights, weather, output, scope)
+    return flights, weather.drop(WEATHER_FEED.id_column).withColumn("obs_date", F.col("obs_date").cast("string"))
 
 
-def _prepare_and_publish(flights: DataFrame, weather: DataFrame, output: str, scope: Scope) -> DataFrame:
+def _prepare_and_publish(
+    flights: DataFrame, weather: DataFrame, output: str, scope: Scope, fit: StoredFit | None
+) -> DataFrame:
+    def prepare() -> tuple[DataFrame, FillValues]:
+        rows, fills = build_features(flights, weather, scope, fit and fit.medians)
+        return store(rows, features_path(output)), fills
+
     spark = flights.sparkSession
-    prepared, _, _ = concurrently(
+    (prepared, medians), _, _ = concurrently(
         spark,
-        lambda: store(build_features(flights, weather, scope), features_path(output)),
+        prepare,
         lambda: write_profile(flights, f"{output}/flights_profile"),
         lambda: write_profile(weather, f"{output}/weather_profile"),
     )
     concurrently(
         spark,
-        lambda: _write_wide_csv(prepared, output),
+        lambda: fit or medians.save(spark, f"{output}/medians"),
+        lambda: _write_wide_csv(prepared, output, fit and fit.vocabulary),
         lambda: _write_correlations(prepared, f"{output}/correlations"),
         lambda: log.info("First prepared rows:\n%s", first_prepared_rows(prepared).toPandas().to_string()),
     )
     return prepared
 
 
-def _with_categories(prepared: DataFrame) -> DataFrame:
+def with_categories(prepared: DataFrame) -> DataFrame:
     """Bring back the text columns that ``indicators`` stands for."""
     slots = len(ONE_HOT_COLUMNS)
     return prepared.withColumns({name: indicated_value(INDICATORS, name, slots) for name in ONE_HOT_COLUMNS})
 
 
-def _write_wide_csv(prepared: DataFrame, output: str) -> None:
+def _write_wide_csv(prepared: DataFrame, output: str, vocabulary: Vocabulary | None = None) -> None:
     """The rows are sorted while they are still narrow, and widened on their way to the files."""
-    narrow = _with_categories(prepared).drop(INDICATORS)
-    vocabulary = Vocabulary.fit(narrow, ONE_HOT_COLUMNS, f"{output}/vocabulary")
+    narrow = with_categories(prepared).drop(INDICATORS)
+    vocabulary = vocabulary or Vocabulary.fit(narrow, ONE_HOT_COLUMNS, f"{output}/vocabulary")
     write_csv(vocabulary.widen(in_file_order(narrow, PREPARED_ORDER)), f"{output}/prepared_csv")
 
 
@@ -238,19 +284,28 @@ def prepare_features_from_csv(spark: SparkSession, data_dir: str, output: str |
     return run_csv_preparation(spark, FLIGHT_LINES.path_in(data_dir), WEATHER_LINES.path_in(data_dir), output)
 
 
+def fit_network(spark: SparkSession, data_dir: str, output: str) -> tuple[DataFrame, Vocabulary]:
+    """Keep the whole network's ``StoredFit`` in ``output``. Returns the plan of its rows and the vocabulary."""
+    flights = FLIGHTS.load(spark, data_dir)
+    (prepared, medians), vocabulary = concurrently(
+        spark,
+        lambda: build_features(flights, WEATHER.load(spark, data_dir), WHOLE_NETWORK),
+        lambda: Vocabulary.fit(flights, ONE_HOT_COLUMNS, f"{output}/vocabulary"),
+    )
+    medians.save(spark, f"{output}/medians")
+    return prepared, vocabulary
+
+
 def prepare_features_all_airports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The model-ready table of the whole network, with true aircraft histories.
 
     ``<output>/prepared_wide`` has the returned columns and then one boolean per indicator. It is
     Parquet, in which such a column takes a bit per row and costs nothing unless it is read.
+    The medians and the vocabulary are kept beside it, for ``StoredFit``.
     """
     output = output or scratch_path(spark, "preparation")
-    prepared, vocabulary = concurrently(
-        spark,
-        lambda: prepared_table(spark, data_dir, WHOLE_NETWORK),
-        lambda: Vocabulary.fit(FLIGHTS.load(spark, data_dir), ONE_HOT_COLUMNS, f"{output}/vocabulary"),
-    )
-    wide = store(vocabulary.widen(_with_categories(prepared)), f"{output}/prepared_wide")
+    prepared, vocabulary = fit_network(spark, data_dir, output)
+    wide = store(vocabulary.widen(with_categories(prepared)), f"{output}/prepared_wide")
     return wide.select(*map(quoted, prepared.columns))
 
 

@@ -13,7 +13,7 @@ from aerolag.operators.splitting import FOLD
 from aerolag.plans.blend_experiment import BlendSettings, complete_split, run_blend_experiment, train_blend
 from aerolag.plans.charts import aircraft_series, scatter_counts
 from aerolag.plans.composite_experiment import CompositeSettings, train_composite
-from aerolag.plans.flights import tidy
+from aerolag.plans.flights import WITHHELD_COLUMNS, tidy
 from aerolag.plans.ingestion import Dialect
 from aerolag.plans.preparation import (
     HUB_SAMPLE,
@@ -77,15 +77,15 @@ def delay_study_end_to_end(spark: SparkSession, data_dir: str, output: str | Non
 def preparation_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and distinct flights at each stage from the raw flights to the training and holdout sets."""
     flights, weather = FLIGHTS.load(spark, data_dir), WEATHER.load(spark, data_dir)
-    sampled = HUB_SAMPLE.draw(flights)
+    sampled, n_sampled = HUB_SAMPLE.draw(flights.drop(*WITHHELD_COLUMNS))
     daily_weather = DailyWeather.of(weather)
     at_arrival = daily_weather.at_arrival(tidy(sampled))
     at_both_ends = daily_weather.at_departure(at_arrival)
 
     def early_stages() -> list[tuple]:
         """Ids are unique and attaching weather loses none, so these stages need no shuffle of ids."""
-        stages = [flights, sampled, at_arrival, at_both_ends]
-        n_read, n_sampled, n_at_arrival, n_at_both_ends = map_concurrently(spark, lambda rows: rows.count(), stages)
+        stages = [flights, at_arrival, at_both_ends]
+        n_read, n_at_arrival, n_at_both_ends = map_concurrently(spark, lambda rows: rows.count(), stages)
         return [
             ("read", n_read, n_read),
             ("sampled", n_sampled, n_sampled),
@@ -94,7 +94,7 @@ def preparation_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
 
     def late_stages() -> list[tuple]:
-        hub = materialize(build_features(sampled, weather, Scope(fraction=1)), "features")
+        hub = materialize(build_features(sampled, weather, Scope(fraction=1))[0], "features")
         split = complete_split(hub)
         return _count_stages(hub=hub, complete=split.rows, train=split.train, holdout=split.holdout)
 

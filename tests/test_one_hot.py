@@ -1,13 +1,14 @@
-import json
 import re
 
+import pandas as pd
 import pytest
 
-from aerolag.operators import one_hot
 from aerolag.operators.one_hot import Vocabulary
 from aerolag.plans.encoding import one_hot_encode
+from aerolag.plans.preparation import WHOLE_NETWORK, prepare_features_all_airports, run_preparation
 from aerolag.runtime import local_table
-from tests.datasets import ODD_TEXTS
+from tests.comparison import read_csv_folder
+from tests.datasets import ODD_TEXTS, write_tables
 
 VALUES = [*ODD_TEXTS, "a", "A", "a_1", "a 1", "x" * 500, None]
 
@@ -37,10 +38,22 @@ def test_a_stored_vocabulary_encodes_other_rows(spark, vocabulary, tmp_path):
     assert loaded.width == vocabulary.width
 
 
-def test_too_many_levels_are_listed_instead_of_dropped(table, vocabulary, monkeypatch):
-    monkeypatch.setattr(one_hot, "MAX_WIDE_COLUMNS", 3)
-    listed = [json.loads(row.indicators) for row in vocabulary.widen(table).collect()]
-    assert listed == [[] if value is None else [f"kind_{value}"] for value in VALUES]
+def test_a_name_depends_on_its_own_value_alone(spark, vocabulary, tmp_path):
+    later = local_table(spark, [("0 first",), ("JFK",), ("a_1",), ("",)], "kind string")
+    old, new = (
+        dict(fitted.table.select("category", "safe_name").collect())
+        for fitted in (vocabulary, Vocabulary.fit(later, ["kind"], f"{tmp_path}/later"))
+    )
+    assert (new["a_1"], new[""], new["JFK"]) == (old["a_1"], old[""], "kind_JFK")
+
+
+def test_six_thousand_levels_get_a_boolean_column_each(spark, tmp_path):
+    flights = [{"row_id": n} | dict.fromkeys(("airline", "deptime_label", "arr_airport"), f"v{n}") for n in range(2_000)]
+    data_dir = write_tables(tmp_path / "in", flights=flights)
+    assert prepare_features_all_airports(spark, data_dir, f"{tmp_path}/all").count() == 2_000
+    run_preparation(spark, f"{data_dir}/flights.parquet", f"{data_dir}/weather.parquet", f"{tmp_path}/csv", WHOLE_NETWORK)
+    for wide in (pd.read_parquet(tmp_path / "all/prepared_wide"), read_csv_folder(tmp_path / "csv/prepared_csv")):
+        assert wide.select_dtypes(bool).sum().tolist() == [1] * 6_000
 
 
 def test_the_written_wide_table_agrees_with_the_returned_positions(spark, hostile_dir, tmp_path):

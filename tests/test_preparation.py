@@ -3,15 +3,20 @@ import logging
 import pytest
 
 from aerolag.errors import InputError
+from aerolag.operators.skew import MIN_SLICE_ROWS
+from aerolag.plans.dates import DateFormats
 from aerolag.plans.preparation import (
     WHOLE_NETWORK,
     Scope,
+    StoredFit,
     prepare_features_all_airports,
     prepared_table,
     read_prepared_csv,
     run_preparation,
 )
 from aerolag.plans.preparation_sql import PREPARED_HUB_SAMPLE
+from aerolag.plans.training import score_table, train_model
+from aerolag.sources.labelled import read_labelled
 from tests.comparison import assert_same_rows, read_csv_folder, rows_of, run_sql
 from tests.datasets import write_tables
 
@@ -70,14 +75,14 @@ def test_the_files_of_a_run_replace_those_of_the_last(spark, inputs, tmp_path, c
     wide = read_csv_folder(out / "prepared_csv")
     assert wide.row_id.tolist() == [2, 6, 3, 4, 8, 7, 5]
     assert wide.select_dtypes(bool).sum().to_dict() == {
-        "airline_Alpha_Inc_0": 4,
-        "airline_Beta_1": 3,
-        "deptime_label_Afternoon_2": 1,
-        "deptime_label_Evening_3": 2,
-        "deptime_label_Morning_4": 3,
-        "deptime_label_Noon_5": 1,
-        "arr_airport_JFK_6": 6,
-        "arr_airport_ORD_7": 1,
+        "airline_Alpha_Inc_e825e3f350124616": 4,
+        "airline_Beta": 3,
+        "deptime_label_Afternoon": 1,
+        "deptime_label_Evening": 2,
+        "deptime_label_Morning": 3,
+        "deptime_label_Noon": 1,
+        "arr_airport_JFK": 6,
+        "arr_airport_ORD": 1,
     }
     sizes = {"flights_profile": 10, "weather_profile": 6, "correlations": 64, "invalid_dates": 1}
     assert {name: len(read_csv_folder(out / name)) for name in sizes} == sizes
@@ -147,3 +152,37 @@ def test_the_flights_are_shuffled_once_and_withheld_columns_are_never_read(spark
     plan = capsys.readouterr().out
     assert plan.count("hashpartitioning") == 1
     assert "SinglePartition" not in plan and "dep_cityname" not in plan
+
+
+def test_slicing_a_hot_aircraft_adds_no_scan_and_no_shuffle_to_the_final_plan(spark, hostile_dir, configure, capsys):
+    configure(MIN_SLICE_ROWS, 100)
+    prepared_table(spark, hostile_dir, Scope(fraction=1)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "carries" in plan and "dep_cityname" not in plan
+    assert plan.count("flights.parquet") == plan.count("hashpartitioning") == 1
+
+
+def test_each_input_has_date_formats_of_its_own(spark, tmp_path):
+    days = ["01/02/2023", "2023-01-02", "20230102", "1/2/2023", "02/30/2023"]
+    flights = [{"row_id": row, "flightdate": day, "arr_airport": "JFK"} for row, day in enumerate(days)]
+    folder = write_tables(tmp_path / "in", flights=flights, weather=[{"obs_date": "02.01.2023", "airport_id": "JFK"}])
+    dates = DateFormats(flights=["MM/dd/yyyy", "yyyy-MM-dd"], weather=["dd.MM.yyyy"])
+    paths = f"{folder}/flights.parquet", f"{folder}/weather.parquet", f"{tmp_path}/out"
+    prepared = run_preparation(spark, *paths, WHOLE_NETWORK, dates=dates)
+    assert [row.obs_date for row in sorted(prepared.collect())] == ["2023-01-02"] * 2 + [None] * 3
+    assert set(read_csv_folder(tmp_path / "out/invalid_dates").date_text) == set(days[2:])
+
+
+def test_a_model_of_one_prepared_csv_scores_a_later_one(spark, inputs, tmp_path):
+    run_preparation(spark, *inputs, f"{tmp_path}/first", WHOLE_NETWORK)
+    first = read_labelled(spark, f"{tmp_path}/first/prepared_csv", "arr_delay")
+    train_model(first.withColumnRenamed("arr_delay", "label")).save(f"{tmp_path}/model")
+
+    flight = dict(zip(FLIGHT_COLUMNS, (1, "2023-01-03", "N9", "Aardvark Air", "ATL", "ORD", "Night", None)))
+    later = f"{write_tables(tmp_path / 'later', flights=[flight])}/flights.parquet"
+    fit = StoredFit.load(spark, f"{tmp_path}/first")
+    run_preparation(spark, later, inputs[1], f"{tmp_path}/second", WHOLE_NETWORK, fit=fit)
+    scored = score_table(spark, f"{tmp_path}/model", f"{tmp_path}/second/prepared_csv", f"{tmp_path}/scored")
+    (row,) = scored.collect()
+    assert scored.columns == [*first.columns, "prediction"] and 0 < row.prediction < 60
+    assert (row.arr_delay, row.flight_duration, row.arr_airport_ord, row.airline_beta) == (30, 90, True, False)
