@@ -74,9 +74,10 @@ class FeaturePlan:
 
     def levels(self, df: DataFrame, tag_slots: Mapping[str, int]) -> list[tuple[int, str]]:
         """A row's levels: the effect feature that each adds to, and SQL for its key. Each list gives ``tag_slots``."""
-        values = [quoted(name) for name in self.roles.categories]
+        values = [f"string({quoted(name)})" for name in self.roles.categories]
         for name in self.roles.dates:
-            day = strict_date_sql(quoted(name)) if dict(df.dtypes)[name] == "string" else quoted(name)
+            is_typed = dict(df.dtypes)[name].startswith(("date", "timestamp"))
+            day = quoted(name) if is_typed else strict_date_sql(f"string({quoted(name)})")
             values += [f"weekday({day})", f"month({day})"]
         levels = [(feature, self.key(feature, value)) for feature, value in enumerate(values)]
         for name, feature in self.tag_features.items():

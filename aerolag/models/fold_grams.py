@@ -58,7 +58,8 @@ def grams_by_fit(
         for fit in range(n_fits):
             for part, block in enumerate((np.delete(common, fit, axis=0).sum(axis=0), common[fit])):
                 gram = np.block([[block, own[fit, part, :, : len(fixed)].T], [own[fit, part]]])
-                yield pa.record_batch({"key": [2 * fit + part], "gram": [gram[in_term_order][:, in_term_order].ravel()]})
+                cells = gram[np.ix_(in_term_order, in_term_order)].ravel()
+                yield pa.record_batch({"key": [2 * fit + part], "gram": [cells]})
 
     narrow = rows.selectExpr(
         FOLD,

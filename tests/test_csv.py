@@ -171,7 +171,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
 
 def test_ordinary_number_spellings_and_a_line_that_starts_like_the_header(spark, tmp_path):
     (tmp_path / "data.csv").write_text("name,1\na,.5\nb,5.\nc,+3\nd, 1E-3 \nname,10\n")
-    assert [row[2] for row in sorted(read_labelled(spark, f"{tmp_path}/data.csv", "1").collect())] == [0.5, 5, 3, 1e-3, 10]
+    rows = sorted(read_labelled(spark, f"{tmp_path}/data.csv", "1").collect())
+    assert [row[2] for row in rows] == [0.5, 5, 3, 1e-3, 10]
 
 
 def test_rejected_lines_are_counted_aloud(spark, tmp_path, caplog):

@@ -72,3 +72,16 @@ def test_the_report_replaces_its_earlier_answers(spark, hostile_dir, small_dir,
     columns = ["model_name", "row_id", "predicted_arr_delay"]
     written, expected = read_csv_folder(tmp_path / "answers"), run_sql(ANSWERS, small_dir).to_pandas()
     assert_same_rows(written[columns].values.tolist(), expected[columns].values.tolist())
+
+
+def test_only_one_step_of_the_evaluation_shuffles_all_flights(spark, small_dir, monkeypatch):
+    plans, materialize = [], evaluation.materialize
+
+    def recording(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, name)
+
+    for step in ("materialize", "store", "write_csv"):
+        monkeypatch.setattr(evaluation, step, lambda df, _: recording(df, "step"))
+    evaluation.evaluate_stored_predictions(spark, small_dir)
+    assert ["hashpartitioning" in plan for plan in plans if "flights.parquet" in plan] == [True, False]

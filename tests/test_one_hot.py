@@ -5,6 +5,7 @@ import pytest
 
 from aerolag.operators.one_hot import Vocabulary
 from aerolag.plans.encoding import one_hot_encode
+from aerolag.plans.flights import ONE_HOT_COLUMNS
 from aerolag.plans.preparation import WHOLE_NETWORK, prepare_features_all_airports, run_preparation
 from aerolag.runtime import local_table
 from tests.comparison import read_csv_folder
@@ -48,10 +49,11 @@ def test_a_name_depends_on_its_own_value_alone(spark, vocabulary, tmp_path):
 
 
 def test_six_thousand_levels_get_a_boolean_column_each(spark, tmp_path):
-    flights = [{"row_id": n} | dict.fromkeys(("airline", "deptime_label", "arr_airport"), f"v{n}") for n in range(2_000)]
+    flights = [{"row_id": n} | dict.fromkeys(ONE_HOT_COLUMNS, f"v{n}") for n in range(2_000)]
     data_dir = write_tables(tmp_path / "in", flights=flights)
     assert prepare_features_all_airports(spark, data_dir, f"{tmp_path}/all").count() == 2_000
-    run_preparation(spark, f"{data_dir}/flights.parquet", f"{data_dir}/weather.parquet", f"{tmp_path}/csv", WHOLE_NETWORK)
+    inputs = f"{data_dir}/flights.parquet", f"{data_dir}/weather.parquet"
+    run_preparation(spark, *inputs, f"{tmp_path}/csv", WHOLE_NETWORK)
     for wide in (pd.read_parquet(tmp_path / "all/prepared_wide"), read_csv_folder(tmp_path / "csv/prepared_csv")):
         assert wide.select_dtypes(bool).sum().tolist() == [1] * 6_000
 

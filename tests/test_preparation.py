@@ -170,7 +170,7 @@ def test_each_input_has_date_formats_of_its_own(spark, tmp_path):
     paths = f"{folder}/flights.parquet", f"{folder}/weather.parquet", f"{tmp_path}/out"
     prepared = run_preparation(spark, *paths, WHOLE_NETWORK, dates=dates)
     assert [row.obs_date for row in sorted(prepared.collect())] == ["2023-01-02"] * 2 + [None] * 3
-    assert set(read_csv_folder(tmp_path / "out/invalid_dates").date_text) == set(days[2:])
+    assert set(read_csv_folder(tmp_path / "out/invalid_dates").date_text.map(str)) == set(days[2:])
 
 
 def test_a_model_of_one_prepared_csv_scores_a_later_one(spark, inputs, tmp_path):

@@ -170,7 +170,8 @@ def test_dates_in_each_inputs_own_formats(spark, tmp_path, caplog):
     days = ["2023-01-02", "01/02/2023", "20230103", "1/2/2023", "02/30/2023", None]
     flights = [{"row_id": row, "flightdate": day, "dep_airport": "ATL"} for row, day in enumerate(days)]
     reports = [("2023-01-02", "ATL"), ("20230102", "ATL"), ("01/02/2023", "ATL"), ("2023-01-03", None)]
-    folder = write_tables(tmp_path, flights=flights, weather=[dict(zip(["obs_date", "airport_id"], r)) for r in reports])
+    weather = [{"obs_date": day, "airport_id": airport} for day, airport in reports]
+    folder = write_tables(tmp_path, flights=flights, weather=weather)
     assert sorted(dates.align_input_dates(spark, folder).collect()) == [
         (0, MONDAY, "yyyy-MM-dd", 0, 2),
         (1, MONDAY, "MM/dd/yyyy", 0, 2),
@@ -190,8 +191,8 @@ def test_a_delivery_beside_the_stored_flights(spark, data_dir, tmp_path):
         ("arr_airport", "SEA", 0, 1, None, "arr_airport_SEA"),
     ]
     prepared = deployment.prepare_new_delivery(spark, folder, f"{tmp_path}/out")
-    shown = prepared.select("row_id", "arr_delay", "flight_duration", "delay_lastaircraft", "tmin_dep", *prepared.columns[-2:])
-    assert sorted(shown.collect()) == [
+    shown = ["row_id", "arr_delay", "flight_duration", "delay_lastaircraft", "tmin_dep", "indicators", "n_unseen"]
+    assert sorted(prepared.select(shown).collect()) == [
         (1, 7, 90, 0, -4, ["airline_Alpha", "deptime_label_Morning", "arr_airport_JFK"], 0),
         (2, 20, 80.5, 7, -4, ["deptime_label_Morning"], 2),
     ]
