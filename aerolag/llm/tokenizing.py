@@ -18,9 +18,11 @@ from aerolag.llm.tables import texts_of
 from aerolag.llm.tasks import map_slices
 
 TOKEN = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 1_000_000
 
-_SLICE_BYTES = 8 << 20
+# With a slice's new words this stays below the size at which Arrow's hash table grows fourfold.
+MAX_REMEMBERED_WORDS = 850_000
+
+_SLICE_BYTES = 5 << 20
 _WORDS_PER_CALL = 2_000
 _PROBE = " One,  two's\n\n3rd\t(four) "
 
