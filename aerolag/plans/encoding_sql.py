@@ -9,9 +9,10 @@ INDICATORS = f"""[name FOR name IN [{each("'@_' || @", ONE_HOT_COLUMNS)}] IF nam
 _LEVELS = "SELECT '@' AS column_name, @ AS category, count(*) AS n_flights FROM flights WHERE @ IS NOT NULL GROUP BY @"
 
 VOCABULARY = f"""
-SELECT *, concat_ws('_', column_name,
-                    nullif(trim(left(regexp_replace(category, '[^A-Za-z0-9]+', '_', 'g'), 40), '_'), ''),
-                    position) AS safe_name
+SELECT *, column_name || '_' ||
+          if(regexp_full_match(category, '[A-Z0-9]{{1,3}}|[A-Z][a-z]{{3,14}}'), category,
+             trim(left(regexp_replace(category, '[^A-Za-z0-9]+', '_', 'g'), 32), '_')
+             || '_' || left(md5(column_name || '=' || category), 16)) AS safe_name
 FROM (SELECT column_name, category,
              CAST(row_number() OVER (ORDER BY list_position({list(ONE_HOT_COLUMNS)}, column_name), category) - 1
                   AS INT) AS position,
