@@ -144,7 +144,7 @@ def _seeds(rows: pa.RecordBatch, rule: OverlapRule, known: np.ndarray | None = N
 def _bloom_filter(seeds: DataFrame) -> np.ndarray:
     n_bits = min(1 << (_FILTER_BITS_PER_SEED * max(seeds.count(), 1)).bit_length(), MAX_FILTER_BITS)
     last = n_bits - 1
-    probes = (f"((seed & {last}) + {probe} * (shiftright(seed, 32) & {last})) & {last}" for probe in range(_FILTER_PROBES))
+    probes = (f"((seed & {last}) + {n} * (shiftright(seed, 32) & {last})) & {last}" for n in range(_FILTER_PROBES))
     cells = (
         seeds.selectExpr(f"explode(array({', '.join(probes)})) AS bit")
         .groupBy(F.shiftright("bit", 6).alias("cell"))

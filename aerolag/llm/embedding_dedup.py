@@ -66,7 +66,7 @@ class _Tables:
         n, flip = 2 * MIN_CODE_BITS, math.acos(rule.threshold) / math.pi
         chances = np.array([math.comb(n, k) * flip**k * (1 - flip) ** (n - k) for k in range(n + 1)])
         missed_once = 1 - (1 - np.arange(n + 1) / n) ** key_bits
-        return cls(rule, key_bits, next(tables for tables in count(1) if chances @ missed_once**tables <= rule.risk / 2))
+        return cls(rule, key_bits, next(n for n in count(1) if chances @ missed_once**n <= rule.risk / 2))
 
     def keys(self, codes: np.ndarray, dimension: int) -> np.ndarray:
         """``keys[vector, table]``."""
@@ -155,7 +155,7 @@ def _scaled(embeddings: pa.Array) -> np.ndarray:
 
 
 def _undecided_pairs(tile: pa.RecordBatch, tables: _Tables) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows in pairs that the codes cannot rule out and no earlier table has, and those pairs as places among them."""
+    """The rows in pairs that the codes leave open and no earlier table has, and the pairs as places among them."""
     rule, dimension, table = tables.rule, tile["dimension"][0].as_py(), tile["table"][0].as_py()
     codes, sides = matrix_of(tile["code"], np.uint8), tile["side"].to_numpy()
     ours, theirs = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)

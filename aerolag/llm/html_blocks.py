@@ -33,11 +33,11 @@ IMPLIED_ENDS = {
 
 # Words that authors use in a class, id or role for what surrounds an article, and for the article.
 FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle adv advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
+    "ad ads adsbygoogle adv advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
     "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion "
-    "disqus foot footer gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related replies reply respond search share sharing side sidebar signup social "
-    "sponsor sponsored subscribe tags toolbar topbar trending widget".split()
+    "disqus feedback foot footer gdpr header legal login masthead menu modal nav navbar navigation newsletter notice "
+    "overlay pager pagination popup promo rail reactions recommended related replies reply respond responses search "
+    "share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar trending widget".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 

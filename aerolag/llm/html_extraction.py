@@ -16,12 +16,14 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.llm.html_blocks import HEADING_TAGS, Block, Element, parse_page
 from aerolag.llm.min_cut import source_side
-from aerolag.llm.tasks import text_function
+from aerolag.llm.tasks import Batches, map_batches, text_function
 
 # Elements that hold the text of an article without being its container.
 TEXT_TAGS = HEADING_TAGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
@@ -46,7 +48,10 @@ class Features(NamedTuple):
 
 @dataclass(frozen=True)
 class Costs:
-    """The classifier's weights and the prices of separating related blocks, all in nats."""
+    """The classifier's weights and the prices of separating related blocks, all in nats.
+
+    The defaults are set by hand, for pages without labels; ``fit_costs`` learns the weights from labelled ones.
+    """
 
     weights: Features = Features(
         bias=-2.5,
@@ -79,6 +84,23 @@ def extract_main_text(pages: DataFrame, costs: Costs = Costs()) -> DataFrame:
     return pages.withColumn("text", text_function(F.col("html"), extract, "string")).drop("html")
 
 
+def fit_costs(labelled: DataFrame, penalty: float = 1e-3) -> Costs:
+    """Fit the classifier by logistic regression on all blocks of pages whose ``text`` is their known article."""
+
+    def examples(batches: Batches) -> Batches:
+        for page in (page for batch in batches for page in batch.to_pylist()):
+            boxes, blocks = parse_page(page["html"])
+            if blocks:
+                article = set(page["text"].split("\n"))
+                features = [list(map(float, values)) for values in _features(boxes, blocks)]
+                yield pa.record_batch({"label": [int(block.text in article) for block in blocks], "features": features})
+
+    rows = map_batches(labelled.select("html", "text").dropna(), examples, "label long, features array<double>")
+    classifier = LogisticRegression(regParam=penalty, standardization=False, family="binomial")
+    fitted = classifier.fit(rows.withColumn("features", array_to_vector("features")))
+    return Costs(Features(fitted.intercept, *fitted.coefficients.toArray()[1:].tolist()))
+
+
 def main_text(html: str, costs: Costs = Costs()) -> str:
     boxes, blocks = parse_page(html)
     log_odds = (sum(map(operator.mul, costs.weights, features)) for features in _features(boxes, blocks))
@@ -110,7 +132,8 @@ def _features(boxes: Sequence[Element], blocks: Sequence[Block]) -> Iterator[Fea
     content_markup = _with_descendants(boxes, {box for box in boxes if box.looks_like_content}) - furniture
     container = _article_container(boxes, [block for block in blocks if block.box not in furniture], content_markup)
     article = _with_descendants(boxes, {container})
-    is_marked = container in content_markup or any(box.tag == "h1" for box in article)
+    has_title = any(box.tag == "h1" for box in article)
+    is_marked = has_title or container in content_markup
     for block in blocks:
         box = block.box
         is_headline = box.tag == "h1" and box in article and container in content_markup
@@ -123,7 +146,7 @@ def _features(boxes: Sequence[Element], blocks: Sequence[Block]) -> Iterator[Fea
             in_content_markup=box in content_markup,
             beside_marked_article=is_marked and box not in article,
             is_paragraph=box.tag == "p",
-            is_title=box.tag == "h1",
+            is_title=box.tag == "h1" and (box in article or not has_title),
         )
 
 
@@ -137,8 +160,8 @@ def _furniture(boxes: Sequence[Element], blocks: Sequence[Block]) -> set[Element
         prose[box.parent] += prose[box]
         if box in landmarks:
             landmarks.add(box.parent)
-    wrappers = {box for box in landmarks if box.tag not in ("header", "nav") and prose[box] > prose[boxes[0]] / 2}
-    return {box for box in boxes if box.looks_like_furniture} - wrappers
+    wrappers = {box for box in landmarks if box.tag == "article" or prose[box] > prose[boxes[0]] / 2}
+    return {box for box in boxes if box.looks_like_furniture and (box.tag in ("header", "nav") or box not in wrappers)}
 
 
 def _article_container(boxes: Sequence[Element], blocks: Sequence[Block], content_markup: set[Element]) -> Element:

@@ -86,8 +86,8 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
     for epoch in range(training.epochs):
         stage_of_row = F.pmod(F.xxhash64(F.lit(training.seed + epoch), "text"), training.stages)
         for stage in range(training.stages):
-            model = MaskedModel(vocabulary, network, parameters)
-            parameters, squares = _train_stage(texts.where(stage_of_row == stage), model, squares, training.learning_rate)
+            model, share = MaskedModel(vocabulary, network, parameters), texts.where(stage_of_row == stage)
+            parameters, squares = _train_stage(share, model, squares, training.learning_rate)
     return MaskedModel(vocabulary, network, parameters)
 
 
@@ -97,7 +97,8 @@ def pseudo_likelihood(text: Column, model: MaskedModel) -> Column:
     The tokens outside the vocabulary share the probability of ``RARE`` evenly.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
-    return text_function(text, lambda texts: _score(texts, shared.value), "struct<n_tokens long, log_likelihood double>")
+    result_type = "struct<n_tokens long, log_likelihood double>"
+    return text_function(text, lambda texts: _score(texts, shared.value), result_type)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -126,7 +127,7 @@ def _count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
     return Vocabulary(pd.Index(frequent["token"].to_numpy()), by_id, n_distinct - len(n) + 1)
 
 
-def _train_stage(texts: DataFrame, model: MaskedModel, squares: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray]:
+def _train_stage(texts: DataFrame, model: MaskedModel, squares: np.ndarray, rate: float) -> tuple[np.ndarray, ...]:
     """The parameters and Adagrad's sums of squares after ``texts``, averaged over the tasks by their tokens."""
     shared = texts.sparkSession.sparkContext.broadcast((model, squares))
 
@@ -144,7 +145,7 @@ def _train_stage(texts: DataFrame, model: MaskedModel, squares: np.ndarray, rate
                 state[1] += gradient * gradient
                 state[0] -= rate * gradient / np.sqrt(state[1])
         if n_tokens:
-            blocks = np.split(state.ravel().astype(float), range(_PARAMETERS_PER_BLOCK, state.size, _PARAMETERS_PER_BLOCK))
+            blocks = np.array_split(state.ravel().astype(float), state.size // _PARAMETERS_PER_BLOCK + 1)
             weights = np.full(len(blocks), float(n_tokens))
             yield pa.record_batch({"block": np.arange(len(blocks)), "weight": weights, "state": pa.array(blocks)})
 

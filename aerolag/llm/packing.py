@@ -52,7 +52,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, effort: SearchEffort = SearchE
         for start, end in pairwise(run_bounds(groups["group"].to_numpy())):
             yield _place_group(groups[start:end], n_groups, capacity, effort)
 
-    dealt = numbered.selectExpr("number", "bigint(row.length) AS length", f"pmod(xxhash64(number), {n_groups}) AS group")
+    dealt = numbered.selectExpr("number", "row.length", f"pmod(xxhash64(number), {n_groups}) AS group")
     places = map_groups(dealt, "group", place, "number long, sequence_id long, offset long")
     return numbered.join(never_broadcast(places), "number").select("row.*", "sequence_id", "offset")
 

@@ -13,7 +13,7 @@ from aerolag.llm.line_dedup import dedupe_lines
 from aerolag.llm.lm_scoring import score_documents, train_masked_model
 from aerolag.llm.near_dedup import near_duplicate_groups
 from aerolag.llm.packing import pack_pieces
-from aerolag.llm.sharding import SHARD_ID, hash_prefix, write_shards
+from aerolag.llm.sharding import DEFAULT_SHARD_BYTES, SHARD_ID, hash_prefix, write_shards
 from aerolag.llm.substring_dedup import remove_repeated_substrings
 from aerolag.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, PAGES, text_or_empty
 from aerolag.llm.tokenizing import tokenize_into_pieces, tokenizer_file
@@ -79,11 +79,13 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.selectExpr("doc_id", "held_out", "lang_pred", "score", "bigint(size(spans)) AS n_spans")
 
 
-def shard_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the documents as shards of at most 32 MiB of text, and list what the files hold."""
-    shards = write_shards(DOCUMENTS.load(spark, data_dir), output or scratch_path(spark, "shards"))
-    n_bytes = F.octet_length(text_or_empty()).cast("long")
-    return shards.select("doc_id", SHARD_ID, hash_prefix(F.col(SHARD_ID)).alias("hash_prefix"), n_bytes.alias("n_bytes"))
+def shard_documents(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_bytes: int = DEFAULT_SHARD_BYTES
+) -> DataFrame:
+    """Write the documents as shards of at most ``max_bytes`` of text, and list what the files hold."""
+    shards = write_shards(DOCUMENTS.load(spark, data_dir), output or scratch_path(spark, "shards"), max_bytes)
+    n_bytes = F.octet_length(text_or_empty()).cast("long").alias("n_bytes")
+    return shards.select("doc_id", SHARD_ID, hash_prefix(F.col(SHARD_ID)).alias("hash_prefix"), n_bytes)
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,9 @@ class _Level:
     slots: DataFrame
 
 
-def assign_shards(docs: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES, keys: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Every row with a ``shard_id``, so that no shard has more than ``max_bytes`` of UTF-8 ``text``.
 
     A document above the limit is alone in its shard. A null text has no bytes, and null is a key

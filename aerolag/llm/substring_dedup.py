@@ -70,11 +70,9 @@ def _anchor_lengths(min_bytes: int) -> list[int]:
 
 def _runs_with_shared_anchors(texts: DataFrame, min_bytes: int, scratch: Scratch) -> DataFrame:
     """Per document, the ``runs`` that may hold a repeat."""
-    anchor_bytes = _anchor_lengths(min_bytes)[0]
     whole_texts = texts.select(*IDENTITY, F.lit(0).alias("start"), "text")
     with Scratch(texts.sparkSession, "anchors") as own:
-        schema = f"{_RUN_COLUMNS}, anchor long"
-        runs = own.store(map_slices(whole_texts, lambda rows: _runs(rows, min_bytes, anchor_bytes), schema, _SLICE_BYTES))
+        runs = own.store(_cut_into_runs(whole_texts, min_bytes, _anchor_lengths(min_bytes)[0], with_text=False))
         shared = own.store(runs.groupBy("anchor").count().where("count > 1").select("anchor"))
         by_document = runs.join(never_broadcast(shared), "anchor", "left_semi").groupBy(*IDENTITY)
         return scratch.store(by_document.agg(F.collect_set(F.struct("start", "n_windows", "anchor")).alias("runs")))
@@ -87,10 +85,6 @@ def _in_bounded_groups(pieces: DataFrame, min_bytes: int, max_pieces: int, scrat
         firsts = copies.groupBy("anchor", "text").agg(F.min(F.struct(*_POSITION)).alias("first"))
         return scratch.store(firsts.select("anchor", "text", "first.*"))
 
-    def cut_anew(crowded: DataFrame, anchor_bytes: int) -> DataFrame:
-        schema = f"{_RUN_COLUMNS}, anchor long, text binary"
-        return map_slices(crowded, lambda rows: _runs(rows, min_bytes, anchor_bytes, with_text=True), schema, _SLICE_BYTES)
-
     settled, pieces = [], first_copies(pieces)
     for anchor_bytes in _anchor_lengths(min_bytes)[1:]:
         hot = scratch.store(pieces.groupBy("anchor").count().where(f"count > {max_pieces}"))
@@ -98,11 +92,17 @@ def _in_bounded_groups(pieces: DataFrame, min_bytes: int, max_pieces: int, scrat
             break
         marked = lookup_join(pieces, hot, ["anchor"])
         settled.append(marked.where("count IS NULL").drop("count"))
-        pieces = first_copies(cut_anew(marked.where("count IS NOT NULL").repartition(*_POSITION), anchor_bytes))
+        crowded = marked.where("count IS NOT NULL").repartition(*_POSITION)
+        pieces = first_copies(_cut_into_runs(crowded, min_bytes, anchor_bytes, with_text=True))
     return reduce(DataFrame.unionByName, settled, pieces)
 
 
-def _runs(rows: pa.RecordBatch, min_bytes: int, anchor_bytes: int, with_text: bool = False) -> pa.RecordBatch:
+def _cut_into_runs(texts: DataFrame, min_bytes: int, anchor_bytes: int, with_text: bool) -> DataFrame:
+    schema = f"{_RUN_COLUMNS}, anchor long{', text binary' if with_text else ''}"
+    return map_slices(texts, lambda rows: _runs(rows, min_bytes, anchor_bytes, with_text), schema, _SLICE_BYTES)
+
+
+def _runs(rows: pa.RecordBatch, min_bytes: int, anchor_bytes: int, with_text: bool) -> pa.RecordBatch:
     """The runs of windows with one anchor in texts that lie at ``start`` in their documents.
 
     A run also ends wherever a copy of its anchor enters or leaves the window. All its windows then
@@ -169,7 +169,8 @@ def _first_occurrences(groups: pa.RecordBatch, min_bytes: int) -> Batches:
         starts, lengths = runs[:-1][is_first[runs[:-1]]], np.diff(runs)[is_first[runs[:-1]]]
         positions = ranges(pieces["start"].to_numpy(), n_windows)[starts]
         columns = {name: pieces[name].take(owners[starts]) for name in IDENTITY}
-        found.append(pa.record_batch(columns | {"start": positions.astype(np.int32), "n_windows": lengths.astype(np.int32)}))
+        columns |= {"start": positions.astype(np.int32), "n_windows": lengths.astype(np.int32)}
+        found.append(pa.record_batch(columns))
     yield pa.concat_batches(found)
 
 

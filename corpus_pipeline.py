@@ -29,7 +29,7 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of similar lines. A document with nothing left goes; ``n_chars`` follows the text."""
+    """Keep the first of each group of similar lines. An emptied document goes; ``n_chars`` follows the text."""
     cleaned = drop_repeated_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 

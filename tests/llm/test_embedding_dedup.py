@@ -56,7 +56,8 @@ def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (None, [2.0, 2.0])]
     others = [(30, [1.0, 1.0, 0.0]), (31, [5.0]), (32, [0.1]), (33, [-1.0])]
-    table = local_table(spark, [*enumerate(unusable), *usable, *others], SCHEMA).selectExpr("*", "1 AS node", "2 AS kept")
+    table = local_table(spark, [*enumerate(unusable), *usable, *others], SCHEMA)
+    table = table.selectExpr("*", "1 AS node", "2 AS kept")
     expected = [(row, 0, row, True) for row in [*range(12), 30, 33]] + [(31, 1, 31, True), (32, 1, 31, False)]
     expected += [(vec_id, 3, 20, vec_id == 20) for vec_id, _ in usable]
     assert sorted(map(tuple, embedding_groups(table).collect()), key=repr) == sorted(expected, key=repr)

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from aerolag.llm.html_extraction import Costs, extract_main_text, main_text
+from aerolag.llm.html_extraction import Costs, extract_main_text, fit_costs, main_text
 from aerolag.llm.min_cut import source_side
 from aerolag.llm.queries import extract_pages
 from aerolag.runtime import local_table
@@ -24,14 +24,17 @@ LAYOUTS = {
     f"<aside><p>{NOISE}</aside><footer>{NOISE}</footer>",
     "class names": f"<div id='cookieBanner'>{NOISE}</div><div class='with-sidebar'><div class='post-body'>{STORY}</div>"
     f"<div class='sidebar'><p>{NOISE}</p></div></div>".replace(NOISE, NOISE[:90]),
-    "no hints": f"<div>{LINKS}</div><div>{STORY}</div><div>" + f"<div><b>Someone</b><p>{NOISE}</p></div>" * 4 + "</div>",
+    "no hints": f"<div>{LINKS}</div><div>{STORY}</div><div>" + f"<div><b>Name</b><p>{NOISE}</p></div>" * 4 + "</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>Buy now<tr><td>All rights reserved</table>",
     "comments inside": f"<article>{STORY}<section id='comments'>" + f"<article><p>{NOISE}</p></article>" * 5,
     "advert inside": "<article>" + STORY.replace("<p>Short", f"<div class='ad'>{NOISE}</div><p>Short") + "</article>",
-    "header inside": "<article>" + STORY.replace("<h1>", "<header><h1>").replace("</h1>", "</h1><p>By someone</header>"),
+    "header inside": "<article>" + STORY.replace("<h1>", "<header><h1>").replace("</h1>", "</h1><p>A byline</header>"),
     "form around": f"<form><div>{LINKS}</div><div>{STORY}</div></form><form><label>{NOISE[:99]}</label></form>",
     "sections": f"<div><h1>Title</h1><div class='t'><p>{ONE}<p>Short.</div><div class='t'><p>{TWO}</div></div>{LINKS}",
     "hidden": f"<title>x</title><script>a='</p>'</script><style>p{{}}</style><!-- <p>x -->{STORY}<p hidden>{NOISE}",
+    "site name": f"<div><h1>Site</h1>{LINKS}</div><div>{STORY}</div>",
+    "tagged article": f"<article class='post tag-social'>{STORY}</article><div id='comments'>{NOISE * 3}</div>",
+    "divisions only": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div><div>All rights reserved</div>",
     "open link": f"<nav><a href='/'>Home</nav><article><![if x]>{STORY}</b></span></article>",
 }
 
@@ -55,6 +58,13 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]) == STORY_TEXT
 
 
+def test_weights_fitted_on_some_layouts_serve_others(spark):
+    pages = list(LAYOUTS.values())
+    labelled = [(page, STORY_TEXT) for page in [*pages[:7], "", None]]
+    costs = fit_costs(local_table(spark, labelled, "html string, text string"))
+    assert costs != Costs() and {main_text(page, costs) for page in pages[7:]} == {STORY_TEXT}
+
+
 def test_neighbours_keep_a_link_that_the_classifier_alone_would_drop():
     page = f"<article><p>{ONE}<p><a href='/s'>The source</a><p>{TWO}</article>"
     assert main_text(page) == f"{ONE}\nThe source\n{TWO}"
