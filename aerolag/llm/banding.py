@@ -47,11 +47,6 @@ class Banding:
     def digest_words(self) -> int:
         return math.ceil(self.coordinates / COORDINATES_PER_WORD)
 
-    @property
-    def recall(self) -> float:
-        """The chance that a pair right at the threshold shares a bucket; it is higher for all others."""
-        return 1 - (1 - (self.percent / 100) ** self.rows) ** self.bands
-
     def may_be_similar(self, digest: str, other: str) -> Column:
         """False if two digests differ in more places than those of a link do once in a million."""
         n, chance = self.coordinates, (1 - self.percent / 100) * 3 / 4
@@ -75,15 +70,32 @@ class Similarity(Protocol):
         """Of rows of ``node``, ``other``, ``text`` and ``other_text``, the ``node`` and ``other`` of the links."""
 
 
-def verified_components(sketches: DataFrame, texts: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
+@dataclass(frozen=True)
+class Candidates:
+    """The ``members`` of buckets that hold several nodes, each with its ``hub``, and those ``nodes`` with digests."""
+
+    members: DataFrame
+    nodes: DataFrame
+
+
+def find_candidates(sketches: DataFrame, scratch: Scratch) -> Candidates:
+    """``sketches`` has one row of ``node``, ``copies``, ``buckets`` and ``digest`` per node, and is read repeatedly."""
+    members = sketches.select("node", "copies", F.explode("buckets").alias("bucket"))
+    shared = scratch.store(members.groupBy("bucket").count().where("count > 1").select("bucket"))
+    members = scratch.store(lookup_join(members, shared, ["bucket"], how="inner"))
+    # Ties are broken alike in all buckets, so a node meets few different hubs.
+    standing = F.expr("shiftleft(least(copies, 2147483647), 32) + hash(node)")
+    hubs = scratch.store(members.groupBy("bucket").agg(F.max_by("node", standing).alias("hub")))
+    nodes = sketches.select("node", "digest").join(members.select("node").distinct(), "node")
+    return Candidates(scratch.store(members.select("bucket", "node").join(hubs, "bucket")), scratch.store(nodes))
+
+
+def verified_components(candidates: Candidates, texts: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
     """The ``connected_components`` of the links among nodes that share a bucket.
 
-    ``sketches`` has one row of ``node``, ``copies``, ``buckets`` and ``digest`` per node, and is read
-    several times. ``texts`` has ``node`` and ``text``, and is read once.
+    ``texts`` has the ``node`` and ``text`` of each candidate, at least once.
     """
-    members = scratch.store(_members_of_shared_buckets(sketches, scratch))
-    candidates = scratch.store(sketches.select("node", "digest").join(members.select("node").distinct(), "node"))
-    texts = scratch.store(lookup_join(texts, candidates.select("node"), ["node"], how="inner").distinct())
+    texts = scratch.store(texts.select("node", "text").distinct())
 
     def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
         others = table.selectExpr("node AS other", f"{column} AS other_{column}")
@@ -92,8 +104,8 @@ def verified_components(sketches: DataFrame, texts: DataFrame, rule: Similarity,
     def verified(pairs: DataFrame) -> DataFrame:
         return scratch.store(rule.similar_pairs(with_both(pairs, texts, "text")))
 
-    spokes = members.where("node != hub")
-    to_hubs = with_both(spokes.selectExpr("node", "hub AS other").distinct(), candidates, "digest")
+    spokes = candidates.members.where("node != hub")
+    to_hubs = with_both(spokes.selectExpr("node", "hub AS other").distinct(), candidates.nodes, "digest")
     to_hubs = to_hubs.where(rule.banding.may_be_similar("digest", "other_digest")).select("node", "other")
     components = connected_components(verified(scratch.store(to_hubs)), scratch)
 
@@ -101,23 +113,14 @@ def verified_components(sketches: DataFrame, texts: DataFrame, rule: Similarity,
     unsettled = scratch.store(_members_of_mixed_buckets(scratch.store(labelled), scratch))
     if unsettled.isEmpty():
         return components
-    profiles = _parities(rule.shingle_hashes(texts.join(unsettled, "node", "left_semi"))).join(candidates, "node")
-    undecided = scratch.store(_pairs_across_components(unsettled.join(scratch.store(profiles), "node"), rule.banding))
+    parities = _parities(rule.shingle_hashes(texts.join(unsettled, "node", "left_semi")))
+    profiles = scratch.store(parities.join(candidates.nodes, "node"))
+    undecided = scratch.store(_pairs_across_components(unsettled.join(profiles, "node"), rule.banding))
     if undecided.isEmpty() or (late_links := verified(undecided)).isEmpty():
         return components
     return connected_components(components.union(late_links), scratch)
 
 
-def _members_of_shared_buckets(sketches: DataFrame, scratch: Scratch) -> DataFrame:
-    members = sketches.select("node", "copies", F.explode("buckets").alias("bucket"))
-    shared = scratch.store(members.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = scratch.store(lookup_join(members, shared, ["bucket"], how="inner"))
-    # Ties are broken alike in all buckets, so a node meets few different hubs.
-    standing = F.expr("shiftleft(least(copies, 2147483647), 32) + hash(node)")
-    hubs = scratch.store(members.groupBy("bucket").agg(F.max_by("node", standing).alias("hub")))
-    return members.select("bucket", "node").join(hubs, "bucket")
-
-
 def _members_of_mixed_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of buckets that hold several components, with the bucket's ``largest`` one and its ``n_tiles``."""
     by_component = members.groupBy("bucket", "component").count()

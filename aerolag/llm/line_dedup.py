@@ -8,48 +8,70 @@ line is shuffled only if it is a candidate.
 
 from __future__ import annotations
 
-import random
 from dataclasses import dataclass
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolag.llm.banding import COORDINATES_PER_WORD, Banding, verified_components
+from aerolag.llm.banding import COORDINATES_PER_WORD, Banding, find_candidates, verified_components
 from aerolag.llm.scratch import Scratch, stored
 from aerolag.llm.tables import IDENTITY, identity, texts_of
 from aerolag.operators.lookup import lookup_join
 
-_SHINGLES_PER_ROW = 8
+_SHINGLES_PER_ROW = 16
+
+# The golden section of 2**64. Its multiples lie evenly, so the coordinates of a short line pick different shingles.
+_MASK_STEP = 0x9E3779B97F4A7C15
 
 # In UTF-32 a shingle is found by its offset, where UTF-8 would have to be walked from the start.
 _CHARACTER_BYTES = 4
 
 
+@dataclass(frozen=True)
+class RingBanding(Banding):
+    """Bands that share their coordinates, which lie on a ring with one band starting at each.
+
+    Every coordinate costs a comparison per character of the corpus. The ``marks`` of a band all lie
+    at different distances, so two bands share one coordinate at most and fail almost independently.
+    That gives the recall of separate bands from half the coordinates.
+    """
+
+    marks: tuple[int, ...] = (0, 1, 4, 6, 15, 25)
+
+    @property
+    def coordinates(self) -> int:
+        return self.bands
+
+    def band(self, start: int) -> list[int]:
+        return [(start + mark) % self.coordinates for mark in self.marks[: self.rows]]
+
+
 @dataclass(frozen=True)
 class SimilarLines:
     """Lines are linked if their sets of ``shingle_chars`` characters in a row are as similar as ``banding`` says.
 
-    A shorter line is one shingle. Case and spacing count. The default bands find 99.1% of the pairs
-    right at 80%, and 99.99% of those at 90%.
+    A shorter line is one shingle. Case and spacing count. The default bands find 99.2% of the pairs
+    right at 80%, and 99.98% of those at 90%.
     """
 
     shingle_chars: int = 7
-    banding: Banding = Banding(percent=80, bands=9, rows=4)
+    banding: RingBanding = RingBanding(percent=80, bands=17, rows=4)
 
     def shingle_hashes(self, texts: DataFrame) -> DataFrame:
-        return texts.selectExpr("node", f"{_shingle_set('text', self)} AS shingles")
+        return texts.selectExpr("node", f"array_distinct({_shingles('text', self)}) AS shingles")
 
     def similar_pairs(self, pairs: DataFrame) -> DataFrame:
-        """A filter cannot be pushed through ``inline``, so each set is built once."""
-        sets = (f"{_shingle_set(text, self)} AS {name}" for text, name in (("text", "ours"), ("other_text", "theirs")))
-        sizes = "struct(size(ours) + size(theirs) AS total, size(array_intersect(ours, theirs)) AS common)"
-        return (
-            pairs.selectExpr("node", "other", *sets)
-            .selectExpr("node", "other", f"inline(array({sizes}))")
-            .where(f"100L * common >= {self.banding.percent}L * (total - common)")
-            .select("node", "other")
-        )
+        """The lengths of the shingle lists bound the sizes of the sets, which often settles a pair sooner."""
+        percent = self.banding.percent
+        ours, theirs = _shingles("text", self), _shingles("other_text", self)
+        lists = pairs.selectExpr("node", "other", f"{ours} AS ours", f"{theirs} AS theirs")
+        is_link = f"""
+            CASE WHEN 100L * common >= {percent}L * (size(ours) + size(theirs) - common) THEN true
+                 WHEN 100L * common < {percent}L * size(array_distinct(ours)) THEN false
+                 ELSE 100L * common >= {percent}L * size(array_union(ours, theirs)) END"""
+        counted = lists.withColumn("common", _computed_once(F.size(F.array_intersect("ours", "theirs"))))
+        return counted.where(is_link).select("node", "other")
 
 
 def dedupe_lines(docs: DataFrame, rule: SimilarLines = SimilarLines()) -> DataFrame:
@@ -67,7 +89,8 @@ def dedupe_lines(docs: DataFrame, rule: SimilarLines = SimilarLines()) -> DataFr
 
 def drop_repeated_lines(docs: DataFrame, rule: SimilarLines = SimilarLines()) -> DataFrame:
     """All columns of ``docs`` with the text of ``dedupe_lines``. A document that loses all it said goes."""
-    cleaned = _without_repeats(docs, rule).where(F.col("removed").isNull() | F.col("text").rlike(r"\S"))
+    cleaned = _without_repeats(docs, rule).withColumn("text", _computed_once(F.col("text")))
+    cleaned = cleaned.where(F.col("removed").isNull() | _has_content())
     return cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
@@ -77,7 +100,7 @@ def _without_repeats(docs: DataFrame, rule: SimilarLines) -> DataFrame:
     return (
         lookup_join(rows, _removed_lines(docs, rule), IDENTITY)
         .withColumn("lines", F.split("row.text", "\n"))
-        .withColumn("text", F.when(F.isnull("removed"), F.col("row.text")).otherwise(F.array_join(F.expr(remaining), "\n")))
+        .withColumn("text", F.coalesce(F.array_join(F.expr(remaining), "\n"), "row.text"))
     )
 
 
@@ -87,13 +110,20 @@ def _removed_lines(docs: DataFrame, rule: SimilarLines) -> DataFrame:
         texts_of(docs)
         .select(*identity(), "text")
         .select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("number", "text"))
-        .where(F.col("text").rlike(r"\S"))
+        .where(_has_content())
         .withColumn("node", F.xxhash64("text"))
     )
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
         sketches = scratch.store(_sketches(lines, rule))
-        components = verified_components(sketches, lines.select("node", "text"), rule, scratch)
-        labelled = lookup_join(lines.drop("text"), components, ["node"])
+        candidates = find_candidates(sketches, scratch)
+        # One more pass finds where the lines are that have a copy or a candidate, and the text of the latter.
+        wanted = candidates.nodes.selectExpr("node", "true AS is_candidate")
+        wanted = scratch.store(wanted.join(sketches.where("copies > 1").select("node"), "node", "full"))
+        found = lookup_join(lines, wanted, ["node"], how="inner")
+        found = scratch.store(found.withColumn("text", F.when(F.col("is_candidate"), F.col("text"))))
+        components = verified_components(candidates, found.where("is_candidate"), rule, scratch)
+
+        labelled = found.join(components, "node", "left")
         position = F.struct(*IDENTITY, "number").alias("position")
         labelled = scratch.store(labelled.select(F.coalesce("component", "node").alias("component"), position))
         firsts = labelled.groupBy("component").agg(F.min("position").alias("first"), F.count("*").alias("size"))
@@ -110,17 +140,18 @@ def _sketches(lines: DataFrame, rule: SimilarLines) -> DataFrame:
     instead, and the aggregate also folds the copies of a line before the shuffle.
     """
     banding, width = rule.banding, rule.shingle_chars * _CHARACTER_BYTES
-    shingles, minima, masks = {}, {}, random.Random(0)
+    shingles, minima = {}, {}
     for place in range(_SHINGLES_PER_ROW):
         shingle = f"substring(characters, least(start + {place * _CHARACTER_BYTES}, last), {width})"
-        shingles[f"shingle_{place}"] = f"int(shiftright(xxhash64({shingle}), 32))"
+        shingles[f"shingle_{place}"] = f"xxhash64({shingle})"
     for coordinate in range(banding.coordinates):
-        mask = masks.getrandbits(32) - 2**31
-        minima[f"min_{coordinate}"] = f"bigint(min(least({', '.join(f'{name} ^ {mask}' for name in shingles)})))"
-    buckets = (f"xxhash64({', '.join(band)})" for band in batched(minima, banding.rows))
-    digest = (
+        mask = (coordinate + 1) * _MASK_STEP % 2**64 - 2**63
+        minima[f"min_{coordinate}"] = f"min(least({', '.join(f'{name} ^ {mask}L' for name in shingles)}))"
+    names = list(minima)
+    buckets = ", ".join(f"xxhash64({', '.join(names[i] for i in banding.band(j))})" for j in range(banding.bands))
+    digest = ", ".join(
         " | ".join(f"shiftleft({name} & 3, {2 * place})" for place, name in enumerate(word))
-        for word in batched(minima, COORDINATES_PER_WORD)
+        for word in batched(names, COORDINATES_PER_WORD)
     )
     return (
         lines.selectExpr("node", f"coalesce({_characters('text')}, X'') AS characters")
@@ -129,15 +160,24 @@ def _sketches(lines: DataFrame, rule: SimilarLines) -> DataFrame:
         .selectExpr("node", "start", *(f"{sql} AS {name}" for name, sql in shingles.items()))
         .groupBy("node")
         .agg(F.expr("count_if(start = 1) AS copies"), *(F.expr(sql).alias(name) for name, sql in minima.items()))
-        .selectExpr("node", "copies", f"array({', '.join(buckets)}) AS buckets", f"array({', '.join(digest)}) AS digest")
+        .selectExpr("node", "copies", f"array({buckets}) AS buckets", f"array({digest}) AS digest")
     )
 
 
-def _shingle_set(text: str, rule: SimilarLines) -> str:
+def _computed_once(value: Column) -> Column:
+    """A filter that is pushed through a projection repeats its expressions; it cannot pass an explode."""
+    return F.explode_outer(F.array(value))
+
+
+def _has_content() -> Column:
+    return F.ltrim("text", F.lit(" \t\n\v\f\r")) != ""
+
+
+def _shingles(text: str, rule: SimilarLines) -> str:
     """The one-element ``transform`` names the encoded line, which Spark would otherwise copy for every shingle."""
     starts = f"sequence(1, {_last_start('line', rule)}, {_CHARACTER_BYTES})"
     shingles = f"transform({starts}, at -> xxhash64(substring(line, at, {rule.shingle_chars * _CHARACTER_BYTES})))"
-    return f"array_distinct(transform(array({_characters(text)}), line -> {shingles})[0])"
+    return f"transform(array({_characters(text)}), line -> {shingles})[0]"
 
 
 def _characters(text: str) -> str:

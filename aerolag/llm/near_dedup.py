@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.llm.arrays import GOLDEN, list_array, mix, offsets_of, owners_of, ranges
-from aerolag.llm.banding import COORDINATES_PER_WORD, Banding, verified_components
+from aerolag.llm.banding import COORDINATES_PER_WORD, Banding, find_candidates, verified_components
 from aerolag.llm.components import with_leaders
 from aerolag.llm.scratch import Scratch, stored
 from aerolag.llm.tables import IDENTITY, LAST_ID, identity, texts_of
@@ -110,12 +110,10 @@ def _grouped(docs: DataFrame, rule: NearDuplicates) -> DataFrame:
         sets = rows.where("n_shingles > 0").groupBy(*fingerprint)
         sets = sets.agg(F.min(F.struct(*IDENTITY, "node")).alias("first"), F.count("*").alias("copies"))
         sets = scratch.store(sets.selectExpr(*fingerprint, "first", "first.node", "copies"))
-        components = verified_components(
-            scratch.store(rows.select("node", "buckets", "digest").join(sets.select("node", "copies"), "node")),
-            lookup_join(texts, sets.select("first.*"), IDENTITY, how="inner").select("node", "text"),
-            rule,
-            scratch,
-        )
+        sketches = scratch.store(rows.select("node", "buckets", "digest").join(sets.select("node", "copies"), "node"))
+        candidates = find_candidates(sketches, scratch)
+        wanted = scratch.store(sets.select("first.*").join(candidates.nodes, "node", "left_semi"))
+        components = verified_components(candidates, lookup_join(texts, wanted, IDENTITY, how="inner"), rule, scratch)
         leaders = scratch.store(with_leaders(sets, components, scratch).select(*fingerprint, "leader"))
         leader = F.coalesce("leader", F.struct(*IDENTITY, "node")).alias("leader")
         grouped = rows.join(leaders, fingerprint, "left").select("doc_id", *IDENTITY, "n_shingles", leader)

@@ -39,9 +39,12 @@ class Scratch:
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
-    """Once a table is written its shuffle files are of no use, so they go at once."""
+    """Once a table is written its shuffle files are of no use, so they go at once.
+
+    Columns are mostly hashes and texts, for which Parquet would build a dictionary only to drop it.
+    """
     with _setting(df.sparkSession, _SHUFFLE_CLEANUP, "true"):
-        df.write.parquet(path)
+        df.write.option("parquet.enable.dictionary", "false").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -5,7 +5,7 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from aerolag.llm.banding import Banding, verified_components
+from aerolag.llm.banding import find_candidates, verified_components
 from aerolag.llm.components import connected_components
 from aerolag.llm.line_dedup import SimilarLines
 from aerolag.llm.scratch import Scratch
@@ -32,7 +32,8 @@ def test_groups_arrive_whole_across_batches(spark, configure):
     def sizes(groups):
         yield pa.record_batch({"size": groups["key"].value_counts().field("counts")})
 
-    assert map_groups(spark.range(200).selectExpr("id % 10 AS key"), "key", sizes, "size long").collect() == [(20,)] * 10
+    rows = spark.range(200).selectExpr("id % 10 AS key")
+    assert map_groups(rows, "key", sizes, "size long").collect() == [(20,)] * 10
 
 
 def test_components_of_a_long_path_a_star_and_repeated_links(spark):
@@ -52,5 +53,5 @@ def test_links_are_found_in_a_hot_bucket_whose_hub_is_like_no_member(spark, as_i
     sketches = nodes.selectExpr("node", "if(node = 0, 9L, 1L) AS copies", "array(7L) AS buckets", "array(0L) AS digest")
     texts = nodes.selectExpr("node", "if(node = 0, 'hub', string(node % 3)) AS text")
     with Scratch(spark, "test") as scratch:
-        found = verified_components(sketches, texts, SimilarLines(banding=Banding(80, bands=8, rows=4)), scratch)
+        found = verified_components(find_candidates(sketches, scratch), texts, SimilarLines(), scratch)
         assert dict(found.collect()) == {node: node % 3 or 3 for node in range(4, 200)}

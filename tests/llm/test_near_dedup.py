@@ -27,19 +27,25 @@ def test_a_sketch_depends_on_its_own_set_alone():
     elements = np.random.default_rng(0).integers(2**64, size=505, dtype=np.uint64)
     together = similarity_sketches(elements, np.array([500, 0, 5]), 64)
     np.testing.assert_array_equal(together[2], similarity_sketches(elements[:-6:-1], np.array([5]), 64)[0])
-    assert NearDuplicates().banding.recall > 0.9999
+
+
+def test_the_bands_find_nearly_every_pair_at_the_threshold():
+    banding = NearDuplicates().banding
+    assert (1 - 0.75**banding.rows) ** banding.bands < 0.0001
 
 
 def test_groups_equal_brute_force(spark, small_dir):
     chance, story, passage, long = random.Random(0), prose(1, 120), prose(2, 60), prose(3, 30_000)
-    texts = [None, "", " \t\n", " \t\n", "One two", "one\x0bTWO ", "one two three", "É", "é", "a\xa0b", "a b", "a " * 99]
+    texts = [None, "", " \t\n", " \t\n", "One two", "one\x0bTWO ", "one two three"]
+    texts += ["É", "é", "a\xa0b", "a b", "a " * 99]
     texts += [swapped(story, *chance.sample(range(120), chance.randint(0, 5))) for _ in range(120)] + [story] * 50
     texts += [f"{passage} {prose(seed, 25)}" for seed in range(10, 70)]
     texts += [" ".join(words(4, 400)[start : start + 74]) for start in range(0, 200, 10)]
     texts += [prose(5, 104), prose(5, 79), prose(6, 104), prose(6, 78), long, swapped(long, 29_990)]
     rows = [*enumerate(texts, start=1_000), *stored_texts(small_dir)]
     sets = {doc_id: shingles(text) for doc_id, text in rows}
-    least = least_reachable(sets, (pair for pair in itertools.combinations(sets, 2) if is_similar(*map(sets.get, pair), 75)))
+    links = (pair for pair in itertools.combinations(sets, 2) if is_similar(*map(sets.get, pair), 75))
+    least = least_reachable(sets, links)
     expected = [(doc_id, len(sets[doc_id]), least[doc_id], least[doc_id] == doc_id) for doc_id in sorted(sets)]
     assert sorted(near_duplicate_groups(documents(spark, rows)).collect()) == expected
 
