@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, Strin
 
 from aerolag.functions.sql_text import quoted
 from aerolag.operators.columns import ROW_ID
-from aerolag.operators.skew import SAMPLES_PER_SLICE, sample_slices
+from aerolag.operators.skew import SAMPLES_PER_SLICE, sample_slices, slice_count
 from aerolag.runtime import local_table
 
 BROADCAST_BYTES = "spark.aerolag.broadcastBytes"
@@ -58,6 +58,7 @@ def lookup_join(
     how: str = "left",
     match_nulls: bool = False,
     small: bool | None = None,
+    fact_counts: str | None = None,
 ) -> DataFrame:
     """Append the other columns of ``table`` to the facts with the same ``keys``.
 
@@ -65,11 +66,13 @@ def lookup_join(
 
     ``small`` says whether ``table`` may be broadcast; it is measured if not given. A larger table
     is joined by a shuffle in which each hot key of the facts is spread over many tasks.
+    Finding those keys takes two passes over the facts, unless ``fact_counts`` names a column of
+    ``table`` that holds the number of facts with each key, and the keys that it lacks are rare.
     """
     if small is None:
         small = fits_broadcast(table)
     if not small and not facts.isStreaming:
-        salts = _hot_key_salts(facts, keys)
+        salts = _counted_salts(facts, table, keys, fact_counts) if fact_counts else _hot_key_salts(facts, keys)
         if salts:
             facts, table = _salted(facts, table, keys, salts)
             return _join(facts, never_broadcast(table), [*keys, "_salt"], how, match_nulls).drop("_salt")
@@ -89,13 +92,25 @@ def _hot_key_salts(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: n // SAMPLES_PER_SLICE for key, n in sampled.items() if n >= 2 * SAMPLES_PER_SLICE}
 
 
+def _counted_salts(facts: DataFrame, table: DataFrame, keys: Sequence[str], counts: str) -> dict[int, int]:
+    """``_hot_key_salts`` without reading the facts. There are no more such keys than slices."""
+    n_rows = table.agg(F.sum(quoted(counts))).first()[0] or 0
+    slice_rows = max(1, n_rows // slice_count(table.sparkSession, n_rows))
+    spans = table.select(_key_hash(facts, keys), F.expr(f"{quoted(counts)} div {slice_rows}L").alias("_salts"))
+    return dict(spans.where("_salts >= 2").collect())
+
+
+def _key_hash(facts: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(quoted(key)).cast(facts.schema[key].dataType) for key in keys))
+
+
 def _salted(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], salts: dict[int, int]
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the facts of a hot key over its salts and give every salt a copy of the table's rows."""
     # One row per hot key, so fewer rows than there are slices.
     hot = F.broadcast(local_table(facts.sparkSession, salts.items(), "_hot_key bigint, _salts int"))
-    key_hash = F.xxhash64(*(F.col(quoted(key)).cast(facts.schema[key].dataType) for key in keys))
+    key_hash = _key_hash(facts, keys)
     n_salts = F.coalesce("_salts", F.lit(1))
     # The salt comes from the row's content, so a task that is run again deals its rows alike.
     identity = [ROW_ID] if ROW_ID in facts.columns else map(quoted, facts.columns)

@@ -46,3 +46,15 @@ def test_size_is_measured_in_bytes_rather_than_rows(spark, configure):
     assert not fits_broadcast(spark.range(10).selectExpr("repeat('x', 2000) AS text"))
     assert not fits_broadcast(spark.range(10).selectExpr("sequence(1, 200) AS list"))
     assert not fits_broadcast(spark.range(10).selectExpr("array(repeat('x', 2000)) AS texts"))
+
+
+def test_known_counts_spread_a_hot_key_without_a_look_at_the_facts(spark, facts, as_if_huge, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    counted = local_table(spark, [("hot", 2_000), ("k2", 4)], "key string, n long")
+    unreadable = facts.where("assert_true(row_id + rand() < 0) IS NULL")
+    assert lookup_join(unreadable, counted, ["key"], fact_counts="n").columns == ["row_id", "key", "n"]
+
+    joined = lookup_join(facts, counted, ["key"], fact_counts="n").withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in joined if row.key == "hot"}) >= 4
+    assert sorted(row[:3] for row in joined) == [(*fact, {"hot": 2_000, "k2": 4}.get(fact[1])) for fact in FACTS]
+    assert lookup_join(facts, counted.limit(0), ["key"], small=False, fact_counts="n").count() == len(FACTS)
