@@ -81,8 +81,8 @@ class Candidates:
 def find_candidates(sketches: DataFrame, scratch: Scratch) -> Candidates:
     """``sketches`` has one row of ``node``, ``copies``, ``buckets`` and ``digest`` per node, and is read repeatedly."""
     members = sketches.select("node", "copies", F.explode("buckets").alias("bucket"))
-    shared = scratch.store(members.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = scratch.store(lookup_join(members, shared, ["bucket"], how="inner"))
+    shared = scratch.store(members.groupBy("bucket").count().where("count > 1"))
+    members = scratch.store(lookup_join(members, shared, ["bucket"], how="inner", fact_counts="count").drop("count"))
     # Ties are broken alike in all buckets, so a node meets few different hubs.
     standing = F.expr("shiftleft(least(copies, 2147483647), 32) + hash(node)")
     hubs = scratch.store(members.groupBy("bucket").agg(F.max_by("node", standing).alias("hub")))

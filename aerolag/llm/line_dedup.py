@@ -117,10 +117,10 @@ def _removed_lines(docs: DataFrame, rule: SimilarLines) -> DataFrame:
         sketches = scratch.store(_sketches(lines, rule))
         candidates = find_candidates(sketches, scratch)
         # One more pass finds where the lines are that have a copy or a candidate, and the text of the latter.
-        wanted = candidates.nodes.selectExpr("node", "true AS is_candidate")
-        wanted = scratch.store(wanted.join(sketches.where("copies > 1").select("node"), "node", "full"))
-        found = lookup_join(lines, wanted, ["node"], how="inner")
-        found = scratch.store(found.withColumn("text", F.when(F.col("is_candidate"), F.col("text"))))
+        marks = candidates.nodes.selectExpr("node", "true AS is_candidate")
+        wanted = scratch.store(marks.join(sketches.where("copies > 1").select("node", "copies"), "node", "full"))
+        found = lookup_join(lines, wanted.fillna(1, "copies"), ["node"], how="inner", fact_counts="copies")
+        found = scratch.store(found.drop("copies").withColumn("text", F.when(F.col("is_candidate"), F.col("text"))))
         components = verified_components(candidates, found.where("is_candidate"), rule, scratch)
 
         labelled = found.join(components, "node", "left")
