@@ -23,7 +23,7 @@ from aerolag.llm.scratch import Scratch, stored
 from aerolag.llm.tables import IDENTITY, identity, texts_of
 from aerolag.llm.tasks import Batches, map_batches, map_slices
 from aerolag.llm.words import Splitter, sequence_hashes
-from aerolag.operators.lookup import lookup_join
+from aerolag.operators.lookup import fits_broadcast, lookup_join
 
 MAX_FILTER_BITS = 1 << 28
 
@@ -95,11 +95,8 @@ def _with_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) ->
             lambda rows: _seeds(rows, rule, known.value),
             f"place long, version int, {seed_columns}",
         )
-        hits = doc_seeds.drop("n_words").join(
-            item_seeds.selectExpr("seed", "item_id", "n_words AS item_words", "context AS item_context"), "seed"
-        )
         verified = map_batches(
-            hits,
+            _hits(doc_seeds, item_seeds, scratch),
             lambda batches: _verified(batches, rule),
             "place long, version int, item_id long, first_word long, end_word long",
         )
@@ -113,6 +110,16 @@ def _with_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) ->
     return lookup_join(docs.select(F.struct("*").alias("row"), *identity()), found, IDENTITY)
 
 
+def _hits(doc_seeds: DataFrame, item_seeds: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pairs of equal seeds. With a large benchmark, the seeds of a much quoted item are spread over many tasks."""
+    ours = doc_seeds.drop("n_words")
+    theirs = item_seeds.selectExpr("seed", "item_id", "n_words AS item_words", "context AS item_context")
+    if fits_broadcast(theirs):
+        return lookup_join(ours, theirs, ["seed"], how="inner", small=True)
+    # Looking for hot seeds reads them again, which must not hash the corpus again.
+    return lookup_join(scratch.store(ours), theirs, ["seed"], how="inner", small=False)
+
+
 def _seeds(rows: pa.RecordBatch, rule: OverlapRule, known: np.ndarray | None = None) -> pa.RecordBatch:
     """The seeds of each text, or those that may be ``known``, with the words around them; 0 is no word."""
     words = _SPLITTER.split(rows["text"])
