@@ -36,12 +36,15 @@ _PIECES_PER_SORT = 128
 _SLICE_BYTES = 1 << 16
 
 
-def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, max_anchor_pieces: int = 2048) -> DataFrame:
+def remove_repeated_substrings(
+    docs: DataFrame, min_bytes: int = 100, max_anchor_pieces: int = 2048, whole_characters: bool = False
+) -> DataFrame:
     """Per row: ``doc_id``, its ``n_bytes`` of UTF-8, the removed ``spans`` as ``(start, end)``, and the ``kept`` bytes.
 
     A byte goes if it lies in a string of ``min_bytes`` that also starts earlier: in a document with
     a smaller id, or earlier in the same one. Matches never cross documents, may overlap, and are
-    judged on the input. A span can end inside a character, which is why ``kept`` is binary.
+    judged on the input. A span can end inside a character, which is why ``kept`` is binary. With
+    ``whole_characters`` a character goes only if all its bytes do, so ``kept`` can be cast to text.
 
     A null text is empty, and a null id comes last. Rows that agree in id and text are one document
     and get the same answer; different texts with one id are ordered by their hash. Other columns
@@ -59,7 +62,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, max_anchor
         verdicts = stored(suspects.join(firsts, IDENTITY, "left"), "repeated-windows")
     return map_slices(
         texts.join(never_broadcast(verdicts), IDENTITY, "left").drop(*IDENTITY),
-        lambda rows: _cut_out_repeats(rows, min_bytes),
+        lambda rows: _cut_out_repeats(rows, min_bytes, whole_characters),
         "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary",
     )
 
@@ -174,7 +177,7 @@ def _first_occurrences(groups: pa.RecordBatch, min_bytes: int) -> Batches:
     yield pa.concat_batches(found)
 
 
-def _cut_out_repeats(rows: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
+def _cut_out_repeats(rows: pa.RecordBatch, min_bytes: int, whole_characters: bool) -> pa.RecordBatch:
     """Repeats are the suspect windows that are no first occurrence."""
     data, offsets = bytes_of(rows["text"])
     is_repeat = np.zeros(len(data), bool)
@@ -187,6 +190,9 @@ def _cut_out_repeats(rows: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     owners = np.searchsorted(offsets, windows, "right") - 1
     bounds = run_bounds(owners + np.cumsum(np.diff(windows, prepend=0) > min_bytes))
     starts, ends, owners = windows[bounds[:-1]], windows[bounds[1:] - 1] + min_bytes, owners[bounds[:-1]]
+    if whole_characters:
+        starts, ends = _between_characters(data, starts, ends)
+        starts, ends, owners = [values[starts < ends] for values in (starts, ends, owners)]
     spans = pa.StructArray.from_arrays([starts - offsets[owners], ends - offsets[owners]], ["start", "end"])
     n_kept = np.diff(offsets) - np.bincount(owners, ends - starts, len(rows)).astype(np.int64)
     return pa.record_batch(
@@ -197,3 +203,12 @@ def _cut_out_repeats(rows: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
             "kept": binary_array(np.delete(data, ranges(starts, ends - starts)), offsets_of(n_kept)),
         }
     )
+
+
+def _between_characters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Move both ends of each span inwards, past the up to three bytes that continue a UTF-8 character."""
+    continues = np.append((data & 0xC0) == 0x80, False)
+    for _ in range(3):
+        is_open = starts < ends
+        starts, ends = starts + (continues[starts] & is_open), ends - (continues[ends] & is_open)
+    return starts, ends
