@@ -19,7 +19,7 @@ from aerolag.llm.scratch import Scratch, stored
 from aerolag.llm.tables import IDENTITY, identity, texts_of
 from aerolag.operators.lookup import lookup_join
 
-_SHINGLES_PER_ROW = 16
+_SHINGLES_PER_ROW = 32
 
 # The golden section of 2**64. Its multiples lie evenly, so the coordinates of a short line pick different shingles.
 _MASK_STEP = 0x9E3779B97F4A7C15
