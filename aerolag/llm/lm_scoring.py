@@ -6,11 +6,15 @@ is a run of letters and digits, or of other visible characters, in lower case.
 
 Counts and training cover all documents. Training goes in stages that each take a share of them: every
 task runs Adagrad over its rows from the common parameters, and Spark averages the results.
+
+The network reads and predicts classes. A frequent token is a class by itself, and rare tokens form one
+class per power of two of their counts. A token's probability is that of its class times its share of the
+class's occurrences. The counts of all tokens stay in a table, and a join gives each text those it needs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count, repeat
 
@@ -19,27 +23,34 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.llm.arrays import owners_of
-from aerolag.llm.scratch import Scratch
+from aerolag.llm.scratch import Scratch, stored
 from aerolag.llm.tables import text_or_empty
-from aerolag.llm.tasks import Batches, map_batches, map_slices, text_function, text_slices
+from aerolag.llm.tasks import Batches, map_batches, map_slices, text_slices
 from aerolag.llm.window_network import BOUNDARY, Shape, WindowNetwork
 from aerolag.llm.words import Splitter
+from aerolag.operators.lookup import lookup_join
 
-RARE = BOUNDARY + 1
+UNSEEN = BOUNDARY + 1
 
 _SPLITTER = Splitter((r"[\p{L}\p{M}\p{N}]", r"\S"))
+# Leaves room for the tokens of other texts, below any that the corpus has.
+_UNSEEN_COUNT = 0.5
 _COUNTING_BYTES = 1_800_000
 _PARAMETERS_PER_BLOCK = 512
 _FIRST_BATCH, _BATCH_GROWTH, _LARGEST_BATCH = 128, 32, 2048
+_INPUTS = "coalesce(string(row.text), '') AS text", "rare_tokens", "rare_counts"
 
 
 @dataclass(frozen=True)
 class Training:
-    """Each of the ``epochs`` reads every document once, in ``stages`` shares. The model's size is fixed by these."""
+    """Each of the ``epochs`` reads every document once, in ``stages`` shares.
+
+    ``vocabulary`` is the number of the network's ids. Any number of tokens fits them, as rare ones share ids.
+    """
 
     vocabulary: int = 2**16
     shape: Shape = Shape()
@@ -51,83 +62,151 @@ class Training:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the most frequent tokens, whose ids follow ``RARE``. ``n_rare`` other tokens share that id."""
+    """After ``UNSEEN`` come the ids of the classes of rare tokens, then those of the frequent ``tokens`` (hashes).
+
+    ``floors`` are the counts at which those classes begin, and ``counts`` the occurrences of each id.
+    """
 
     tokens: pd.Index
+    floors: np.ndarray
     counts: np.ndarray
-    n_rare: int
 
-    def encode(self, texts: pa.Array, radius: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts with ``radius`` boundaries around each, and the number of tokens in each."""
-        words = _SPLITTER.split(texts)
-        ids = np.full(len(words.starts) + radius * (len(texts) + 1), BOUNDARY)
-        places = np.arange(len(words.starts)) + radius * (words.owners + 1)
-        ids[places] = self.tokens.get_indexer(words.hashes.view(np.int64)) + RARE + 1
-        return ids, words.counts
+    def encode(self, rows: pa.RecordBatch, radius: int) -> tuple[np.ndarray, ...]:
+        """The texts' ids with ``radius`` boundaries around each, every token's share of its id, and the lengths."""
+        words = _SPLITTER.split(rows["text"])
+        hashes = words.hashes.view(np.int64)
+        ids = np.full(len(hashes) + radius * (len(rows) + 1), BOUNDARY)
+        places = np.arange(len(hashes)) + radius * (words.owners + 1)
+        ranks = self.tokens.get_indexer(hashes)
+        ids[places] = ranks + UNSEEN + len(self.floors) + 1
+
+        rare = np.flatnonzero(ranks < 0)
+        n, shares = _joined_counts(rows, hashes[rare]), np.ones(len(ids))
+        classes = UNSEEN + np.searchsorted(self.floors, n, "right")
+        ids[places[rare]], shares[places[rare]] = classes, n / self.counts[classes]
+        return ids, shares, words.counts
 
 
 @dataclass(frozen=True)
-class MaskedModel:
+class Predictor:
+    """The part of a model that every task holds."""
+
     vocabulary: Vocabulary
     network: WindowNetwork
     parameters: np.ndarray
 
 
-def train_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
-    """Learn from the ``text`` of every row. Null and empty texts add nothing, and repeated rows count again.
+@dataclass(frozen=True)
+class MaskedModel:
+    """``token_counts`` has a row of ``token`` and ``n`` for every token of the corpus."""
 
-    The order of the steps follows the partitions, so another layout of the same rows gives slightly other weights.
-    """
-    texts = docs.select(text_or_empty().alias("text"))
-    vocabulary = _count_vocabulary(texts, training.vocabulary)
-    network = WindowNetwork(vocabulary.counts, training.shape)
-    parameters = network.initial_parameters(training.seed)
-    squares = np.full_like(parameters, 1e-6)
-    for epoch in range(training.epochs):
-        stage_of_row = F.pmod(F.xxhash64(F.lit(training.seed + epoch), "text"), training.stages)
-        for stage in range(training.stages):
-            model, share = MaskedModel(vocabulary, network, parameters), texts.where(stage_of_row == stage)
-            parameters, squares = _train_stage(share, model, squares, training.learning_rate)
-    return MaskedModel(vocabulary, network, parameters)
+    predictor: Predictor
+    token_counts: DataFrame
 
 
-def pseudo_likelihood(text: Column, model: MaskedModel) -> Column:
-    """A struct of a whole text's ``n_tokens`` and its ``log_likelihood`` in nats; both 0 if it is null or empty.
+def train_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
+    """Learn from the ``text`` of every row. Null and empty texts add nothing, and repeated rows count again.
 
-    The tokens outside the vocabulary share the probability of ``RARE`` evenly.
+    The order of the steps follows the partitions, so another layout of the same rows gives slightly other weights.
     """
-    shared = SparkSession.active().sparkContext.broadcast(model)
-    result_type = "struct<n_tokens long, log_likelihood double>"
-    return text_function(text, lambda texts: _score(texts, shared.value), result_type)
+    token_counts = stored(_count_tokens(docs), "token-counts")
+    vocabulary = _vocabulary(token_counts, training.vocabulary)
+    with Scratch(docs.sparkSession, "rare-counts") as scratch:
+        counted = _with_rare_counts(docs, vocabulary, token_counts, scratch.store)
+        return MaskedModel(_train(counted, vocabulary, training), token_counts)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Every row with ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity``, which replace columns of those names.
 
-    A lower perplexity means a more typical text; it is null without tokens. Equal texts get equal scores.
+    The likelihood is in nats, and 0 for a null or empty text. A lower perplexity means a more typical text;
+    it is null without tokens. Equal texts get equal scores.
     """
-    score = pseudo_likelihood(F.col("text"), model)
-    scored = docs.withColumns({name: score[name] for name in ("n_tokens", "log_likelihood")})
-    return scored.withColumn("pseudo_perplexity", F.expr("exp(try_divide(-log_likelihood, n_tokens))"))
+    return _scored(_with_rare_counts(docs, model.predictor.vocabulary, model.token_counts), model.predictor)
+
 
+def train_and_score(docs: DataFrame, training: Training = Training()) -> DataFrame:
+    """``score_documents`` with a model of the same rows, whose counts are then joined to them only once."""
+    with Scratch(docs.sparkSession, "token-counts") as scratch:
+        token_counts = scratch.store(_count_tokens(docs))
+        vocabulary = _vocabulary(token_counts, training.vocabulary)
+        counted = _with_rare_counts(docs, vocabulary, token_counts)
+    return _scored(counted, _train(counted, vocabulary, training))
 
-def _count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
-    def count_tokens(rows: pa.RecordBatch) -> pa.RecordBatch:
+
+def _count_tokens(docs: DataFrame) -> DataFrame:
+    def count_slice(rows: pa.RecordBatch) -> pa.RecordBatch:
         tokens, n = np.unique(_SPLITTER.split(rows["text"]).hashes.view(np.int64), return_counts=True)
         return pa.record_batch({"token": tokens, "n": n})
 
-    with Scratch(texts.sparkSession, "token-counts") as scratch:
-        partial = map_slices(texts, count_tokens, "token long, n long", _COUNTING_BYTES)
-        counts = scratch.store(partial.groupBy("token").agg(F.sum("n").alias("n")))
-        n_distinct, n_tokens = counts.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
-        frequent = counts.orderBy(F.desc("n"), "token").limit(size - RARE - 1).toArrow()
+    partial = map_slices(docs.select(text_or_empty().alias("text")), count_slice, "token long, n long", _COUNTING_BYTES)
+    return partial.groupBy("token").agg(F.sum("n").alias("n"))
+
+
+def _vocabulary(token_counts: DataFrame, size: int) -> Vocabulary:
+    """Every token starts in the class of its count. The most frequent move to the ids that are left over."""
+    floor = F.expr("shiftleft(1L, length(bin(n)) - 1)").alias("floor")
+    classes = token_counts.groupBy(floor).agg(F.sum("n").alias("n")).toArrow().sort_by("floor")
+    floors, totals = classes["floor"].to_numpy(), classes["n"].to_numpy().copy()
+    frequent = token_counts.orderBy(F.desc("n"), "token").limit(max(size - UNSEEN - len(floors) - 1, 0)).toArrow()
     n = frequent["n"].to_numpy()
-    # One rare token more than were seen leaves room for those of other texts.
-    by_id = np.concatenate(([0, n_tokens - n.sum() + 1], n))
-    return Vocabulary(pd.Index(frequent["token"].to_numpy()), by_id, n_distinct - len(n) + 1)
+    np.subtract.at(totals, np.searchsorted(floors, n, "right") - 1, n)
+    by_id = np.concatenate(([0, _UNSEEN_COUNT], totals[totals > 0], n))
+    return Vocabulary(pd.Index(frequent["token"].to_numpy()), floors[totals > 0], by_id)
 
 
-def _train_stage(texts: DataFrame, model: MaskedModel, squares: np.ndarray, rate: float) -> tuple[np.ndarray, ...]:
+def _with_rare_counts(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    token_counts: DataFrame,
+    store: Callable[[DataFrame], DataFrame] = lambda table: stored(table, "rare-counts"),
+) -> DataFrame:
+    """Each ``row`` with a ``key`` and its text's ``rare_tokens`` and ``rare_counts``, null if the corpus has none.
+
+    The key is a hash of the text. Two texts with one key only get some counts that they do not need.
+    Both lookup tables grow with the corpus, so neither is broadcast.
+    """
+    frequent = docs.sparkSession.sparkContext.broadcast(vocabulary.tokens)
+
+    def rare_tokens(rows: pa.RecordBatch) -> pa.RecordBatch:
+        words = _SPLITTER.split(rows["text"])
+        hashes = words.hashes.view(np.int64)
+        rare = np.flatnonzero(frequent.value.get_indexer(hashes) < 0)
+        return pa.record_batch({"key": rows["key"].take(words.owners[rare]), "token": hashes[rare]})
+
+    key = F.xxhash64(text_or_empty()).alias("key")
+    with Scratch(docs.sparkSession, "rare-tokens") as scratch:
+        texts = docs.select(key, text_or_empty().alias("text"))
+        wanted = scratch.store(map_slices(texts, rare_tokens, "key long, token long"))
+        found = lookup_join(wanted, token_counts, ["token"], how="inner", small=False).distinct()
+        # A task of the join has few tokens of any one text, so lists are not worth building before the shuffle.
+        lists = found.repartition("key").groupBy("key").agg(F.collect_list(F.struct("token", "n")).alias("rare"))
+        by_text = store(lists.selectExpr("key", "rare.token AS rare_tokens", "rare.n AS rare_counts"))
+    frequent.unpersist()
+    return lookup_join(docs.select(F.struct("*").alias("row"), key), by_text, ["key"], small=False)
+
+
+def _joined_counts(rows: pa.RecordBatch, hashes: np.ndarray) -> np.ndarray:
+    """How often the corpus has each of these rare tokens of the rows."""
+    tokens, first = np.unique(rows["rare_tokens"].flatten().to_numpy(), return_index=True)
+    counts = np.append(rows["rare_counts"].flatten().to_numpy()[first], _UNSEEN_COUNT)
+    return counts[pd.Index(tokens).get_indexer(hashes)]
+
+
+def _train(counted: DataFrame, vocabulary: Vocabulary, training: Training) -> Predictor:
+    network = WindowNetwork(vocabulary.counts, training.shape)
+    parameters = network.initial_parameters(training.seed)
+    squares = np.full_like(parameters, 1e-6)
+    for epoch in range(training.epochs):
+        stage_of_row = F.pmod(F.xxhash64(F.lit(training.seed + epoch), "key"), training.stages)
+        for stage in range(training.stages):
+            model = Predictor(vocabulary, network, parameters)
+            share = counted.where(stage_of_row == stage).selectExpr(*_INPUTS)
+            parameters, squares = _train_stage(share, model, squares, training.learning_rate)
+    return Predictor(vocabulary, network, parameters)
+
+
+def _train_stage(texts: DataFrame, model: Predictor, squares: np.ndarray, rate: float) -> tuple[np.ndarray, ...]:
     """The parameters and Adagrad's sums of squares after ``texts``, averaged over the tasks by their tokens."""
     shared = texts.sparkSession.sparkContext.broadcast((model, squares))
 
@@ -138,7 +217,7 @@ def _train_stage(texts: DataFrame, model: MaskedModel, squares: np.ndarray, rate
         # Small batches first give a short partition enough steps; large ones are cheaper per token.
         sizes = (min(size, _LARGEST_BATCH) for size in count(_FIRST_BATCH, _BATCH_GROWTH))
         for rows in text_slices(batches):
-            ids, counts = start.vocabulary.encode(rows["text"], radius)
+            ids, _, counts = start.vocabulary.encode(rows, radius)
             n_tokens += counts.sum()
             for stretch in _stretches(ids, radius, sizes):
                 gradient = start.network.gradient(state[0], stretch)
@@ -167,11 +246,26 @@ def _stretches(ids: np.ndarray, radius: int, sizes: Iterator[int]) -> Iterator[n
         start += size
 
 
-def _score(texts: pa.Array, model: MaskedModel) -> pa.Array:
+def _scored(counted: DataFrame, model: Predictor) -> DataFrame:
+    shared = counted.sparkSession.sparkContext.broadcast(model)
+
+    def apply(texts: pa.Array, tokens: pa.Array, counts: pa.Array) -> pa.Array:
+        batch = pa.record_batch({"text": texts, "rare_tokens": tokens, "rare_counts": counts})
+        return pa.concat_arrays([_score(rows, shared.value) for rows in text_slices([batch])])
+
+    score = F.arrow_udf(apply, "struct<n_tokens long, log_likelihood double>")(*map(F.expr, _INPUTS))
+    row = F.col("row")
+    for name in ("n_tokens", "log_likelihood"):
+        row = row.withField(name, F.col("score")[name])
+    scored = counted.select("row", score.alias("score")).select(row.alias("row")).select("row.*")
+    return scored.withColumn("pseudo_perplexity", F.expr("exp(try_divide(-log_likelihood, n_tokens))"))
+
+
+def _score(rows: pa.RecordBatch, model: Predictor) -> pa.Array:
     radius = model.network.shape.radius
-    ids, counts = model.vocabulary.encode(texts, radius)
-    scores = np.where(ids == RARE, -np.log(model.vocabulary.n_rare), 0)
+    ids, shares, counts = model.vocabulary.encode(rows, radius)
+    scores = np.log(shares)
     for start, stretch in zip(count(radius, _LARGEST_BATCH), _stretches(ids, radius, repeat(_LARGEST_BATCH))):
         scores[start : start + len(stretch) - 2 * radius] += model.network.log_probabilities(model.parameters, stretch)
-    totals = np.bincount(owners_of(counts + radius), scores[radius:], len(texts))
+    totals = np.bincount(owners_of(counts + radius), scores[radius:], len(rows))
     return pa.StructArray.from_arrays([counts, totals], ["n_tokens", "log_likelihood"])

@@ -10,7 +10,7 @@ from aerolag.llm.embedding_dedup import embedding_groups
 from aerolag.llm.html_extraction import extract_main_text
 from aerolag.llm.language_id import identify_languages, train_language_model
 from aerolag.llm.line_dedup import dedupe_lines
-from aerolag.llm.lm_scoring import score_documents, train_masked_model
+from aerolag.llm.lm_scoring import train_and_score
 from aerolag.llm.near_dedup import near_duplicate_groups
 from aerolag.llm.packing import pack_pieces
 from aerolag.llm.sharding import DEFAULT_SHARD_BYTES, SHARD_ID, hash_prefix, write_shards
@@ -59,8 +59,7 @@ def remove_similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a masked-token network on all documents and give each its pseudo-likelihood."""
-    docs = _documents(spark, data_dir)
-    scored = score_documents(docs, train_masked_model(docs))
+    scored = train_and_score(_documents(spark, data_dir))
     return scored.select("doc_id", "n_tokens", "log_likelihood", "pseudo_perplexity")
 
 
