@@ -41,23 +41,32 @@ class OverlapRule:
     """``window`` words in a row that differ in at most ``substitutions`` places are an overlap.
 
     Words are runs of letters and digits, without regard to case. An item shorter than the window
-    must occur whole and unchanged, and one shorter than every mask is too short to be evidence.
+    must occur whole. From ``short_window`` words on, one of them may differ; below that, the rest
+    could be a common phrase. An item shorter than every mask is too short to be evidence.
     In a mask, ``#`` is a position that is hashed and ``-`` one that is ignored.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("######", "###-###", "###----###")
+    short_window: int = 9
 
     def __post_init__(self) -> None:
-        placements = [
-            {start + place for place in _hashed_places(mask)}
-            for mask in self.masks
-            for start in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"No mask finds an overlap with substitutions at {changed}")
+        for width in range(min(self.short_window, self.window), self.window + 1):
+            placements = [
+                {start + place for place in _hashed_places(mask)}
+                for mask in self.masks
+                for start in range(width - len(mask) + 1)
+            ]
+            for changed in combinations(range(width), self.allowed(width)):
+                if not any(placement.isdisjoint(changed) for placement in placements):
+                    raise ValueError(f"No mask finds {width} words with substitutions at {changed}")
+
+    def allowed(self, width: int) -> int:
+        """In how many places an overlap of ``width`` words may differ."""
+        if width >= self.window:
+            return self.substitutions
+        return min(self.substitutions, 1) if width >= self.short_window else 0
 
     @property
     def reach(self) -> int:
@@ -177,15 +186,15 @@ def _maybe_known(hashes: np.ndarray, bloom: np.ndarray) -> np.ndarray:
 
 def _verified(batches: Batches, rule: OverlapRule) -> Batches:
     """Slide the window over the words around each hit, and keep the extent of the windows that match."""
+    allowed = np.array([rule.allowed(width) for width in range(rule.window + 1)])
     for hits in filter(len, batches):
         ours, theirs = (matrix_of(hits[name], np.uint64) for name in ("context", "item_context"))
         widths = np.minimum(hits["item_words"].to_numpy(), rule.window)
-        allowed = np.where(widths == rule.window, rule.substitutions, 0)
         faults = np.where((ours == 0) | (theirs == 0), rule.window, ours != theirs)
         running = np.pad(faults.cumsum(axis=1), ((0, 0), (1, 0)))
         shifts = np.arange(rule.reach + 1)
         in_window = np.take_along_axis(running, shifts + widths[:, None], axis=1) - running[:, shifts]
-        matches = in_window <= allowed[:, None]
+        matches = in_window <= allowed[widths, None]
         position = hits["position"].to_numpy()
         extent = {
             "first_word": position - rule.reach + matches.argmax(axis=1),
