@@ -329,3 +329,10 @@ def test_a_groups_model_depends_on_that_group_alone(spark, fresh):
     assert (np.isnan(before) == untrained).all()
     assert np.nanmean((before - FRESH.label) ** 2) < 0.15 * FRESH.label.var()
     np.testing.assert_allclose(after, np.where(FRESH.kind == "a", -before, before), atol=1e-7)
+
+
+@pytest.mark.parametrize(("minutes", "n_trials"), [(3, 1), (5, 2)])
+def test_a_wave_that_would_overrun_the_budget_is_not_begun(data, minutes, n_trials):
+    waves = [[Forest(trees=1, depth=1)], [Forest(trees=3, depth=1)]]
+    budget = Budget(minutes, clock=count(step=60).__next__)
+    assert len(run_trials(data, waves, budget, until_converged=True)) == n_trials
