@@ -336,3 +336,10 @@ def test_a_wave_that_would_overrun_the_budget_is_not_begun(data, minutes, n_tria
     waves = [[Forest(trees=1, depth=1)], [Forest(trees=3, depth=1)]]
     budget = Budget(minutes, clock=count(step=60).__next__)
     assert len(run_trials(data, waves, budget, until_converged=True)) == n_trials
+
+
+def test_a_round_that_would_overrun_the_budget_is_not_begun(data):
+    budget, search = Budget(1.1, clock=count(step=60).__next__), LayoutSearch(data)
+    search.compare([Layout(Forest(trees=1, depth=1))])
+    search.evolve(budget, seed=3, max_rounds=1)
+    assert len(search.trials) == 1
