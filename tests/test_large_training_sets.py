@@ -48,3 +48,13 @@ def test_tree_fits_run_side_by_side_only_while_they_have_room(spark, configure,
     with training_set(as_table(spark, TRAIN), N_FOLDS) as data:
         cross_validate(data, SMALL_FOREST)
     assert (len(seen), max(seen)) == (N_FOLDS, at_once)
+
+
+def test_a_large_table_is_encoded_without_a_cached_copy(spark, monkeypatch, capsys):
+    with training_set(as_table(spark, TRAIN), N_FOLDS) as data:
+        expected = by_row(data.left_out(), *data.names.all)
+    monkeypatch.setattr(WIDE_ROWS, 100)
+    with training_set(as_table(spark, TRAIN), N_FOLDS) as data:
+        data.rows.explain()
+        assert "InMemory" not in capsys.readouterr().out.replace("InMemoryFileIndex", "")
+        np.testing.assert_allclose(by_row(data.left_out(), *data.names.all), expected, atol=1e-9)
