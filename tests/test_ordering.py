@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolag.operators.ordering import SLICE, OrderedGroups, first_rows, with_position
+from aerolag.operators.skew import TASK_ROWS
 from aerolag.runtime import local_table
 
 N_ROWS = 6_000
@@ -70,3 +71,20 @@ def test_first_rows_are_limited_before_the_shuffle(events, table, capsys):
     assert dict(first.where("key = 'hot'").select("place", "row_id").collect()) == {1: hot_ids[0], 2: hot_ids[1]}
     first.explain()
     assert "2, Partial" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("is_sliced", [False, True])
+def test_the_tasks_of_a_window_grow_in_number_with_the_rows(request, table, configure, capsys, is_sliced):
+    def windows():
+        groups = OrderedGroups.fit(table, ["key"], ["day", "row_id"])
+        lagged = groups.previous(groups.sliced(table), "value", "before")
+        return groups.running(lagged, "place", {"total": "before"}, within=["day"]).drop(SLICE)
+
+    expected = set(windows().collect())
+    if is_sliced:
+        request.getfixturevalue("as_if_huge")
+    configure(TASK_ROWS, N_ROWS // 60)
+    result = windows()
+    result.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert result.rdd.getNumPartitions() >= 60 and set(result.collect()) == expected
