@@ -4,6 +4,7 @@ import pytest
 
 from aerolag.plans.ingestion import ingest_flights_csv
 from aerolag.sources.staging import staged
+from aerolag.streaming.ingestion import stream_ingest_flights
 from tests.datasets import write_tables
 
 
@@ -33,3 +34,8 @@ def test_a_staged_table_is_removed_after_a_failure(spark, tmp_path, monkeypatch)
 def test_a_delivery_is_loaded_without_caching_its_lines(spark, delivery, tmp_path, without_caching):
     assert [row.row_id for row in ingest_flights_csv(spark, delivery, f"{tmp_path}/out").collect()] == [1]
     assert [row.line_id for row in spark.read.parquet(f"{tmp_path}/out/flights_quarantine").collect()] == [2]
+
+
+def test_a_stream_is_loaded_without_caching_its_lines(spark, delivery, tmp_path, without_caching):
+    accounts = stream_ingest_flights(spark, delivery, f"{tmp_path}/out")
+    assert accounts.select("n_lines", "n_skipped", "n_rejected", "n_accepted").collect() == [(3, 1, 1, 1)]
