@@ -59,8 +59,10 @@ def _affected(stored: DataFrame, new: DataFrame) -> DataFrame:
     is_earlier = F.expr("flightdate IS NOT NULL AND (first_new_day IS NULL OR flightdate < first_new_day)")
     later = candidates.where(~is_earlier).select(*_INPUTS, F.struct(*FEATURES).alias("before"))
     place = F.struct("flightdate", F.isnull("deptime_order"), "deptime_order", _is_delivered(), *KEY)
+    # Picking a whole row takes a sort, so the last day is found first and only its flights are sorted.
+    last_days = candidates.where(is_earlier).groupBy("tail_number").agg(F.max("flightdate").alias("flightdate"))
     context = (
-        candidates.where(is_earlier)
+        lookup_join(stored, materialize(last_days, "last-days"), ["tail_number", "flightdate"], how="inner")
         .groupBy("tail_number")
         .agg(F.max_by(F.struct(*_INPUTS), place).alias("flight"))
         .select("flight.*", F.lit(True).alias("is_context"))

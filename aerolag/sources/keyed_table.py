@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from aerolag.operators.skew import task_count
 from aerolag.runtime import cached, local_table
 from aerolag.sources import filesystem
 from aerolag.sources.output import replacing
@@ -95,5 +97,14 @@ class KeyedTable:
         return rows.withColumn(PART, F.expr(self.partitioning))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Unlike a repartition, a rebalance lets Spark split a large partition over many tasks.
-        return replacing(rows.hint("rebalance", PART), self.path).partitionBy(PART)
+        return replacing(self._dealt(rows), self.path).partitionBy(PART)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """A writing task sorts its rows, so each partition is spread over as many tasks as its size calls for."""
+        sizes = dict(rows.groupBy(PART).count().collect())
+        n_tasks = task_count(self.spark, sum(sizes.values()))
+        if not n_tasks:
+            return rows.hint("rebalance", PART)
+        per_task = sum(sizes.values()) / n_tasks
+        n_files = ", ".join(f"{part}, {math.ceil(size / per_task)}" for part, size in sizes.items())
+        return rows.repartition(n_tasks, PART, F.pmod(F.xxhash64(*self.keys), F.expr(f"map({n_files})[{PART}]")))

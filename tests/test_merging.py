@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from aerolag.operators.skew import TASK_ROWS
 from aerolag.plans.ingestion import FLIGHT_FEED
 from aerolag.plans.merging import FEATURES, KEY, history_table, merge_delivery, store_history
 from aerolag.plans.merging_sql import MERGED_HISTORY
@@ -68,3 +69,11 @@ def test_a_merge_leaves_earlier_months_alone(spark, small_dir, tmp_path):
     earlier = set(tmp_path.glob("aircraft_history/part=20230*/*.parquet"))
     merge_delivery(table, FLIGHT_FEED.accepted(spark, small_dir), "new")
     assert earlier and earlier < data_files(tmp_path / "aircraft_history")
+
+
+def test_a_large_partition_is_written_by_many_tasks(spark, configure, tmp_path):
+    configure(TASK_ROWS, 100)
+    table = KeyedTable(spark, f"{tmp_path}/large", "id long", ["id"], "int(id < 10)")
+    table.create(spark.range(2_000))
+    per_file = [row["count"] for row in table.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 2_000 and max(per_file) < 600
