@@ -42,7 +42,9 @@ _FEATURE_BITS = 17
 _N_FEATURES = 1 << _FEATURE_BITS
 _N_COUNTS = _N_FEATURES + len(_SPLITTER.kinds)
 _UNSEEN_SHARE = 0.01
-_SLICE_BYTES = 1_800_000
+
+# Labelling advances the texts of a slice together, so it gains from longer slices than counting does.
+_SLICE_BYTES = 900_000
 
 # One word, or each stretch of so many letters in a script without spaces, gives at most this evidence in nats.
 _WORD_EVIDENCE, _WORD_LETTERS = 8.0, 12
@@ -162,7 +164,7 @@ def _count_features(batches: Batches) -> Batches:
     totals = defaultdict(lambda: np.zeros(_N_COUNTS))
     for batch in batches:
         for language in batch["lang"].unique():
-            for rows in text_slices([batch.filter(pc.equal(batch["lang"], language))], _SLICE_BYTES):
+            for rows in text_slices([batch.filter(pc.equal(batch["lang"], language))]):
                 words = _SPLITTER.split(rows["text"])
                 examples, numbers = _distinct_words(words)
                 uses, lengths = np.bincount(numbers), words.ends[examples] - words.starts[examples]

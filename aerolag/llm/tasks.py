@@ -28,7 +28,13 @@ Batches = Iterator[pa.RecordBatch]
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
     ship_library(df.sparkSession)
-    return df.mapInArrow(function, schema)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        # Spark reuses the worker for other jobs, whose NumPy arrays cannot use what Arrow's pool holds on to.
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(apply, schema)
 
 
 def map_slices(

@@ -1,12 +1,15 @@
 import itertools
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from aerolag.errors import InputError
+from aerolag.llm import language_id
 from aerolag.llm.language_id import best_labels, identify_languages, keep_identified, train_language_model
 from aerolag.llm.queries import predict_languages
 from aerolag.runtime import local_table
@@ -72,3 +75,17 @@ def test_held_out_accuracy(spark, medium_dir):
     assert result.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in result.doc_id]
     assert (result.lang_pred == result.lang)[result.held_out].mean() > 0.98
     assert len(result) == 1_000 and result.score.between(0, 1).all()
+
+
+def test_counting_a_large_batch_takes_little_memory():
+    def counts(n_texts: int) -> np.ndarray:
+        batch = pa.record_batch({"lang": ["ka"] * n_texts, "text": [speech("ka", 300)] * n_texts})
+        return next(language_id._count_features([batch]))["n"].to_numpy()
+
+    of_one = counts(1)
+    tracemalloc.start()
+    try:
+        of_many, peak = counts(2_000), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 40e6 and (of_many == 2_000 * of_one).all()
