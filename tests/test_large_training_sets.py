@@ -4,12 +4,15 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from aerolag.models import cross_validation
 from aerolag.models.cross_validation import cross_validate, predict_out_of_fold
+from aerolag.models.encoding import EffectLookup
 from aerolag.models.learners import LinearLearner
 from aerolag.models.training_set import training_set
 from aerolag.models.tree_memory import TREE_BYTES_PER_CORE
+from aerolag.operators.skew import TASK_ROWS
 from tests.test_models import N_FOLDS, SMALL_FOREST, TRAIN, as_table, by_row
 
 WIDE_ROWS = "aerolag.models.training_set.MAX_WIDE_ROWS"
@@ -58,3 +61,17 @@ def test_a_large_table_is_encoded_without_a_cached_copy(spark, monkeypatch, caps
         data.rows.explain()
         assert "InMemory" not in capsys.readouterr().out.replace("InMemoryFileIndex", "")
         np.testing.assert_allclose(by_row(data.left_out(), *data.names.all), expected, atol=1e-9)
+
+
+@pytest.mark.parametrize("level", ["row_id % 500", "greatest(row_id - 1500, 0)"])
+def test_large_effects_are_joined_once_by_as_many_tasks_as_the_rows_call_for(spark, as_if_huge, configure, level):
+    configure(TASK_ROWS, 100)
+    rows, levels = spark.range(2_000).toDF("row_id"), [(0, "row_id"), (1, level)]
+    effects = spark.range(800).selectExpr("int(id % 2) AS feature", "id div 2 AS level", "double(id) AS effect")
+    joined = EffectLookup.of(levels, effects, sizes=[1, 1]).join(rows)
+    expected = rows.selectExpr("row_id", *(f"if({key} < 400, 2D * ({key}) + {n}, NULL)" for n, key in levels))
+    assert sorted(joined.collect()) == expected.collect()
+    assert joined.rdd.getNumPartitions() >= 20
+
+    unreadable = effects.where(F.assert_true(F.col("level") < 0).isNull())
+    assert EffectLookup.of(levels, unreadable, sizes=[1, 1]).join(rows).columns == joined.columns
