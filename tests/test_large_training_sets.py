@@ -10,6 +10,7 @@ from aerolag.models import cross_validation
 from aerolag.models.cross_validation import cross_validate, predict_out_of_fold
 from aerolag.models.encoding import EffectLookup
 from aerolag.models.learners import LinearLearner
+from aerolag.models.regressors import Linear
 from aerolag.models.training_set import training_set
 from aerolag.models.tree_memory import TREE_BYTES_PER_CORE
 from aerolag.operators.skew import TASK_ROWS
@@ -75,3 +76,17 @@ def test_large_effects_are_joined_once_by_as_many_tasks_as_the_rows_call_for(spa
 
     unreadable = effects.where(F.assert_true(F.col("level") < 0).isNull())
     assert EffectLookup.of(levels, unreadable, sizes=[1, 1]).join(rows).columns == joined.columns
+
+
+def test_out_of_fold_predictions_are_the_same_from_rows_encoded_in_bounded_tasks(spark, request, configure):
+    def files_and_predictions() -> tuple[int, np.ndarray]:
+        with training_set(as_table(spark, TRAIN).drop("tags"), N_FOLDS) as data:
+            predicted = predict_out_of_fold(data, {"prediction": cross_validate(data, Linear())})
+            return len(data.narrow.inputFiles()), by_row(predicted, "prediction")
+
+    _, expected = files_and_predictions()
+    request.getfixturevalue("as_if_huge")
+    configure(TASK_ROWS, len(TRAIN) // 40)
+    n_files, actual = files_and_predictions()
+    assert n_files > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    np.testing.assert_allclose(actual, expected, atol=1e-9)
