@@ -85,3 +85,19 @@ def test_flights_are_delivered_with_all_their_columns(spark, small_dir):
     assert drawn.columns == split.holdout.columns == FLIGHTS.names
     assert split.train.columns == [*FLIGHTS.names, "fold"]
     assert drawn.count() == round(0.1 * (split.n_train + split.n_holdout))
+
+
+def test_a_table_is_read_twice_however_many_passes_its_boundary_needs(spark, monkeypatch):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = spark.range(20_000, numPartitions=2).toDF("row_id")
+    expected = rows.where(exact_sample(rows, 0.4, seed=1).drawn).collect()
+    monkeypatch.setattr("aerolag.operators.splitting._MAX_COLLECTED_KEYS", 1)
+    sample = exact_sample(rows.mapInArrow(counting, rows.schema), 0.4, seed=1)
+    assert n_read.value == 2 * 20_000
+    assert rows.where(sample.drawn).collect() == expected
