@@ -1,5 +1,6 @@
 """What training keeps and copies when a table is large, tried on a small made-up one."""
 
+import re
 import time
 
 import numpy as np
@@ -90,3 +91,10 @@ def test_out_of_fold_predictions_are_the_same_from_rows_encoded_in_bounded_tasks
     n_files, actual = files_and_predictions()
     assert n_files > int(spark.conf.get("spark.sql.shuffle.partitions"))
     np.testing.assert_allclose(actual, expected, atol=1e-9)
+
+
+def test_small_effects_are_looked_up_by_a_single_number(spark, capsys):
+    with training_set(as_table(spark, TRAIN), N_FOLDS) as data:
+        data.rows.explain()
+    keys = re.findall(r"BroadcastHashJoin \[(.*?)\]", capsys.readouterr().out)
+    assert len(keys) == 3 and not any("," in key for key in keys)

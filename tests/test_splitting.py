@@ -101,3 +101,17 @@ def test_a_table_is_read_twice_however_many_passes_its_boundary_needs(spark, mon
     sample = exact_sample(rows.mapInArrow(counting, rows.schema), 0.4, seed=1)
     assert n_read.value == 2 * 20_000
     assert rows.where(sample.drawn).collect() == expected
+
+
+@pytest.mark.parametrize("share", [0, 0.37, 0.8, 1])
+def test_a_split_without_positions_has_the_same_parts(spark, as_if_huge, share):
+    table = ids(spark, 600).selectExpr("row_id div 3 AS row_id", "nullif(row_id div 3 % 7, 0) AS day")
+    expected = split_in_order(table, ["day", "row_id"], share).rows.drop("position")
+    actual = split_in_order(table, ["day", "row_id"], share, numbered=False).rows
+    assert actual.columns == expected.columns and Counter(actual.collect()) == Counter(expected.collect())
+
+
+def test_a_split_without_positions_leaves_most_rows_in_their_tasks(spark, as_if_huge):
+    rows = split_in_order(ids(spark, 3_000), ["row_id"], 0.8, numbered=False).rows
+    placed = rows.selectExpr("row_id div 1000", "spark_partition_id()").collect()
+    assert len(placed) == 3_000 and sum(before != after for before, after in placed) < 300
