@@ -1,6 +1,7 @@
 import re
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from aerolag.operators.one_hot import Vocabulary
@@ -65,3 +66,19 @@ def test_the_written_wide_table_agrees_with_the_returned_positions(spark, hostil
     assert "airline" not in wide.columns and wide.columns[-len(flags) :] == flags
     for row_id, *values in wide.select("row_id", *flags).collect():
         assert [place for place, value in enumerate(values) if value] == positions[row_id]
+
+
+def test_only_the_indicators_are_stored_without_statistics(table, vocabulary, tmp_path):
+    stored = vocabulary.store_wide(table.coalesce(1), f"{tmp_path}/wide")
+    assert sorted(stored.collect()) == sorted(vocabulary.widen(table).collect())
+    (file,) = (tmp_path / "wide").glob("*.parquet")
+    columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
+    assert [column["path_in_schema"] for column in columns if column["is_stats_set"]] == ["row_id"]
+
+
+def test_levels_that_share_a_hash_keep_their_own_columns(spark, tmp_path):
+    texts = spark.range(300_000).selectExpr("md5(string(id)) AS kind").selectExpr("kind", "hash(kind) AS hashed")
+    twins = sorted(texts.groupBy("hashed").agg({"kind": "collect_list"}).toDF("_", "k").where("size(k) = 2").first().k)
+    table = local_table(spark, enumerate(twins), "row_id long, kind string")
+    wide = Vocabulary.fit(table, ["kind"], f"{tmp_path}/vocabulary").widen(table)
+    assert sorted(wide.collect()) == [(0, True, False), (1, False, True)]
