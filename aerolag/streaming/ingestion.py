@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from aerolag.plans.ingestion import FLIGHT_FEED
 from aerolag.runtime import map_concurrently, scratch_path, spread
-from aerolag.sources.csv_lines import ACCEPTED, REASONS, SKIPPED, accepted_records, parse_lines, rejected_lines
+from aerolag.sources.csv_lines import (
+    ACCEPTED,
+    REASONS,
+    SKIPPED,
+    accepted_records,
+    parse_lines,
+    rejected_lines,
+    without_accepted_text,
+)
 from aerolag.sources.staging import staged
 from aerolag.sources.tables import FLIGHT_LINES
 from aerolag.streaming.runner import Pace, append_batch, read_appended
@@ -41,7 +49,7 @@ def stream_ingest_flights(
     lines = pace.follow(spark, FLIGHT_LINES, data_dir)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with staged(parse_flight_batch(batch), "parsed-lines") as parsed:
+        with staged(without_accepted_text(parse_flight_batch(batch)), "parsed-lines") as parsed:
             tables = {
                 "flights": accepted_records(parsed, FLIGHT_FEED.id_column),
                 "flights_quarantine": rejected_lines(parsed),

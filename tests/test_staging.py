@@ -39,3 +39,17 @@ def test_a_delivery_is_loaded_without_caching_its_lines(spark, delivery, tmp_pat
 def test_a_stream_is_loaded_without_caching_its_lines(spark, delivery, tmp_path, without_caching):
     accounts = stream_ingest_flights(spark, delivery, f"{tmp_path}/out")
     assert accounts.select("n_lines", "n_skipped", "n_rejected", "n_accepted").collect() == [(3, 1, 1, 1)]
+
+
+@pytest.mark.parametrize("load", [ingest_flights_csv, stream_ingest_flights])
+def test_accepted_lines_are_staged_without_their_text(spark, delivery, tmp_path, monkeypatch, load):
+    texts = {}
+
+    def recording(parsed, name: str):
+        texts.update(parsed.select("line_id", "line_text").collect())
+        return staged(parsed, name)
+
+    monkeypatch.setattr(f"{load.__module__}.staged", recording)
+    load(spark, delivery, f"{tmp_path}/out")
+    assert texts == {0: "FlightDate,Airline", 1: None, 2: "cut,short"}
+    assert spark.read.parquet(f"{tmp_path}/out/flights_quarantine").select("line_text").collect() == [("cut,short",)]
