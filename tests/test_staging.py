@@ -1,7 +1,10 @@
 """Deliveries are parsed once without being cached. The lines are made up for these tests."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from aerolag.operators.skew import TASK_ROWS
+from aerolag.plans.deployment import prepare_new_delivery
 from aerolag.plans.ingestion import ingest_flights_csv
 from aerolag.sources.staging import staged
 from aerolag.streaming.ingestion import stream_ingest_flights
@@ -53,3 +56,19 @@ def test_accepted_lines_are_staged_without_their_text(spark, delivery, tmp_path,
     load(spark, delivery, f"{tmp_path}/out")
     assert texts == {0: "FlightDate,Airline", 1: None, 2: "cut,short"}
     assert spark.read.parquet(f"{tmp_path}/out/flights_quarantine").select("line_text").collect() == [("cut,short",)]
+
+
+def test_a_new_delivery_is_prepared_from_its_records_alone_in_bounded_tasks(spark, tmp_path, configure, monkeypatch):
+    lines = [{"line_id": n, "file_name": "week.csv", "line_text": f"2024-01-05,,N{n}" + "," * 20} for n in range(200)]
+    data_dir, n_texts = write_tables(tmp_path / "in", flight_lines=lines), []
+
+    def recording(parsed, name: str):
+        n_texts.append(parsed.where("line_text IS NOT NULL").count())
+        return staged(parsed, name)
+
+    configure(TASK_ROWS, 10)
+    monkeypatch.setattr("aerolag.plans.ingestion.staged", recording)
+    prepared = prepare_new_delivery(spark, data_dir, f"{tmp_path}/out")
+    sizes = [pq.read_metadata(file).num_rows for file in prepared.inputFiles()]
+    assert sum(sizes) == len(lines) and max(sizes) <= 20
+    assert n_texts == [0, 0]
